@@ -1,0 +1,50 @@
+"""Z-order clustering: files that each cover a narrow range of several columns at once."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+_SAMPLE_ROWS = 10_000
+
+
+def cut_points(rows: DataFrame, columns: Sequence[str], files: int) -> dict[str, list]:
+    """Per column, values that cut it into equally full slices, fine enough for that many files.
+
+    They come from a sample of fixed size, as in Spark's range partitioning, and affect only the layout.
+    """
+    slices = 2 ** (math.ceil(math.log2(files) / len(columns)) + 2)
+    share = _SAMPLE_ROWS / max(rows.count(), _SAMPLE_ROWS)
+    sample = rows.select(*columns).sample(share, seed=0).collect()
+    cuts = {}
+    for column in columns:
+        values = sorted(row[column] for row in sample if row[column] is not None)
+        cuts[column] = [values[len(values) * index // slices] for index in range(1, slices)] if values else []
+    return cuts
+
+
+def z_ordered(rows: DataFrame, cuts: Mapping[str, list], files: int, within: Sequence[str] = ()) -> DataFrame:
+    """The rows in that many partitions, sorted by `within` and then along a Z-curve through the columns."""
+    slice_columns = {f"_slice_{column}": _slice_number(F.col(column), points) for column, points in cuts.items()}
+    bits = max(len(points) for points in cuts.values()).bit_length()
+    interleaved = [
+        f"shiftleft(bigint(getbit({name}, {bit})), {bit * len(cuts) + place})"
+        for place, name in enumerate(reversed(slice_columns))
+        for bit in range(bits)
+    ]
+    placed = rows.withColumns(slice_columns).withColumn("_z", F.expr(" + ".join(interleaved) or "0"))
+    # The row's hash comes last, so that very many rows on one point of the curve still fill several files.
+    spread = placed.repartitionByRange(files, *within, "_z", F.xxhash64(*rows.columns))
+    return spread.sortWithinPartitions(*within, "_z").select(rows.columns)
+
+
+def _slice_number(value: Column, points: list, first: int = 0) -> Column:
+    """How many of the sorted points the value reaches, by binary search. Null reaches none."""
+    if not points:
+        return F.lit(first)
+    middle = len(points) // 2
+    above = _slice_number(value, points[middle + 1 :], first + middle + 1)
+    return F.when(value >= points[middle], above).otherwise(_slice_number(value, points[:middle], first))

@@ -1,0 +1,33 @@
+"""The warehouse as views in Spark's catalog, for SQL users and dashboards."""
+
+from __future__ import annotations
+
+from cabinmart.models.staging import STAGING_MODELS
+from cabinmart.sources.files import Location
+from cabinmart.sources.lake import MODEL_LAYERS, Lake
+
+
+def publish_views(data_dir: str, lake: Lake, schema_prefix: str) -> list[str]:
+    """Point one view per model at its current rows, in one schema per layer, and return the views' names.
+
+    A view of a stored table reads the version published at this moment, so run this after each build.
+    """
+    source = Lake(lake.spark, data_dir)
+    definitions = {("staging", name): model.view_sql(_raw_relation(source, model.raw_table)) for name, model in STAGING_MODELS.items()}
+    for name, layer in MODEL_LAYERS.items():
+        if lake.model(name).exists():
+            definitions[layer, name] = f"SELECT * FROM {lake.model(name).as_sql()}"
+
+    views = []
+    for (layer, name), definition in definitions.items():
+        schema = f"{schema_prefix}_{layer}"
+        # Dropping a schema deletes its folder, so that must not be a folder of the tables.
+        lake.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION '{lake.path('schemas', schema)}'")
+        lake.spark.sql(f"CREATE OR REPLACE VIEW {schema}.{name} AS {definition}")
+        views.append(f"{schema}.{name}")
+    return views
+
+
+def _raw_relation(source: Lake, name: str) -> str:
+    plain = Location(source.spark, source.path(f"{name}.parquet"))
+    return f"parquet.`{plain.uri}`" if plain.exists() else source.table("raw", name).as_sql()

@@ -1,0 +1,75 @@
+"""Tables that take each batch of a stream exactly once."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from cabinmart.operators.merge import partitions_of, read_partitions, rewrite_partitions
+from cabinmart.sources.tables import Table
+from cabinmart.streaming.runner import StreamJob
+
+# Neighbouring ids share a partition, so a batch of recent orders or trips touches few of them. The
+# ranges wrap around, which bounds the number of folders whatever the ids are.
+IDS_PER_RANGE = 1 << 22
+ID_PARTITIONS = 1024
+
+# The batch number under which a table gets its content from before the stream.
+OPENING_BATCH = -1
+
+_BATCH_NOTE = "batch_id"
+
+
+@dataclass(frozen=True)
+class BatchTable:
+    """A partitioned table that records, in the step that publishes a change, which batch made it.
+
+    `partition` computes a row's partition. Its column is added on writing and hidden on reading.
+    """
+
+    table: Table
+    partition: Column
+
+    @classmethod
+    def by_id(cls, job: StreamJob, name: str, key: str) -> BatchTable:
+        id_range = F.expr(f"pmod({key} div {IDS_PER_RANGE}, {ID_PARTITIONS})")
+        return cls(job.table(name, "id_range"), id_range)
+
+    @classmethod
+    def by_week(cls, job: StreamJob, name: str, time: str) -> BatchTable:
+        return cls(job.table(name, "week"), F.trunc(F.col(time).cast("date"), "week"))
+
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether the batch is in the table already, as after a stop between storing and checkpointing it."""
+        last = self.table.current().notes.get(_BATCH_NOTE)
+        if last is not None and last > batch_id != OPENING_BATCH:
+            raise RuntimeError(f"{self.table.path} is ahead of its stream's checkpoint, which may have been lost.")
+        return last is not None and last >= batch_id
+
+    def partitions_of(self, rows: DataFrame) -> set[str | None]:
+        return partitions_of(self.table, self._with_partition(rows))
+
+    def read(self, partitions: set[str | None] | None = None) -> DataFrame:
+        """All stored rows, or those of some partitions."""
+        stored = self.table.read() if partitions is None else read_partitions(self.table, partitions)
+        return stored.drop(*self.table.partition_by)
+
+    def append(self, batch_id: int, rows: DataFrame) -> None:
+        if not self.has_batch(batch_id):
+            self.table.append(self._with_partition(rows), {_BATCH_NOTE: batch_id})
+
+    def merge(
+        self, batch_id: int, rows: DataFrame, partitions: set[str | None], combine: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Replace the partitions that `rows` lie in by `combine` of their stored rows and these."""
+        if self.has_batch(batch_id):
+            return
+        if self.table.exists():
+            rows = rows.unionByName(self.read(partitions), allowMissingColumns=True)
+        rewrite_partitions(self.table, partitions, self._with_partition(combine(rows)), {_BATCH_NOTE: batch_id})
+
+    def _with_partition(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(self.table.partition_by[0], self.partition)
