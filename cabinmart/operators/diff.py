@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabinmart.functions.measures import or_zero
+from cabinmart.operators.joins import forget_partitioning
 
 
 def diff_by_key(before: DataFrame, after: DataFrame, keys: Sequence[str], measures: Sequence[str] = ()) -> DataFrame:
@@ -19,7 +20,7 @@ def diff_by_key(before: DataFrame, after: DataFrame, keys: Sequence[str], measur
     """
     values = sorted(name for name in before.columns if name not in keys)
     sides = before.withColumn("_is_after", F.lit(False)).unionByName(after.withColumn("_is_after", F.lit(True)))
-    versions = sides.groupBy(*keys, *values).agg(
+    versions = forget_partitioning(sides).groupBy(*keys, *values).agg(
         F.count_if(~F.col("_is_after")).alias("_before"), F.count_if("_is_after").alias("_after")
     )
 

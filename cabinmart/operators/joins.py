@@ -24,7 +24,7 @@ def join_summary(rows: DataFrame, summary: DataFrame, on: str | list[str], how:
     all the hot rows to one task. This shuffles the summary, the smaller side, once more instead. One that
     is small enough is still broadcast.
     """
-    return rows.join(_forget_partitioning(summary), on, how)
+    return rows.join(forget_partitioning(summary), on, how)
 
 
 def with_keys_in(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
@@ -55,9 +55,9 @@ def within_key_range(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
 
 def _filter_by_keys(rows: DataFrame, others: DataFrame, key: str, how: str) -> DataFrame:
     # Spark also leaves a hot partition whole if the next step could reuse the join's partitioning.
-    return _forget_partitioning(join_summary(rows, others.select(key).distinct(), key, how)).select(rows.columns)
+    return forget_partitioning(join_summary(rows, others.select(key).distinct(), key, how)).select(rows.columns)
 
 
-def _forget_partitioning(rows: DataFrame) -> DataFrame:
+def forget_partitioning(rows: DataFrame) -> DataFrame:
     """The same partitions, with no promise about where a key lies. This coalesce merges nothing."""
     return rows.coalesce(_MORE_THAN_ANY_PARTITION_COUNT)

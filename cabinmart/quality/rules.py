@@ -123,6 +123,7 @@ class RefersTo(Rule):
         return without_keys_in(referring, star[self.parent], self.column)
 
     def count_failures(self, star: Star) -> DataFrame:
-        # Counting before the join shuffles each referenced key once, not once per referring row.
-        orphaned = self._value_counts(star).join(star[self.parent].select(self.column).distinct(), self.column, "left_anti")
+        # Counting first shuffles each key once, not once per row. Spark could move an anti join below the count.
+        known = star[self.parent].select(self.column).distinct().withColumn("known", F.lit(True))
+        orphaned = self._value_counts(star).join(known, self.column, "left").where(F.col("known").isNull())
         return orphaned.agg(or_zero(F.sum("count")).alias("failures"))

@@ -26,20 +26,28 @@ class Location:
 
     @cached_property
     def _path(self):
-        return getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
+        return self._java("org.apache.hadoop.fs.Path")(self.uri)
 
     @cached_property
     def _system(self):
         return self._path.getFileSystem(self._spark._jsc.hadoopConfiguration())
 
+    def _java(self, class_name: str):
+        return getattr(self._spark._jvm, class_name)
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
     def glob(self, pattern: str) -> list[str]:
         """The matching paths below this folder, relative to it and sorted."""
-        found = self._system.globStatus((self / pattern)._path) or ()
-        depth = len(pattern.split("/"))
-        return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in found)
+        found = self._system.globStatus((self / pattern)._path)
+        if not found:
+            return []
+        # One string, "{a,b,...}", crosses from the JVM much faster than thousands of objects.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
+        prefix = self._system.makeQualified(self._path).toString()
+        return sorted(name[:-1] for name in listing.split(f"{prefix}/")[1:])
 
     def read_text(self) -> str:
         stream = self._system.open(self._path)
