@@ -1,4 +1,4 @@
-"""Active customers and their retention, from order fact rows.
+"""Active customers and their retention.
 
 A customer is active on the service date of any of their orders, even a cancelled one. Orders are first
 reduced to one row per customer and period. A window over a customer is then as long as the calendar at
@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabinmart.functions.clock import month_of, months_since, week_of
-from cabinmart.functions.measures import or_zero, order_measures, ratio
+from cabinmart.functions.measures import or_zero, ratio, totals
+from cabinmart.models.demand import Demand, with_active_customers
 from cabinmart.models.facts import dated
 from cabinmart.operators.periods import latest, with_previous_count
 from cabinmart.runtime import materialize
@@ -22,14 +23,17 @@ _WEEK_DAYS, _MONTH_DAYS = 7, 30
 _SKETCH_BITS = 14
 
 
-def active_by_week_and_month(orders: DataFrame) -> DataFrame:
+def active_by_week_and_month(demand: Demand) -> DataFrame:
     """Exact active customers per calendar week and month. Daily counts can't be added up to these."""
-    day = F.col("order_service_date")
-    periods = dated(orders).select("customer_id", _in_each_period(week=week_of(day), month=month_of(day)))
-    return periods.groupBy("grain", "period_start").agg(*order_measures("active_customers", "orders"))
+    demand, keys = demand.dated(), ["grain", "period_start"]
+    periods = _in_each_period(week=F.col("service_week"), month=F.col("service_month"))
+    orders = demand.totals("service_week", "service_month").select("orders", periods)
+    visits = demand.visits("service_week", "service_month").select("customer_id", periods)
+    counted = with_active_customers(orders.groupBy(keys).agg(*totals("orders")), visits, keys)
+    return counted.select(*keys, "active_customers", "orders")
 
 
-def rolling_active(orders: DataFrame) -> DataFrame:
+def rolling_active(demand: Demand) -> DataFrame:
     """Exact active customers on each date and in the 7 and 30 days up to it.
 
     A visit counts a customer from its date until their next visit or for 30 days. These spells never
@@ -37,8 +41,9 @@ def rolling_active(orders: DataFrame) -> DataFrame:
     """
     day = F.col("day")
     until_next = F.datediff(F.lead(day).over(Window.partitionBy("customer_id").orderBy(day)), day)
-    visits = _active_periods(orders, F.col("order_service_date").alias("day"))
-    spells = materialize(visits.select(day, F.least(until_next, F.lit(_MONTH_DAYS)).alias("days")).groupBy(day, "days").count())
+    visits = _active_periods(demand, "order_service_date", "day")
+    spell_length = F.least(until_next, F.lit(_MONTH_DAYS)).alias("days")
+    spells = materialize(visits.select(day, spell_length).groupBy(day, "days").count())
 
     def active_within(days: int) -> Column:
         return or_zero(F.sum(F.when(F.col("age") < days, F.col("count"))))
@@ -56,9 +61,9 @@ def rolling_active(orders: DataFrame) -> DataFrame:
     )
 
 
-def monthly_cohorts(orders: DataFrame) -> DataFrame:
+def monthly_cohorts(demand: Demand) -> DataFrame:
     """How many customers of each first month are active again so many months later."""
-    months = _active_periods(orders, month_of("order_service_date").alias("month"))
+    months = _active_periods(demand, "service_month", "month")
     cohorts = (
         months.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
         .groupBy("cohort_month", months_since(F.col("cohort_month"), F.col("month")).alias("months_since"))
@@ -70,9 +75,9 @@ def monthly_cohorts(orders: DataFrame) -> DataFrame:
     return sized.withColumn("retention_rate", ratio("retained_customers", "cohort_size"))
 
 
-def weekly_flows(orders: DataFrame) -> DataFrame:
+def weekly_flows(demand: Demand) -> DataFrame:
     """Each week's active customers split into new, retained and returning, and those lost since the last."""
-    weeks = _active_periods(orders, week_of("order_service_date").alias("week_start"))
+    weeks = _active_periods(demand, "service_week", "week_start")
     last_seen = F.lag("week_start").over(Window.partitionBy("customer_id").orderBy("week_start"))
     away = F.col("days_away")
     counts = (
@@ -115,8 +120,8 @@ def active_estimates(sketches: DataFrame) -> DataFrame:
     return merged.withColumn("period_start", F.coalesce("period_start", "first_day")).drop("first_day")
 
 
-def _active_periods(orders: DataFrame, period: Column) -> DataFrame:
-    return dated(orders).where(F.col("customer_id").isNotNull()).select("customer_id", period).distinct()
+def _active_periods(demand: Demand, period: str, name: str) -> DataFrame:
+    return demand.dated().visits(period).distinct().withColumnRenamed(period, name)
 
 
 def _in_each_period(**starts: Column) -> Column:

@@ -1,4 +1,4 @@
-"""The governed metrics broken down by date, route, trip, customer segment, region, aircraft and price."""
+"""The governed metrics by date, route, trip, customer segment, region, price, aircraft and occupancy."""
 
 from __future__ import annotations
 
@@ -17,32 +17,42 @@ from cabinmart.functions.measures import (
     seats_sold,
     totals,
 )
-from cabinmart.functions.segments import known_aircraft_size, price_band
+from cabinmart.functions.segments import known_aircraft_size, occupancy_band, price_band
+from cabinmart.models.demand import Demand, with_active_customers
+from cabinmart.models.dimensions import one_per_key
 from cabinmart.models.facts import dated
-from cabinmart.operators.joins import join_summary
+from cabinmart.operators.joins import union_all
 from cabinmart.operators.periods import previous_month
 
 GRAINS = {"date": "order_service_date", "route": "route_name", "trip": "trip_id", "order": "order_id"}
 
-_CUBE_ATTRIBUTES = ("service_month", "customer_segment", "aircraft_size_segment", "order_status")
 
-
-def by_grain(orders: DataFrame, grains: Sequence[str]) -> DataFrame:
-    """The order metrics at several of the `GRAINS` from one scan, keyed by `grain` and `grain_key`."""
-    columns = [GRAINS[grain] for grain in grains]
-    grain = F.coalesce(*(F.when(F.grouping(GRAINS[name]) == 0, name) for name in grains))
-    measures = ("orders", "active_customers", "cancelled_orders", *MONEY_MEASURES)
-    groups = orders.groupingSets([[column] for column in columns], *columns).agg(grain.alias("grain"), *order_measures(*measures))
-    key = F.coalesce(*(F.col(column).cast("string") for column in columns))
-    return groups.select("grain", key.alias("grain_key"), *measures, cancellation_rate())
+def by_grain(demand: Demand, grains: Sequence[str]) -> DataFrame:
+    """The order metrics at several of the `GRAINS`, keyed by `grain` and `grain_key`."""
+    return union_all(
+        demand.summary(GRAINS[grain]).select(
+            F.lit(grain).alias("grain"),
+            F.col(GRAINS[grain]).cast("string").alias("grain_key"),
+            "orders",
+            "active_customers",
+            "cancelled_orders",
+            *MONEY_MEASURES,
+            cancellation_rate(),
+        )
+        for grain in grains
+    )
 
 
 def by_customer_segment(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Monthly orders, active and new customers, value and growth per customer segment."""
-    customer_months = dated(orders).groupBy("customer_id", _service_month()).agg(*order_measures("orders", *MONEY_MEASURES))
+    customer_months = (
+        dated(orders)
+        .groupBy("customer_id", _month_of("order_service_date"))
+        .agg(*order_measures("orders", *MONEY_MEASURES))
+    )
     first_month = F.min("service_month").over(Window.partitionBy("customer_id"))
     months = (
-        customer_months.join(_one_per_key(customers, "customer_id", "customer_segment"), "customer_id", "left")
+        customer_months.join(one_per_key(customers, "customer_id", "customer_segment"), "customer_id", "left")
         .withColumn("is_new", F.col("service_month") == first_month)
         .groupBy("service_month", "customer_segment")
         .agg(
@@ -55,39 +65,50 @@ def by_customer_segment(orders: DataFrame, customers: DataFrame) -> DataFrame:
     return months.withColumn("gbv_growth", _monthly_growth("gross_booking_value_eur", "customer_segment"))
 
 
-def by_region(orders: DataFrame, cities: DataFrame) -> DataFrame:
-    """Monthly demand, value and growth per region of origin. Takes order fact rows with `origin_city`."""
+def by_region(orders: DataFrame, trips: DataFrame, cities: DataFrame) -> DataFrame:
+    """Monthly demand, value and growth per region of origin, from staged orders and trips."""
     regions = cities.select(F.col("city_name").alias("origin_city"), "region_name")
-    months = (
-        dated(orders)
-        .join(regions, "origin_city", "left")
-        .groupBy(_service_month(), "region_name")
-        .agg(
-            *order_measures("orders", "active_customers"),
-            F.count_distinct("route_name").alias("routes_with_orders"),
-            *order_measures(*MONEY_MEASURES, "cancelled_orders"),
-        )
+    demand = Demand.from_staging(orders, trips.join(regions, "origin_city", "left")).dated()
+    keys = ("service_month", "region_name")
+    months = demand.totals(*keys, "route_name").groupBy(*keys).agg(
+        F.count("route_name").alias("routes_with_orders"), *totals("orders", "cancelled_orders", *MONEY_MEASURES)
+    )
+    return with_active_customers(months, demand.visits(*keys), keys).select(
+        *keys,
+        "orders",
+        "active_customers",
+        "routes_with_orders",
+        *MONEY_MEASURES,
+        cancellation_rate(),
+        _monthly_growth("orders", "region_name").alias("orders_growth"),
     )
-    growth = _monthly_growth("orders", "region_name").alias("orders_growth")
-    return months.select("*", cancellation_rate(), growth).drop("cancelled_orders")
 
 
-def by_price_band(orders: DataFrame, bounds: Sequence[float]) -> DataFrame:
+def by_price_band(demand: Demand, bounds: Sequence[float]) -> DataFrame:
     """Monthly demand, value and cancellations per price band, with each band's share of the month's orders."""
-    band = price_band(F.col("price_eur"), bounds).alias("price_band")
-    bands = dated(orders).groupBy(_service_month(), band).agg(
-        *order_measures("orders", "active_customers", *MONEY_MEASURES, "cancelled_orders")
-    )
-    share = ratio("orders", F.sum("orders").over(Window.partitionBy("service_month"))).alias("order_share")
-    return bands.select("*", cancellation_rate(), share).drop("cancelled_orders")
+    banded = demand.dated().with_order_column("price_band", price_band(F.col("price_eur"), bounds))
+    keys = ("service_month", "price_band")
+    share = _share_of_month("orders").alias("order_share")
+    measures = ("orders", "active_customers", *MONEY_MEASURES)
+    return banded.summary(*keys).select(*keys, *measures, cancellation_rate(), share)
 
 
 def by_aircraft_type(trips: DataFrame) -> DataFrame:
     """Monthly supply, demand and value per aircraft model, from trip fact rows."""
     size = known_aircraft_size(F.col("max_seats")).alias("aircraft_size_segment")
+    return _monthly_supply(trips, "manufacturer", "aircraft_model", size)
+
+
+def by_occupancy(trips: DataFrame) -> DataFrame:
+    """Monthly supply, demand and value per occupancy band, with each band's share of the month's trips."""
+    band = occupancy_band(F.col("booked_occupancy_rate")).alias("occupancy_band")
+    return _monthly_supply(trips, band).withColumn("trip_share", _share_of_month("trips"))
+
+
+def _monthly_supply(trips: DataFrame, *keys: Column | str) -> DataFrame:
     return (
         trips.where(F.col("trip_start_date").isNotNull())
-        .groupBy(_service_month("trip_start_date"), "manufacturer", "aircraft_model", size)
+        .groupBy(_month_of("trip_start_date"), *keys)
         .agg(
             F.count("*").alias("trips"),
             F.count_distinct("aircraft_id").alias("active_aircraft"),
@@ -98,36 +119,7 @@ def by_aircraft_type(trips: DataFrame) -> DataFrame:
     )
 
 
-def cube(orders: DataFrame, customers: DataFrame, aircraft: DataFrame) -> DataFrame:
-    """Orders, exact active customers and value for every subset of month, segment, aircraft size and status.
-
-    `rolled_up` has one bit per attribute that is summed over: 8, 4, 2 and 1 in that order. A plain cube
-    with a distinct count would shuffle each customer's rows once per subset. Here they are shuffled by
-    customer once and rolled up where they lie, so that only the finished cells travel.
-    """
-    sized = join_summary(orders, _one_per_key(aircraft, "aircraft_id", "aircraft_size_segment"), "aircraft_id")
-    customer_cells = (
-        sized.groupBy("customer_id", _service_month(), "aircraft_size_segment", "order_status")
-        .agg(*order_measures("orders", *MONEY_MEASURES))
-        .repartition("customer_id")
-        .join(_one_per_key(customers, "customer_id", "customer_segment"), "customer_id", "left")
-    )
-    subsets = F.explode(F.sequence(F.lit(0), F.lit(2 ** len(_CUBE_ATTRIBUTES) - 1)))
-    kept = {
-        name: F.when(F.getbit("rolled_up", F.lit(bit)) == 0, F.col(name))
-        for bit, name in enumerate(reversed(_CUBE_ATTRIBUTES))
-    }
-    return (
-        customer_cells.withColumn("rolled_up", subsets)
-        .withColumns(kept)
-        .groupBy("customer_id", "rolled_up", *_CUBE_ATTRIBUTES)
-        .agg(*totals("orders", *MONEY_MEASURES))
-        .groupBy("rolled_up", *_CUBE_ATTRIBUTES)
-        .agg(*totals("orders"), F.count("customer_id").alias("active_customers"), *totals(*MONEY_MEASURES))
-    )
-
-
-def _service_month(day: str = "order_service_date") -> Column:
+def _month_of(day: str) -> Column:
     return month_of(day).alias("service_month")
 
 
@@ -135,6 +127,5 @@ def _monthly_growth(measure: str, key: str) -> Column:
     return growth_rate(F.col(measure), previous_month(measure, "service_month", [key]))
 
 
-def _one_per_key(dimension: DataFrame, key: str, attribute: str) -> DataFrame:
-    """The least value among a key's rows, so that a repeated dimension row can't multiply orders."""
-    return dimension.groupBy(key).agg(F.min(attribute).alias(attribute))
+def _share_of_month(measure: str) -> Column:
+    return ratio(measure, F.sum(measure).over(Window.partitionBy("service_month")))

@@ -1,5 +1,6 @@
 WITH members AS (
-    SELECT customer_id, date_trunc('month', min(day))::DATE AS cohort_month FROM active_customer_days GROUP BY customer_id
+    SELECT customer_id, date_trunc('month', min(day))::DATE AS cohort_month
+    FROM active_customer_days GROUP BY customer_id
 )
 SELECT
     cohort_month,

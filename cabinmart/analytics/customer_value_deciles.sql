@@ -1,6 +1,8 @@
 WITH ranked AS (
-    SELECT *, 1 + 10 * (row_number() OVER (ORDER BY lifetime_gbv_eur DESC, customer_id) - 1) // count(*) OVER () AS decile
-    FROM (SELECT DISTINCT customer_id, lifetime_orders, lifetime_gbv_eur FROM dim_customer WHERE customer_id IS NOT NULL)
+    SELECT *, 1 + 10 * (row_number() OVER (ORDER BY lifetime_gbv_eur DESC, customer_id) - 1) // count(*) OVER ()
+        AS decile
+    FROM (SELECT DISTINCT customer_id, lifetime_orders, lifetime_gbv_eur
+        FROM dim_customer WHERE customer_id IS NOT NULL)
 ),
 deciles AS (
     SELECT

@@ -18,7 +18,8 @@ def value_deciles(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Ten equally large classes of customers by lifetime booking value, the most valuable first."""
     value = F.col("lifetime_gbv_eur")
     valued = with_lifetime_value(_identified(customers).select("customer_id").distinct(), orders)
-    ranked = with_overall_rank(valued.select("customer_id", "lifetime_orders", value), [value.desc(), F.col("customer_id")])
+    best_first = [value.desc(), F.col("customer_id")]
+    ranked = with_overall_rank(valued.select("customer_id", "lifetime_orders", value), best_first)
     deciles = ranked.groupBy(F.expr("int(1 + 10 * (rank - 1) div ranked_rows)").alias("decile")).agg(
         F.count("*").alias("customers"),
         F.sum("lifetime_orders").alias("orders"),
@@ -32,9 +33,9 @@ def value_deciles(customers: DataFrame, orders: DataFrame) -> DataFrame:
 def group_adoption(customers: DataFrame, groups: DataFrame, orders: DataFrame) -> DataFrame:
     """Per customer group, listed or only referred to: its members, how many have ordered, and their value."""
     group = "customer_group_id"
-    members = _identified(customers).where(F.col(group).isNotNull()).select(group, "customer_id").distinct()
+    members = customers.where(F.col(group).isNotNull()).select(group, "customer_id").distinct()
     adoption = with_lifetime_value(members, orders).groupBy(group).agg(
-        F.count("*").alias("members"),
+        F.count("customer_id").alias("members"),
         F.count_if(F.col("lifetime_orders") > 0).alias("ordering_members"),
         *totals(*LIFETIME_MEASURES),
     )
@@ -56,13 +57,14 @@ def linked_accounts(customers: DataFrame) -> DataFrame:
     to the first of them, so a desk phone shared by n accounts makes n links rather than n squared.
     """
     accounts = _identified(customers)
-    contacts = accounts.unpivot("customer_id", ["email", "phone_number"], "kind", "contact").where(F.col("contact") != "")
+    contacts = accounts.unpivot("customer_id", ["email", "phone_number"], "kind", "contact")
     shared = (
-        contacts.groupBy("kind", "contact")
+        contacts.where(F.col("contact") != "")
+        .groupBy("kind", "contact")
         .agg(F.min("customer_id").alias("target"), F.max("customer_id").alias("last"))
         .where(F.col("target") < F.col("last"))
     )
-    links = join_summary(contacts, shared, ["kind", "contact"], "inner").select(F.col("customer_id").alias("source"), "target")
+    links = join_summary(contacts, shared, ["kind", "contact"], "inner").withColumnRenamed("customer_id", "source")
 
     members = materialize(connected_components(links))
     entities = members.groupBy("component").agg(F.min("node").alias("entity_id"), F.count("*").alias("entity_size"))

@@ -18,7 +18,7 @@ _DISTANCE_BAND_KM = 1000
 def flights(trips: DataFrame, cities: DataFrame) -> DataFrame:
     """The UTC intervals, `start` to `end`, during which trips occupy their aircraft."""
     timed = with_utc_times(trips.where(F.col("aircraft_id").isNotNull()), cities)
-    spans = timed.select("aircraft_id", "trip_id", F.col("start_at_utc").alias("start"), F.col("end_at_utc").alias("end"))
+    spans = timed.selectExpr("aircraft_id", "trip_id", "start_at_utc AS start", "end_at_utc AS `end`")
     return spans.where(F.col("start") < F.col("end"))
 
 

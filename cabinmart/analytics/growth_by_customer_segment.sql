@@ -1,7 +1,8 @@
 WITH segmented AS (
     SELECT
         *,
-        (SELECT min(customer_segment) FROM dim_customer WHERE customer_id = orders_with_trips.customer_id) AS customer_segment,
+        (SELECT min(customer_segment)
+            FROM dim_customer WHERE customer_id = orders_with_trips.customer_id) AS customer_segment,
         min(service_month) OVER (PARTITION BY customer_id) AS first_month
     FROM orders_with_trips
     WHERE service_month IS NOT NULL

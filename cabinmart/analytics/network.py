@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cabinmart.models.demand import Demand
 from cabinmart.operators.graphs import fewest_hops, page_rank
 
 _AS_EDGE = {"origin_city": "source", "destination_city": "target"}
@@ -18,8 +19,8 @@ def connections(trips: DataFrame, cities: DataFrame) -> DataFrame:
     return fewest_hops(legs).toDF("origin_city", "destination_city", "min_legs")
 
 
-def hub_scores(demand: DataFrame) -> DataFrame:
+def hub_scores(demand: Demand) -> DataFrame:
     """Each city's PageRank in the network of sold seats: high where passengers come from busy places."""
-    sold = demand.withColumnsRenamed(_AS_EDGE).where((F.col("source") != F.col("target")) & (F.col("seats_sold") > 0))
-    flows = sold.groupBy("source", "target").agg(F.sum("seats_sold").alias("weight"))
+    routes = demand.totals(*_AS_EDGE).select(*_AS_EDGE, "seats_sold").toDF("source", "target", "weight")
+    flows = routes.where((F.col("source") != F.col("target")) & (F.col("weight") > 0))
     return page_rank(flows).toDF("city_name", "seats_out", "seats_in", "hub_score")

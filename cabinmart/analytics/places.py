@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cabinmart.functions.clock import iana_zone, minutes_between, to_utc
 from cabinmart.functions.geo import great_circle_km
+from cabinmart.functions.measures import or_zero
 
 
 def with_utc_times(trips: DataFrame, cities: DataFrame) -> DataFrame:
@@ -30,6 +31,25 @@ def with_distance(routes: DataFrame, cities: DataFrame) -> DataFrame:
     return placed.withColumn("distance_km", distance).drop("origin", "destination")
 
 
+def coverage(trips: DataFrame, cities: DataFrame) -> DataFrame:
+    """Every city that is listed or that trips name, with its traffic and what the list knows about it."""
+    ends = trips.unpivot("trip_start_date", ["origin_city", "destination_city"], "end", "city_name")
+    traffic = ends.dropna(subset="city_name").groupBy("city_name").agg(
+        F.count_if(F.col("end") == "origin_city").alias("departures"),
+        F.count_if(F.col("end") == "destination_city").alias("arrivals"),
+        F.max("trip_start_date").alias("latest_trip_date"),
+    )
+    return cities.withColumn("listed", F.lit(True)).join(traffic, "city_name", "full").select(
+        "city_name",
+        "region_name",
+        F.col("listed").isNotNull().alias("is_listed"),
+        iana_zone(cities.sparkSession, F.col("time_zone")).isNotNull().alias("has_time_zone"),
+        (F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).alias("has_coordinates"),
+        *(or_zero(name).alias(name) for name in ("departures", "arrivals")),
+        "latest_trip_date",
+    )
+
+
 def _with_both_cities(rows: DataFrame, cities: DataFrame, attribute: Column) -> DataFrame:
     """Add an attribute of each row's two cities, as the columns `origin` and `destination`."""
     joined = rows

@@ -6,21 +6,21 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabinmart.analytics import activity, breakdowns, customers, fleet, network, routes
-from cabinmart.analytics.places import with_utc_times
-from cabinmart.models.facts import order_fact
+from cabinmart.analytics import activity, breakdowns, customers, fleet, network, places, routes
+from cabinmart.analytics.cube import order_cube
+from cabinmart.models.demand import Demand
 from cabinmart.models.star import Star
 from cabinmart.sources.lake import Lake
 
 
 def active_customers_weekly_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly and monthly active customers, counted exactly and by the same rule as daily ones."""
-    return activity.active_by_week_and_month(Star.open(spark, data_dir)["fct_orders"])
+    return activity.active_by_week_and_month(Star.open(spark, data_dir).demand())
 
 
 def rolling_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active customers on each date and in the trailing 7 and 30 days, with their stickiness."""
-    return activity.rolling_active(Star.open(spark, data_dir)["fct_orders"])
+    return activity.rolling_active(Star.open(spark, data_dir).demand())
 
 
 def active_customers_approx(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -31,19 +31,19 @@ def active_customers_approx(spark: SparkSession, data_dir: str, output_dir: str
 
 def cohort_retention_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many customers of each first month come back in each later month."""
-    return activity.monthly_cohorts(Star.open(spark, data_dir)["fct_orders"])
+    return activity.monthly_cohorts(Star.open(spark, data_dir).demand())
 
 
 def weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """New, retained, returning and lost customers per week."""
-    return activity.weekly_flows(Star.open(spark, data_dir)["fct_orders"])
+    return activity.weekly_flows(Star.open(spark, data_dir).demand())
 
 
 def metrics_by_grain(
     spark: SparkSession, data_dir: str, *, grains: Sequence[str] = ("date", "route", "trip")
 ) -> DataFrame:
     """The governed order metrics by date, route and trip, or by single order."""
-    return breakdowns.by_grain(Star.open(spark, data_dir)["fct_orders"], grains)
+    return breakdowns.by_grain(Star.open(spark, data_dir).demand(), grains)
 
 
 def growth_by_customer_segment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,15 +55,14 @@ def growth_by_customer_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 def growth_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly customers, routes, orders, value and cancellations per region of origin."""
     star = Star.open(spark, data_dir)
-    orders = order_fact(star["stg_orders"], star["stg_trips"], "origin_city")
-    return breakdowns.by_region(orders, star.inputs["cities"])
+    return breakdowns.by_region(star["stg_orders"], star["stg_trips"], star.inputs["cities"])
 
 
 def growth_by_price_band(
     spark: SparkSession, data_dir: str, *, bounds_eur: Sequence[int] = (250, 500, 1000, 2500)
 ) -> DataFrame:
     """Monthly orders, value and cancellations per price band. Each bound starts a new band."""
-    return breakdowns.by_price_band(Star.open(spark, data_dir)["fct_orders"], bounds_eur)
+    return breakdowns.by_price_band(Star.open(spark, data_dir).demand(), bounds_eur)
 
 
 def growth_by_aircraft_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,10 +70,15 @@ def growth_by_aircraft_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return breakdowns.by_aircraft_type(Star.open(spark, data_dir)["fct_trips"])
 
 
+def growth_by_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a month's value comes from full trips or from many thin ones: supply and value per occupancy band."""
+    return breakdowns.by_occupancy(Star.open(spark, data_dir)["fct_trips"])
+
+
 def growth_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, customers and value by month, customer segment, aircraft size and status, with all subtotals."""
     star = Star.open(spark, data_dir)
-    return breakdowns.cube(star["fct_orders"], star["dim_customer"], star["dim_aircraft"])
+    return order_cube(star["fct_orders"], star["dim_customer"], star["dim_aircraft"])
 
 
 def customer_value_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +100,7 @@ def linked_customer_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_routes_monthly(spark: SparkSession, data_dir: str, *, top: int = 10) -> DataFrame:
     """Each month's best routes by booking value, with their share and growth."""
-    return routes.best_per_month(Star.open(spark, data_dir)["trip_demand"], top)
+    return routes.best_per_month(Star.open(spark, data_dir).demand(), top)
 
 
 def route_price_per_km(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,14 +127,22 @@ def route_network_connections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def city_hub_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cities scored by their importance in the network of sold seats."""
-    return network.hub_scores(Star.open(spark, data_dir)["trip_demand"])
+    star = Star.open(spark, data_dir)
+    return network.hub_scores(Demand.from_staging(star["stg_orders"], star["stg_trips"]))
+
+
+def city_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which cities the curated list lacks or can't place, and how many trips lose times or distances by that."""
+    star = Star.open(spark, data_dir)
+    return places.coverage(star["stg_trips"], star.inputs["cities"])
 
 
 def trips_utc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips with UTC times beside the local ones, and their true duration."""
     star = Star.open(spark, data_dir)
     times = ("start_at_local", "end_at_local", "start_at_utc", "end_at_utc", "duration_minutes")
-    return with_utc_times(star["stg_trips"], star.inputs["cities"]).select("trip_id", "aircraft_id", "route_name", *times)
+    timed = places.with_utc_times(star["stg_trips"], star.inputs["cities"])
+    return timed.select("trip_id", "aircraft_id", "route_name", *times)
 
 
 def aircraft_utilisation_monthly(spark: SparkSession, data_dir: str) -> DataFrame:

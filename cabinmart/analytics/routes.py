@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabinmart.analytics.places import with_distance, with_utc_times
-from cabinmart.functions.clock import month_of
 from cabinmart.functions.measures import MONEY_MEASURES, growth_rate, holds_seat, ratio, seats_sold, totals
-from cabinmart.models.facts import dated
+from cabinmart.models.demand import Demand
 from cabinmart.operators.joins import join_summary
 from cabinmart.operators.periods import previous_month
 from cabinmart.operators.running import exact_median
@@ -21,14 +20,11 @@ _PRICE_QUANTILES = {"p10_price_eur": 0.1, "p50_price_eur": 0.5, "p90_price_eur":
 _QUANTILE_ACCURACY = 500
 
 
-def best_per_month(demand: DataFrame, top: int) -> DataFrame:
+def best_per_month(demand: Demand, top: int) -> DataFrame:
     """Each month's routes with the highest booking value, with their share of it and their growth."""
     value = "gross_booking_value_eur"
-    route_months = materialize(
-        _routed(dated(demand))
-        .groupBy(month_of("order_service_date").alias("service_month"), "route_name")
-        .agg(*totals("orders", *MONEY_MEASURES))
-    )
+    keys = ("service_month", "route_name")
+    route_months = materialize(_routed(demand.dated().totals(*keys)).select(*keys, "orders", *MONEY_MEASURES))
     month_values = route_months.groupBy("service_month").agg(F.sum(value).alias("month_value"))
 
     # Filtering on the rank lets each task pass on only its own best routes of a month.
@@ -52,7 +48,9 @@ def best_per_month(demand: DataFrame, top: int) -> DataFrame:
 def price_per_km(trips: DataFrame, orders: DataFrame, cities: DataFrame) -> DataFrame:
     """Per city pair: distance, median flight time, and the mean price of a paid seat, also per kilometre."""
     trips = trips.dropna(subset=_CITY_PAIR)
-    paid = paid_seats(orders).groupBy("trip_id").agg(F.count("*").alias("priced_seats"), F.sum("price_eur").alias("paid_eur"))
+    paid = paid_seats(orders).groupBy("trip_id").agg(
+        F.count("*").alias("priced_seats"), F.sum("price_eur").alias("paid_eur")
+    )
     routes = join_summary(trips, paid, "trip_id").groupBy(*_CITY_PAIR).agg(
         F.count("*").alias("trips"), *totals("priced_seats", "paid_eur")
     )

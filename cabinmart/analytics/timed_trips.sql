@@ -16,7 +16,8 @@ tried AS (
 )
 SELECT
     * EXCLUDE (start_zone, end_zone, early_start, early_end),
-    timezone('UTC', if(timezone(start_zone, early_start) = start_at_local, early_start, timezone(start_zone, start_at_local)))
+    timezone('UTC',
+        if(timezone(start_zone, early_start) = start_at_local, early_start, timezone(start_zone, start_at_local)))
         AS start_at_utc,
     timezone('UTC', if(timezone(end_zone, early_end) = end_at_local, early_end, timezone(end_zone, end_at_local)))
         AS end_at_utc,

@@ -10,7 +10,8 @@ WITH months AS (
     GROUP BY ALL
 ),
 prior AS (
-    SELECT (service_month + INTERVAL 1 MONTH)::DATE AS service_month, route_name, gbv AS prior_gbv FROM months WHERE gbv > 0
+    SELECT (service_month + INTERVAL 1 MONTH)::DATE AS service_month, route_name, gbv AS prior_gbv
+    FROM months WHERE gbv > 0
 )
 SELECT
     service_month,

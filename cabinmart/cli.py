@@ -113,8 +113,8 @@ def _add_options(command: argparse.ArgumentParser, target: Callable) -> None:
 
 def _values_for(target: Callable, given: argparse.Namespace) -> dict[str, object]:
     return {
-        name: annotation(**_values_for(annotation, given)) if dataclasses.is_dataclass(annotation) else getattr(given, name)
-        for name, (annotation, _) in _options_of(target).items()
+        name: kind(**_values_for(kind, given)) if dataclasses.is_dataclass(kind) else getattr(given, name)
+        for name, (kind, _) in _options_of(target).items()
     }
 
 

@@ -41,7 +41,7 @@ def read_catalogue(text: str) -> tuple[list[tuple], str | None]:
         # Numbers are kept as the bytes they were written with.
         catalogue = json.loads(text, parse_int=str.encode, parse_float=str.encode, parse_constant=_refuse)
         return [
-            tuple(_as_text(value) for value in (manufacturer, model, *map(_members(attributes).get, ATTRIBUTES)))
+            tuple(map(_as_utf8, (manufacturer, model, *map(_members(attributes).get, ATTRIBUTES))))
             for manufacturer, models in _members(catalogue).items()
             for model, attributes in _members(models).items()
         ], None
@@ -59,11 +59,11 @@ def _members(value: object) -> dict:
     return value
 
 
-def _as_text(value: object) -> str | None:
-    if value is None:
-        return None
+def _as_utf8(value: object) -> bytes | None:
+    if value is None or isinstance(value, bytes):
+        return value
     # An escape may spell half a surrogate pair, which UTF-8 can't hold.
-    return (value if isinstance(value, str) else _compact(value)).encode(errors="replace").decode()
+    return (value if isinstance(value, str) else _compact(value)).encode(errors="replace")
 
 
 def _compact(value: object) -> str:

@@ -15,6 +15,9 @@ MONEY_TOTAL = "decimal(28,2)"
 STATUS_COUNTS = ("finished_orders", "booked_orders", "cancelled_orders")
 MONEY_MEASURES = ("gross_booking_value_eur", "realized_revenue_eur")
 
+# The measures that can be added up from a finer grain. Active customers can't.
+ADDITIVE_MEASURES = ("orders", *STATUS_COUNTS, "seats_sold", *MONEY_MEASURES)
+
 
 def has_status(status: str) -> Column:
     return F.col("order_status") == status
@@ -83,6 +86,10 @@ def order_measures(*names: str, **renamed: str) -> list[Column]:
     return [_ORDER_MEASURES[measure]().alias(column) for column, measure in wanted.items()]
 
 
-def totals(*columns: str) -> list[Column]:
-    """Add up counts and euro amounts that were aggregated at a finer grain, keeping names and types."""
-    return [(money_total(name) if name.endswith("_eur") else or_zero(F.sum(name))).alias(name) for name in columns]
+def totals(*columns: str, times: Column | None = None) -> list[Column]:
+    """Add up counts and euro amounts from a finer grain, keeping names and types. A row may count several `times`."""
+    sums = []
+    for name in columns:
+        value = F.col(name) if times is None else F.col(name) * times
+        sums.append((money_total(value) if name.endswith("_eur") else or_zero(F.sum(value))).alias(name))
+    return sums

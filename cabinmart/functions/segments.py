@@ -1,4 +1,4 @@
-"""The classes that customers, aircraft and prices are sorted into."""
+"""The classes that customers, aircraft, trips and prices are sorted into."""
 
 from __future__ import annotations
 
@@ -28,6 +28,17 @@ def known_aircraft_size(max_seats: Column) -> Column:
     return F.when(max_seats.isNotNull(), aircraft_size(max_seats))
 
 
+def occupancy_band(rate: Column) -> Column:
+    """How full a trip is, in words; null where its capacity is unknown."""
+    return (
+        F.when(rate == 0, "empty")
+        .when(rate < 0.5, "under half")
+        .when(rate < 1, "half or more")
+        .when(rate == 1, "full")
+        .when(rate > 1, "overbooked")
+    )
+
+
 def price_band(price: Column, bounds: Sequence[float]) -> Column:
     """1 plus the number of bounds that the price reaches; null for a null price."""
     return sum(((price >= bound).cast("int") for bound in bounds), F.when(price.isNotNull(), 1))

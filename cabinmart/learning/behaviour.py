@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cabinmart.functions.measures import cancellation_rate, order_measures
 from cabinmart.models.facts import dated
 from cabinmart.operators.periods import latest
-from cabinmart.runtime import cached, materialize
+from cabinmart.runtime import cached, concurrently, materialize
 
 _TRAITS = ("orders", "gbv_eur", "cancellation_rate", "recency_days")
 
@@ -37,15 +37,18 @@ def train(traits: DataFrame, clusters: int, starts: int) -> PipelineModel:
     Orders and value enter as logarithms, or an agency account would outweigh everyone else. K-means only
     finds a local optimum, so the tightest result of several starts is kept.
     """
+    logarithms = "SELECT *, log1p(orders) AS frequency, log1p(greatest(gbv_eur, 0)) AS value FROM __THIS__"
+    features = ["frequency", "value", "cancellation_rate", "recency_days"]
     scaling = Pipeline(
         stages=[
-            SQLTransformer(statement="SELECT *, log1p(orders) AS frequency, log1p(greatest(gbv_eur, 0)) AS value FROM __THIS__"),
-            VectorAssembler(inputCols=["frequency", "value", "cancellation_rate", "recency_days"], outputCol="unscaled"),
+            SQLTransformer(statement=logarithms),
+            VectorAssembler(inputCols=features, outputCol="unscaled"),
             StandardScaler(inputCol="unscaled", outputCol="features", withMean=True),
         ]
     ).fit(traits)
+    k_means = KMeans(k=clusters, predictionCol="cluster_id", tol=0.01)
     with cached(scaling.transform(traits).select("features")) as points:
-        fits = [KMeans(k=clusters, seed=seed, predictionCol="cluster_id", tol=0.01).fit(points) for seed in range(starts)]
+        fits = concurrently(traits.sparkSession, lambda seed: k_means.fit(points, {k_means.seed: seed}), range(starts))
     return PipelineModel([*scaling.stages, min(fits, key=lambda fit: fit.summary.trainingCost)])
 
 

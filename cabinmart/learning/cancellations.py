@@ -10,7 +10,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabinmart.functions.measures import CANCELLED, FINISHED
+from cabinmart.functions.measures import CANCELLED, FINISHED, has_status
+from cabinmart.models.dimensions import one_per_key
 from cabinmart.operators.joins import join_summary
 from cabinmart.runtime import cached
 
@@ -27,7 +28,7 @@ _SHRINKAGE = 8.0
 
 def with_features(orders: DataFrame, customers: DataFrame, aircraft: DataFrame) -> DataFrame:
     """Order fact rows with the model's inputs. None of these derives from any order's status."""
-    segments = customers.groupBy("customer_id").agg(F.min("customer_segment").alias("customer_segment"))
+    segments = one_per_key(customers, "customer_id", "customer_segment")
     cabins = aircraft.groupBy("aircraft_id").agg(
         F.min("aircraft_size_segment").alias("aircraft_size_segment"), F.max("max_seats").alias("max_seats")
     )
@@ -65,18 +66,19 @@ def train(orders: DataFrame) -> PipelineModel:
 
 def score(model: PipelineModel, orders: DataFrame) -> DataFrame:
     """Add `cancel_probability` to orders with features. Missing features count as typical."""
-    return model.transform(orders).select(*orders.columns, vector_to_array("probability")[1].alias("cancel_probability"))
+    probability = vector_to_array(F.col("probability"))[1].alias("cancel_probability")
+    return model.transform(orders).select(*orders.columns, probability)
 
 
-def quality(scored: DataFrame) -> DataFrame:
+def quality(scores: DataFrame) -> DataFrame:
     """One row on the settled scored orders: the area under the ROC curve, and expected against true share."""
-    with cached(settled(scored).select("cancel_probability", "is_cancelled")) as known:
-        orders, expected, actual = known.agg(F.count("*"), F.avg("cancel_probability"), F.avg("is_cancelled")).first()
-        evaluator = BinaryClassificationEvaluator(rawPredictionCol="cancel_probability", labelCol="is_cancelled")
-        area = evaluator.evaluate(known) if orders and 0 < actual < 1 else None
-    figures = {"area_under_roc": area, "mean_probability": expected, "cancelled_share": actual}
-    return scored.sparkSession.range(0, 1, 1, 1).select(
-        F.lit(orders).cast("bigint").alias("orders"), *(F.lit(value).cast("double").alias(name) for name, value in figures.items())
+    known = settled(scores).withColumn("label", has_status(CANCELLED).cast("double"))
+    area = BinaryClassificationEvaluator(rawPredictionCol="cancel_probability").evaluate(known)
+    return known.agg(
+        F.count("*").alias("orders"),
+        F.when(F.min("label") < F.max("label"), area).alias("area_under_roc"),
+        F.avg("cancel_probability").alias("mean_probability"),
+        F.avg("label").alias("cancelled_share"),
     )
 
 

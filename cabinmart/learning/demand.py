@@ -13,18 +13,19 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabinmart.functions.clock import week_of
 from cabinmart.functions.measures import or_zero, ratio, totals
+from cabinmart.models.demand import Demand
 
 # After how many weeks a week counts half: for the network's level, and the candidates for the shares.
 _LEVEL_HALF_LIFE = 2
 _SHARE_HALF_LIVES = (1, 2, 4, 8, 16, 32)
 
 
-def weekly_seats(demand: DataFrame) -> DataFrame:
+def weekly_seats(demand: Demand) -> DataFrame:
     """`seats_sold` for each route and week that sold any."""
-    sold = demand.dropna(subset=["route_name", "order_service_date"]).where(F.col("seats_sold") > 0)
-    return sold.groupBy("route_name", week_of("order_service_date").alias("week_start")).agg(*totals("seats_sold"))
+    weeks = demand.dated().totals("route_name", "service_week")
+    sold = weeks.where(F.col("route_name").isNotNull() & (F.col("seats_sold") > 0))
+    return sold.select("route_name", F.col("service_week").alias("week_start"), "seats_sold")
 
 
 def forecast(weekly: DataFrame, first_week: date, weeks: int) -> DataFrame:

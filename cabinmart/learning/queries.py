@@ -32,13 +32,13 @@ def cancellation_risk_model(
     star, lake = Star.open(spark, data_dir), Lake(spark, output_dir)
     orders = cancellations.with_features(star["fct_orders"], star["dim_customer"], star["dim_aircraft"])
     day = F.col("order_service_date")
-    model = cancellations.train(orders.where(day < score_from))
+    save_model(lake, "cancellation_risk", cancellations.train(orders.where(day < score_from)))
 
-    later = orders.where(day >= score_from)
-    held_out = cancellations.score(model, later.where(day < run_date))
-    save_model(lake, "cancellation_risk", model, cancellations.quality(held_out))
-    scored = cancellations.score(load_model(lake, "cancellation_risk"), later)
-    return scored.select("order_id", "trip_id", "order_service_date", "order_status", "cancel_probability")
+    scored = cancellations.score(load_model(lake, "cancellation_risk"), orders.where(day >= score_from))
+    columns = ("order_id", "trip_id", "order_service_date", "order_status", "cancel_probability")
+    scores = lake.save_report("cancellation_risk", scored.select(*columns))
+    lake.save_report("cancellation_risk_quality", cancellations.quality(scores.where(day < run_date)))
+    return scores
 
 
 def route_demand_forecast(
@@ -51,7 +51,7 @@ def route_demand_forecast(
 ) -> DataFrame:
     """Forecast each route's weekly seats sold, and report the error beside that of repeating the last week."""
     lake = Lake(spark, output_dir)
-    weekly = materialize(demand.weekly_seats(Star.open(spark, data_dir)["trip_demand"]))
+    weekly = materialize(demand.weekly_seats(Star.open(spark, data_dir).demand()))
     forecasts = lake.save_report("route_demand_forecast", demand.forecast(weekly, first_week, weeks))
     lake.save_report("route_demand_accuracy", demand.accuracy(forecasts, weekly, first_week))
     return forecasts
@@ -70,9 +70,10 @@ def customer_behaviour_clusters(
     traits = behaviour.customer_traits(Star.open(spark, data_dir)["fct_orders"])
     if traits.isEmpty():
         return traits.withColumn("cluster_id", F.lit(None).cast("int"))
-    model = behaviour.train(traits, clusters, starts)
+    lake, model = Lake(spark, output_dir), behaviour.train(traits, clusters, starts)
+    save_model(lake, "customer_behaviour", model)
     assigned = model.transform(traits).select(*traits.columns, "cluster_id")
-    save_model(Lake(spark, output_dir), "customer_behaviour", model, behaviour.describe(assigned))
+    lake.save_report("customer_behaviour", behaviour.describe(assigned))
     return assigned
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cabinmart.functions.measures import or_zero, ratio, seats_sold
 
+_METRICS = ("seats_sold", "realized_revenue_eur", "cancelled_orders")
 _SERIES = ("route_name", "metric_name")
 
 # A day is judged only if its route flew on so many days, and so often on that weekday.
@@ -19,11 +20,11 @@ _MIN_SPREAD = 0.5
 
 def route_days(trips: DataFrame) -> DataFrame:
     """`observed` seats sold, revenue and cancellations per route and day flown, from trip fact rows."""
-    metrics = {"seats_sold": seats_sold(), "realized_revenue_eur": "realized_revenue_eur", "cancelled_orders": "cancelled_orders"}
     days = (
         trips.dropna(subset=["route_name", "trip_start_date"])
+        .withColumn("seats_sold", seats_sold())
         .groupBy("route_name", F.col("trip_start_date").alias("metric_date"))
-        .agg(*(F.sum(value).cast("double").alias(name) for name, value in metrics.items()))
+        .agg(*(F.sum(name).cast("double").alias(name) for name in _METRICS))
     )
     return days.unpivot(["route_name", "metric_date"], None, "metric_name", "observed")
 

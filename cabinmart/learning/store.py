@@ -3,21 +3,24 @@
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
 
-from cabinmart.sources.files import unique_name
+from cabinmart.sources.files import Location, unique_name
 from cabinmart.sources.lake import Lake
 
-_MODEL_NOTE = "model_folder"
+_COMPLETE = "_COMPLETE"
 
 
-def save_model(lake: Lake, name: str, model: PipelineModel, description: DataFrame) -> None:
-    """Save a model beside the earlier ones. It becomes current when its description is stored as a report."""
-    folder = f"learned/{name}/{unique_name()}"
-    model.write().save(lake.path(folder))
-    lake.report(name).replace(description, {_MODEL_NOTE: folder})
+def save_model(lake: Lake, name: str, model: PipelineModel) -> None:
+    """Save a model beside the earlier ones of its name. It counts only once all its parts are written."""
+    folder = Location(lake.spark, lake.path("learned", name, unique_name()))
+    model.write().save(folder.uri)
+    (folder / _COMPLETE).write_text("")
 
 
 def load_model(lake: Lake, name: str) -> PipelineModel:
     """The model of that name that was saved last."""
-    return PipelineModel.load(lake.path(lake.report(name).current().notes[_MODEL_NOTE]))
+    models = Location(lake.spark, lake.path("learned", name))
+    saved = models.glob(f"*/{_COMPLETE}")
+    if not saved:
+        raise FileNotFoundError(f"No model has been saved in {models.uri}")
+    return PipelineModel.load((models / saved[-1].removesuffix(_COMPLETE)).uri)

@@ -19,6 +19,9 @@ LIFETIME_MEASURES = {
     "lifetime_realized_revenue_eur": "realized_revenue_eur",
 }
 
+_IDENTITY = ("customer_id", "customer_name", "customer_group_id", "customer_group_type", "customer_group_name")
+_CONTACT = ("email", "phone_number")
+
 
 def with_lifetime_value(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Add each customer's lifetime orders, booking value and revenue; 0 for one who never ordered."""
@@ -27,7 +30,7 @@ def with_lifetime_value(customers: DataFrame, orders: DataFrame) -> DataFrame:
     return joined.withColumns({name: or_zero(name) for name in LIFETIME_MEASURES})
 
 
-def customer_dimension(customers: DataFrame, groups: DataFrame, orders: DataFrame) -> DataFrame:
+def enriched_customers(customers: DataFrame, groups: DataFrame, orders: DataFrame) -> DataFrame:
     """Every customer with their group, segment and lifetime value, also if the group is missing."""
     grouped = customers.join(groups.withColumn("group_found", F.lit(True)), "customer_group_id", "left")
     segment = (
@@ -35,25 +38,20 @@ def customer_dimension(customers: DataFrame, groups: DataFrame, orders: DataFram
         .when(F.col("customer_group_id").isNull(), INDIVIDUAL)
         .otherwise(UNKNOWN_GROUP)
     )
-    profiles = grouped.select(
-        "customer_id",
-        "customer_name",
-        "customer_group_id",
-        "customer_group_type",
-        "customer_group_name",
-        segment.alias("customer_segment"),
-        "email",
-        "phone_number",
-    )
-    return with_lifetime_value(profiles, orders)
+    return with_lifetime_value(grouped.select(*_IDENTITY, *_CONTACT, segment.alias("customer_segment")), orders)
+
+
+def customer_dimension(enriched: DataFrame) -> DataFrame:
+    """The columns of the enriched customers that readers can rely on, with the segment beside the group."""
+    return enriched.select(*_IDENTITY, "customer_segment", *_CONTACT, *LIFETIME_MEASURES)
 
 
 def aircraft_dimension(aeroplanes: DataFrame, aeroplane_models: DataFrame) -> DataFrame:
     """Every aircraft with its model's capabilities and a size segment, also if the model isn't listed."""
     capabilities = ["max_seats", "max_weight_kg", "max_distance_km", "engine_type"]
-    described = aeroplanes.join(aeroplane_models.select("aircraft_model_key", *capabilities), "aircraft_model_key", "left")
+    listed = aeroplane_models.select("aircraft_model_key", *capabilities)
     size = aircraft_size(F.col("max_seats")).alias("aircraft_size_segment")
-    return described.select(*aeroplanes.columns, *capabilities, size)
+    return aeroplanes.join(listed, "aircraft_model_key", "left").select(*aeroplanes.columns, *capabilities, size)
 
 
 def route_dimension(trips: DataFrame) -> DataFrame:
@@ -64,3 +62,8 @@ def route_dimension(trips: DataFrame) -> DataFrame:
         F.max("trip_start_date").alias("latest_trip_date"),
     )
     return routes.select(F.md5("route_name").alias("route_id"), "*")
+
+
+def one_per_key(dimension: DataFrame, key: str, attribute: str) -> DataFrame:
+    """The least value among each key's rows, for reports in which a repeated key must not multiply orders."""
+    return dimension.groupBy(key).agg(F.min(attribute).alias(attribute))

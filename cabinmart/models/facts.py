@@ -45,30 +45,26 @@ def order_fact(orders: DataFrame, trips: DataFrame, *also: str) -> DataFrame:
 
 def trip_fact(trips: DataFrame, orders: DataFrame, aeroplanes: DataFrame, aeroplane_models: DataFrame) -> DataFrame:
     """Every trip with its aircraft, its order totals and the share of the model's seats that is sold."""
-    measures = order_measures(*STATUS_COUNTS, *MONEY_MEASURES)
-    sales = orders.groupBy("trip_id").agg(*order_measures(total_orders="orders", unique_customers="active_customers"), *measures)
     aircraft = aircraft_dimension(aeroplanes, aeroplane_models)
     cabins = aircraft.select("aircraft_id", "manufacturer", "aircraft_model", "max_seats")
     supply = trips.join(cabins, "aircraft_id", "left").select(
         "trip_id", "trip_start_date", "origin_city", "destination_city", "route_name", *cabins.columns
     )
+    measures = ("total_orders", "unique_customers", *STATUS_COUNTS, *MONEY_MEASURES)
     return (
-        join_summary(supply, sales, "trip_id")
-        .withColumns({name: or_zero(name) for name in sales.columns if name != "trip_id"})
+        join_summary(supply, _sales_per_trip(orders), "trip_id")
+        .select(*supply.columns, *(or_zero(name).alias(name) for name in measures))
         .withColumn("booked_occupancy_rate", ratio(seats_sold(), "max_seats"))
     )
 
 
-def trip_demand(orders: DataFrame, trips: DataFrame) -> DataFrame:
-    """The order fact summed per trip row, for reports whose measures simply add up.
-
-    Summing before the join gives the same totals as summing the order fact, but shuffles one row per
-    trip instead of one per order.
-    """
-    sales = orders.groupBy("trip_id").agg(*order_measures("orders", *STATUS_COUNTS, "seats_sold", *MONEY_MEASURES))
-    return sales.join(trips.withColumnRenamed("trip_start_date", "order_service_date"), "trip_id", "left")
-
-
 def dated(orders: DataFrame) -> DataFrame:
     """The order rows that have a service date."""
     return orders.where(F.col("order_service_date").isNotNull())
+
+
+def _sales_per_trip(orders: DataFrame) -> DataFrame:
+    # In one aggregate with the distinct count, the sums would be shuffled per customer instead of per trip.
+    by_trip = orders.where(F.col("trip_id").isNotNull()).groupBy("trip_id")
+    sums = by_trip.agg(*order_measures(*STATUS_COUNTS, *MONEY_MEASURES, total_orders="orders"))
+    return sums.join(by_trip.agg(*order_measures(unique_customers="active_customers")), "trip_id", "left")

@@ -5,25 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabinmart.functions.measures import MONEY_MEASURES, STATUS_COUNTS, cancellation_rate, or_zero, order_measures
+from cabinmart.functions.measures import MONEY_MEASURES, STATUS_COUNTS, cancellation_rate, or_zero
+from cabinmart.models.demand import Demand
 
 
-def growth_mart(orders: DataFrame, trips: DataFrame) -> DataFrame:
-    """One row per date with orders or trips.
+def growth_mart(demand: Demand, trips: DataFrame) -> DataFrame:
+    """One row per date with orders or with rows of the trip fact.
 
     A customer is active on a date through any order, even a cancelled one. Occupancy is the plain mean
     over the trips with a known capacity. Undated orders and undated trips have nothing to do with each
     other, so each gets a null-date row of its own.
     """
-    demand = orders.groupBy(F.col("order_service_date").alias("metric_date")).agg(
-        *order_measures(dau="active_customers"), *order_measures("orders", *STATUS_COUNTS, *MONEY_MEASURES)
+    ordered = demand.summary("order_service_date").select(
+        F.col("order_service_date").alias("metric_date"),
+        F.col("active_customers").alias("dau"),
+        "orders",
+        *STATUS_COUNTS,
+        *MONEY_MEASURES,
     )
-    supply = trips.groupBy(F.col("trip_start_date").alias("metric_date")).agg(
+    offered = trips.groupBy(F.col("trip_start_date").alias("metric_date")).agg(
         F.count("*").alias("completed_or_scheduled_trips"),
         F.count_distinct("route_name").alias("active_routes"),
         F.count_distinct("aircraft_id").alias("active_aircraft"),
         F.avg("booked_occupancy_rate").alias("avg_booked_occupancy_rate"),
     )
-    days = demand.join(supply, "metric_date", "full")
+    days = ordered.join(offered, "metric_date", "full")
     counted = [name for name in days.columns if name not in ("metric_date", "avg_booked_occupancy_rate")]
     return days.withColumns({name: or_zero(name) for name in counted}).select("*", cancellation_rate())

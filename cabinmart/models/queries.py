@@ -40,6 +40,16 @@ def stg_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return _publish_view(staging.STG_ORDERS, spark, data_dir)
 
 
+def int_trip_bookings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Rebuild the intermediate table of orders summed per trip, from which the trip fact is published."""
+    return _publish_table("int_trip_bookings", spark, data_dir, output_dir)
+
+
+def int_customers_enriched(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Rebuild the intermediate table of customers with their group and lifetime purchases."""
+    return _publish_table("int_customers_enriched", spark, data_dir, output_dir)
+
+
 def dim_customer(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild the customer dimension: profile, group, segment and lifetime value."""
     return _publish_table("dim_customer", spark, data_dir, output_dir)
@@ -71,7 +81,7 @@ def growth_metrics_daily(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def _publish_view(model: staging.StagingModel, spark: SparkSession, data_dir: str) -> DataFrame:
-    return model.publish_view(Inputs.from_folder(spark, data_dir)[model.raw_table]).drop("transformed_at")
+    return model.publish_view(Inputs.open(spark, data_dir)[model.raw_table]).drop("transformed_at")
 
 
 def _publish_table(name: str, spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:

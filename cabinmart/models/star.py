@@ -7,30 +7,24 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabinmart.models.dimensions import aircraft_dimension, customer_dimension, route_dimension
-from cabinmart.models.facts import order_fact, trip_demand, trip_fact
+from cabinmart.models.demand import Demand
+from cabinmart.models.dimensions import aircraft_dimension, customer_dimension, enriched_customers, route_dimension
+from cabinmart.models.facts import order_fact, trip_fact
 from cabinmart.models.growth import growth_mart
 from cabinmart.models.staging import STAGING_MODELS
-from cabinmart.sources.files import Location
-from cabinmart.sources.inputs import Inputs
+from cabinmart.sources.inputs import CATALOG_PREFIX, Inputs
 from cabinmart.sources.lake import MARTS, Lake
 
-
-def _unchanged(rows: DataFrame) -> DataFrame:
-    return rows
-
-
 # Each model above staging: the function that builds it, and the models that the function reads.
 _DERIVED: dict[str, tuple[Callable[..., DataFrame], tuple[str, ...]]] = {
+    "int_customers_enriched": (enriched_customers, ("stg_customers", "stg_customer_groups", "stg_orders")),
+    "int_trip_bookings": (trip_fact, ("stg_trips", "stg_orders", "stg_aeroplanes", "stg_aeroplane_models")),
+    "dim_customer": (customer_dimension, ("int_customers_enriched",)),
     "dim_aircraft": (aircraft_dimension, ("stg_aeroplanes", "stg_aeroplane_models")),
     "dim_route": (route_dimension, ("stg_trips",)),
-    "int_customers_enriched": (customer_dimension, ("stg_customers", "stg_customer_groups", "stg_orders")),
-    "int_trip_bookings": (trip_fact, ("stg_trips", "stg_orders", "stg_aeroplanes", "stg_aeroplane_models")),
-    "dim_customer": (_unchanged, ("int_customers_enriched",)),
-    "fct_trips": (_unchanged, ("int_trip_bookings",)),
     "fct_orders": (order_fact, ("stg_orders", "stg_trips")),
+    "fct_trips": (lambda trip_bookings: trip_bookings, ("int_trip_bookings",)),
     "growth_metrics_daily": (growth_mart, ("fct_orders", "fct_trips")),
-    "trip_demand": (trip_demand, ("stg_orders", "stg_trips")),
 }
 
 
@@ -53,31 +47,37 @@ class Star:
     @classmethod
     def from_raw(cls, spark: SparkSession, data_dir: str) -> Star:
         """Derive every model from the raw tables. This is what builds use."""
-        return cls(Inputs.from_folder(spark, data_dir))
+        return cls(Inputs.open(spark, data_dir))
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str) -> Star:
         """Use the marts that are published in `data_dir`, and derive the rest. This is what reports use."""
-        lake = Lake(spark, data_dir)
-        if not Location(spark, lake.path("marts")).exists():
+        if data_dir.startswith(CATALOG_PREFIX):
             return cls.from_raw(spark, data_dir)
+        lake = Lake(spark, data_dir)
 
         @cache
         def published(name: str) -> DataFrame | None:
             return lake.model(name).read() if name in MARTS and lake.model(name).exists() else None
 
-        return cls(Inputs.from_folder(spark, data_dir), published)
+        return cls(Inputs.open(spark, data_dir), published)
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name in STAGING_MODELS:
+            return self.staged(name)
         stored = self._stored(name)
         if stored is not None:
             return stored
-        if name in STAGING_MODELS:
-            return self.staged(name)
         build, parents = _DERIVED[name]
-        return build(*(self[parent] for parent in parents))
+        # Models need the order fact only in summary.
+        return build(*(self.demand() if parent == "fct_orders" else self[parent] for parent in parents))
 
     def staged(self, name: str, *also: str) -> DataFrame:
         """A staging model, with further columns of its raw table."""
         model = STAGING_MODELS[name]
         return model.apply(self.inputs[model.raw_table], *also)
+
+    def demand(self) -> Demand:
+        """The order fact for summaries: the stored one if there is one, or else the staged orders and trips."""
+        fact = self._stored("fct_orders")
+        return Demand.from_staging(self["stg_orders"], self["stg_trips"]) if fact is None else Demand.from_fact(fact)

@@ -28,13 +28,14 @@ def current_alerts(star: Star, checked_at: datetime) -> DataFrame:
         .agg(F.count_distinct("file_id").alias("files"))
     )
     orphaned = unknown_references(inputs["raw_orders"], inputs["raw_trips"], inputs["raw_customers"])
+    unusual = anomalies(star["growth_metrics_daily"])
     return union_all(
         [
             _alerts(stale, "freshness", F.col("table_name"), F.lit(checked_at.date()), "age_hours"),
-            _alerts(volume_drops(star["trip_demand"]), "volume", F.lit("orders"), F.col("metric_date"), "drop_rate"),
+            _alerts(volume_drops(star.demand()), "volume", F.lit("orders"), F.col("metric_date"), "drop_rate"),
             _alerts(refused, "schema", F.col("source_name"), F.col("ingestion_date"), "files"),
             _alerts(orphaned, "integrity", F.lit("orders"), F.col("ingestion_date"), "affected_orders"),
-            _alerts(anomalies(star["growth_metrics_daily"]), "anomaly", F.col("metric_name"), F.col("metric_date"), "metric_value"),
+            _alerts(unusual, "anomaly", F.col("metric_name"), F.col("metric_date"), "metric_value"),
         ]
     )
 

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabinmart.functions.clock import clock_time, hours_between, month_of
-from cabinmart.functions.measures import money_total, or_zero, order_measures, ratio
-from cabinmart.models.facts import dated
+from cabinmart.functions.measures import money_total, or_zero, ratio, totals
+from cabinmart.models.demand import Demand
 from cabinmart.operators.joins import join_summary, union_all
 from cabinmart.quality.rules import ERROR, PASS, WARN
 from cabinmart.sources.inputs import Inputs
@@ -48,7 +48,7 @@ def completeness(inputs: Inputs) -> DataFrame:
         loads = inputs[source.table].groupBy(_ingestion_date()).agg(
             F.count("*").alias("row_count"), F.array(*map(_missing_counts, source.expected)).alias("columns")
         )
-        parts.append(loads.select(F.lit(source.table).alias("table_name"), "ingestion_date", "row_count", F.inline("columns")))
+        parts.append(loads.withColumn("table_name", F.lit(source.table)).select("*", F.inline("columns")))
     missing_rate = ratio(F.col("null_count") + F.col("blank_count"), "row_count").alias("missing_rate")
     return union_all(parts).select(
         "table_name", "column_name", "ingestion_date", "row_count", "null_count", "blank_count", missing_rate
@@ -70,14 +70,17 @@ def unknown_references(orders: DataFrame, trips: DataFrame, customers: DataFrame
     return loads.where(F.col("affected_orders") > 0).withColumn("affected_share", ratio("affected_orders", "orders"))
 
 
-def lateness(orders: DataFrame, lookback_days: int) -> DataFrame:
+def lateness(orders: DataFrame, trips: DataFrame, lookback_days: int) -> DataFrame:
     """Per service month, how many days after the trip orders were loaded, and what a lookback misses.
 
-    Takes order fact rows with `ingested_at`. The exact percentile comes from a count per lag in days.
+    Takes staged orders with `ingested_at`. The exact percentile comes from a count per lag in days.
     """
-    lag = F.datediff(F.col("ingested_at").cast("date"), "order_service_date").alias("lag")
-    lags = dated(orders).groupBy(month_of("order_service_date").alias("service_month"), lag).agg(
-        *order_measures("orders", "gross_booking_value_eur")
+    demand = Demand.from_staging(orders.select("*", _ingestion_date()), trips).dated()
+    lag = F.datediff("ingestion_date", "order_service_date").alias("lag")
+    lags = (
+        demand.totals("order_service_date", "ingestion_date")
+        .groupBy(month_of("order_service_date").alias("service_month"), lag)
+        .agg(*totals("orders", "gross_booking_value_eur"))
     )
     month = Window.partitionBy("service_month")
     covers_99_percent = F.sum("orders").over(month.orderBy("lag")) * 100 >= F.sum("orders").over(month) * 99

@@ -5,7 +5,8 @@ WITH series (metric_date, metric_name, metric_value) AS (
 with_history AS (
     SELECT
         *,
-        list(metric_value) OVER (PARTITION BY metric_name ORDER BY metric_date ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING)
+        list(metric_value) OVER (PARTITION BY metric_name ORDER BY metric_date
+            ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING)
             AS history
     FROM series
     WHERE metric_date IS NOT NULL

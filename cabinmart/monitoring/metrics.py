@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabinmart.functions.measures import cancellation_rate, ratio, totals
-from cabinmart.models.facts import dated
+from cabinmart.functions.measures import cancellation_rate, ratio
+from cabinmart.models.demand import Demand
 from cabinmart.operators.periods import with_previous_count
 
 # The limits beyond which a day's drop in orders and a route's cancelled share are reported.
@@ -16,9 +16,9 @@ MAX_CANCELLED_PERCENT = 20
 _WATCHED_METRICS = ("realized_revenue_eur", "cancellation_rate")
 
 
-def volume_drops(demand: DataFrame, max_drop_percent: int = MAX_DROP_PERCENT) -> DataFrame:
+def volume_drops(demand: Demand, max_drop_percent: int = MAX_DROP_PERCENT) -> DataFrame:
     """Service dates with far fewer orders than the day before, including dates with none at all."""
-    days = dated(demand).groupBy(F.col("order_service_date").alias("metric_date")).agg(*totals("orders"))
+    days = demand.dated().totals("order_service_date").selectExpr("order_service_date AS metric_date", "orders")
     lost = F.col("previous_orders") - F.col("orders")
     return (
         with_previous_count(days, "metric_date", 1, "orders")
@@ -44,11 +44,12 @@ def anomalies(growth: DataFrame, history_days: int = 28, deviations: float = 3.0
     )
     excess = value - F.col("history_mean")
     unusual = (F.col("history_days") == history_days) & (F.abs(excess) > deviations * F.col("history_stddev"))
-    return judged.where(unusual).drop("history_days").withColumn("direction", F.when(excess > 0, "high").otherwise("low"))
+    direction = F.when(excess > 0, "high").otherwise("low")
+    return judged.where(unusual).drop("history_days").withColumn("direction", direction)
 
 
-def often_cancelled_routes(demand: DataFrame, max_cancelled_percent: int = MAX_CANCELLED_PERCENT) -> DataFrame:
+def often_cancelled_routes(demand: Demand, max_cancelled_percent: int = MAX_CANCELLED_PERCENT) -> DataFrame:
     """Routes whose cancelled share is above the limit. Orders without a route are judged as one more."""
-    routes = demand.groupBy("route_name").agg(*totals("orders", "cancelled_orders"))
+    routes = demand.totals("route_name").select("route_name", "orders", "cancelled_orders")
     too_many = F.col("cancelled_orders") * 100 > F.col("orders") * max_cancelled_percent
     return routes.where(too_many).select("*", cancellation_rate())

@@ -6,7 +6,6 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabinmart.models.facts import order_fact
 from cabinmart.models.star import Star
 from cabinmart.monitoring import loads, metrics
 from cabinmart.monitoring.feed import current_alerts, record_alerts
@@ -24,32 +23,31 @@ def source_freshness(
     error_after_hours: float = loads.ERROR_AFTER_HOURS,
 ) -> DataFrame:
     """How old each raw table's newest load is, and whether that is a warning or an error."""
-    return loads.freshness(Inputs.from_folder(spark, data_dir), checked_at, warn_after_hours, error_after_hours)
+    return loads.freshness(Inputs.open(spark, data_dir), checked_at, warn_after_hours, error_after_hours)
 
 
 def null_rate_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of null and blank values in every raw column, per load date."""
-    return loads.completeness(Inputs.from_folder(spark, data_dir))
+    return loads.completeness(Inputs.open(spark, data_dir))
 
 
 def referential_integrity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load dates that brought orders of an unknown trip or customer."""
-    inputs = Inputs.from_folder(spark, data_dir)
+    inputs = Inputs.open(spark, data_dir)
     return loads.unknown_references(inputs["raw_orders"], inputs["raw_trips"], inputs["raw_customers"])
 
 
 def late_order_profile(spark: SparkSession, data_dir: str, *, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
     """How late orders arrive, and how much booking value comes too late for the nightly lookback."""
     star = Star.open(spark, data_dir)
-    orders = order_fact(star.staged("stg_orders", "ingested_at"), star["stg_trips"], "ingested_at")
-    return loads.lateness(orders, lookback_days)
+    return loads.lateness(star.staged("stg_orders", "ingested_at"), star["stg_trips"], lookback_days)
 
 
 def order_volume_drop_alerts(
     spark: SparkSession, data_dir: str, *, max_drop_percent: int = metrics.MAX_DROP_PERCENT
 ) -> DataFrame:
     """Service dates whose orders fell sharply from the day before."""
-    return metrics.volume_drops(Star.open(spark, data_dir)["trip_demand"], max_drop_percent)
+    return metrics.volume_drops(Star.open(spark, data_dir).demand(), max_drop_percent)
 
 
 def metric_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +59,7 @@ def high_cancellation_routes(
     spark: SparkSession, data_dir: str, *, max_cancelled_percent: int = metrics.MAX_CANCELLED_PERCENT
 ) -> DataFrame:
     """Routes on which too many orders are cancelled."""
-    return metrics.often_cancelled_routes(Star.open(spark, data_dir)["trip_demand"], max_cancelled_percent)
+    return metrics.often_cancelled_routes(Star.open(spark, data_dir).demand(), max_cancelled_percent)
 
 
 def daily_alert_feed(

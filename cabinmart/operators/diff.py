@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabinmart.functions.measures import or_zero
-from cabinmart.operators.joins import forget_partitioning
+from cabinmart.operators.joins import forget_partitioning, join_null_safe, union_all
+
+_FIGURE_TYPE = "decimal(38,6)"
 
 
 def diff_by_key(before: DataFrame, after: DataFrame, keys: Sequence[str], measures: Sequence[str] = ()) -> DataFrame:
@@ -16,46 +18,56 @@ def diff_by_key(before: DataFrame, after: DataFrame, keys: Sequence[str], measur
 
     Besides the keys it has `change_type` (added, removed or changed), `rows_before`, `rows_after`,
     `changed_columns` (only where each build has one row) and `<measure>_change` for each measure.
-    Equal rows are counted rather than paired, so a key with very many rows costs no more than its rows.
+    Equal rows cancel out in one aggregate rather than being paired, so whole rows are shuffled only once
+    and a key with very many rows costs no more than its rows.
     """
     values = sorted(name for name in before.columns if name not in keys)
-    sides = before.withColumn("_is_after", F.lit(False)).unionByName(after.withColumn("_is_after", F.lit(True)))
-    versions = forget_partitioning(sides).groupBy(*keys, *values).agg(
-        F.count_if(~F.col("_is_after")).alias("_before"), F.count_if("_is_after").alias("_after")
-    )
-
-    gained = F.col("_after") - F.col("_before")
-    row = F.struct(*keys, *values)
-    compared = versions.groupBy(*keys).agg(
-        F.sum("_before").alias("rows_before"),
-        F.sum("_after").alias("rows_after"),
-        F.first(F.when(gained < 0, row), ignorenulls=True).alias("_old"),
-        F.first(F.when(gained > 0, row), ignorenulls=True).alias("_new"),
-        *(or_zero(F.sum(F.col(name) * gained)).alias(f"{name}_change") for name in measures),
+    gained, row = F.col("_gained"), F.struct(*keys, *values)
+    sides = before.withColumn("_gained", F.lit(-1)).unionByName(after.withColumn("_gained", F.lit(1)))
+    changes = (
+        forget_partitioning(sides)
+        .groupBy(*keys, *values)
+        .agg(F.sum(gained).alias("_gained"))
+        .where(gained != 0)
+        .groupBy(*keys)
+        .agg(
+            F.sum(gained).alias("_gained"),
+            F.first(F.when(gained < 0, row), ignorenulls=True).alias("_old"),
+            F.first(F.when(gained > 0, row), ignorenulls=True).alias("_new"),
+            *(or_zero(F.sum(F.col(name) * gained)).alias(f"{name}_change") for name in measures),
+        )
     )
+    sizes = before.groupBy(*keys).agg(F.count("*").alias("_rows"))
 
-    old, new, rows_before, rows_after = (F.col(name) for name in ("_old", "_new", "rows_before", "rows_after"))
-    differing = F.concat_ws(",", *(F.when(~old[name].eqNullSafe(new[name]), name) for name in values))
-    return compared.where(old.isNotNull() | new.isNotNull()).select(
+    rows_before, rows_after = or_zero("_rows"), or_zero("_rows") + gained
+    differing = (F.when(~F.col("_old")[name].eqNullSafe(F.col("_new")[name]), name) for name in values)
+    return join_null_safe(changes, sizes, keys).select(
         *keys,
         F.when(rows_before == 0, "added").when(rows_after == 0, "removed").otherwise("changed").alias("change_type"),
-        rows_before,
-        rows_after,
-        F.when((rows_before == 1) & (rows_after == 1), differing).alias("changed_columns"),
+        rows_before.alias("rows_before"),
+        rows_after.alias("rows_after"),
+        F.when((rows_before == 1) & (rows_after == 1), F.concat_ws(",", *differing)).alias("changed_columns"),
         *(f"{name}_change" for name in measures),
     )
 
 
-def diff_summary(before: DataFrame, after: DataFrame, diff: DataFrame, measures: Sequence[str] = ()) -> DataFrame:
-    """`subject`, `figure` and `value`: each build's row count and totals, and the keys per change type."""
-    number = "decimal(38,6)"
+def diff_summary(before: DataFrame, diff: DataFrame, measures: Sequence[str] = ()) -> DataFrame:
+    """One row per `figure`, with its value `before` and `after` and its `change`.
 
-    def build_totals(rows: DataFrame, build: str) -> DataFrame:
-        figures = {"rows": F.count("*"), **{name: or_zero(F.sum(name)) for name in measures}}
-        wide = rows.agg(F.lit(build).alias("subject"), *(v.cast(number).alias(name) for name, v in figures.items()))
-        return wide.unpivot("subject", list(figures), "figure", "value")
+    The figures are the row count and each measure's total. Three more, such as `added keys`, have only a
+    change. The later build's figures follow from the diff, so that build isn't read again.
+    """
+    earlier = {"rows": F.count("*"), **{name: F.sum(name) for name in measures}}
+    changes = {
+        "rows": F.sum(F.col("rows_after") - F.col("rows_before")),
+        **{name: F.sum(f"{name}_change") for name in measures},
+        **{f"{kind} keys": F.count_if(F.col("change_type") == kind) for kind in ("added", "removed", "changed")},
+    }
+    figures = union_all([_figures(before, earlier, "before"), _figures(diff, changes, "change")])
+    both = figures.groupBy("figure").pivot("side", ["before", "change"]).agg(F.max("value"))
+    return both.select("figure", "before", (F.col("before") + F.col("change")).alias("after"), "change")
 
-    changes = diff.groupBy(F.lit("keys").alias("subject"), F.col("change_type").alias("figure")).agg(
-        F.count("*").cast(number).alias("value")
-    )
-    return build_totals(before, "before").unionByName(build_totals(after, "after")).unionByName(changes)
+
+def _figures(rows: DataFrame, aggregates: Mapping[str, Column], side: str) -> DataFrame:
+    numbers = (or_zero(value).cast(_FIGURE_TYPE).alias(name) for name, value in aggregates.items())
+    return rows.agg(F.lit(side).alias("side"), *numbers).unpivot("side", None, "figure", "value")

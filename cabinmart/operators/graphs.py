@@ -6,21 +6,25 @@ plans stay short and a lost executor costs at most one pass.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabinmart.operators.joins import join_summary, union_all
 from cabinmart.runtime import materialize
 
-_RANK_STEPS_PER_PASS = 8
+_RANK_STEPS_PER_PASS = 12
+
+# Up to this many edges, scheduling a shuffle takes longer than a whole PageRank step does in one partition.
+_FEW_EDGES = 100_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """`node` and `component` for every node with an edge to another. Linked nodes share the component.
 
-    Each pass merges every node into the neighbour, or itself, that comes first in a new pseudo-random
-    order. That shrinks any graph by a constant factor, so even a long chain takes logarithmically many
-    passes (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    Each pass merges every node into the neighbour, or itself, that comes first in some order. The first pass
+    uses the nodes' own order, which collapses stars around their least node at once. Later ones use a new
+    pseudo-random order, which shrinks any graph by a constant factor, so even a long chain takes
+    logarithmically many passes (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
     merges = []
     edges = materialize(_proper_edges(edges))
@@ -45,8 +49,8 @@ def _proper_edges(edges: DataFrame) -> DataFrame:
 
 
 def _first_neighbours(edges: DataFrame, shuffle: int) -> DataFrame:
-    def place(node: str):
-        return F.xxhash64(F.lit(shuffle), node)
+    def place(node: str) -> Column:
+        return F.xxhash64(F.lit(shuffle), node) if shuffle else F.col(node)
 
     first_end = F.when(place("source") < place("target"), F.col("source")).otherwise(F.col("target"))
     offers = edges.select(F.explode(F.array("source", "target")).alias("node"), first_end.alias("offer"))
@@ -79,7 +83,9 @@ def fewest_hops(edges: DataFrame) -> DataFrame:
     return union_all(found)
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+def page_rank(
+    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9, few_edges: int = _FEW_EDGES
+) -> DataFrame:
     """`node`, `weight_out`, `weight_in` and `score` from edges with a positive `weight`.
 
     The scores add up to 1 and are together within `tolerance` of the exact ones. Random jumps, and the
@@ -95,12 +101,17 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     if node_count == 0:
         return nodes.withColumn("score", F.lit(None).cast("double"))
 
-    moves = materialize(_moves(edges, nodes, node_count, damping))
+    is_small = edges.count() <= few_edges
+
+    def laid_out(rows: DataFrame) -> DataFrame:
+        return rows.coalesce(1) if is_small else rows
+
+    moves = laid_out(materialize(_moves(edges, nodes, node_count, damping)))
     scores = nodes.select("node", F.lit(1 / node_count).alias("score"))
     # A pass shrinks the error to this share or less, which bounds the error by the last change.
     shrinkage = damping**_RANK_STEPS_PER_PASS
     while True:
-        before = scores
+        before = scores = laid_out(scores)
         for _ in range(_RANK_STEPS_PER_PASS):
             sent = scores.join(moves, F.col("node").eqNullSafe(F.col("source")))
             scores = sent.groupBy(F.col("target").alias("node")).agg(F.expr("sum(score * share) AS score"))
@@ -130,6 +141,6 @@ def _moves(edges: DataFrame, nodes: DataFrame, node_count: int, damping: float)
 
 
 def _change_and_real_total(before: DataFrame, after: DataFrame) -> tuple[float, float]:
-    both = after.unionByName(before.withColumnRenamed("score", "old"), allowMissingColumns=True).fillna(0.0, ["score", "old"])
-    per_node = both.groupBy("node").agg(F.sum("score").alias("score"), F.sum("old").alias("old"))
+    both = after.unionByName(before.withColumnRenamed("score", "old"), allowMissingColumns=True)
+    per_node = both.groupBy("node").agg(*(F.coalesce(F.sum(name), F.lit(0.0)).alias(name) for name in ("score", "old")))
     return per_node.selectExpr("sum(abs(score - old))", "sum(score) FILTER (WHERE node IS NOT NULL)").first()

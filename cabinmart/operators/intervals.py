@@ -62,10 +62,11 @@ def overlaps(intervals: DataFrame, key: str, owner: str) -> DataFrame:
 
     later = F.col("later")
     starts_inside = (start <= later["start"]) & (later["start"] < end) & (later[owner] != F.col(owner))
+    pair = (F.least(owner, later[owner]).alias(owner), F.greatest(owner, later[owner]).alias(f"other_{owner}"))
     return (
         spans.join(starts, [key, "grid", "cell"])
         .where(starts_inside)
-        .groupBy(key, F.least(owner, later[owner]).alias(owner), F.greatest(owner, later[owner]).alias(f"other_{owner}"))
+        .groupBy(key, *pair)
         .agg(F.max(minutes_between(later["start"], F.least(end, later["end"]))).alias("overlap_minutes"))
     )
 

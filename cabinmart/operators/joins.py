@@ -27,6 +27,12 @@ def join_summary(rows: DataFrame, summary: DataFrame, on: str | list[str], how:
     return rows.join(forget_partitioning(summary), on, how)
 
 
+def join_null_safe(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join two groupings by the same keys, with null equal to null. The keys are taken from `rows`."""
+    identity = F.struct(*keys).alias("_identity")
+    return rows.select("*", identity).join(others.select("*", identity).drop(*keys), "_identity", how).drop("_identity")
+
+
 def with_keys_in(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     """The rows whose key occurs in `others`. A null key occurs nowhere."""
     return _filter_by_keys(rows, others, key, "left_semi")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabinmart.operators.joins import with_keys_in, without_keys_in, without_matches_in
-from cabinmart.runtime import cached
+from cabinmart.runtime import cached, materialize
 from cabinmart.sources.tables import Table
 
 
@@ -45,11 +45,10 @@ def merge_into(table: Table, changes: DataFrame, keys: Sequence[str], notes: dic
 
 def merge_into_partitions(table: Table, changes: DataFrame, key: str) -> Table:
     """Upsert by a non-null key, rewriting only the partitions that rows leave, enter or change in."""
-    stored = table.read()
-    with cached(changes):
-        touched = partitions_of(table, with_keys_in(stored, changes, key).unionByName(changes))
-        kept = without_keys_in(read_partitions(table, touched), changes, key)
-        return rewrite_partitions(table, touched, changes.unionByName(kept))
+    changes = materialize(changes)
+    touched = partitions_of(table, with_keys_in(table.read(), changes, key).unionByName(changes))
+    kept = without_keys_in(read_partitions(table, touched), changes, key)
+    return rewrite_partitions(table, touched, changes.unionByName(kept))
 
 
 def partitions_of(table: Table, rows: DataFrame) -> set[str | None]:

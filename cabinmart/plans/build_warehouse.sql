@@ -1,5 +1,6 @@
 WITH valued (model_names, row_count, gbv, revenue) AS (
-    SELECT ['int_customers_enriched', 'dim_customer'], count(*), sum(lifetime_gbv_eur), sum(lifetime_realized_revenue_eur)
+    SELECT ['int_customers_enriched', 'dim_customer'], count(*), sum(lifetime_gbv_eur),
+        sum(lifetime_realized_revenue_eur)
     FROM dim_customer
     UNION ALL
     SELECT ['int_trip_bookings', 'fct_trips'], count(*), sum(gross_booking_value_eur), sum(realized_revenue_eur)

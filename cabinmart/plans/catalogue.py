@@ -39,7 +39,8 @@ def refresh_catalogue(documents: DataFrame, lake: Lake) -> Table:
     hand_over(documents, lake, csv_dir)
     models = STG_AEROPLANE_MODELS.apply(catalogues.read_handover(lake.spark, csv_dir), "document_id")
     received = models.join(documents.select("document_id", "received_at"), "document_id")
-    return lake.table("catalogue", "aeroplane_models").replace(newest_entries(received).select(*models.columns, "received_at"))
+    newest = newest_entries(received).select(*models.columns, "received_at")
+    return lake.table("catalogue", "aeroplane_models").replace(newest)
 
 
 def newest_entries(models: DataFrame) -> DataFrame:

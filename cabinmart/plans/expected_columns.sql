@@ -9,6 +9,7 @@ FROM (
             ['bigint', 'string', 'string', 'bigint', 'timestamp', 'timestamp']),
         ('order', ['Order ID', 'Customer ID', 'Trip ID', 'Price (EUR)', 'Seat No', 'Status'],
             ['bigint', 'bigint', 'bigint', 'decimal(18,2)', 'string', 'string']),
-        ('aeroplane_model', ['manufacturer', 'aircraft_model', 'max_seats', 'max_weight', 'max_distance', 'engine_type'],
+        ('aeroplane_model',
+            ['manufacturer', 'aircraft_model', 'max_seats', 'max_weight', 'max_distance', 'engine_type'],
             ['string', 'string', 'int', 'int', 'int', 'string'])
 ) AS sources (source_name, names, types)

@@ -18,7 +18,8 @@ split AS (
 )
 SELECT
     try_cast(regexp_extract(fields[list_position(names, 'Order ID')], '^ *([+-]?\d+) *$', 1) AS BIGINT) AS order_id,
-    try_cast(regexp_extract(fields[list_position(names, 'Customer ID')], '^ *([+-]?\d+) *$', 1) AS BIGINT) AS customer_id,
+    try_cast(regexp_extract(fields[list_position(names, 'Customer ID')], '^ *([+-]?\d+) *$', 1) AS BIGINT)
+        AS customer_id,
     try_cast(regexp_extract(fields[list_position(names, 'Trip ID')], '^ *([+-]?\d+) *$', 1) AS BIGINT) AS trip_id,
     fields[list_position(names, 'Price (EUR)')] AS price_eur,
     fields[list_position(names, 'Seat No')] AS seat_no,

@@ -13,11 +13,12 @@ from cabinmart.functions.measures import MONEY_MEASURES, MONEY_TOTAL
 from cabinmart.models.star import Star
 from cabinmart.operators.diff import diff_by_key, diff_summary
 from cabinmart.operators.joins import union_all
-from cabinmart.plans import catalog_views, catalogue, clustering, fact_refresh, growth_refresh, ingestion, sampling, warehouse
+from cabinmart.plans import catalogue, clustering, fact_refresh, growth_refresh, ingestion, sampling, warehouse
+from cabinmart.plans.sql_views import publish_views
 from cabinmart.quality.rules import ERROR
 from cabinmart.runtime import concurrently, materialize
 from cabinmart.schedule import LOOKBACK_DAYS
-from cabinmart.sources.catalogues import read_json_files
+from cabinmart.sources.catalogues import flatten, read_json_files
 from cabinmart.sources.inputs import Inputs
 from cabinmart.sources.lake import Lake
 from cabinmart.sources.schemas import ORDERS
@@ -56,7 +57,14 @@ def flatten_model_documents(spark: SparkSession, data_dir: str, output_dir: str
     return catalogue.hand_over(_input(spark, data_dir, "model_documents"), lake, catalogue.new_handover_folder(lake))
 
 
-def flatten_model_files(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, csv_dir: str) -> DataFrame:
+def rejected_model_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalogue documents that give no rows because they are damaged or of another shape, with the reason."""
+    return flatten(_input(spark, data_dir, "model_documents")).rejected
+
+
+def flatten_model_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, csv_dir: str
+) -> DataFrame:
     """Flatten catalogues given as JSON files (`data_dir` is a file, folder or pattern) into a new CSV folder."""
     return catalogue.hand_over(read_json_files(spark, data_dir), Lake(spark, output_dir), csv_dir)
 
@@ -66,19 +74,26 @@ def model_catalog_refresh(spark: SparkSession, data_dir: str, output_dir: str |
     return catalogue.refresh_catalogue(_input(spark, data_dir, "model_documents"), Lake(spark, output_dir)).read()
 
 
-def build_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build and publish all fourteen models from the raw tables, and describe each."""
-    return warehouse.describe(warehouse.build_all(Inputs.from_folder(spark, data_dir), Lake(spark, output_dir)).star)
+def build_warehouse(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, changed: Sequence[str] = ()
+) -> DataFrame:
+    """Build and publish all fourteen models from the raw tables, and describe each.
+
+    If some models are named as changed, only these and the models that read them are built.
+    """
+    names = warehouse.affected_by(changed or warehouse.ALL_LAYERS)
+    build = warehouse.build_models(Inputs.open(spark, data_dir), Lake(spark, output_dir), names)
+    return warehouse.describe(build.star, names)
 
 
 def mart_release_gate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the marts aside, test them and their inputs, and publish only those without an error."""
-    return warehouse.gated_release(Inputs.from_folder(spark, data_dir), Lake(spark, output_dir))
+    return warehouse.gated_release(Inputs.open(spark, data_dir), Lake(spark, output_dir))
 
 
 def publish_catalog_views(spark: SparkSession, data_dir: str, output_dir: str, *, schema_prefix: str) -> DataFrame:
     """Expose the models to SQL as views in the schemas <prefix>_staging, _intermediate and _marts."""
-    views = catalog_views.publish_views(data_dir, Lake(spark, output_dir), schema_prefix)
+    views = publish_views(data_dir, Lake(spark, output_dir), schema_prefix)
     return spark.createDataFrame([(view,) for view in views], "view_name string")
 
 
@@ -93,7 +108,7 @@ def extracts_to_growth_metrics(
     """The whole daily run: ingest the extracts, build the warehouse, test it, and return the growth mart."""
     lake = Lake(spark, output_dir)
     ingestion.ingest(_input(spark, data_dir, "extract_files"), lake, first_date, last_date)
-    build = warehouse.build_all(Inputs(lambda name: lake.table("raw", name).read()), lake)
+    build = warehouse.build_models(Inputs(lambda name: lake.table("raw", name).read()), lake)
     if errors := build.test().where(F.col("status") == ERROR).count():
         log.warning("%d data tests failed; the report is in %s.", errors, lake.path("reports"))
     return build.star["growth_metrics_daily"]
@@ -121,6 +136,11 @@ def backfill_growth_metrics(
     return growth_refresh.backfill(mart, inputs, first_date, last_date).read()
 
 
+def repair_growth_metrics(spark: SparkSession, data_dir: str, output_dir: str, *, since: date) -> DataFrame:
+    """Recompute every date of the stored growth mart that the loads from a day on have touched."""
+    return growth_refresh.repair(*_stored_model("growth_metrics_daily", spark, data_dir, output_dir), since).read()
+
+
 def catch_up_growth_metrics(
     spark: SparkSession,
     data_dir: str,
@@ -134,7 +154,8 @@ def catch_up_growth_metrics(
 ) -> DataFrame:
     """Make up for missed nightly runs of the growth mart, in date order, resuming after the last finished one."""
     mart, inputs = _stored_model("growth_metrics_daily", spark, data_dir, output_dir)
-    return growth_refresh.catch_up(mart, inputs, first_run_date, last_run_date, lookback_days, retries, retry_delay_seconds).read()
+    growth_refresh.catch_up(mart, inputs, first_run_date, last_run_date, lookback_days, retries, retry_delay_seconds)
+    return mart.read()
 
 
 def find_growth_drift(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
@@ -166,28 +187,36 @@ def fct_trips_upsert(
 
 def build_diff_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Which orders the pending updates add to, remove from or change in the order fact, and in which columns."""
-    inputs = Inputs.from_folder(spark, data_dir)
-    before, after = (
-        fact_refresh.mergeable(Star(tables)["fct_orders"], "order_id") for tables in (inputs, fact_refresh.with_updates(inputs))
-    )
-    diff = _report_diff(Lake(spark, output_dir), "fct_orders", before, after, ["order_id"], MONEY_MEASURES)
+    inputs = Inputs.open(spark, data_dir)
+    reached = fact_refresh.for_changed_orders(inputs)
+    before, after = (Star(tables)["fct_orders"] for tables in (reached, fact_refresh.with_updates(reached)))
+    changes = diff_by_key(before, after, ["order_id"], MONEY_MEASURES)
+    whole_fact = fact_refresh.mergeable(Star(inputs)["fct_orders"], "order_id")
+    diff = _report_diff(Lake(spark, output_dir), "fct_orders", whole_fact, changes, MONEY_MEASURES)
     value_change = F.col("gross_booking_value_eur_change").cast(MONEY_TOTAL).alias("gbv_change_eur")
     return diff.select("order_id", "change_type", "rows_before", "rows_after", "changed_columns", value_change)
 
 
 def diff_builds(
-    spark: SparkSession, data_dir: str, output_dir: str, *, model: str, keys: Sequence[str], measures: Sequence[str] = ()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    *,
+    model: str,
+    keys: Sequence[str],
+    measures: Sequence[str] = (),
 ) -> DataFrame:
     """Compare a model as published in `data_dir` (before) with its trial build in `output_dir` (after)."""
     trial = Lake(spark, output_dir)
-    return _report_diff(trial, model, Lake(spark, data_dir).model(model).read(), trial.model(model).read(), keys, measures)
+    before, after = Lake(spark, data_dir).model(model).read(), trial.model(model).read()
+    return _report_diff(trial, model, before, diff_by_key(before, after, keys, measures), measures)
 
 
 def sampled_test_dataset(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, share: float = 0.1, seed: int = 0
 ) -> DataFrame:
     """Write a repeatable, referentially complete sample of the raw tables, and list which ids it holds."""
-    inputs = Inputs.from_folder(spark, data_dir)
+    inputs = Inputs.open(spark, data_dir)
     return sampling.coverage(inputs, sampling.write_sample(inputs, Lake(spark, output_dir), share, seed))
 
 
@@ -218,16 +247,14 @@ def cluster_fact_tables(
 
 
 def _input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return Inputs.from_folder(spark, data_dir)[name]
+    return Inputs.open(spark, data_dir)[name]
 
 
 def _stored_model(name: str, spark: SparkSession, data_dir: str, output_dir: str | None) -> tuple[Table, Inputs]:
-    return Lake(spark, output_dir).model(name), Inputs.from_folder(spark, data_dir)
+    return Lake(spark, output_dir).model(name), Inputs.open(spark, data_dir)
 
 
-def _report_diff(
-    lake: Lake, model: str, before: DataFrame, after: DataFrame, keys: Sequence[str], measures: Sequence[str]
-) -> DataFrame:
-    diff = lake.save_report(f"{model}_diff", diff_by_key(before, after, keys, measures))
-    lake.save_report(f"{model}_diff_summary", diff_summary(before, after, diff, measures))
-    return diff
+def _report_diff(lake: Lake, model: str, before: DataFrame, diff: DataFrame, measures: Sequence[str]) -> DataFrame:
+    stored = lake.save_report(f"{model}_diff", diff)
+    lake.save_report(f"{model}_diff_summary", diff_summary(before, stored, measures))
+    return stored

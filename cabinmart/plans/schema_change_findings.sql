@@ -12,7 +12,8 @@ found (file_id, column_name, finding, action) AS (
     FROM declared JOIN expected_columns USING (source_name, column_name)
     WHERE data_type IS DISTINCT FROM expected_type
     UNION ALL
-    SELECT file_id, column_name, if(is_nullable, 'new_nullable_column', 'new_required_column'), if(is_nullable, 'allow', 'hold')
+    SELECT file_id, column_name, if(is_nullable, 'new_nullable_column', 'new_required_column'),
+        if(is_nullable, 'allow', 'hold')
     FROM declared ANTI JOIN expected_columns USING (source_name, column_name)
     UNION ALL
     SELECT file_id, NULL, 'unknown_source', 'fail' FROM extract_files ANTI JOIN expected_columns USING (source_name)

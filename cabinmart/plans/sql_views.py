@@ -13,7 +13,9 @@ def publish_views(data_dir: str, lake: Lake, schema_prefix: str) -> list[str]:
     A view of a stored table reads the version published at this moment, so run this after each build.
     """
     source = Lake(lake.spark, data_dir)
-    definitions = {("staging", name): model.view_sql(_raw_relation(source, model.raw_table)) for name, model in STAGING_MODELS.items()}
+    definitions = {}
+    for name, model in STAGING_MODELS.items():
+        definitions["staging", name] = model.view_sql(_raw_relation(source, model.raw_table))
     for name, layer in MODEL_LAYERS.items():
         if lake.model(name).exists():
             definitions[layer, name] = f"SELECT * FROM {lake.model(name).as_sql()}"

@@ -1,7 +1,8 @@
-"""The rows behind the staging test report, in a form that tells the source's owner what to repair."""
+"""The rows behind the test reports, in a form that tells the source's owner what to repair."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame
@@ -10,9 +11,10 @@ from pyspark.sql import functions as F
 from cabinmart.functions.measures import holds_seat
 from cabinmart.models.staging import STAGING_MODELS
 from cabinmart.models.star import Star
-from cabinmart.operators.joins import union_all
-from cabinmart.quality.rules import AcceptedValues, NonNegative, NotNull, RefersTo, Rule, Unique
-from cabinmart.quality.suites import STAGING_TESTS
+from cabinmart.operators.joins import forget_partitioning, union_all
+from cabinmart.quality.rules import AcceptedValues, NonNegative, NotNull, RefersTo, Rule, Share, Unique
+from cabinmart.quality.suites import MART_TESTS, MODEL_KEYS, STAGING_TESTS
+from cabinmart.runtime import materialize
 
 Kind = TypeVar("Kind", bound=Rule)
 
@@ -20,7 +22,11 @@ Kind = TypeVar("Kind", bound=Rule)
 _TYPED_COLUMNS = {
     "stg_orders": {"price_eur": "price_eur"},
     "stg_trips": {"start_timestamp": "start_at_local", "end_timestamp": "end_at_local"},
-    "stg_aeroplane_models": {"max_seats": "max_seats", "max_weight": "max_weight_kg", "max_distance": "max_distance_km"},
+    "stg_aeroplane_models": {
+        "max_seats": "max_seats",
+        "max_weight": "max_weight_kg",
+        "max_distance": "max_distance_km",
+    },
 }
 
 
@@ -74,7 +80,9 @@ def broken_references(star: Star) -> DataFrame:
     """One row per staged row and reference that leads nowhere."""
     return union_all(
         rule.violations(star).select(
-            *_labels(rule), _key(rule.model).alias("record_id"), F.col(rule.column).cast("string").alias("missing_value")
+            *_labels(rule),
+            _key(rule.model).alias("record_id"),
+            F.col(rule.column).cast("string").alias("missing_value"),
         )
         for rule in _declared(RefersTo)
     )
@@ -82,14 +90,12 @@ def broken_references(star: Star) -> DataFrame:
 
 def negative_values(star: Star) -> DataFrame:
     """One row per staged row and amount below zero."""
-    return union_all(
-        rule.violations(star).select(
-            *_labels(rule),
-            _key(rule.model).cast("string").alias("record_key"),
-            F.col(rule.column).cast("decimal(18,2)").alias("found_value"),
-        )
-        for rule in _declared(NonNegative)
-    )
+    return _found_values(star, _declared(NonNegative), "decimal(18,2)")
+
+
+def impossible_shares(star: Star) -> DataFrame:
+    """One row per mart row and ratio outside 0 to 1."""
+    return _found_values(star, _declared(Share, MART_TESTS), "double")
 
 
 def unreadable_values(star: Star) -> DataFrame:
@@ -119,19 +125,35 @@ def unreadable_values(star: Star) -> DataFrame:
 
 
 def double_sold_seats(orders: DataFrame) -> DataFrame:
-    """One row per seat of a trip that several different orders hold at once."""
+    """One row per seat of a trip that several different orders hold at once.
+
+    The least and greatest order id show which seats these are. Only those few get the two distinct counts,
+    for which Spark repeats every row.
+    """
+    seat = ["trip_id", "seat_no"]
     held = orders.where(holds_seat() & (F.col("seat_no") != "")).dropna(subset=["order_id", "trip_id"])
-    seats = held.groupBy("trip_id", "seat_no").agg(
+    id_range = (F.min("order_id").alias("first_order_id"), F.max("order_id").alias("last_order_id"))
+    contested = materialize(held.groupBy(seat).agg(*id_range).where("first_order_id < last_order_id").select(seat))
+    return forget_partitioning(held.join(contested, seat, "left_semi")).groupBy(seat).agg(
         F.count_distinct("order_id").alias("order_count"),
         F.count_distinct("customer_id").alias("customer_count"),
-        F.min("order_id").alias("first_order_id"),
-        F.max("order_id").alias("last_order_id"),
+        *id_range,
+    )
+
+
+def _found_values(star: Star, rules: Iterable[Rule], value_type: str) -> DataFrame:
+    return union_all(
+        rule.violations(star).select(
+            *_labels(rule),
+            _key(rule.model).cast("string").alias("record_key"),
+            F.col(rule.column).cast(value_type).alias("found_value"),
+        )
+        for rule in rules
     )
-    return seats.where(F.col("order_count") > 1)
 
 
-def _declared(kind: type[Kind]) -> list[Kind]:
-    return [rule for rule in STAGING_TESTS if isinstance(rule, kind)]
+def _declared(kind: type[Kind], suite: Iterable[Rule] = STAGING_TESTS) -> list[Kind]:
+    return [rule for rule in suite if isinstance(rule, kind)]
 
 
 def _labels(rule: Rule) -> list[Column]:
@@ -139,4 +161,4 @@ def _labels(rule: Rule) -> list[Column]:
 
 
 def _key(model: str) -> Column:
-    return F.col(STAGING_MODELS[model].key)
+    return F.col(MODEL_KEYS[model])

@@ -20,8 +20,10 @@ WITH key_counts (model_name, column_name, nulls, repeated) AS (
 counted (model_name, column_name, test_name, severity, failures) AS (
     SELECT model_name, column_name, 'not_null', 'error', coalesce(nulls, 0)::BIGINT FROM key_counts
     UNION ALL SELECT model_name, column_name, 'unique', 'error', repeated FROM key_counts
-    UNION ALL SELECT 'dim_aircraft', 'max_seats', 'not_null', 'error', count(*) FROM dim_aircraft WHERE max_seats IS NULL
-    UNION ALL SELECT 'dim_aircraft', 'max_seats', 'non_negative', 'error', count(*) FROM dim_aircraft WHERE max_seats < 0
+    UNION ALL SELECT 'dim_aircraft', 'max_seats', 'not_null', 'error', count(*)
+    FROM dim_aircraft WHERE max_seats IS NULL
+    UNION ALL SELECT 'dim_aircraft', 'max_seats', 'non_negative', 'error', count(*)
+    FROM dim_aircraft WHERE max_seats < 0
     UNION ALL SELECT 'fct_orders', 'price_eur', 'not_null', 'error', count(*) FROM fct_orders WHERE price_eur IS NULL
     UNION ALL SELECT 'fct_orders', 'price_eur', 'non_negative', 'error', count(*) FROM fct_orders WHERE price_eur < 0
     UNION ALL

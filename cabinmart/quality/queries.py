@@ -60,6 +60,11 @@ def negative_value_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return failures.negative_values(Star.open(spark, data_dir))
 
 
+def ratio_range_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and dates whose occupancy or cancellation rate lies outside 0 to 1."""
+    return failures.impossible_shares(Star.open(spark, data_dir))
+
+
 def trips_ending_before_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips whose local end time lies before their local start time. They are logged as a warning."""
     trips = TRIP_TIME_ORDER.violations(Star.open(spark, data_dir))

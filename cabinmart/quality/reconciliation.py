@@ -43,6 +43,7 @@ def metric_drift(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
         numbers = mart.select("metric_date", *(F.col(name).cast(MONEY_TOTAL) for name in _DRIFT_METRICS))
         return numbers.unpivot("metric_date", None, "metric_name", value).where(F.col("metric_date").isNotNull())
 
-    both = by_metric(stored, "stored_value").join(by_metric(rebuilt, "rebuilt_value"), ["metric_date", "metric_name"], "full")
+    keys = ["metric_date", "metric_name"]
+    both = by_metric(stored, "stored_value").join(by_metric(rebuilt, "rebuilt_value"), keys, "full")
     difference = (or_zero("rebuilt_value") - or_zero("stored_value")).cast(MONEY_TOTAL)
     return both.where(~F.col("stored_value").eqNullSafe(F.col("rebuilt_value"))).withColumn("difference", difference)

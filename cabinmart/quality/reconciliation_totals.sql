@@ -14,7 +14,8 @@ WITH summed (model_name, orders, finished, booked, cancelled, gbv, revenue) AS (
         sum(cancelled_orders), sum(gross_booking_value_eur), sum(realized_revenue_eur)
     FROM fct_trips
     UNION ALL
-    SELECT 'dim_customer', sum(lifetime_orders), NULL, NULL, NULL, sum(lifetime_gbv_eur), sum(lifetime_realized_revenue_eur)
+    SELECT 'dim_customer', sum(lifetime_orders), NULL, NULL, NULL, sum(lifetime_gbv_eur),
+        sum(lifetime_realized_revenue_eur)
     FROM dim_customer
     UNION ALL
     SELECT

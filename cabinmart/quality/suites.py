@@ -2,14 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from cabinmart.functions.measures import ORDER_STATUSES
 from cabinmart.functions.segments import GROUP_TYPES
 from cabinmart.models.staging import STAGING_MODELS
 from cabinmart.quality.rules import WARN, AcceptedValues, NonNegative, NotBefore, NotNull, RefersTo, Rule, Share, Unique
+from cabinmart.sources.lake import MARTS
+
+# The column that should identify a row of each tested model.
+MODEL_KEYS = {
+    **{model.name: model.key for model in STAGING_MODELS.values()},
+    "dim_customer": "customer_id",
+    "dim_aircraft": "aircraft_id",
+    "dim_route": "route_id",
+    "fct_orders": "order_id",
+    "fct_trips": "trip_id",
+    "growth_metrics_daily": "metric_date",
+}
 
 
-def _primary_key(model: str, column: str) -> list[Rule]:
-    return [NotNull(model, column), Unique(model, column)]
+def _primary_keys(models: Iterable[str]) -> list[Rule]:
+    return [kind(model, MODEL_KEYS[model]) for model in models for kind in (NotNull, Unique)]
 
 
 def _required_reference(model: str, column: str, parent: str) -> list[Rule]:
@@ -24,7 +38,7 @@ def _required_amount(model: str, column: str) -> list[Rule]:
 TRIP_TIME_ORDER = NotBefore("stg_trips", "end_at_local", start="start_at_local", severity=WARN)
 
 STAGING_TESTS: tuple[Rule, ...] = (
-    *(rule for model in STAGING_MODELS.values() for rule in _primary_key(model.name, model.key)),
+    *_primary_keys(STAGING_MODELS),
     *_required_reference("stg_orders", "customer_id", parent="stg_customers"),
     *_required_reference("stg_orders", "trip_id", parent="stg_trips"),
     *_required_reference("stg_trips", "aircraft_id", parent="stg_aeroplanes"),
@@ -37,17 +51,8 @@ STAGING_TESTS: tuple[Rule, ...] = (
     TRIP_TIME_ORDER,
 )
 
-MART_KEYS = {
-    "dim_customer": "customer_id",
-    "dim_aircraft": "aircraft_id",
-    "dim_route": "route_id",
-    "fct_orders": "order_id",
-    "fct_trips": "trip_id",
-    "growth_metrics_daily": "metric_date",
-}
-
 MART_TESTS: tuple[Rule, ...] = (
-    *(rule for model, key in MART_KEYS.items() for rule in _primary_key(model, key)),
+    *_primary_keys(MARTS),
     *_required_amount("dim_aircraft", "max_seats"),
     *_required_amount("fct_orders", "price_eur"),
     # Only a warning: an overbooked trip is a fact to look into, not a broken build.

@@ -41,8 +41,6 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def _one_machine_defaults(spark: SparkSession) -> dict[str, str]:
     return {
         "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-        # A table with many small partitions takes time per file, so even little data should use all cores.
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
         # Listing local folders is quicker than scheduling one task for each of them.
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "100000",
     }

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabinmart.functions.catalogue_json import MODEL_COLUMNS, parse_catalogue
+from cabinmart.functions.clock import as_utc_clock_time
 from cabinmart.runtime import materialize
 
 _HANDOVER_TYPES = {"document_id": "bigint", **dict.fromkeys(MODEL_COLUMNS, "string")}
@@ -33,7 +34,7 @@ def read_json_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path, wholetext=True).select(
         F.xxhash64("_metadata.file_path").alias("document_id"),
         F.col("value").alias("json_text"),
-        F.convert_timezone(None, F.lit("UTC"), "_metadata.file_modification_time").alias("received_at"),
+        as_utc_clock_time(F.col("_metadata.file_modification_time")).alias("received_at"),
         F.col("_metadata.file_path").alias("file_path"),
     )
 
@@ -57,4 +58,5 @@ def read_handover(spark: SparkSession, path: str, with_document_id: bool = True)
     """Read flat model rows from CSV. Empty fields are null, and a header that doesn't fit is an error."""
     columns = _HANDOVER_TYPES if with_document_id else MODEL_COLUMNS
     schema = ", ".join(f"{name} {_HANDOVER_TYPES[name]}" for name in columns)
-    return spark.read.schema(schema).options(**_CSV_FORMAT, multiLine=True, enforceSchema=False, mode="FAILFAST").csv(path)
+    reader = spark.read.schema(schema).options(**_CSV_FORMAT, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    return reader.csv(path)

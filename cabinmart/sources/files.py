@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 def unique_name() -> str:
     """A folder name that no other run uses and that sorts by time of creation."""
-    return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+    return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
 
 class Location:

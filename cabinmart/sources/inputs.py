@@ -9,11 +9,14 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabinmart.functions.clock import clock_time
+from cabinmart.functions.clock import as_utc_clock_time, clock_time
 from cabinmart.sources.files import Location
 from cabinmart.sources.schemas import INPUT_SCHEMAS, SOURCES
 from cabinmart.sources.tables import Table
 
+# Wherever a job takes an input folder, "catalog:<schema>" names a schema in Spark's catalog instead.
+CATALOG_PREFIX = "catalog:"
+
 
 class Inputs:
     """Input tables by name, such as `inputs["raw_orders"]`. A table is opened when it is first asked for."""
@@ -24,6 +27,13 @@ class Inputs:
     def __getitem__(self, name: str) -> DataFrame:
         return self._open_table(name)
 
+    @classmethod
+    def open(cls, spark: SparkSession, data_dir: str) -> Inputs:
+        """The tables in a folder or, after the catalog prefix, in a schema."""
+        if data_dir.startswith(CATALOG_PREFIX):
+            return cls.from_catalog(spark, data_dir.removeprefix(CATALOG_PREFIX))
+        return cls.from_folder(spark, data_dir)
+
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str) -> Inputs:
         """Read `<data_dir>/<name>.parquet`, or else the table that ingestion keeps in `<data_dir>/raw`."""
@@ -41,14 +51,18 @@ class Inputs:
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, schema: str, loaded_at: str = "_ingested_at") -> Inputs:
-        """Read the six raw tables from a catalog schema where they keep their senders' names and headers."""
+        """Read a schema in which the six raw tables keep their senders' table names and headers."""
         sources = {source.table: source for source in SOURCES}
 
         def open_table(name: str) -> DataFrame:
+            if name not in sources:
+                return spark.table(f"{schema}.{name}")
             source = sources[name]
-            return spark.table(f"{schema}.`{source.name}`").select(
+            rows = spark.table(f"{schema}.`{source.name}`")
+            is_zoneless = dict(rows.dtypes)[loaded_at] == "timestamp_ntz"
+            return rows.select(
                 *(F.col(field.header).try_cast(field.raw_type).alias(field.column) for field in source.expected),
-                F.col(loaded_at).cast("timestamp_ntz").alias("ingested_at"),
+                (F.col(loaded_at) if is_zoneless else as_utc_clock_time(F.col(loaded_at))).alias("ingested_at"),
             )
 
         return cls(open_table)
@@ -61,3 +75,8 @@ class Inputs:
         """The orders and trips as they stood at the end of a UTC day. Master data is always taken whole."""
         seen = F.col("ingested_at") < clock_time(day + timedelta(1))
         return self.replacing(raw_orders=self["raw_orders"].where(seen), raw_trips=self["raw_trips"].where(seen))
+
+
+def loaded_since(rows: DataFrame, day: date | None) -> DataFrame:
+    """The rows of an input table that were loaded on a UTC day or later; all of them without a day."""
+    return rows.where(F.col("ingested_at") >= clock_time(day)) if day else rows

@@ -26,8 +26,8 @@ def file_findings() -> Column:
 
     Names and types compare exactly. Column order and the nullability of expected columns don't matter.
     """
-    types_by_source = {source.name: {field.header: field.declared_type for field in source.expected} for source in SOURCES}
-    expected = F.from_json(F.lit(json.dumps(types_by_source)), "map<string,map<string,string>>")[F.col("source_name")]
+    types = {source.name: {field.header: field.declared_type for field in source.expected} for source in SOURCES}
+    expected = F.from_json(F.lit(json.dumps(types)), "map<string,map<string,string>>")[F.col("source_name")]
     declared = F.filter("declared_columns", lambda column: column["column_name"].isNotNull())
 
     def judge(column: Column) -> Column:
@@ -51,4 +51,6 @@ def schema_findings(files: DataFrame) -> DataFrame:
 
 
 def _finding(column_name: Column, finding: str) -> Column:
-    return F.struct(column_name.alias("column_name"), F.lit(finding).alias("finding"), F.lit(ACTIONS[finding]).alias("action"))
+    return F.struct(
+        column_name.alias("column_name"), F.lit(finding).alias("finding"), F.lit(ACTIONS[finding]).alias("action")
+    )

@@ -5,8 +5,8 @@ and a merge with nothing to resume from. Here each write goes to a new folder, a
 then lists the folders that make up the table:
 
     fct_orders/_versions/000000002.json
-    fct_orders/write=20250730T010000-5e0c.../order_service_date=2025-07-01/part-....parquet
-    fct_orders/write=20250731T010000-91ab.../order_service_date=2025-07-30/part-....parquet
+    fct_orders/write=20250730T0100.../order_service_date=2025-07-01/part-....parquet
+    fct_orders/write=20250731T0100.../order_service_date=2025-07-30/part-....parquet
 
 Nothing is changed or deleted in place. A table has one writer at a time.
 """
@@ -21,12 +21,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cabinmart.runtime import sql_defaults
 from cabinmart.sources.files import Location, unique_name
 
 # A partition's values as text, one per partition column.
 Partition = tuple[str | None, ...]
 
+# Writing many partitions takes time per file, so even little data should be spread over all cores.
+PARTITIONED_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+
 _NULL_PARTITION_VALUE = "__HIVE_DEFAULT_PARTITION__"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 @dataclasses.dataclass(frozen=True)
@@ -64,14 +69,17 @@ class Table:
         self.partition_by = list(partition_by)
         self._root = Location(spark, path)
         self._versions = self._root / "_versions"
+        self._last_seen: Version | None = None
 
     def exists(self) -> bool:
-        return bool(self._versions.glob("*.json"))
+        return self.current().number > 0
 
     def current(self) -> Version:
         """The published version; it has number 0 and no folders before the first write."""
-        names = self._versions.glob("*.json")
-        return self._load(names[-1]) if names else _UNWRITTEN
+        if self._last_seen is None or self._file_of(self._last_seen.number + 1).exists():
+            names = self._versions.glob("*.json")
+            self._last_seen = self._load(names[-1]) if names else _UNWRITTEN
+        return self._last_seen
 
     def history(self) -> list[Version]:
         """All published versions, oldest first."""
@@ -86,7 +94,8 @@ class Table:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in version.schema]
             return self.spark.range(0).select(nulls)
         reader = self.spark.read.schema(version.schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{name}" for name in version.folders)).select(version.schema.names)
+        with sql_defaults(self.spark, {_LISTING_TASKS: str(self.spark.sparkContext.defaultParallelism)}):
+            return reader.parquet(*(f"{self.path}/{name}" for name in version.folders)).select(version.schema.names)
 
     def as_sql(self) -> str:
         """A subquery that reads the published version, for views in a catalog."""
@@ -113,7 +122,8 @@ class Table:
         """Switch readers to a version. Fails if another one was published since it was drafted."""
         pending = self._versions / f"{unique_name()}.pending"
         pending.write_text(version.to_json())
-        pending.move_to(self._versions / f"{version.number:09d}.json")
+        pending.move_to(self._file_of(version.number))
+        self._last_seen = version
         return self
 
     def replace(self, rows: DataFrame, notes: dict | None = None) -> Table:
@@ -145,6 +155,9 @@ class Table:
             raise ValueError(f"Rows lie outside the partitions to replace, such as in {stray[0]}")
         return self.publish(dataclasses.replace(added, folders=kept + added.folders))
 
+    def _file_of(self, number: int) -> Location:
+        return self._versions / f"{number:09d}.json"
+
     def _load(self, name: str) -> Version:
         return Version.from_json((self._versions / name).read_text())
 
@@ -169,7 +182,8 @@ class Table:
         if not arranged:
             # Rebalancing gives a small partition one file and splits a hot one over many tasks.
             rows = rows.hint("rebalance", *self.partition_by)
-        rows.write.partitionBy(*self.partition_by).parquet(target.uri)
+        with sql_defaults(self.spark, PARTITIONED_WRITES):
+            rows.write.partitionBy(*self.partition_by).parquet(target.uri)
         pattern = "/".join(f"{column}=*" for column in self.partition_by)
         return [f"{name}/{partition}" for partition in target.glob(pattern)]
 

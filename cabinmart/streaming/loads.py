@@ -55,7 +55,8 @@ def keep_volume_windows(job: StreamJob, raw_orders: DataFrame, window_days: int)
     days = STG_ORDERS.apply(raw_orders, "ingested_at").groupBy(F.window("ingested_at", "1 day").alias("day"))
 
     def store(all_days: DataFrame, batch_id: int) -> None:
-        sliding = all_days.groupBy(F.window("day.start", f"{window_days} days", "1 day")).agg(*totals(*_VOLUME_MEASURES))
+        window = F.window("day.start", f"{window_days} days", "1 day")
+        sliding = all_days.groupBy(window).agg(*totals(*_VOLUME_MEASURES))
         bounds = (F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"))
         windows.replace(sliding.select(*bounds, *_VOLUME_MEASURES, cancellation_rate()))
 

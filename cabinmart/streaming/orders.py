@@ -5,23 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabinmart.functions.measures import (
-    MONEY_MEASURES,
-    ORDER_STATUSES,
-    STATUS_COUNTS,
-    cancellation_rate,
-    order_measures,
-    totals,
-)
-from cabinmart.models.facts import order_fact
+from cabinmart.functions.measures import MONEY_MEASURES, ORDER_STATUSES, STATUS_COUNTS, cancellation_rate, totals
+from cabinmart.models.demand import Demand
 from cabinmart.models.staging import STG_ORDERS
-from cabinmart.operators.joins import without_matches_in
+from cabinmart.operators.joins import join_null_safe, within_key_range
 from cabinmart.operators.merge import latest_per_key
 from cabinmart.runtime import cached
 from cabinmart.streaming.runner import StreamJob
 from cabinmart.streaming.state import BatchTable
 
-_ADDITIVE_MEASURES = ("orders", *STATUS_COUNTS, *MONEY_MEASURES)
+_DAY = "order_service_date"
+_SUMMED = ("orders", *STATUS_COUNTS, *MONEY_MEASURES)
 
 
 def stage_orders(job: StreamJob, raw_orders: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -31,20 +25,18 @@ def stage_orders(job: StreamJob, raw_orders: DataFrame) -> tuple[DataFrame, Data
     and shows what was wrong with a quarantined row. A redelivery repeats the load time, so it is looked
     for only in the partition of that time.
     """
-    tables = {valid: BatchTable.by_week(job, name, "ingested_at") for valid, name in ((True, "staged"), (False, "quarantine"))}
+    staged, quarantine = (BatchTable.by_week(job, name, "ingested_at") for name in ("staged", "quarantine"))
     identity = ("order_id", "customer_id", "trip_id", "delivered", "ingested_at")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        staged = STG_ORDERS.apply(batch.distinct(), "ingested_at", "struct(price_eur, seat_no, status) AS delivered")
-        with cached(staged.withColumn("failed_test", _first_failed_test())) as judged:
-            for valid, table in tables.items():
-                rows = judged.where(F.col("failed_test").isNull() == valid)
-                if table.table.exists():
-                    rows = without_matches_in(rows, table.read(table.partitions_of(rows)), identity)
-                table.append(batch_id, rows)
+        weeks = staged.partitions_of(batch)
+        rows = STG_ORDERS.apply(batch.distinct(), "ingested_at", "struct(price_eur, seat_no, status) AS delivered")
+        judged = rows.withColumn("failed_test", _first_failed_test())
+        staged.append_unseen(batch_id, judged.where("failed_test IS NULL"), weeks, identity)
+        quarantine.append_unseen(batch_id, judged.where("failed_test IS NOT NULL"), weeks, identity)
 
     job.run(raw_orders, store)
-    return tables[True].read(), tables[False].read()
+    return staged.read(), quarantine.read()
 
 
 def keep_latest_orders(job: StreamJob, updates: DataFrame) -> DataFrame:
@@ -66,27 +58,26 @@ def newest_updates(updates: DataFrame) -> DataFrame:
 def keep_daily_metrics(job: StreamJob, raw_orders: DataFrame, trips: DataFrame) -> DataFrame:
     """Keep the order metrics of each service date current.
 
-    Counts and sums add up across batches. Active customers do too, if a customer counts only in the batch
-    that first shows them on a date; a second table remembers who has been counted.
+    Counts and sums add up across batches; active customers don't. So a second table holds each customer
+    once per date, and a date's active customers are its rows there.
     """
     metrics = BatchTable(job.table("daily_metrics", "year"), F.year("metric_date"))
-    counted = BatchTable.by_week(job, "counted_customers", "metric_date")
+    visitors = BatchTable.by_week(job, "daily_customers", _DAY)
 
     def add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("metric_date").agg(*totals("dau", *_ADDITIVE_MEASURES)).select("*", cancellation_rate())
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.groupBy("metric_date", "customer_id").agg(*order_measures(*_ADDITIVE_MEASURES))) as visits:
-            uncounted = visits.where(F.col("customer_id").isNotNull()).select("metric_date", "customer_id")
-            if counted.table.exists():
-                uncounted = without_matches_in(uncounted, counted.read(counted.partitions_of(visits)), uncounted.columns)
-            gains = visits.unionByName(uncounted.withColumn("dau", F.lit(1)), allowMissingColumns=True)
-            # The metrics go first: if the job stops in between, the repeated batch skips them.
-            metrics.merge(batch_id, gains, metrics.partitions_of(visits), add_up)
-            counted.append(batch_id, uncounted)
-
-    orders = order_fact(STG_ORDERS.apply(raw_orders), trips).withColumnRenamed("order_service_date", "metric_date")
-    job.run(orders.select("metric_date", "customer_id", "order_status", "price_eur"), store)
+        days = rows.groupBy("metric_date").agg(F.max("dau").alias("dau"), *totals(*_SUMMED))
+        return days.select("*", cancellation_rate())
+
+    def store(orders: DataFrame, batch_id: int) -> None:
+        demand = Demand.from_staging(orders, within_key_range(trips, orders, "trip_id"))
+        with cached(demand.totals(_DAY)) as days:
+            weeks = visitors.partitions_of(days)
+            visitors.append_unseen(batch_id, demand.visits(_DAY).distinct(), weeks, ["customer_id", _DAY])
+            active = visitors.read(weeks).groupBy(_DAY).agg(F.count("*").alias("dau"))
+            gains = join_null_safe(days, active, [_DAY]).fillna(0, "dau").withColumnRenamed(_DAY, "metric_date")
+            metrics.merge(batch_id, gains, metrics.partitions_of(days.withColumnRenamed(_DAY, "metric_date")), add_up)
+
+    job.run(STG_ORDERS.apply(raw_orders).select("customer_id", "trip_id", "order_status", "price_eur"), store)
     return metrics.read()
 
 

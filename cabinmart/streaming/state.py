@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cabinmart.operators.joins import without_matches_in
 from cabinmart.operators.merge import partitions_of, read_partitions, rewrite_partitions
 from cabinmart.sources.tables import Table
 from cabinmart.streaming.runner import StreamJob
@@ -42,6 +43,9 @@ class BatchTable:
     def by_week(cls, job: StreamJob, name: str, time: str) -> BatchTable:
         return cls(job.table(name, "week"), F.trunc(F.col(time).cast("date"), "week"))
 
+    def exists(self) -> bool:
+        return self.table.exists()
+
     def has_batch(self, batch_id: int) -> bool:
         """Whether the batch is in the table already, as after a stop between storing and checkpointing it."""
         last = self.table.current().notes.get(_BATCH_NOTE)
@@ -50,6 +54,7 @@ class BatchTable:
         return last is not None and last >= batch_id
 
     def partitions_of(self, rows: DataFrame) -> set[str | None]:
+        """The partitions that some rows belong in."""
         return partitions_of(self.table, self._with_partition(rows))
 
     def read(self, partitions: set[str | None] | None = None) -> DataFrame:
@@ -58,16 +63,23 @@ class BatchTable:
         return stored.drop(*self.table.partition_by)
 
     def append(self, batch_id: int, rows: DataFrame) -> None:
+        """Add a batch's rows."""
         if not self.has_batch(batch_id):
             self.table.append(self._with_partition(rows), {_BATCH_NOTE: batch_id})
 
+    def append_unseen(
+        self, batch_id: int, rows: DataFrame, partitions: set[str | None], identity: Sequence[str]
+    ) -> None:
+        """Add the rows, all in the given partitions, that equal no stored row in the `identity` columns."""
+        self.append(batch_id, without_matches_in(rows, self.read(partitions), identity) if self.exists() else rows)
+
     def merge(
         self, batch_id: int, rows: DataFrame, partitions: set[str | None], combine: Callable[[DataFrame], DataFrame]
     ) -> None:
         """Replace the partitions that `rows` lie in by `combine` of their stored rows and these."""
         if self.has_batch(batch_id):
             return
-        if self.table.exists():
+        if self.exists():
             rows = rows.unionByName(self.read(partitions), allowMissingColumns=True)
         rewrite_partitions(self.table, partitions, self._with_partition(combine(rows)), {_BATCH_NOTE: batch_id})
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabinmart.functions.clock import hours_between
-from cabinmart.functions.measures import holds_seat, ratio
+from cabinmart.functions.measures import holds_seat, ratio, totals
 from cabinmart.models.staging import STG_ORDERS
 from cabinmart.operators.joins import with_keys_in, within_key_range
 from cabinmart.runtime import cached
@@ -30,13 +32,15 @@ def keep_occupancy(job: StreamJob, updates: DataFrame, orders: DataFrame, trips:
         if occupancy.has_batch(batch_id):
             return
         with cached(seats.dropna(subset="trip_id").groupBy("trip_id").agg(F.sum("seats").alias("seats_sold"))) as gains:
-            capacity = within_key_range(trips, gains, "trip_id").groupBy("trip_id").agg(F.max("max_seats").alias("max_seats"))
-            occupancy.merge(batch_id, gains.join(capacity, "trip_id", "left"), occupancy.partitions_of(gains), _occupancy)
+            nearby_trips = within_key_range(trips, gains, "trip_id")
+            capacity = nearby_trips.groupBy("trip_id").agg(F.max("max_seats").alias("max_seats"))
+            changes = gains.join(capacity, "trip_id", "left")
+            occupancy.merge(batch_id, changes, occupancy.partitions_of(gains), _occupancy)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         with cached(newest_updates(batch)) as changes:
             touched = latest.partitions_of(changes)
-            earlier = latest.read(touched) if latest.table.exists() else changes.where(F.lit(False))
+            earlier = latest.read(touched) if latest.exists() else changes.where(F.lit(False))
             # The counts go first: they need the earlier updates, and a repeated batch skips them.
             count_seats(batch_id, _seat_changes(changes, earlier, opening.read(touched)))
             latest.merge(batch_id, changes, touched, newest_updates)
@@ -51,21 +55,24 @@ def _seat_changes(changes: DataFrame, earlier: DataFrame, opening: DataFrame) ->
     """`trip_id` and `seats`: 1 for each seat that the changes take and -1 for each they give back."""
     previous = earlier.withColumnsRenamed({"update_id": "previous_update_id", "trip_id": "previous_trip_id"})
     is_first = F.col("previous_update_id").isNull()
-    effective = changes.join(previous, "order_id", "left").where(is_first | (F.col("update_id") > F.col("previous_update_id")))
+    is_newer = F.col("update_id") > F.col("previous_update_id")
+    effective = changes.join(previous, "order_id", "left").where(is_first | is_newer)
     moved = effective.selectExpr("stack(2, trip_id, 1, previous_trip_id, -1) AS (trip_id, seats)")
     replaced = with_keys_in(opening, effective.where(is_first), "order_id")
     return moved.unionByName(replaced.select("trip_id", F.lit(-1).alias("seats")))
 
 
 def _occupancy(seats: DataFrame) -> DataFrame:
-    trips = seats.groupBy("trip_id").agg(F.sum("seats_sold").alias("seats_sold"), F.max("max_seats").alias("max_seats"))
+    trips = seats.groupBy("trip_id").agg(*totals("seats_sold"), F.max("max_seats").alias("max_seats"))
     rate = ratio("seats_sold", "max_seats")
     return trips.where(F.col("seats_sold") > 0).withColumns(
         {"booked_occupancy_rate": rate, "overbooked": F.coalesce(rate > 1, F.lit(False))}
     )
 
 
-def watch_waiting_orders(job: StreamJob, raw_orders: DataFrame, raw_trips: DataFrame, max_wait_hours: float) -> DataFrame:
+def watch_waiting_orders(
+    job: StreamJob, raw_orders: DataFrame, raw_trips: DataFrame, max_wait_hours: float
+) -> DataFrame:
     """Keep a table of the orders whose trip came too late ('late_trip') or hasn't come yet ('no_trip').
 
     A trip may come any time before its orders, so a join of the two streams would have to hold both for
@@ -89,8 +96,8 @@ def watch_waiting_orders(job: StreamJob, raw_orders: DataFrame, raw_trips: DataF
         with cached(batch):
             touched = alerts.partitions_of(batch)
             arrivals.merge(batch_id, batch.where(arrived.isNotNull()), touched, earliest)
-            known_trips = arrivals.read(touched)
-            alerts.merge(batch_id, batch.where(ordered.isNotNull()), touched, lambda orders: still_alerts(orders, known_trips))
+            judge = partial(still_alerts, known_trips=arrivals.read(touched))
+            alerts.merge(batch_id, batch.where(ordered.isNotNull()), touched, judge)
 
     orders = raw_orders.select("order_id", "trip_id", F.col("ingested_at").alias("order_ingested_at"))
     trips = raw_trips.select("trip_id", F.col("ingested_at").alias("trip_ingested_at"))
