@@ -16,8 +16,8 @@ from cabinmart.runtime import materialize
 _CITY_PAIR = ["origin_city", "destination_city"]
 _PRICE_QUANTILES = {"p10_price_eur": 0.1, "p50_price_eur": 0.5, "p90_price_eur": 0.9}
 
-# The rank of an estimated quantile is off by at most one in this many of the route's prices.
-_QUANTILE_ACCURACY = 500
+# A KLL sketch of this size takes about 24 kB. 99 times in 100, its ranks are right to within 0.3 percent.
+_SKETCH_SIZE = 1000
 
 
 def best_per_month(demand: Demand, top: int) -> DataFrame:
@@ -102,13 +102,20 @@ def supply_and_demand(trips: DataFrame) -> DataFrame:
 
 
 def price_quantiles(orders: DataFrame) -> DataFrame:
-    """A low, a middle and a high seat price per route, from a mergeable summary instead of a sort."""
+    """A low, a middle and a high seat price per route, from a mergeable sketch instead of a sort.
+
+    The sketch holds whole cents, so each estimate is a price that was really paid.
+    """
     priced = _routed(orders).where(holds_seat() & F.col("price_eur").isNotNull())
+    sketch = F.kll_sketch_agg_bigint((F.col("price_eur") * 100).cast("bigint"), _SKETCH_SIZE)
     routes = priced.groupBy("route_name").agg(
         F.count("*").alias("priced_orders"),
-        F.percentile_approx("price_eur", list(_PRICE_QUANTILES.values()), _QUANTILE_ACCURACY).alias("prices"),
+        F.kll_sketch_get_quantile_bigint(sketch, F.lit(list(_PRICE_QUANTILES.values()))).alias("cents"),
+    )
+    prices = (
+        (F.col("cents")[index].cast("decimal(18,0)") / 100).cast("decimal(18,2)").alias(name)
+        for index, name in enumerate(_PRICE_QUANTILES)
     )
-    prices = (F.col("prices")[index].alias(name) for index, name in enumerate(_PRICE_QUANTILES))
     return routes.select("route_name", "priced_orders", *prices)
 
 

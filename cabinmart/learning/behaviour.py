@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import SQLTransformer, StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
@@ -46,10 +46,8 @@ def train(traits: DataFrame, clusters: int, starts: int) -> PipelineModel:
             StandardScaler(inputCol="unscaled", outputCol="features", withMean=True),
         ]
     ).fit(traits)
-    k_means = KMeans(k=clusters, predictionCol="cluster_id", tol=0.01)
     with cached(scaling.transform(traits).select("features")) as points:
-        fits = concurrently(traits.sparkSession, lambda seed: k_means.fit(points, {k_means.seed: seed}), range(starts))
-    return PipelineModel([*scaling.stages, min(fits, key=lambda fit: fit.summary.trainingCost)])
+        return PipelineModel([*scaling.stages, _tightest_clustering(points, clusters, starts)])
 
 
 def describe(assigned: DataFrame) -> DataFrame:
@@ -57,3 +55,13 @@ def describe(assigned: DataFrame) -> DataFrame:
     return assigned.groupBy("cluster_id").agg(
         F.count("*").alias("customers"), *(F.avg(trait).cast("double").alias(f"mean_{trait}") for trait in _TRAITS)
     )
+
+
+def _tightest_clustering(points: DataFrame, clusters: int, starts: int) -> Transformer:
+    # Spark's k-means fails if it is asked for more clusters than there are different points.
+    (different,) = points.agg(F.approx_count_distinct(F.xxhash64("features"))).first()
+    if min(clusters, different) < 2:
+        return SQLTransformer(statement="SELECT *, 0 AS cluster_id FROM __THIS__")
+    k_means = KMeans(k=min(clusters, different), predictionCol="cluster_id", tol=0.01)
+    fits = concurrently(points.sparkSession, lambda seed: k_means.fit(points, {k_means.seed: seed}), range(starts))
+    return min(fits, key=lambda fit: fit.summary.trainingCost)

@@ -21,10 +21,10 @@ from cabinmart.models.dimensions import aircraft_dimension
 from cabinmart.operators.joins import join_summary
 
 
-def order_fact(orders: DataFrame, trips: DataFrame, *also: str) -> DataFrame:
+def order_fact(orders: DataFrame, trips: DataFrame) -> DataFrame:
     """Every order with its trip's date, route and aircraft, and what it adds to the money metrics.
 
-    An order whose trip is missing stays, undated. `also` names further columns of either input to keep.
+    An order whose trip is missing stays, undated.
     """
     return orders.join(trips, "trip_id", "left").select(
         "order_id",
@@ -39,7 +39,6 @@ def order_fact(orders: DataFrame, trips: DataFrame, *also: str) -> DataFrame:
         booking_value().alias("gross_booking_value_eur"),
         revenue().alias("realized_revenue_eur"),
         or_zero(has_status(CANCELLED).cast("int")).alias("is_cancelled"),
-        *also,
     )
 
 

@@ -29,8 +29,9 @@ class StagingModel:
 
     def publish_view(self, raw: DataFrame) -> DataFrame:
         """Register the model as a view of this session, with `transformed_at`, the time of reading."""
-        self.apply(raw, _READ_TIME).createOrReplaceTempView(self.name)
-        return raw.sparkSession.table(self.name)
+        view = self.apply(raw, _READ_TIME)
+        view.createOrReplaceTempView(self.name)
+        return view
 
     def view_sql(self, raw_relation: str) -> str:
         """The query behind a lasting view of the model."""

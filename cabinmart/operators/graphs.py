@@ -101,17 +101,14 @@ def page_rank(
     if node_count == 0:
         return nodes.withColumn("score", F.lit(None).cast("double"))
 
-    is_small = edges.count() <= few_edges
-
-    def laid_out(rows: DataFrame) -> DataFrame:
-        return rows.coalesce(1) if is_small else rows
-
-    moves = laid_out(materialize(_moves(edges, nodes, node_count, damping)))
+    moves = materialize(_moves(edges, nodes, node_count, damping))
+    if is_small := edges.count() <= few_edges:
+        moves = F.broadcast(moves)
     scores = nodes.select("node", F.lit(1 / node_count).alias("score"))
     # A pass shrinks the error to this share or less, which bounds the error by the last change.
     shrinkage = damping**_RANK_STEPS_PER_PASS
     while True:
-        before = scores = laid_out(scores)
+        before = scores = scores.coalesce(1) if is_small else scores
         for _ in range(_RANK_STEPS_PER_PASS):
             sent = scores.join(moves, F.col("node").eqNullSafe(F.col("source")))
             scores = sent.groupBy(F.col("target").alias("node")).agg(F.expr("sum(score * share) AS score"))

@@ -5,10 +5,10 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabinmart.operators.zorder import cut_points, z_ordered
+from cabinmart.operators.hilbert import cut_points, hilbert_ordered
 from cabinmart.sources.tables import Table
 
 # The columns that readers filter each fact on.
@@ -19,14 +19,14 @@ CLUSTER_COLUMNS = {
 
 
 def cluster(stored: DataFrame, target: Table, columns: Sequence[str], rows_per_file: int, min_files: int) -> DataFrame:
-    """Rewrite a stored fact into `target` in Z-order, and report per column what that gains.
+    """Rewrite a stored fact into `target`, clustered by the columns, and report per column what that gains.
 
     The report has the number of files before and after, and the share of them that a lookup of a typical
     value must open because the value lies within the file's Parquet statistics.
     """
     files = max(min_files, math.ceil(stored.count() / rows_per_file))
     cuts = cut_points(stored, columns, files)
-    target.publish(target.draft(z_ordered(stored, cuts, files, within=target.partition_by), arranged=True))
+    target.publish(target.draft(hilbert_ordered(stored, cuts, files, within=target.partition_by), arranged=True))
     before, after = _lookup_cost(stored, cuts, "before"), _lookup_cost(target.read(), cuts, "after")
     return before.join(after, "column_name")
 
@@ -36,7 +36,7 @@ def _lookup_cost(stored: DataFrame, probes: Mapping[str, list], when: str) -> Da
         F.count("*").alias("rows"), *(F.array(F.min(column), F.max(column)).alias(column) for column in probes)
     )
 
-    def cost(column: str):
+    def cost(column: str) -> Column:
         hits = F.size(F.filter(F.lit(probes[column]), lambda value: value.between(F.col(column)[0], F.col(column)[1])))
         return F.struct(
             F.lit(column).alias("column_name"),

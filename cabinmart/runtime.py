@@ -1,4 +1,4 @@
-"""Shared scratch space, lineage cuts and concurrent actions."""
+"""Shared scratch space, lineage cuts, tuning and concurrent actions."""
 
 from __future__ import annotations
 
@@ -16,6 +16,9 @@ from cabinmart.sources.files import Location, unique_name
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# Split a hot join key even if the next step then has to shuffle again.
+SPLIT_HOT_KEYS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all executors run on this machine and so share its disk."""
@@ -49,7 +52,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
+    with sql_defaults(spark, SPLIT_HOT_KEYS):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

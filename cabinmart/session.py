@@ -6,7 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-from cabinmart.runtime import is_local
+from cabinmart.runtime import SPLIT_HOT_KEYS, is_local
 
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -20,8 +20,7 @@ _SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Split a hot join key even if the next step then has to shuffle again.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    **SPLIT_HOT_KEYS,
 }
 
 

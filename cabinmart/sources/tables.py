@@ -21,14 +21,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cabinmart.runtime import sql_defaults
+from cabinmart.runtime import SPLIT_HOT_KEYS, sql_defaults
 from cabinmart.sources.files import Location, unique_name
 
 # A partition's values as text, one per partition column.
 Partition = tuple[str | None, ...]
 
 # Writing many partitions takes time per file, so even little data should be spread over all cores.
-PARTITIONED_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+PARTITIONED_WRITES = {**SPLIT_HOT_KEYS, "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
 
 _NULL_PARTITION_VALUE = "__HIVE_DEFAULT_PARTITION__"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -177,7 +177,8 @@ class Table:
         name = f"write={unique_name()}"
         target = self._root / name
         if not self.partition_by:
-            rows.write.parquet(target.uri)
+            with sql_defaults(self.spark, SPLIT_HOT_KEYS):
+                rows.write.parquet(target.uri)
             return [name]
         if not arranged:
             # Rebalancing gives a small partition one file and splits a hot one over many tasks.

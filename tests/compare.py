@@ -34,6 +34,14 @@ def assert_matches_sql(result, name, data_dir):
         assert_same_rows(result, expected.fetchall())
 
 
+def by_key(result, key, *columns):
+    """A dictionary from a key column to another column's value, or to a tuple of several."""
+    rows = result.select(key, *columns).collect()
+    found = {row[0]: row[1] if len(columns) == 1 else tuple(row[1:]) for row in rows}
+    assert len(found) == len(rows), f"{key} is not unique"
+    return found
+
+
 def rows_of(result):
     """A DataFrame or a list of rows as tuples, in an order that doesn't depend on rounding."""
     rows = result.collect() if hasattr(result, "collect") else result

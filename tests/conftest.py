@@ -1,12 +1,16 @@
 """The Spark session and the input folders that the tests share."""
 
+import itertools
 import os
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
 from cabinmart.session import build_session
-from tests.market import awkward_market, write_tables
+from cabinmart.sources.tables import Table
+from tests.market import awkward_market, clean_market, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -46,6 +50,25 @@ def set_sql(spark):
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def stop_before_publishing():
+    """Lets the job inside a block stop just before it would publish a table, as if its process had died."""
+
+    @contextmanager
+    def stopping(table_name, after_publications=0):
+        publish, calls = Table.publish, itertools.count()
+
+        def publish_or_stop(table, version):
+            if table.path.endswith(f"/{table_name}") and next(calls) >= after_publications:
+                raise OSError("stopped for the test")
+            return publish(table, version)
+
+        with patch.object(Table, "publish", publish_or_stop), pytest.raises(Exception, match="stopped for the test"):
+            yield
+
+    return stopping
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
@@ -66,6 +89,11 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def clean_dir(tmp_path):
+    return write_tables(tmp_path / "clean", **clean_market())
+
+
 @pytest.fixture
 def output_dir(tmp_path):
     return str(tmp_path / "lake")
