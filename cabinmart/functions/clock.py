@@ -23,11 +23,6 @@ def clock_time(moment: date) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
-def as_utc_clock_time(instant: Column) -> Column:
-    """What a UTC clock shows at a timestamp with a zone."""
-    return F.timestamp_add("microsecond", F.unix_micros(instant), clock_time(date(1970, 1, 1)))
-
-
 def in_date_range(day: Column, first: date | None, last: date | None) -> Column:
     """Whether a date lies in a range, both ends included. An end of None is open; a null date is outside."""
     inside = day.isNotNull()

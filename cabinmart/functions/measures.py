@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,33 +16,63 @@ MONEY_MEASURES = ("gross_booking_value_eur", "realized_revenue_eur")
 # The measures that can be added up from a finer grain. Active customers can't.
 ADDITIVE_MEASURES = ("orders", *STATUS_COUNTS, "seats_sold", *MONEY_MEASURES)
 
+_HOLDS_SEAT = f"order_status IN ('{FINISHED}', '{BOOKED}')"
+_BOOKING_VALUE = f"if({_HOLDS_SEAT}, price_eur, 0)"
+_REVENUE = f"if(order_status = '{FINISHED}', price_eur, 0)"
+
+
+def _sum_of(value: str, data_type: str) -> str:
+    return f"CAST(coalesce(sum({value}), 0) AS {data_type})"
+
+
+_ORDER_MEASURES = {
+    "orders": "count(*)",
+    "active_customers": "count(DISTINCT customer_id)",
+    "finished_orders": f"count_if(order_status = '{FINISHED}')",
+    "booked_orders": f"count_if(order_status = '{BOOKED}')",
+    "cancelled_orders": f"count_if(order_status = '{CANCELLED}')",
+    "seats_sold": f"count_if({_HOLDS_SEAT})",
+    "gross_booking_value_eur": _sum_of(_BOOKING_VALUE, MONEY_TOTAL),
+    "realized_revenue_eur": _sum_of(_REVENUE, MONEY_TOTAL),
+}
+
 
 def has_status(status: str) -> Column:
+    """Whether an order has one of the `ORDER_STATUSES`; null if it has none at all."""
     return F.col("order_status") == status
 
 
 def holds_seat() -> Column:
     """Finished and booked orders occupy a seat; cancelled and unknown ones don't."""
-    return F.col("order_status").isin(FINISHED, BOOKED)
+    return F.expr(_HOLDS_SEAT)
 
 
 def booking_value() -> Column:
     """What an order adds to gross booking value: its price while it holds a seat."""
-    return F.when(holds_seat(), F.col("price_eur")).otherwise(0)
+    return F.expr(_BOOKING_VALUE)
 
 
 def revenue() -> Column:
     """What an order adds to realized revenue: its price once it has been flown."""
-    return F.when(has_status(FINISHED), F.col("price_eur")).otherwise(0)
+    return F.expr(_REVENUE)
 
 
-def seats_sold() -> Column:
-    """The occupied seats of a row that counts orders by status."""
-    return F.col("finished_orders") + F.col("booked_orders")
+def order_measures(*names: str, **renamed: str) -> list[Column]:
+    """Aggregates over order rows by name. `dau="active_customers"` gives a measure another column name."""
+    wanted = {**{name: name for name in names}, **renamed}
+    return [F.expr(f"{_ORDER_MEASURES[measure]} AS {column}") for column, measure in wanted.items()]
 
 
-def or_zero(value: Column | str) -> Column:
-    return F.coalesce(value, F.lit(0))
+def totals(*columns: str, times: str | None = None) -> list[Column]:
+    """Add up counts and euro amounts from a finer grain, keeping their names and types.
+
+    `times` may name a column that says how often each row counts.
+    """
+    sums = []
+    for name in columns:
+        total = _sum_of(f"{name} * {times}" if times else name, MONEY_TOTAL if name.endswith("_eur") else "bigint")
+        sums.append(F.expr(f"{total} AS {name}"))
+    return sums
 
 
 def money_total(amount: Column | str) -> Column:
@@ -52,6 +80,21 @@ def money_total(amount: Column | str) -> Column:
     return or_zero(F.sum(amount)).cast(MONEY_TOTAL)
 
 
+def seats_sold() -> Column:
+    """The occupied seats of a row that counts orders by status."""
+    return F.expr("finished_orders + booked_orders")
+
+
+def cancellation_rate() -> Column:
+    """The cancelled share of a row's orders, 0 without orders."""
+    return F.expr("if(orders > 0, cancelled_orders / orders, 0) AS cancellation_rate")
+
+
+def or_zero(value: Column | str) -> Column:
+    """The value, or 0 in place of null."""
+    return F.coalesce(value, F.lit(0))
+
+
 def ratio(part: Column | str, whole: Column | str) -> Column:
     """part / whole as a double; null unless the whole is above 0."""
     part, whole = (F.col(value) if isinstance(value, str) else value for value in (part, whole))
@@ -61,35 +104,3 @@ def ratio(part: Column | str, whole: Column | str) -> Column:
 def growth_rate(value: Column, previous: Column) -> Column:
     """The change relative to the previous value; null unless that is above 0."""
     return ratio(value - previous, previous)
-
-
-def cancellation_rate() -> Column:
-    """The cancelled share of a row's orders, 0 without orders."""
-    return or_zero(ratio("cancelled_orders", "orders")).alias("cancellation_rate")
-
-
-_ORDER_MEASURES: dict[str, Callable[[], Column]] = {
-    "orders": lambda: F.count("*"),
-    "active_customers": lambda: F.count_distinct("customer_id"),
-    "finished_orders": lambda: F.count_if(has_status(FINISHED)),
-    "booked_orders": lambda: F.count_if(has_status(BOOKED)),
-    "cancelled_orders": lambda: F.count_if(has_status(CANCELLED)),
-    "seats_sold": lambda: F.count_if(holds_seat()),
-    "gross_booking_value_eur": lambda: money_total(booking_value()),
-    "realized_revenue_eur": lambda: money_total(revenue()),
-}
-
-
-def order_measures(*names: str, **renamed: str) -> list[Column]:
-    """Aggregates over order rows by name. `dau="active_customers"` gives a measure another column name."""
-    wanted = {**{name: name for name in names}, **renamed}
-    return [_ORDER_MEASURES[measure]().alias(column) for column, measure in wanted.items()]
-
-
-def totals(*columns: str, times: Column | None = None) -> list[Column]:
-    """Add up counts and euro amounts from a finer grain, keeping names and types. A row may count several `times`."""
-    sums = []
-    for name in columns:
-        value = F.col(name) if times is None else F.col(name) * times
-        sums.append((money_total(value) if name.endswith("_eur") else or_zero(F.sum(value))).alias(name))
-    return sums

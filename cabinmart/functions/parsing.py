@@ -21,6 +21,11 @@ def as_wall_clock(column: str) -> str:
     return _cast_if(column, r"^\s*+\d{4}-\d\d-\d\d[ T]\d\d:\d\d", "timestamp_ntz")
 
 
+def as_utc_clock(column: str) -> str:
+    """What a UTC clock shows at a timestamp with a zone, whatever the session's zone is."""
+    return f"timestampadd(MICROSECOND, unix_micros({column}), TIMESTAMP_NTZ '1970-01-01')"
+
+
 def _cast_if(column: str, pattern: str, data_type: str) -> str:
     # A bare cast is too generous: it reads '2025' as a time and '1e3' as a price.
     return f"if({column} RLIKE r'{pattern}', try_cast({column} AS {data_type}), NULL)"

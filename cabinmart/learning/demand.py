@@ -13,7 +13,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabinmart.functions.measures import or_zero, ratio, totals
+from cabinmart.functions.measures import or_zero, ratio
 from cabinmart.models.demand import Demand
 
 # After how many weeks a week counts half: for the network's level, and the candidates for the shares.
@@ -44,7 +44,8 @@ def accuracy(forecasts: DataFrame, weekly: DataFrame, first_week: date) -> DataF
     return forecasts.join(last_week, "route_name", "left").agg(
         _root_mean_squared_error("forecast_seats").alias("forecast_rmse"),
         _root_mean_squared_error("seats_sold").alias("last_week_rmse"),
-        *totals("forecast_seats", "actual_seats"),
+        F.sum("forecast_seats").alias("forecast_seats"),
+        F.sum("actual_seats").alias("actual_seats"),
     )
 
 

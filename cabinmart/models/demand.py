@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabinmart.functions.clock import month_of, week_of
-from cabinmart.functions.measures import ADDITIVE_MEASURES, or_zero, order_measures, totals
+from cabinmart.functions.measures import ADDITIVE_MEASURES, order_measures, totals
 from cabinmart.operators.joins import join_null_safe, join_summary
 
 
@@ -56,11 +56,8 @@ class Demand:
         order_keys, trip_keys = self._split(keys)
         sales = self.orders.groupBy(order_keys).agg(*order_measures(*ADDITIVE_MEASURES))
         trip_rows = self.trips.groupBy(trip_keys).agg(F.count("*").alias("copies"))
-        return (
-            sales.join(trip_rows, "trip_id", self.join_type)
-            .groupBy(*keys)
-            .agg(*totals(*ADDITIVE_MEASURES, times=F.coalesce("copies", F.lit(1))))
-        )
+        matched = sales.join(trip_rows, "trip_id", self.join_type).fillna(1, "copies")
+        return matched.groupBy(*keys).agg(*totals(*ADDITIVE_MEASURES, times="copies"))
 
     def visits(self, *keys: str) -> DataFrame:
         """Each non-null `customer_id` with the combinations of keys that they ordered in, once or more."""
@@ -86,7 +83,7 @@ class Demand:
 def with_active_customers(groups: DataFrame, visits: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add `active_customers` to a table with one row per combination of keys."""
     customers = visits.groupBy(*keys).agg(*order_measures("active_customers"))
-    return join_null_safe(groups, customers, keys).withColumn("active_customers", or_zero("active_customers"))
+    return join_null_safe(groups, customers, keys).fillna(0, "active_customers")
 
 
 def _with_periods(rows: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabinmart.functions.measures import or_zero, order_measures
+from cabinmart.functions.measures import order_measures
 from cabinmart.functions.segments import INDIVIDUAL, UNKNOWN_GROUP, aircraft_size
 from cabinmart.operators.joins import join_summary
 
@@ -26,8 +26,7 @@ _CONTACT = ("email", "phone_number")
 def with_lifetime_value(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Add each customer's lifetime orders, booking value and revenue; 0 for one who never ordered."""
     lifetime = orders.groupBy("customer_id").agg(*order_measures(**LIFETIME_MEASURES))
-    joined = join_summary(customers, lifetime, "customer_id")
-    return joined.withColumns({name: or_zero(name) for name in LIFETIME_MEASURES})
+    return join_summary(customers, lifetime, "customer_id").fillna(0, list(LIFETIME_MEASURES))
 
 
 def enriched_customers(customers: DataFrame, groups: DataFrame, orders: DataFrame) -> DataFrame:

@@ -17,9 +17,11 @@ from cabinmart.functions.measures import (
     revenue,
     seats_sold,
 )
-from cabinmart.models.dimensions import aircraft_dimension
 from cabinmart.operators.joins import join_summary
 
+_TRIP_COLUMNS = ("trip_id", "trip_start_date", "origin_city", "destination_city", "route_name")
+_AIRCRAFT_COLUMNS = ("aircraft_id", "manufacturer", "aircraft_model", "max_seats")
+
 
 def order_fact(orders: DataFrame, trips: DataFrame) -> DataFrame:
     """Every order with its trip's date, route and aircraft, and what it adds to the money metrics.
@@ -44,15 +46,17 @@ def order_fact(orders: DataFrame, trips: DataFrame) -> DataFrame:
 
 def trip_fact(trips: DataFrame, orders: DataFrame, aeroplanes: DataFrame, aeroplane_models: DataFrame) -> DataFrame:
     """Every trip with its aircraft, its order totals and the share of the model's seats that is sold."""
-    aircraft = aircraft_dimension(aeroplanes, aeroplane_models)
-    cabins = aircraft.select("aircraft_id", "manufacturer", "aircraft_model", "max_seats")
-    supply = trips.join(cabins, "aircraft_id", "left").select(
-        "trip_id", "trip_start_date", "origin_city", "destination_city", "route_name", *cabins.columns
+    # Joined one after the other, both tables have a size that Spark knows, and are broadcast if they are small.
+    supply = (
+        trips.join(aeroplanes, "aircraft_id", "left")
+        .join(aeroplane_models.select("aircraft_model_key", "max_seats"), "aircraft_model_key", "left")
+        .select(*_TRIP_COLUMNS, *_AIRCRAFT_COLUMNS)
     )
     measures = ("total_orders", "unique_customers", *STATUS_COUNTS, *MONEY_MEASURES)
     return (
         join_summary(supply, _sales_per_trip(orders), "trip_id")
-        .select(*supply.columns, *(or_zero(name).alias(name) for name in measures))
+        .select(*supply.columns, *measures)
+        .fillna(0, measures)
         .withColumn("booked_occupancy_rate", ratio(seats_sold(), "max_seats"))
     )
 

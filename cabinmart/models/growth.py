@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabinmart.functions.measures import MONEY_MEASURES, STATUS_COUNTS, cancellation_rate, or_zero
+from cabinmart.functions.measures import MONEY_MEASURES, STATUS_COUNTS, cancellation_rate
 from cabinmart.models.demand import Demand
 
 
@@ -16,12 +16,8 @@ def growth_mart(demand: Demand, trips: DataFrame) -> DataFrame:
     over the trips with a known capacity. Undated orders and undated trips have nothing to do with each
     other, so each gets a null-date row of its own.
     """
-    ordered = demand.summary("order_service_date").select(
-        F.col("order_service_date").alias("metric_date"),
-        F.col("active_customers").alias("dau"),
-        "orders",
-        *STATUS_COUNTS,
-        *MONEY_MEASURES,
+    ordered = demand.summary("order_service_date").selectExpr(
+        "order_service_date AS metric_date", "active_customers AS dau", "orders", *STATUS_COUNTS, *MONEY_MEASURES
     )
     offered = trips.groupBy(F.col("trip_start_date").alias("metric_date")).agg(
         F.count("*").alias("completed_or_scheduled_trips"),
@@ -31,4 +27,4 @@ def growth_mart(demand: Demand, trips: DataFrame) -> DataFrame:
     )
     days = ordered.join(offered, "metric_date", "full")
     counted = [name for name in days.columns if name not in ("metric_date", "avg_booked_occupancy_rate")]
-    return days.withColumns({name: or_zero(name) for name in counted}).select("*", cancellation_rate())
+    return days.fillna(0, counted).select("*", cancellation_rate())

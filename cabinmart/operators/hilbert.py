@@ -21,12 +21,12 @@ def cut_points(rows: DataFrame, columns: Sequence[str], files: int) -> dict[str,
     """
     slices = 2 ** (math.ceil(math.log2(files) / len(columns)) + 2)
     share = _SAMPLE_ROWS / max(rows.count(), _SAMPLE_ROWS)
-    sample = rows.select(*columns).sample(share, seed=0).collect()
-    cuts = {}
-    for column in columns:
-        values = sorted(row[column] for row in sample if row[column] is not None)
-        cuts[column] = [values[len(values) * index // slices] for index in range(1, slices)] if values else []
-    return cuts
+    sample = rows.sample(share, seed=0).agg(*(F.sort_array(F.collect_list(name)).alias(name) for name in columns))
+    cuts = (
+        f"array_compact(transform(sequence(1, {slices - 1}), cut -> get({name}, int(size({name}) * cut / {slices}))))"
+        for name in columns
+    )
+    return dict(zip(columns, sample.selectExpr(*cuts).first()))
 
 
 def hilbert_ordered(rows: DataFrame, cuts: Mapping[str, list], files: int, within: Sequence[str] = ()) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabinmart.operators.hilbert import cut_points, hilbert_ordered
+from cabinmart.runtime import sql_defaults
 from cabinmart.sources.tables import Table
 
 # The columns that readers filter each fact on.
@@ -17,6 +18,9 @@ CLUSTER_COLUMNS = {
     "fct_trips": ("trip_id", "route_name", "aircraft_id"),
 }
 
+# Fused into one method, the curve's expressions exceed the size that the JVM compiles to machine code.
+_COMPILABLE_CODE = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 
 def cluster(stored: DataFrame, target: Table, columns: Sequence[str], rows_per_file: int, min_files: int) -> DataFrame:
     """Rewrite a stored fact into `target`, clustered by the columns, and report per column what that gains.
@@ -26,7 +30,8 @@ def cluster(stored: DataFrame, target: Table, columns: Sequence[str], rows_per_f
     """
     files = max(min_files, math.ceil(stored.count() / rows_per_file))
     cuts = cut_points(stored, columns, files)
-    target.publish(target.draft(hilbert_ordered(stored, cuts, files, within=target.partition_by), arranged=True))
+    with sql_defaults(stored.sparkSession, _COMPILABLE_CODE):
+        target.publish(target.draft(hilbert_ordered(stored, cuts, files, within=target.partition_by), arranged=True))
     before, after = _lookup_cost(stored, cuts, "before"), _lookup_cost(target.read(), cuts, "after")
     return before.join(after, "column_name")
 

@@ -75,14 +75,23 @@ def model_catalog_refresh(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def build_warehouse(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, changed: Sequence[str] = ()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    changed: Sequence[str] = (),
+    schema_prefix: str | None = None,
 ) -> DataFrame:
     """Build and publish all fourteen models from the raw tables, and describe each.
 
-    If some models are named as changed, only these and the models that read them are built.
+    Staging models become views of the session, and the others tables in the folders `intermediate` and
+    `marts`. With a schema prefix, each of the three layers also gets a schema in Spark's catalog. If some
+    models are named as changed, only these and the models that read them are built.
     """
-    names = warehouse.affected_by(changed or warehouse.ALL_LAYERS)
-    build = warehouse.build_models(Inputs.open(spark, data_dir), Lake(spark, output_dir), names)
+    lake, names = Lake(spark, output_dir), warehouse.affected_by(changed or warehouse.ALL_LAYERS)
+    build = warehouse.build_models(Inputs.open(spark, data_dir), lake, names)
+    if schema_prefix:
+        publish_views(data_dir, lake, schema_prefix)
     return warehouse.describe(build.star, names)
 
 
@@ -246,6 +255,12 @@ def cluster_fact_tables(
     return union_all(concurrently(spark, cluster_fact, clustering.CLUSTER_COLUMNS))
 
 
+def list_unused_folders(spark: SparkSession, data_dir: str, *, keep_versions: int = 2) -> DataFrame:
+    """The superseded and abandoned table folders of the warehouse in `data_dir`, for its owner to delete."""
+    folders = [(folder,) for table in Lake(spark, data_dir).tables() for folder in table.unused_folders(keep_versions)]
+    return spark.createDataFrame(folders, "folder string")
+
+
 def _input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return Inputs.open(spark, data_dir)[name]
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from cabinmart.models.staging import STAGING_MODELS
-from cabinmart.sources.files import Location
+from cabinmart.sources.inputs import input_relation
 from cabinmart.sources.lake import MODEL_LAYERS, Lake
 
 
@@ -12,10 +12,9 @@ def publish_views(data_dir: str, lake: Lake, schema_prefix: str) -> list[str]:
 
     A view of a stored table reads the version published at this moment, so run this after each build.
     """
-    source = Lake(lake.spark, data_dir)
     definitions = {}
     for name, model in STAGING_MODELS.items():
-        definitions["staging", name] = model.view_sql(_raw_relation(source, model.raw_table))
+        definitions["staging", name] = model.view_sql(input_relation(lake.spark, data_dir, model.raw_table))
     for name, layer in MODEL_LAYERS.items():
         if lake.model(name).exists():
             definitions[layer, name] = f"SELECT * FROM {lake.model(name).as_sql()}"
@@ -28,8 +27,3 @@ def publish_views(data_dir: str, lake: Lake, schema_prefix: str) -> list[str]:
         lake.spark.sql(f"CREATE OR REPLACE VIEW {schema}.{name} AS {definition}")
         views.append(f"{schema}.{name}")
     return views
-
-
-def _raw_relation(source: Lake, name: str) -> str:
-    plain = Location(source.spark, source.path(f"{name}.parquet"))
-    return f"parquet.`{plain.uri}`" if plain.exists() else source.table("raw", name).as_sql()

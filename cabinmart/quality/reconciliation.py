@@ -9,6 +9,7 @@ from cabinmart.functions.measures import MONEY_MEASURES, MONEY_TOTAL, STATUS_COU
 from cabinmart.models.dimensions import LIFETIME_MEASURES
 from cabinmart.models.star import Star
 from cabinmart.operators.joins import union_all
+from cabinmart.runtime import materialize
 
 _GAPS = {"orders_gap": "orders", "gbv_gap_eur": "gross_booking_value_eur", "revenue_gap_eur": "realized_revenue_eur"}
 _DRIFT_METRICS = ("dau", "orders", "cancelled_orders", "completed_or_scheduled_trips", *MONEY_MEASURES)
@@ -29,9 +30,11 @@ def layer_totals(star: Star) -> DataFrame:
         "dim_customer": lifetime.withColumns({name: F.lit(None).cast("bigint") for name in STATUS_COUNTS}),
         "growth_metrics_daily": star["growth_metrics_daily"].agg(*totals(*measures)),
     }
-    rows = union_all(sums.select(F.lit(model).alias("model_name"), *measures) for model, sums in by_model.items())
+    rows = materialize(
+        union_all(sums.select(F.lit(model).alias("model_name"), *measures) for model, sums in by_model.items())
+    )
 
-    staged = by_model["stg_orders"].select(F.struct(*measures)).scalar()
+    staged = rows.where(F.col("model_name") == "stg_orders").select(F.struct(*measures)).scalar()
     gaps = {gap: (F.col(name) - staged[name]).cast(rows.schema[name].dataType) for gap, name in _GAPS.items()}
     return rows.withColumns(gaps).withColumn("reconciled", F.greatest(*(F.abs(gap) for gap in _GAPS)) == 0)
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabinmart.functions.catalogue_json import MODEL_COLUMNS, parse_catalogue
-from cabinmart.functions.clock import as_utc_clock_time
+from cabinmart.functions.parsing import as_utc_clock
 from cabinmart.runtime import materialize
 
 _HANDOVER_TYPES = {"document_id": "bigint", **dict.fromkeys(MODEL_COLUMNS, "string")}
@@ -34,7 +34,7 @@ def read_json_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path, wholetext=True).select(
         F.xxhash64("_metadata.file_path").alias("document_id"),
         F.col("value").alias("json_text"),
-        as_utc_clock_time(F.col("_metadata.file_modification_time")).alias("received_at"),
+        F.expr(as_utc_clock("_metadata.file_modification_time")).alias("received_at"),
         F.col("_metadata.file_path").alias("file_path"),
     )
 

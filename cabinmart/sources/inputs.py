@@ -9,7 +9,8 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabinmart.functions.clock import as_utc_clock_time, clock_time
+from cabinmart.functions.clock import clock_time
+from cabinmart.functions.parsing import as_utc_clock
 from cabinmart.sources.files import Location
 from cabinmart.sources.schemas import INPUT_SCHEMAS, SOURCES
 from cabinmart.sources.tables import Table
@@ -17,6 +18,8 @@ from cabinmart.sources.tables import Table
 # Wherever a job takes an input folder, "catalog:<schema>" names a schema in Spark's catalog instead.
 CATALOG_PREFIX = "catalog:"
 
+_CATALOG_LOAD_TIME = "_ingested_at"
+
 
 class Inputs:
     """Input tables by name, such as `inputs["raw_orders"]`. A table is opened when it is first asked for."""
@@ -50,22 +53,9 @@ class Inputs:
         return cls(open_table)
 
     @classmethod
-    def from_catalog(cls, spark: SparkSession, schema: str, loaded_at: str = "_ingested_at") -> Inputs:
+    def from_catalog(cls, spark: SparkSession, schema: str) -> Inputs:
         """Read a schema in which the six raw tables keep their senders' table names and headers."""
-        sources = {source.table: source for source in SOURCES}
-
-        def open_table(name: str) -> DataFrame:
-            if name not in sources:
-                return spark.table(f"{schema}.{name}")
-            source = sources[name]
-            rows = spark.table(f"{schema}.`{source.name}`")
-            is_zoneless = dict(rows.dtypes)[loaded_at] == "timestamp_ntz"
-            return rows.select(
-                *(F.col(field.header).try_cast(field.raw_type).alias(field.column) for field in source.expected),
-                (F.col(loaded_at) if is_zoneless else as_utc_clock_time(F.col(loaded_at))).alias("ingested_at"),
-            )
-
-        return cls(open_table)
+        return cls(lambda name: spark.sql(f"SELECT * FROM {_catalog_relation(spark, schema, name)}"))
 
     def replacing(self, **tables: DataFrame) -> Inputs:
         """The same inputs, except for the given tables."""
@@ -80,3 +70,22 @@ class Inputs:
 def loaded_since(rows: DataFrame, day: date | None) -> DataFrame:
     """The rows of an input table that were loaded on a UTC day or later; all of them without a day."""
     return rows.where(F.col("ingested_at") >= clock_time(day)) if day else rows
+
+
+def input_relation(spark: SparkSession, data_dir: str, name: str) -> str:
+    """An input table as it can stand after FROM in the definition of a lasting view."""
+    if data_dir.startswith(CATALOG_PREFIX):
+        return _catalog_relation(spark, data_dir.removeprefix(CATALOG_PREFIX), name)
+    plain = Location(spark, data_dir) / f"{name}.parquet"
+    return f"parquet.`{plain.uri}`" if plain.exists() else Table(spark, f"{data_dir}/raw/{name}").as_sql()
+
+
+def _catalog_relation(spark: SparkSession, schema: str, name: str) -> str:
+    source = next((source for source in SOURCES if source.table == name), None)
+    if source is None:
+        return f"{schema}.{name}"
+    table = f"{schema}.`{source.name}`"
+    columns = [f"try_cast(`{field.header}` AS {field.raw_type}) AS {field.column}" for field in source.expected]
+    is_zoneless = dict(spark.table(table).dtypes)[_CATALOG_LOAD_TIME] == "timestamp_ntz"
+    load_time = _CATALOG_LOAD_TIME if is_zoneless else as_utc_clock(_CATALOG_LOAD_TIME)
+    return f"(SELECT {', '.join(columns)}, {load_time} AS ingested_at FROM {table})"

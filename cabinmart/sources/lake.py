@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cabinmart.runtime import scratch_folder
+from cabinmart.sources.files import Location
 from cabinmart.sources.tables import Table
 
 # The models that are stored as tables, with the layer of each.
@@ -35,16 +36,25 @@ class Lake:
         self.root = root or scratch_folder(spark)
 
     def path(self, *parts: str) -> str:
+        """A path below the root."""
         return "/".join((self.root, *parts))
 
     def table(self, zone: str, name: str, *partition_by: str) -> Table:
+        """A table in a zone, whether or not it has been written yet."""
         return Table(self.spark, self.path(zone, name), partition_by)
 
     def model(self, name: str) -> Table:
         """The table of an intermediate or mart model."""
         return self.table(MODEL_LAYERS[name], name, *_MODEL_PARTITIONS.get(name, ()))
 
+    def tables(self) -> list[Table]:
+        """All tables that have been published under the root."""
+        root = Location(self.spark, self.root)
+        found = [path for pattern in ("*/*/_versions", "streams/*/*/_versions") for path in root.glob(pattern)]
+        return [Table(self.spark, self.path(path.removesuffix("/_versions"))) for path in found]
+
     def report(self, name: str) -> Table:
+        """The table of a stored report."""
         return self.table("reports", name)
 
     def save_report(self, name: str, rows: DataFrame) -> DataFrame:

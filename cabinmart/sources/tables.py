@@ -155,6 +155,17 @@ class Table:
             raise ValueError(f"Rows lie outside the partitions to replace, such as in {stray[0]}")
         return self.publish(dataclasses.replace(added, folders=kept + added.folders))
 
+    def unused_folders(self, keep_versions: int) -> list[str]:
+        """The folders that none of the last versions lists, except for drafts that may still be published."""
+        history = self.history()
+        in_use = {folder for version in history[-keep_versions:] for folder in version.folders}
+        writes_in_use = {folder.split("/")[0] for folder in in_use}
+        newest = max(writes_in_use, default="")
+        whole_writes = {write for write in self._root.glob("write=*") if write < newest} - writes_in_use
+        superseded = {folder for version in history for folder in version.folders} - in_use
+        partitions = {folder for folder in superseded if folder.split("/")[0] not in whole_writes}
+        return [f"{self.path}/{folder}" for folder in sorted(whole_writes | partitions)]
+
     def _file_of(self, number: int) -> Location:
         return self._versions / f"{number:09d}.json"
 

@@ -11,6 +11,9 @@ from cabinmart.sources.lake import Lake
 from cabinmart.sources.schemas import INPUT_SCHEMAS
 from cabinmart.sources.tables import Table
 
+# By default, Spark silently skips a new file whose modification time lies a week behind the newest one.
+_ANY_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -19,7 +22,7 @@ class Pace:
     Without `poll_seconds` a stream works off what is there and stops. The next run continues from there.
     """
 
-    files_per_batch: int | None = None
+    files_per_batch: int = 10_000
     poll_seconds: float | None = None
 
 
@@ -37,9 +40,8 @@ class StreamJob:
 
     def read(self, input_table: str) -> DataFrame:
         """An input table as a stream of its files, oldest first."""
-        reader = self.lake.spark.readStream.schema(INPUT_SCHEMAS[input_table])
-        if self.pace.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.pace.files_per_batch)
+        options = {"maxFilesPerTrigger": self.pace.files_per_batch, "maxFileAge": _ANY_AGE}
+        reader = self.lake.spark.readStream.schema(INPUT_SCHEMAS[input_table]).options(**options)
         # A plain path has to be a folder. As a pattern it may also be a single file.
         return reader.parquet(f"{self.data_dir}/{{{input_table}.parquet}}")
 

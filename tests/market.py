@@ -42,12 +42,14 @@ _COLUMNS = {
 
 
 def add_file(folder, table, rows):
-    """Add one Parquet file of rows to an input table, as a load would."""
+    """Add one Parquet file of rows to an input table, as a load would, and return its path."""
     schema = pa.schema(_COLUMNS[table])
     files = Path(folder) / f"{table}.parquet"
     files.mkdir(parents=True, exist_ok=True)
     content = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
-    pq.write_table(content, files / f"part-{len(list(files.iterdir())):03d}.parquet")
+    path = files / f"part-{len(list(files.iterdir())):03d}.parquet"
+    pq.write_table(content, path)
+    return path
 
 
 def write_tables(folder, **tables):

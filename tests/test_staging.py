@@ -5,8 +5,9 @@ from decimal import Decimal
 
 from cabinmart.models import queries
 from cabinmart.monitoring.queries import source_freshness
+from cabinmart.plans.queries import publish_catalog_views
 from cabinmart.sources.schemas import SOURCES
-from tests.compare import assert_same_rows, by_key, rows_of
+from tests.compare import assert_matches_sql, assert_same_rows, by_key, rows_of
 from tests.market import at, clean_market, customer, model, order, trip, write_tables
 
 
@@ -74,7 +75,7 @@ def test_the_view_has_the_time_of_reading(spark, clean_dir):
     assert first < second
 
 
-def test_raw_tables_can_come_from_a_catalog_under_their_senders_names(spark, clean_dir):
+def test_raw_tables_can_come_from_a_catalog_under_their_senders_names(spark, clean_dir, output_dir):
     spark.sql("CREATE SCHEMA delivered")
     for source in SOURCES:
         headers = ", ".join(f"`{field.header}` string" for field in source.expected)
@@ -86,3 +87,5 @@ def test_raw_tables_can_come_from_a_catalog_under_their_senders_names(spark, cle
     for build in (queries.dim_customer, queries.growth_metrics_daily):
         assert_same_rows(build(spark, "catalog:delivered"), build(spark, clean_dir))
     assert set(by_key(source_freshness(spark, "catalog:delivered"), "table_name", "age_hours").values()) == {21.0}
+    publish_catalog_views(spark, "catalog:delivered", output_dir, schema_prefix="cleaned")
+    assert_matches_sql(spark.table("cleaned_staging.stg_trips").drop("transformed_at"), "stg_trips", clean_dir)

@@ -1,5 +1,6 @@
 """A stream's result depends neither on arrival order, nor on batch boundaries, nor on restarts."""
 
+import os
 import random
 
 import pytest
@@ -60,6 +61,15 @@ def test_redeliveries_in_later_batches_are_dropped_and_invalid_rows_kept_aside(s
     assert rows_of(quarantined) == [("n/a", "customer_id_null")]
 
 
+def test_a_file_that_was_written_long_before_it_arrived_is_not_skipped(spark, tmp_path, output_dir):
+    data_dir = write_tables(tmp_path / "in", order_updates=[(1, *order(1, 1, 1))])
+    queries.stream_order_upsert(spark, data_dir, output_dir)
+
+    os.utime(add_file(data_dir, "order_updates", [(2, *order(2, 1, 1))]), (1e9, 1e9))
+
+    assert by_key(queries.stream_order_upsert(spark, data_dir, output_dir), "order_id", "update_id") == {1: 1, 2: 2}
+
+
 def test_seats_follow_the_newest_update_and_not_the_last_to_arrive(spark, tmp_path, output_dir):
     data_dir = write_tables(tmp_path / "in", raw_orders=[order(1, 1, 1), order(1, 1, 1), order(2, 1, 2)])
 

@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from cabinmart.operators.merge import apply_updates, merge_into, merge_into_partitions
+from cabinmart.plans.queries import list_unused_folders
+from cabinmart.sources.lake import Lake
 from cabinmart.sources.tables import Table
 from tests.compare import rows_of
 
@@ -88,6 +90,23 @@ def test_replacing_partitions_also_empties_those_without_new_rows(table, days):
         table.replace_partitions(days((5, MONDAY)), after_monday)
 
 
+def test_unused_folders_are_those_that_no_recent_version_and_no_open_draft_needs(spark, output_dir, days):
+    table = Lake(spark, output_dir).table("marts", "visits", "day")
+    (replaced,) = table.replace(days((1, MONDAY))).current().folders
+    (abandoned,) = table.draft(days((2, MONDAY))).folders
+    _, old_tuesday = table.replace(days((3, MONDAY), (4, TUESDAY))).current().folders
+    merge_into_partitions(table, days((5, TUESDAY)), "id")
+    table.draft(days((6, MONDAY)))
+
+    def unused(keep_versions):
+        listed = list_unused_folders(spark, output_dir, keep_versions=keep_versions)
+        return [folder.removeprefix(f"{table.path}/") for (folder,) in rows_of(listed)]
+
+    whole_writes = [folder.split("/")[0] for folder in (replaced, abandoned)]
+    assert unused(2) == whole_writes
+    assert unused(1) == [*whole_writes, old_tuesday]
+
+
 def test_a_merge_replaces_inserts_and_can_be_repeated(spark, output_dir, days):
     table = Table(spark, output_dir).replace(days((1, MONDAY), (2, MONDAY), (2, TUESDAY), (None, MONDAY)))
 

@@ -76,7 +76,9 @@ def test_reports_use_the_published_marts(spark, clean_dir):
 
 
 def test_sql_views_have_one_schema_per_layer(spark, clean_dir, output_dir):
-    queries.build_warehouse(spark, clean_dir, output_dir, changed=["int_customers_enriched", "fct_orders"])
+    models = ["int_customers_enriched", "fct_orders"]
+    queries.build_warehouse(spark, clean_dir, output_dir, changed=models, schema_prefix="flights")
+    assert spark.table("flights_marts.fct_orders").count() == 5
     add_file(clean_dir, "raw_orders", [order(6, 1, 2)])
     queries.refresh_recent_orders(spark, clean_dir, output_dir, run_date=date(2025, 7, 31))
 
