@@ -53,7 +53,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         result = job(spark, given.input, **options)
         if given.output:
             result = Lake(spark, given.output).save_report(given.job, result)
-    result.show(given.show, truncate=40)
+    result.show(given.show, truncate=False)
 
     if job in _CHECKS:
         try:

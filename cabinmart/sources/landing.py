@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cabinmart.functions import csv_text
 from cabinmart.functions.clock import clock_time
-from cabinmart.operators.joins import join_summary, without_keys_in
+from cabinmart.operators.joins import join_summary, within_key_range, without_keys_in
 from cabinmart.sources.files import Location, unique_name
 from cabinmart.sources.schemas import INPUT_SCHEMAS, Source
 
@@ -62,7 +62,7 @@ class LandingZone:
             (incoming / run).move_to(self._root / run)
 
     def _without_landed_runs(self, deliveries: DataFrame) -> DataFrame:
-        landed = self.read()
+        landed = within_key_range(self.read(), deliveries, "ingestion_date")
         landed_runs = landed.select(RUN_KEY).distinct()
         too_late = without_keys_in(join_summary(deliveries, landed_runs, RUN_KEY, "left_semi"), landed, "file_id")
         if count := too_late.count():

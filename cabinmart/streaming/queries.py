@@ -35,7 +35,10 @@ def stream_order_upsert(
 def stream_daily_order_metrics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = UNTIL_CAUGHT_UP
 ) -> DataFrame:
-    """Keep exact daily active customers, orders, booking value and revenue current as orders arrive."""
+    """Keep exact daily active customers, orders, booking value and revenue current as orders arrive.
+
+    Orders are dated by the trips that are there when the stream starts.
+    """
     job = StreamJob("daily_order_metrics", data_dir, Lake(spark, output_dir), pace)
     return orders.keep_daily_metrics(job, job.read("raw_orders"), Star.from_raw(spark, data_dir)["stg_trips"])
 
@@ -43,7 +46,10 @@ def stream_daily_order_metrics(
 def stream_trip_occupancy(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = UNTIL_CAUGHT_UP
 ) -> DataFrame:
-    """Track seats sold and overbooking per trip as orders are booked, cancelled or moved."""
+    """Track seats sold and overbooking per trip as orders are booked, cancelled or moved.
+
+    The updates apply on top of the raw orders as they stand when the stream first starts.
+    """
     job = StreamJob("trip_occupancy", data_dir, Lake(spark, output_dir), pace)
     star = Star.from_raw(spark, data_dir)
     return trips.keep_occupancy(job, job.read("order_updates"), star["stg_orders"], star["fct_trips"])
