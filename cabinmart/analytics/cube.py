@@ -60,11 +60,12 @@ def _first_row_marks() -> dict[tuple[str, ...], Column]:
     """
     marks = {_VARYING: F.lit(True)}
     for pair in ((_MONTH, _SIZE), (_SIZE, _STATUS), (_STATUS, _MONTH)):
-        previous = F.lag(F.struct(*pair)).over(Window.partitionBy("customer_id").orderBy(*pair))
-        first_differs, second_differs = (~previous[name].eqNullSafe(F.col(name)) for name in pair)
-        marks[()] = previous.isNull()
-        marks[pair[:1]] = previous.isNull() | first_differs
-        marks[pair] = previous.isNull() | first_differs | second_differs
+        in_order = Window.partitionBy("customer_id").orderBy(*pair)
+        new_customer = F.row_number().over(in_order) == 1
+        first_differs, second_differs = (~F.lag(name).over(in_order).eqNullSafe(F.col(name)) for name in pair)
+        marks[()] = new_customer
+        marks[pair[:1]] = new_customer | first_differs
+        marks[pair] = new_customer | first_differs | second_differs
     return marks
 
 

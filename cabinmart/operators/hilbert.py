@@ -11,6 +11,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cabinmart.operators.joins import forget_partitioning
+
 _SAMPLE_ROWS = 10_000
 
 
@@ -33,7 +35,8 @@ def hilbert_ordered(rows: DataFrame, cuts: Mapping[str, list], files: int, withi
     """The rows in that many partitions, sorted by `within` and then along the curve through the columns."""
     axes = {f"_slice_{column}": _slice_number(F.col(column), points) for column, points in cuts.items()}
     bits = max(1, *(len(points).bit_length() for points in cuts.values()))
-    placed = _with_curve_position(rows.withColumns(axes), list(axes), bits)
+    # The coalesce ends Spark's generated code, so that the search and the curve are compiled separately.
+    placed = _with_curve_position(forget_partitioning(rows.withColumns(axes)), list(axes), bits)
     # The row's hash comes last, so that very many rows on one point of the curve still fill several files.
     spread = placed.select(*rows.columns, "_position").repartitionByRange(
         files, *within, "_position", F.xxhash64(*rows.columns)
@@ -47,15 +50,14 @@ def _with_curve_position(rows: DataFrame, axes: Sequence[str], bits: int) -> Dat
     From the coarsest level down, the finer bits are mirrored or swapped as the curve turns. Interleaved,
     the bits then spell the position in Gray code.
     """
-    first = F.col(axes[0])
+    first = axes[0]
     for level in range(bits - 1, 0, -1):
         finer = (1 << level) - 1
-        for name in axes:
-            axis = F.col(name)
-            mirrors = axis.bitwiseAND(1 << level) != 0
-            swapped = F.when(mirrors, 0).otherwise(first.bitwiseXOR(axis).bitwiseAND(finer))
-            turned_first = first.bitwiseXOR(F.when(mirrors, finer).otherwise(swapped))
-            rows = rows.withColumns({name: axis.bitwiseXOR(swapped)} | {axes[0]: turned_first})
+        for axis in axes:
+            mirrored = f"({finer} * (shiftright({axis}, {level}) & 1))"
+            swapped = f"(({first} ^ {axis}) & ({finer} - {mirrored}))"
+            turned = {axis: F.expr(f"{axis} ^ {swapped}")} | {first: F.expr(f"{first} ^ {swapped} ^ {mirrored}")}
+            rows = rows.withColumns(turned)
 
     interleaved = (
         f"shiftleft(bigint(getbit({name}, {level})), {level * len(axes) + place})"

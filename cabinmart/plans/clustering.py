@@ -18,7 +18,7 @@ CLUSTER_COLUMNS = {
     "fct_trips": ("trip_id", "route_name", "aircraft_id"),
 }
 
-# Fused into one method, the curve's expressions exceed the size that the JVM compiles to machine code.
+# With many files, the search among the cut points outgrows the method size that the JVM compiles.
 _COMPILABLE_CODE = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
 
@@ -37,7 +37,7 @@ def cluster(stored: DataFrame, target: Table, columns: Sequence[str], rows_per_f
 
 
 def _lookup_cost(stored: DataFrame, probes: Mapping[str, list], when: str) -> DataFrame:
-    ranges = stored.groupBy(F.input_file_name()).agg(
+    ranges = stored.groupBy(F.xxhash64(F.input_file_name())).agg(
         F.count("*").alias("rows"), *(F.array(F.min(column), F.max(column)).alias(column) for column in probes)
     )
 
