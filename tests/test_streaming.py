@@ -2,6 +2,8 @@
 
 import os
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -70,6 +72,30 @@ def test_a_file_that_was_written_long_before_it_arrived_is_not_skipped(spark, tm
     assert by_key(queries.stream_order_upsert(spark, data_dir, output_dir), "order_id", "update_id") == {1: 1, 2: 2}
 
 
+def test_a_polling_stream_takes_new_files_until_it_is_stopped(spark, tmp_path, output_dir):
+    data_dir = write_tables(tmp_path / "in", order_updates=[(1, *order(1, 1, 1))])
+    latest = StreamJob("order_upsert", data_dir, Lake(spark, output_dir)).table("latest_orders")
+
+    def wait_for(updates):
+        deadline = time.monotonic() + 120
+        while not (latest.exists() and by_key(latest.read(), "order_id", "update_id") == updates):
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.5)
+
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(queries.stream_order_upsert, spark, data_dir, output_dir, pace=Pace(poll_seconds=0.5))
+        try:
+            wait_for({1: 1})
+            complete_file = add_file(tmp_path / "upload", "order_updates", [(2, *order(1, 1, 1))])
+            complete_file.rename(f"{data_dir}/order_updates.parquet/later.parquet")
+            wait_for({1: 2})
+        finally:
+            for stream in spark.streams.active:
+                stream.stop()
+
+    assert by_key(running.result(), "order_id", "update_id") == {1: 2}
+
+
 def test_seats_follow_the_newest_update_and_not_the_last_to_arrive(spark, tmp_path, output_dir):
     data_dir = write_tables(tmp_path / "in", raw_orders=[order(1, 1, 1), order(1, 1, 1), order(2, 1, 2)])
 
