@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import tempfile
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -19,6 +21,13 @@ Result = TypeVar("Result")
 # Split a hot join key even if the next step then has to shuffle again.
 SPLIT_HOT_KEYS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
+# Once rows are written, nothing reads the shuffle files behind them again.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+# How many open blocks rely on each setting that `sql_defaults` has made, by session and name.
+_holders: Counter[tuple[SparkSession, str]] = Counter()
+_holders_lock = threading.Lock()
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all executors run on this machine and so share its disk."""
@@ -52,7 +61,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
-    with sql_defaults(spark, SPLIT_HOT_KEYS):
+    with sql_defaults(spark, SPLIT_HOT_KEYS | _FREE_SHUFFLE_FILES):
         rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -69,15 +78,25 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 @contextmanager
 def sql_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """For the length of a block, apply the tuning settings that the session's owner has left open."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+    """For the length of a block, apply the tuning settings that the session's owner has left open.
+
+    Blocks may overlap, also in different threads. A setting stays until the last of them has ended.
+    """
+    with _holders_lock:
+        held = [key for key in settings if _holders[spark, key] or spark.conf.get(key, None) is None]
+        for key in held:
+            if not _holders[spark, key]:
+                spark.conf.set(key, settings[key])
+            _holders[spark, key] += 1
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        with _holders_lock:
+            for key in held:
+                _holders[spark, key] -= 1
+                if not _holders[spark, key]:
+                    del _holders[spark, key]
+                    spark.conf.unset(key)
 
 
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

@@ -35,6 +35,11 @@ class Location:
     def _java(self, class_name: str):
         return getattr(self._spark._jvm, class_name)
 
+    @property
+    def qualified(self) -> str:
+        """The whole address, with the scheme of its file system."""
+        return self._system.makeQualified(self._path).toUri().toString()
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
