@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -75,6 +76,7 @@ class PieceCodec:
         for byte, number in enumerate(self._byte_ids):
             surfaces[number] = bytes([byte])
         self._surfaces = pa.array(surfaces, pa.large_binary())
+        self._is_control = np.array([not surface for surface in surfaces])
         adds_space = processor.normalize("a").startswith(_SPACE)
         self._may_start_with_added_space = [adds_space and piece.startswith(_SPACE) for piece in pieces]
 
@@ -93,12 +95,15 @@ class PieceCodec:
         known = (ids.values >= 0) & (ids.values < len(self._surfaces))
         numbers = np.where(known, ids.values, self._processor.unk_id()).astype(np.int32)
         surfaces = Ragged.of_texts(self._surfaces.take(numbers))
-        joined = Ragged(surfaces.values, surfaces.bounds[ids.bounds])
-        first_visible = np.searchsorted(surfaces.bounds, joined.bounds[:-1], "right") - 1
-        return [
-            _as_text(row[1:] if len(row) and self._may_start_with_added_space[numbers[first]] else row)
-            for row, first in zip(joined.rows(), first_visible.tolist())
-        ]
+        bounds = surfaces.bounds[ids.bounds]
+        first_visible = np.searchsorted(surfaces.bounds, bounds[:-1], "right") - 1
+        # Bytes on both sides of a control piece never form one character.
+        breaks = ids.holding(surfaces.bounds[:-1]).where(self._is_control[numbers])
+        texts = []
+        for (start, end), first, cuts in zip(pairwise(bounds.tolist()), first_visible.tolist(), breaks.rows()):
+            text = "".join(_as_text(surfaces.values[a:b]) for a, b in pairwise([start, *cuts, end]))
+            texts.append(text[1:] if text and self._may_start_with_added_space[numbers[first]] else text)
+        return texts
 
     def _encode_words(self, words: list[str]) -> Ragged:
         """Segment the words, and spell each character outside the vocabulary in bytes."""
