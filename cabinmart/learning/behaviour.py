@@ -59,9 +59,9 @@ def describe(assigned: DataFrame) -> DataFrame:
 
 def _tightest_clustering(points: DataFrame, clusters: int, starts: int) -> Transformer:
     # Spark's k-means fails if it is asked for more clusters than there are different points.
-    (different,) = points.agg(F.approx_count_distinct(F.xxhash64("features"))).first()
-    if min(clusters, different) < 2:
+    different = points.distinct().limit(clusters).count()
+    if different < 2:
         return SQLTransformer(statement="SELECT *, 0 AS cluster_id FROM __THIS__")
-    k_means = KMeans(k=min(clusters, different), predictionCol="cluster_id", tol=0.01)
+    k_means = KMeans(k=different, predictionCol="cluster_id", tol=0.01)
     fits = concurrently(points.sparkSession, lambda seed: k_means.fit(points, {k_means.seed: seed}), range(starts))
     return min(fits, key=lambda fit: fit.summary.trainingCost)

@@ -10,13 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabinmart.operators.joins import join_summary, union_all
-from cabinmart.runtime import materialize
+from cabinmart.runtime import materialize, release
 
 _RANK_STEPS_PER_PASS = 12
 
-# Up to this many edges, scheduling a shuffle takes longer than a whole PageRank step does in one partition.
-_FEW_EDGES = 100_000
-
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """`node` and `component` for every node with an edge to another. Linked nodes share the component.
@@ -31,9 +28,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not merges or not edges.isEmpty():
         merge = materialize(_first_neighbours(edges, shuffle=len(merges)))
         merges.append(merge)
+        contracted = before = edges
         for end in ("source", "target"):
-            edges = edges.join(merge.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("component", end)
-        edges = materialize(_proper_edges(edges))
+            renamed = contracted.join(merge.withColumnRenamed("node", end), end)
+            contracted = renamed.drop(end).withColumnRenamed("component", end)
+        edges = materialize(_proper_edges(contracted))
+        release(before)
 
     components = merges.pop()
     for merge in reversed(merges):
@@ -83,39 +83,40 @@ def fewest_hops(edges: DataFrame) -> DataFrame:
     return union_all(found)
 
 
-def page_rank(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9, few_edges: int = _FEW_EDGES
-) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """`node`, `weight_out`, `weight_in` and `score` from edges with a positive `weight`.
 
     The scores add up to 1 and are together within `tolerance` of the exact ones. Random jumps, and the
-    moves out of dead ends, pass through one extra node that leads evenly to all others. That leaves the
-    proportions between real nodes as they are and makes a step a single join and sum, with no total to
-    compute on the side.
+    moves out of dead ends, give every node the same amount. Its size only scales the solution, so it is
+    set once per pass, and a step is a single join and sum with no total to compute on the side.
     """
     if not 0 < damping < 1:
         raise ValueError("damping must lie strictly between 0 and 1")
     edges = materialize(edges)
     nodes = materialize(_node_weights(edges))
-    node_count = nodes.count()
+    node_count, with_way_out = nodes.agg(F.count("*"), F.count_if(F.col("weight_out") > 0)).first()
     if node_count == 0:
         return nodes.withColumn("score", F.lit(None).cast("double"))
 
-    moves = materialize(_moves(edges, nodes, node_count, damping))
-    if is_small := edges.count() <= few_edges:
-        moves = F.broadcast(moves)
-    scores = nodes.select("node", F.lit(1 / node_count).alias("score"))
+    moves = materialize(_moves(edges, nodes, damping))
+    state, total, moving = nodes, 1.0, with_way_out / node_count
+    ranked = nodes.withColumn("score", F.lit(1 / node_count))
     # A pass shrinks the error to this share or less, which bounds the error by the last change.
     shrinkage = damping**_RANK_STEPS_PER_PASS
     while True:
-        before = scores = scores.coalesce(1) if is_small else scores
+        scores, jump = ranked, (1 - damping * moving / total) / node_count
         for _ in range(_RANK_STEPS_PER_PASS):
-            sent = scores.join(moves, F.col("node").eqNullSafe(F.col("source")))
-            scores = sent.groupBy(F.col("target").alias("node")).agg(F.expr("sum(score * share) AS score"))
-        scores = materialize(scores)
-        change, on_real_nodes = _change_and_real_total(before, scores)
-        if 2 * change * shrinkage / (1 - shrinkage) <= tolerance * on_real_nodes:
-            return nodes.join(scores, "node").withColumn("score", F.col("score") / on_real_nodes)
+            sent = scores.withColumnRenamed("node", "source").join(moves, "source")
+            received = F.sum(F.col("score") * F.col("share")) + jump
+            scores = sent.groupBy(F.col("target").alias("node")).agg(received.alias("score"))
+        previous, state = state, materialize(ranked.withColumnRenamed("score", "before").join(scores, "node"))
+        release(previous)
+        sums = ("sum(abs(score - before))", "sum(score)", "sum(if(weight_out > 0, score, 0))")
+        change, total, moving = state.selectExpr(*sums).first()
+        ranked = state.drop("before").withColumn("score", F.col("score") / total)
+        if 2 * change * shrinkage / (1 - shrinkage) <= tolerance * total:
+            release(edges, moves)
+            return ranked
 
 
 def _node_weights(edges: DataFrame) -> DataFrame:
@@ -123,21 +124,11 @@ def _node_weights(edges: DataFrame) -> DataFrame:
     return ends.groupBy("node").agg(F.sum("out").alias("weight_out"), F.sum("in").alias("weight_in"))
 
 
-def _moves(edges: DataFrame, nodes: DataFrame, node_count: int, damping: float) -> DataFrame:
-    """The share of its score that each source hands to each target. The extra node is null."""
-    extra = F.lit(None).cast(nodes.schema["node"].dataType)
+def _moves(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
+    """The share of its score that each source hands to each target. A share of 0 to itself keeps every node in."""
     weighted = edges.join(nodes.withColumnRenamed("node", "source"), "source")
-    jump_share = F.when(F.col("weight_out") > 0, 1 - damping).otherwise(1.0)
     kinds = [
         weighted.select("source", "target", damping * F.col("weight") / F.col("weight_out")),
-        nodes.select("node", extra, jump_share),
-        nodes.select(extra, "node", F.lit(damping / node_count)),
-        nodes.sparkSession.range(0, 1, 1, 1).select(extra, extra, F.lit(1 - damping)),
+        nodes.select("node", "node", F.lit(0.0)),
     ]
     return union_all(kind.toDF("source", "target", "share") for kind in kinds)
-
-
-def _change_and_real_total(before: DataFrame, after: DataFrame) -> tuple[float, float]:
-    both = after.unionByName(before.withColumnRenamed("score", "old"), allowMissingColumns=True)
-    per_node = both.groupBy("node").agg(*(F.coalesce(F.sum(name), F.lit(0.0)).alias(name) for name in ("score", "old")))
-    return per_node.selectExpr("sum(abs(score - old))", "sum(score) FILTER (WHERE node IS NOT NULL)").first()

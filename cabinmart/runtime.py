@@ -9,11 +9,12 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from cabinmart.sources.files import Location, unique_name
+from cabinmart.sources.files import Location, TemporaryFolder
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -28,6 +29,8 @@ _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _holders: Counter[tuple[SparkSession, str]] = Counter()
 _holders_lock = threading.Lock()
 
+_folder_behind: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all executors run on this machine and so share its disk."""
@@ -48,9 +51,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder inside the shared one. It is removed when this application ends."""
-    folder = Location(spark, shared_folder(spark)) / f"cabinmart-{unique_name()}"
-    folder.make_temporary_folder()
-    return folder.uri
+    return _new_scratch_folder(spark).uri
+
+
+def _new_scratch_folder(spark: SparkSession) -> TemporaryFolder:
+    return TemporaryFolder(Location(spark, shared_folder(spark)), "cabinmart")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -60,10 +65,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     the true size, so that it broadcasts the rows only if they really are small.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
+    folder = _new_scratch_folder(spark)
+    path = f"{folder.uri}/rows"
     with sql_defaults(spark, SPLIT_HOT_KEYS | _FREE_SHUFFLE_FILES):
         rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _folder_behind[stored] = folder
+    return stored
+
+
+def release(*materialized: DataFrame) -> None:
+    """Free the scratch space behind results of `materialize` that nothing will read again."""
+    for rows in materialized:
+        _folder_behind.pop(rows).remove()
 
 
 @contextmanager

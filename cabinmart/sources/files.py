@@ -54,6 +54,10 @@ class Location:
         prefix = self._system.makeQualified(self._path).toString()
         return sorted(name[:-1] for name in listing.split(f"{prefix}/")[1:])
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:
@@ -77,9 +81,18 @@ class Location:
         if not self._system.rename(self._path, target._path):
             raise OSError(f"Could not move {self.uri} to {target.uri}")
 
-    def make_temporary_folder(self) -> None:
-        """Create this folder and have it removed when the application ends."""
+
+class TemporaryFolder(Location):
+    """A new folder that is removed when the application ends, unless it has been moved by then."""
+
+    def __init__(self, parent: Location, prefix: str):
+        super().__init__(parent._spark, f"{parent.uri}/{prefix}-{unique_name()}")
         if self.exists():
             raise FileExistsError(self.uri)
         self._system.mkdirs(self._path)
         self._system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._system.delete(self._path, True)
+        self._system.cancelDeleteOnExit(self._path)

@@ -5,6 +5,8 @@ import random
 import statistics
 from collections import Counter
 from datetime import datetime, timedelta
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +15,7 @@ from cabinmart.operators import graphs, intervals
 from cabinmart.operators.diff import diff_by_key
 from cabinmart.operators.hilbert import hilbert_ordered
 from cabinmart.operators.running import exact_median, with_overall_rank
+from cabinmart.runtime import materialize
 from tests import brute_force
 from tests.compare import assert_same_rows, by_key, rows_of
 
@@ -44,14 +47,24 @@ def test_fewest_hops(spark):
     assert_same_rows(found, brute_force.fewest_hops(edges))
 
 
-@pytest.mark.parametrize("few_edges", [0, 1000], ids=["shuffled", "broadcast"])
-def test_page_rank(spark, few_edges):
+def test_page_rank_is_distributed_and_frees_its_passes(spark, monkeypatch):
+    plans, written = [], []
+
+    def watched(rows):
+        plans.append(rows._jdf.queryExecution().analyzed().toString())
+        stored = materialize(rows)
+        written.append(Path(urlparse(stored.inputFiles()[0]).path))
+        return stored
+
+    monkeypatch.setattr(graphs, "materialize", watched)
     weights = Counter([*random_edges(12, 60, seed=3), (0, 99), (98, 0)])
     edges = spark.createDataFrame([(*edge, weight) for edge, weight in weights.items()], ["source", "target", "weight"])
 
-    scores = by_key(graphs.page_rank(edges, few_edges=few_edges), "node", "score")
+    scores = by_key(graphs.page_rank(edges), "node", "score")
 
     assert scores == pytest.approx(brute_force.page_rank(weights), abs=1e-9)
+    assert not any("Hint" in plan or "Repartition 1," in plan for plan in plans)
+    assert [file.exists() for file in written] == [False] * (len(written) - 1) + [True]
 
 
 @pytest.fixture(scope="module")

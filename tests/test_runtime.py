@@ -1,5 +1,6 @@
 """Where intermediate results go, and what jobs leave behind in a session."""
 
+from contextlib import ExitStack
 from unittest.mock import Mock
 
 import pytest
@@ -33,6 +34,15 @@ def test_tuning_never_overrides_a_chosen_setting(spark, set_sql):
     assert (spark.conf.get(chosen), spark.conf.get(left_open, None)) == ("1m", None)
 
 
+def test_a_setting_stays_until_the_last_overlapping_block_ends(spark):
+    key = "spark.sql.files.openCostInBytes"
+    with ExitStack() as longer:
+        with runtime.sql_defaults(spark, {key: "3m"}):
+            longer.enter_context(runtime.sql_defaults(spark, {key: "3m"}))
+        assert spark.conf.get(key, None) == "3m"
+    assert spark.conf.get(key, None) is None
+
+
 def test_a_job_leaves_the_settings_as_they_were(spark, clean_dir):
     before = spark.conf.getAll
 
