@@ -82,14 +82,15 @@ def seasonal_anomaly_model(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    run_date: date = CLOSING_DATE,
+    run_date: date | None = None,
     deviations: float = 4.0,
 ) -> DataFrame:
     """Learn each route's trend and weekly season of seats, revenue and cancellations, and flag unusual days.
 
-    Only days before the run date count. Later ones are still selling and have earned nothing yet.
+    Days from the run date on, by default that of the latest load of orders, are marked as open and not learned from.
     """
-    flown = Star.open(spark, data_dir)["fct_trips"].where(F.col("trip_start_date") < run_date)
-    days = materialize(seasonality.route_days(flown))
+    star = Star.open(spark, data_dir)
+    run_date = run_date or star.inputs["raw_orders"].agg(F.max("ingested_at").cast("date")).first()[0]
+    days = materialize(seasonality.route_days(star.demand(), F.lit(run_date).cast("date")))
     model = Lake(spark, output_dir).table("learned", "route_seasonality").replace(seasonality.fit(days))
     return seasonality.judge(days, model.read(), deviations)

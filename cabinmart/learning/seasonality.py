@@ -1,90 +1,166 @@
-"""Each route's normal day, as a trend plus a weekday effect, and the days that were far from it."""
+"""Each route's normal day, as a trend plus a weekday effect, and the days that were far from it.
+
+Whether a route has orders on a day, and how much it sells if it has, are learned apart. The amounts are fitted by
+their square roots, on which busy and quiet days scatter alike. A route's level, season, trend and spread are each
+drawn toward those of the whole network, the more the less history it has, so that every route can be judged.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabinmart.functions.measures import or_zero, ratio, seats_sold
+from cabinmart.functions.measures import or_zero, ratio
+from cabinmart.models.demand import Demand
+from cabinmart.runtime import materialize
 
 _METRICS = ("seats_sold", "realized_revenue_eur", "cancelled_orders")
 _SERIES = ("route_name", "metric_name")
 
-# A day is judged only if its route flew on so many days, and so often on that weekday.
-_MIN_DAYS = 28
-_MIN_SAME_WEEKDAYS = 3
+# After so many days without an order, a route counts as paused until its next one.
+_PAUSE_DAYS = 28
+
+# The network weighs like one day in a level or weekday effect, like four in a spread, and like four weeks in a trend.
+_PRIOR_DAYS, _PRIOR_FREEDOM, _PRIOR_DAY_SQUARES = 1, 4, 28**3 / 12
 
-# The least spread assumed on the square-root scale: that of counts that vary by pure chance.
-_MIN_SPREAD = 0.5
+# The least variance assumed on the square-root scale: that of counts that vary by pure chance.
+_MIN_VARIANCE = 0.25
 
 
-def route_days(trips: DataFrame) -> DataFrame:
-    """`observed` seats sold, revenue and cancellations per route and day flown, from trip fact rows."""
-    days = (
-        trips.dropna(subset=["route_name", "trip_start_date"])
-        .withColumn("seats_sold", seats_sold())
-        .groupBy("route_name", F.col("trip_start_date").alias("metric_date"))
-        .agg(*(F.sum(name).cast("double").alias(name) for name in _METRICS))
+def route_days(demand: Demand, first_open_day: Column) -> DataFrame:
+    """`observed` seats sold, revenue and cancellations per route and day, 0 where a running route had no order.
+
+    A day `is_open` from the given one on: it is still selling and has earned nothing yet.
+    """
+    day = F.col("order_service_date")
+    sold = demand.dated().totals("route_name", "order_service_date").dropna(subset="route_name")
+    until_next = F.datediff(F.lead(day).over(Window.partitionBy("route_name").orderBy(day)), day)
+    spans = sold.withColumn("later", F.sequence(F.lit(0), F.least(or_zero(until_next - 1), F.lit(_PAUSE_DAYS))))
+    days = spans.withColumn("later", F.explode("later")).select(
+        "route_name",
+        F.date_add(day, F.col("later")).alias("metric_date"),
+        (F.col("later") == 0).alias("has_orders"),
+        *(F.when(F.col("later") == 0, F.col(name).cast("double")).otherwise(0.0).alias(name) for name in _METRICS),
     )
-    return days.unpivot(["route_name", "metric_date"], None, "metric_name", "observed")
+    metrics = days.unpivot(["route_name", "metric_date", "has_orders"], None, "metric_name", "observed")
+    return metrics.withColumn("is_open", F.col("metric_date") >= first_open_day)
 
 
 def fit(days: DataFrame) -> DataFrame:
-    """One row per route, metric and weekday, from a least-squares fit of one level per weekday and one slope.
+    """One row per route, metric and weekday, from the days that aren't open.
 
-    The fit is to the square root of the values, on which busy and quiet days scatter alike. It needs only
-    means and covariances, so all routes are fitted by one aggregation.
+    A ridge fit of one level per weekday and one slope needs only means and covariances, so all routes are
+    fitted by one aggregation.
     """
-    weekdays = (
-        _on_model_scale(days)
-        .groupBy(*_SERIES, "weekday")
-        .agg(
-            F.count("*").alias("same_weekdays"),
-            F.avg("day").alias("mean_day"),
-            F.avg("root").alias("level"),
-            F.regr_sxx("root", "day").alias("sxx"),
-            F.regr_sxy("root", "day").alias("sxy"),
-            F.regr_syy("root", "day").alias("syy"),
-        )
-    )
+    cells = materialize(_weekday_moments(days))
     series = Window.partitionBy(*_SERIES)
-    day_count, sxx, sxy, syy = (F.sum(name).over(series) for name in ("same_weekdays", "sxx", "sxy", "syy"))
-    slope = or_zero(ratio(sxy, sxx))
-    return weekdays.select(
+    count, sxx, sxy = F.col("same_weekdays"), F.col("sxx"), F.col("sxy")
+    usual = _shrunk(F.col("route_mean") * F.col("days"), F.col("days"), F.col("network_level"), _PRIOR_DAYS)
+    trend = F.col("network_trend") * usual
+    fitted = cells.join(materialize(_network(cells)), ["metric_name", "weekday"]).withColumns(
+        {
+            "level": _shrunk(F.col("mean") * count, count, usual * F.col("season"), _PRIOR_DAYS),
+            "slope": _shrunk(F.sum(sxy).over(series), F.sum(sxx).over(series), trend, _PRIOR_DAY_SQUARES),
+            "day_squares": F.sum(sxx).over(series) + _PRIOR_DAY_SQUARES,
+        }
+    )
+    slope = F.col("slope")
+    squares = F.col("syy") - 2 * slope * sxy + slope**2 * sxx + count * (F.col("mean") - F.col("level")) ** 2
+    return fitted.select(
         *_SERIES,
-        "weekday",
-        "same_weekdays",
-        "mean_day",
-        "level",
-        slope.alias("slope"),
-        day_count.alias("days"),
-        sxx.alias("day_squares"),
-        (syy - slope * sxy).alias("residual_squares"),
-        (day_count - F.count("*").over(series) - 1).alias("freedom"),
+        *("weekday", "same_weekdays", "days", "mean_day", "level", "slope", "day_squares"),
+        *("season", "network_variance", "level_variance", "calendar_weekdays"),
+        F.sum("calendar_weekdays").over(series).alias("calendar_days"),
+        F.sum(squares).over(series).alias("residual_squares"),
+        F.sum(count - count / (count + _PRIOR_DAYS)).over(series).alias("freedom"),
     )
 
 
 def judge(days: DataFrame, model: DataFrame, deviations: float) -> DataFrame:
-    """The fitted days with their `expected` value, `anomaly_score` and whether each `is_unusual`.
+    """Every day with its `expected` value, its `anomaly_score` and whether it `is_unusual`.
 
-    The score is a day's distance, in standard deviations, from a fit to the route's other days, so an
-    extreme day can't hide by widening the spread. It is null where the route has too little history.
+    The score is a day's distance, in standard deviations, from a fit to the route's other days, so an extreme
+    day can't hide by widening the spread. A day without orders is scored by how rare that is on its route and
+    weekday. An open day gets a score so far, but null instead of a verdict.
     """
-    from_mean_day = F.col("day") - F.col("mean_day")
-    fitted = F.col("level") + F.col("slope") * from_mean_day
-    residual = F.col("root") - fitted
-    share_of_others = 1 - 1 / F.col("same_weekdays") - or_zero(ratio(from_mean_day**2, "day_squares"))
-    others_variance = ratio(F.col("residual_squares") - ratio(residual**2, share_of_others), F.col("freedom") - 1)
-    score = ratio(residual, F.sqrt(F.greatest(others_variance, F.lit(_MIN_SPREAD**2)) * share_of_others))
-    expected_root = F.col("root") - ratio(residual, share_of_others)
-
-    known = (F.col("days") >= _MIN_DAYS) & (F.col("same_weekdays") >= _MIN_SAME_WEEKDAYS)
+    closed = (~F.col("is_open")).cast("int")
+    route_rate = _shrunk(F.col("days"), F.col("calendar_days") - closed, F.lit(0.5), _PRIOR_DAYS)
+    rate = _shrunk(F.col("same_weekdays"), F.col("calendar_weekdays") - closed, route_rate, _PRIOR_DAYS)
+
+    in_fit, from_mean_day = closed * F.col("has_orders").cast("int"), or_zero(F.col("day") - F.col("mean_day"))
+    residual = F.col("root") - F.col("level") - F.col("slope") * from_mean_day
+    through_route = _PRIOR_DAYS * F.least("season", F.lit(1.0)) / (F.col("days") + _PRIOR_DAYS)
+    own_weight = (1 + through_route) / (F.col("same_weekdays") + _PRIOR_DAYS) + from_mean_day**2 / F.col("day_squares")
+    others = F.greatest(1 - in_fit * own_weight, F.lit(0.01))
+
+    others_squares = F.greatest(F.col("residual_squares") - in_fit * residual**2 / others, F.lit(0.0))
+    others_freedom = F.greatest(F.col("freedom") - in_fit, F.lit(0.0))
+    scatter = _shrunk(others_squares, others_freedom, F.col("network_variance"), _PRIOR_FREEDOM)
+    unknown_level = F.col("level_variance") * (_PRIOR_DAYS / (F.col("days") - in_fit + _PRIOR_DAYS)) ** 2
+    spread = F.sqrt(F.greatest(scatter, F.lit(_MIN_VARIANCE)) / others + unknown_level)
+
+    usual_root = F.greatest(F.col("root") - residual / others, F.lit(0.0))
+    # However rare a day without orders is, it says nothing about a metric that is near 0 on any day.
+    absence = F.least(F.sqrt(rate / (1 - rate)), usual_root / _MIN_VARIANCE**0.5)
+    score = F.when(F.col("has_orders"), residual / others / spread).otherwise(-absence)
     judged = _on_model_scale(days).join(model, [*_SERIES, "weekday"]).select(
         *days.columns,
-        F.when(known, F.greatest(expected_root, F.lit(0.0)) ** 2).alias("expected"),
-        F.when(known, score).alias("anomaly_score"),
+        (usual_root**2 * F.when(F.col("has_orders"), 1).otherwise(rate)).alias("expected"),
+        score.alias("anomaly_score"),
     )
-    return judged.withColumn("is_unusual", F.coalesce(F.abs("anomaly_score") > deviations, F.lit(False)))
+    return judged.withColumn("is_unusual", F.when(~F.col("is_open"), F.abs("anomaly_score") > deviations))
+
+
+def _weekday_moments(days: DataFrame) -> DataFrame:
+    root, day = (F.when(F.col("has_orders") & ~F.col("is_open"), F.col(name)) for name in ("root", "day"))
+    moments = {"sxx": F.regr_sxx, "sxy": F.regr_sxy, "syy": F.regr_syy, "mean": F.regr_avgy}
+    cells = (
+        _on_model_scale(days)
+        .groupBy(*_SERIES, "weekday")
+        .agg(
+            F.count_if(~F.col("is_open")).alias("calendar_weekdays"),
+            F.count(root).alias("same_weekdays"),
+            F.avg(day).alias("mean_day"),
+            *(or_zero(moment(root, day)).alias(name) for name, moment in moments.items()),
+        )
+    )
+    series = Window.partitionBy(*_SERIES)
+    count, total = F.sum("same_weekdays").over(series), F.sum(F.col("same_weekdays") * F.col("mean")).over(series)
+    return cells.withColumns({"days": count, "route_mean": or_zero(ratio(total, count))})
+
+
+def _network(cells: DataFrame) -> DataFrame:
+    """Per metric and weekday, what holds for a route of which nothing is known. Season and trend are relative."""
+    sums = {
+        "actual": "same_weekdays * mean",
+        "without_season": "same_weekdays * route_mean",
+        "rise": "sxy * route_mean",
+        "run": "sxx * route_mean * route_mean",
+        "squares": "syy",
+        "freedom": "greatest(same_weekdays - 1, 0)",
+        "routes": "try_divide(same_weekdays, days)",
+        "levels": "try_divide(same_weekdays, days) * route_mean",
+        "squared_levels": "try_divide(same_weekdays, days) * route_mean * route_mean",
+    }
+
+    def overall(part: str, whole: str) -> Column:
+        return or_zero(ratio(*(F.sum(name).over(Window.partitionBy("metric_name")) for name in (part, whole))))
+
+    summed = (F.expr(f"sum({term}) AS {name}") for name, term in sums.items())
+    weekdays = cells.groupBy("metric_name", "weekday").agg(*summed)
+    return weekdays.select(
+        "metric_name",
+        "weekday",
+        F.coalesce(ratio("actual", "without_season"), F.lit(1.0)).alias("season"),
+        overall("rise", "run").alias("network_trend"),
+        overall("squares", "freedom").alias("network_variance"),
+        overall("levels", "routes").alias("network_level"),
+        F.abs(overall("squared_levels", "routes") - overall("levels", "routes") ** 2).alias("level_variance"),
+    )
+
+
+def _shrunk(total: Column, weight: Column, prior: Column, prior_weight: float) -> Column:
+    return (total + prior_weight * prior) / (weight + prior_weight)
 
 
 def _on_model_scale(days: DataFrame) -> DataFrame:

@@ -120,6 +120,7 @@ def test_unusual_days_stand_out_from_trend_and_weekly_season(spark, tmp_path):
     seats = {day: 10 + day // 7 + (40 if day % 7 == 4 else 0) + draw.randrange(3) for day in range(84)}
     # An ordinary number for a Friday on a Tuesday, and the other way round.
     seats[36], seats[60] = seats[39], seats[57]
+    del seats[46]
     rare_route = trip(99, "2025-02-01 08:00:00", cities=("London", "New York"))
     data_dir = write_tables(
         tmp_path,
@@ -130,9 +131,25 @@ def test_unusual_days_stand_out_from_trend_and_weekly_season(spark, tmp_path):
     days = queries.seasonal_anomaly_model(spark, data_dir)
 
     assert rows_of(days.where("is_unusual")["metric_date", "metric_name"]) == [
-        (monday + timedelta(day), metric) for day in (36, 60) for metric in ("realized_revenue_eur", "seats_sold")
+        (monday + timedelta(day), metric) for day in (36, 46, 60) for metric in ("realized_revenue_eur", "seats_sold")
     ]
-    assert rows_of(days.where("anomaly_score IS NULL").select("route_name").distinct()) == [("London -> New York",)]
+    assert days.where("anomaly_score IS NULL OR is_unusual IS NULL").isEmpty()
+
+
+def test_every_sold_seat_is_observed_once_and_open_days_get_no_verdict(spark, tmp_path, small_dir):
+    for table in ("raw_orders", "raw_trips"):
+        (tmp_path / f"{table}.parquet").symlink_to(f"{small_dir}/{table}.parquet")
+    sold = """
+        SELECT route_name, order_service_date, count(*) FROM result
+        WHERE order_status IN ('FINISHED', 'BOOKED') AND route_name NOTNULL AND order_service_date NOTNULL GROUP BY ALL
+    """
+
+    days = queries.seasonal_anomaly_model(spark, str(tmp_path))
+
+    seats = days.where("metric_name = 'seats_sold' AND observed > 0").select("route_name", "metric_date", "observed")
+    assert rows_of(seats) == rows_of(sql_rows("fct_orders", small_dir, sold))
+    kinds = days.selectExpr("is_open", "is_unusual IS NULL", "anomaly_score IS NULL").distinct()
+    assert rows_of(kinds) == [(False, False, False), (True, True, False)]
 
 
 @pytest.mark.parametrize(
