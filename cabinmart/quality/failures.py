@@ -69,7 +69,7 @@ def unlisted_values(star: Star) -> DataFrame:
     """One row per value outside its accepted list, with how often and since when it has been loaded."""
     return union_all(
         star.staged(rule.model, "ingested_at")
-        .where(rule.unlisted())
+        .where(rule.fails())
         .groupBy(*_labels(rule), F.col(rule.column).alias("found_value"))
         .agg(F.count("*").alias("row_count"), F.min("ingested_at").alias("first_ingested_at"))
         for rule in _declared(AcceptedValues)

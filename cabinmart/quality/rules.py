@@ -88,28 +88,36 @@ class NotBefore(RowRule):
         return F.col(self.column) < F.col(self.start)
 
 
-class Unique(Rule):
+class ValueRule(Rule):
+    """A test that judges each non-null value of its column, knowing its `count`."""
+
+    @abstractmethod
+    def fails(self) -> Column:
+        """True for a violating value."""
+
+    def violations(self, star: Star) -> DataFrame:
+        return self._value_counts(star).where(self.fails())
+
+
+class Unique(ValueRule):
     """No value occurs twice. Each repeated value is one failure."""
 
     name = "unique"
 
-    def violations(self, star: Star) -> DataFrame:
-        return self._value_counts(star).where(F.col("count") > 1)
+    def fails(self) -> Column:
+        return F.col("count") > 1
 
 
 @dataclass(frozen=True)
-class AcceptedValues(Rule):
+class AcceptedValues(ValueRule):
     """The value is one of `values`. Each other value is one failure, however many rows have it."""
 
     name = "accepted_values"
     values: tuple[str, ...]
 
-    def unlisted(self) -> Column:
+    def fails(self) -> Column:
         return ~F.col(self.column).isin(*self.values)
 
-    def violations(self, star: Star) -> DataFrame:
-        return self._value_counts(star).where(self.unlisted())
-
 
 @dataclass(frozen=True)
 class RefersTo(Rule):
