@@ -3,15 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cabinmart.analytics import activity, breakdowns, customers, fleet, network, places, routes
 from cabinmart.analytics.cube import order_cube
+from cabinmart.functions.clock import in_date_range
 from cabinmart.models.demand import Demand
 from cabinmart.models.star import Star
+from cabinmart.plans.fact_refresh import for_service_dates
 from cabinmart.sources.lake import Lake
 
+_SKETCHES = "daily_customer_sketches"
+
 
 def active_customers_weekly_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly and monthly active customers, counted exactly and by the same rule as daily ones."""
@@ -23,10 +29,34 @@ def rolling_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.rolling_active(Star.open(spark, data_dir).demand())
 
 
-def active_customers_approx(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store a customer sketch per service date, and estimate active customers of any period from them."""
-    sketches = activity.daily_sketches(Star.open(spark, data_dir)["fct_orders"])
-    return activity.active_estimates(Lake(spark, output_dir).save_report("daily_customer_sketches", sketches))
+def active_customers_approx(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    first_date: date | None = None,
+    last_date: date | None = None,
+) -> DataFrame:
+    """Store a customer sketch per service date, and estimate active customers of any period from them.
+
+    With a range of dates, only the orders of these are read, and their sketches are merged into the stored ones.
+    """
+    lake, star = Lake(spark, output_dir), Star.open(spark, data_dir)
+    stored = lake.report(_SKETCHES)
+    if stored.exists() and (first_date or last_date):
+        in_range = in_date_range(F.col("order_service_date"), first_date, last_date)
+        if not star.is_stored("fct_orders"):
+            star = for_service_dates(star.inputs, first_date, last_date)
+        renewed = activity.daily_sketches(star["fct_orders"].where(in_range))
+        stored.replace(stored.read().where(~in_range).unionByName(renewed))
+    else:
+        stored.replace(activity.daily_sketches(star["fct_orders"]))
+    return estimate_active_customers(spark, lake.root)
+
+
+def estimate_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The estimates of `active_customers_approx` from the sketches stored in `data_dir`, without reading any order."""
+    return activity.active_estimates(Lake(spark, data_dir).report(_SKETCHES).read())
 
 
 def cohort_retention_monthly(spark: SparkSession, data_dir: str) -> DataFrame:

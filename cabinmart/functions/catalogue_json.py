@@ -1,6 +1,6 @@
 """Reading one JSON catalogue of aircraft models: manufacturer, then model, then attributes.
 
-This is the library's only Python on executors. Spark's `from_json` respells numbers (19.50 becomes 19.5),
+This runs in Python, in Arrow batches, because Spark's `from_json` respells numbers (19.50 becomes 19.5),
 can't tell the text "{}" from an object, and accepts trailing junk, so it would alter or admit documents.
 """
 

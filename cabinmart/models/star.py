@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +27,9 @@ _DERIVED: dict[str, tuple[Callable[..., DataFrame], tuple[str, ...]]] = {
     "growth_metrics_daily": (growth_mart, ("fct_orders", "fct_trips")),
 }
 
+# Another definition of a model: its rows, from the other models and from its rows by the usual definition.
+Redefinition = Callable[["Star", Callable[[], DataFrame]], DataFrame]
+
 
 def upstream_of(name: str) -> set[str]:
     """The models that a model reads, directly or through others."""
@@ -37,11 +40,18 @@ def upstream_of(name: str) -> set[str]:
 class Star:
     """Models by name, such as `star["fct_orders"]`, as lazy DataFrames.
 
-    `stored` may supply the rows of a model that has been written already; all others are derived.
+    `stored` may supply the rows of a model that has been written already; all others are derived, by their
+    usual definition unless they are `redefined`.
     """
 
-    def __init__(self, inputs: Inputs, stored: Callable[[str], DataFrame | None] = lambda name: None):
+    def __init__(
+        self,
+        inputs: Inputs,
+        stored: Callable[[str], DataFrame | None] = lambda name: None,
+        redefined: Mapping[str, Redefinition] | None = None,
+    ):
         self.inputs = inputs
+        self._redefined = redefined or {}
         self._stored = stored
 
     @classmethod
@@ -63,15 +73,23 @@ class Star:
         return cls(Inputs.open(spark, data_dir), published)
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name in STAGING_MODELS:
-            return self.staged(name)
         stored = self._stored(name)
         if stored is not None:
             return stored
+        if name in self._redefined:
+            return self._redefined[name](self, lambda: self._derive(name))
+        return self._derive(name)
+
+    def _derive(self, name: str) -> DataFrame:
+        if name in STAGING_MODELS:
+            return self.staged(name)
         build, parents = _DERIVED[name]
         # Models need the order fact only in summary.
         return build(*(self.demand() if parent == "fct_orders" else self[parent] for parent in parents))
 
+    def is_stored(self, name: str) -> bool:
+        return self._stored(name) is not None
+
     def staged(self, name: str, *also: str) -> DataFrame:
         """A staging model, with further columns of its raw table."""
         model = STAGING_MODELS[name]
@@ -79,5 +97,5 @@ class Star:
 
     def demand(self) -> Demand:
         """The order fact for summaries: the stored one if there is one, or else the staged orders and trips."""
-        fact = self._stored("fct_orders")
+        fact = self["fct_orders"] if "fct_orders" in self._redefined else self._stored("fct_orders")
         return Demand.from_staging(self["stg_orders"], self["stg_trips"]) if fact is None else Demand.from_fact(fact)

@@ -12,35 +12,42 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabinmart.operators.joins import forget_partitioning
-
-_SAMPLE_ROWS = 10_000
+from cabinmart.operators.running import running_before
 
 
 def cut_points(rows: DataFrame, columns: Sequence[str], files: int) -> dict[str, list]:
-    """Per column, values that cut it into equally full slices, fine enough for that many files.
-
-    They come from a sample of fixed size, as in Spark's range partitioning, and affect only the layout.
-    """
+    """Per column, quantiles over all rows that cut it into equally full slices, fine enough for that many files."""
     slices = 2 ** (math.ceil(math.log2(files) / len(columns)) + 2)
-    share = _SAMPLE_ROWS / max(rows.count(), _SAMPLE_ROWS)
-    sample = rows.sample(share, seed=0).agg(*(F.sort_array(F.collect_list(name)).alias(name) for name in columns))
-    cuts = (
-        f"array_compact(transform(sequence(1, {slices - 1}), cut -> get({name}, int(size({name}) * cut / {slices}))))"
-        for name in columns
-    )
-    return dict(zip(columns, sample.selectExpr(*cuts).first()))
+    texts = [name for name in columns if dict(rows.dtypes)[name] == "string"]
+    shares = [cut / slices for cut in range(1, slices)]
+    quantiles = (F.percentile_approx(name, shares).alias(name) for name in columns if name not in texts)
+    numeric = rows.agg(F.count("*"), *quantiles).first()
+    return {name: _text_quantiles(rows, name, slices) if name in texts else numeric[name] or [] for name in columns}
+
 
+def _text_quantiles(rows: DataFrame, column: str, slices: int) -> list[str]:
+    """Spark has no quantiles of text. These are the values at which the running count passes the end of a slice."""
+    counts = rows.dropna(subset=column).groupBy(column).count().withColumn("all", F.lit(True))
+    placed = running_before(counts, ["all"], column, F.left(column, F.lit(2)), "count", F.sum)
+    below = F.coalesce("before_block", F.lit(0)) + F.coalesce("before_in_block", F.lit(0))
+    first, last = (F.floor(slices * count / F.col("whole_key")) for count in (below, below + F.col("count")))
+    return sorted(value for (value,) in placed.where(first < F.least(last, F.lit(slices - 1))).select(column).collect())
 
-def hilbert_ordered(rows: DataFrame, cuts: Mapping[str, list], files: int, within: Sequence[str] = ()) -> DataFrame:
-    """The rows in that many partitions, sorted by `within` and then along the curve through the columns."""
+
+def hilbert_ordered(
+    rows: DataFrame, cuts: Mapping[str, list], tasks: int, within: Sequence[str] = (), divisible: Column | bool = True
+) -> DataFrame:
+    """The rows in that many partitions, sorted by `within` and then along the curve through the columns.
+
+    Rows that are equal in `within` stay in one partition unless they are `divisible`.
+    """
     axes = {f"_slice_{column}": _slice_number(F.col(column), points) for column, points in cuts.items()}
     bits = max(1, *(len(points).bit_length() for points in cuts.values()))
     # The coalesce ends Spark's generated code, so that the search and the curve are compiled separately.
     placed = _with_curve_position(forget_partitioning(rows.withColumns(axes)), list(axes), bits)
     # The row's hash comes last, so that very many rows on one point of the curve still fill several files.
-    spread = placed.select(*rows.columns, "_position").repartitionByRange(
-        files, *within, "_position", F.xxhash64(*rows.columns)
-    )
+    along = [F.when(F.lit(divisible), place) for place in (F.col("_position"), F.xxhash64(*rows.columns))]
+    spread = placed.select(*rows.columns, "_position").repartitionByRange(tasks, *within, *along)
     return spread.sortWithinPartitions(*within, "_position").drop("_position")
 
 

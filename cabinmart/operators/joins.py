@@ -4,12 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _MORE_THAN_ANY_PARTITION_COUNT = 1 << 24
 
+# Wanted ids are located on a grid of so many cells, and reach a scan as at most so many ranges. A gap of fewer
+# ids than the last number would skip no file.
+_ID_CELLS, _ID_RANGES, _LEAST_ID_GAP = 4096, 16, 64
+
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of several DataFrames with the same column names."""
@@ -49,14 +54,31 @@ def without_matches_in(rows: DataFrame, others: DataFrame, columns: Sequence[str
     return without_keys_in(rows.select("*", identity), others.select(identity), "_identity").drop("_identity")
 
 
-def within_key_range(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
-    """The rows whose key lies between the least and the greatest key of `others`.
+def within_id_ranges(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The rows whose id lies in one of a few ranges that cover the ids of `others` and leave out the widest gaps.
 
-    This never removes a row that would match in a join on the key. Its use is that the two bounds reach
-    the Parquet scan, which then skips most files of a table whose ids grow with time.
+    This never removes a row that would match in a join on the id. Its use is that the bounds reach the Parquet
+    scan, which then skips most files of a table whose ids grow with time.
     """
+    return rows.where(in_id_ranges(others, key))
+
+
+def in_id_ranges(others: DataFrame, key: str) -> Column:
+    """The condition behind `within_id_ranges`, for use on several tables."""
     least, greatest = others.agg(F.min(key), F.max(key)).first()
-    return rows.where(F.col(key).between(F.lit(least), F.lit(greatest)))
+    if least is None:
+        return F.lit(False)
+    cell = F.shiftright(key, ((greatest - least) // _ID_CELLS).bit_length())
+    cells = sorted(others.dropna(subset=key).groupBy(cell).agg(F.min(key), F.max(key)).collect())
+    gaps = sorted((after[1] - before[2], before[2], after[1]) for before, after in pairwise(cells))
+    cuts = [edge for width, *edges in gaps[1 - _ID_RANGES :] if width > _LEAST_ID_GAP for edge in edges]
+    edges = sorted([least, greatest, *cuts])
+    return F.expr(" OR ".join(f"{key} >= {low}L AND {key} <= {high}L" for low, high in zip(edges[::2], edges[1::2])))
+
+
+def look_up(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """As `with_keys_in`, for ids that are few or close together: most other rows aren't even read."""
+    return with_keys_in(within_id_ranges(rows, others, key), others, key)
 
 
 def _filter_by_keys(rows: DataFrame, others: DataFrame, key: str, how: str) -> DataFrame:

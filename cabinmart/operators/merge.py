@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabinmart.operators.joins import with_keys_in, without_keys_in, without_matches_in
+from cabinmart.operators.joins import look_up, union_all, without_keys_in, without_matches_in
 from cabinmart.runtime import cached, materialize
 from cabinmart.sources.tables import Table
 
@@ -40,15 +40,24 @@ def merge_into(table: Table, changes: DataFrame, keys: Sequence[str], notes: dic
     if not table.exists():
         return table.replace(changes, notes)
     with cached(changes):
-        return table.replace(upsert(table.read(), changes, keys).hint("rebalance"), notes)
+        merged = upsert(table.read(), changes, keys).hint("rebalance")
+        return table.replace(merged, table.current().notes | (notes or {}))
 
 
-def merge_into_partitions(table: Table, changes: DataFrame, key: str) -> Table:
-    """Upsert by a non-null key, rewriting only the partitions that rows leave, enter or change in."""
+def merge_into_partitions(
+    table: Table, changes: DataFrame, key: str, stored_in: set[str | None] | None = None, notes: dict | None = None
+) -> Table:
+    """Upsert by a key, rewriting only the partitions that rows leave, enter or change in.
+
+    Stored rows with a null key go, since no change could ever reach them. `stored_in` may name the only
+    partitions that can hold such rows or the changed keys; the others aren't searched then.
+    """
     changes = materialize(changes)
-    touched = partitions_of(table, with_keys_in(table.read(), changes, key).unionByName(changes))
-    kept = without_keys_in(read_partitions(table, touched), changes, key)
-    return rewrite_partitions(table, touched, changes.unionByName(kept))
+    searched = table.read() if stored_in is None else read_partitions(table, stored_in)
+    leaving = [look_up(searched, changes, key), searched.where(F.col(key).isNull())]
+    touched = partitions_of(table, union_all([changes, *leaving]))
+    kept = without_keys_in(read_partitions(table, touched).dropna(subset=key), changes, key)
+    return table.replace_partitions(changes.unionByName(kept), lambda partition: partition[0] in touched, notes)
 
 
 def partitions_of(table: Table, rows: DataFrame) -> set[str | None]:
@@ -60,8 +69,3 @@ def partitions_of(table: Table, rows: DataFrame) -> set[str | None]:
 def read_partitions(table: Table, values: set[str | None]) -> DataFrame:
     """The stored rows of some partitions. The other folders aren't even listed."""
     return table.read(table.current().only(lambda partition: partition[0] in values))
-
-
-def rewrite_partitions(table: Table, values: set[str | None], rows: DataFrame, notes: dict | None = None) -> Table:
-    """Make `rows` the new content of some partitions."""
-    return table.replace_partitions(rows, lambda partition: partition[0] in values, notes)

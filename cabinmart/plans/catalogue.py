@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabinmart.models.staging import STG_AEROPLANE_MODELS
-from cabinmart.operators.joins import join_summary
+from cabinmart.operators.joins import join_summary, without_keys_in
 from cabinmart.sources import catalogues
 from cabinmart.sources.files import unique_name
 from cabinmart.sources.lake import Lake
@@ -34,13 +34,37 @@ def hand_over(documents: DataFrame, lake: Lake, csv_dir: str) -> DataFrame:
 
 
 def refresh_catalogue(documents: DataFrame, lake: Lake) -> Table:
-    """Rebuild the catalogue from all documents received so far."""
+    """Take documents into the stored catalogue. It ends up the same in whatever deliveries and order they come."""
     csv_dir = new_handover_folder(lake)
     hand_over(documents, lake, csv_dir)
     models = STG_AEROPLANE_MODELS.apply(catalogues.read_handover(lake.spark, csv_dir), "document_id")
     received = models.join(documents.select("document_id", "received_at"), "document_id")
-    newest = newest_entries(received).select(*models.columns, "received_at")
-    return lake.table("catalogue", "aeroplane_models").replace(newest)
+    table = catalogue_table(lake)
+    if table.exists():
+        received = received.unionByName(without_keys_in(table.read(), documents, "document_id"))
+    return table.replace(newest_entries(received).select(*models.columns, "received_at"))
+
+
+def catalogue_table(lake: Lake) -> Table:
+    return lake.table("catalogue", "aeroplane_models")
+
+
+def as_staged_models(catalogue: Table) -> dict[str, DataFrame]:
+    """The stored catalogue in the role of the staged aircraft models, for a build."""
+    return {STG_AEROPLANE_MODELS.name: catalogue.read().select(*STG_AEROPLANE_MODELS.columns)}
+
+
+def aircraft_with_occupancy(aircraft: DataFrame, trips: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Each row of the aircraft dimension with the document that describes its model, and how full its trips are."""
+    key, rate = STG_AEROPLANE_MODELS.key, F.col("booked_occupancy_rate")
+    flown = trips.groupBy("aircraft_id").agg(
+        F.count("*").alias("trips"),
+        F.count_if(rate > 1).alias("overbooked_trips"),
+        F.avg(rate).alias("avg_booked_occupancy_rate"),
+    )
+    sourced = join_summary(aircraft, catalogue.select(key, "document_id").distinct(), key)
+    joined = join_summary(sourced, flown, "aircraft_id").fillna(0, ["trips", "overbooked_trips"])
+    return joined.select(*aircraft.columns, "document_id", *flown.columns[1:])
 
 
 def newest_entries(models: DataFrame) -> DataFrame:

@@ -20,34 +20,47 @@ CLUSTER_COLUMNS = {
 
 # With many files, the search among the cut points outgrows the method size that the JVM compiles.
 _COMPILABLE_CODE = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+_SMALL_FILTERS = {"parquet.bloom.filter.adaptive.enabled": "true"}
 
 
-def cluster(stored: DataFrame, target: Table, columns: Sequence[str], rows_per_file: int, min_files: int) -> DataFrame:
-    """Rewrite a stored fact into `target`, clustered by the columns, and report per column what that gains.
+def cluster(fact: Table, columns: Sequence[str], file_bytes: int) -> DataFrame:
+    """Publish a stored fact again, each date in files of about `file_bytes`, and report per column what that gains.
 
-    The report has the number of files before and after, and the share of them that a lookup of a typical
-    value must open because the value lies within the file's Parquet statistics.
+    Dates that fill several files are cut along a curve through the columns. A date that fills one can't be, so
+    every file also gets a dictionary or Bloom filter for each column, by which readers skip its rows unread.
+
+    For a lookup of a typical value, before and after, `share_in_range` is the share of files that minimum and
+    maximum alone can't rule out, and `share_holding` the share that hold the value, and so pass the filters.
     """
-    files = max(min_files, math.ceil(stored.count() / rows_per_file))
-    cuts = cut_points(stored, columns, files)
-    with sql_defaults(stored.sparkSession, _COMPILABLE_CODE):
-        target.publish(target.draft(hilbert_ordered(stored, cuts, files, within=target.partition_by), arranged=True))
-    before, after = _lookup_cost(stored, cuts, "before"), _lookup_cost(target.read(), cuts, "after")
-    return before.join(after, "column_name")
+    (day,), stored, spark = fact.partition_by, fact.read(), fact.spark
+    sizes = {date or "": size for (date,), size in fact.sizes().items()}
+    needed = max(1, math.ceil(sum(sizes.values()) / file_bytes))
+    large_dates = [date for date, size in sizes.items() if size > file_bytes]
+    is_large = F.coalesce(F.col(day).cast("string"), F.lit("")).isin(large_dates)
+
+    cuts = cut_points(stored, columns, needed + len(sizes))
+    ordered = hilbert_ordered(stored, cuts, needed, [day], is_large)
+    filters = {f"parquet.bloom.filter.enabled#{column}": "true" for column in columns}
+    with sql_defaults(spark, _COMPILABLE_CODE | _SMALL_FILTERS | filters):
+        fact.publish(fact.draft(ordered, fact.current().notes, arranged=True))
+    return _lookup_cost(stored, cuts, "before").join(_lookup_cost(fact.read(), cuts, "after"), "column_name")
 
 
 def _lookup_cost(stored: DataFrame, probes: Mapping[str, list], when: str) -> DataFrame:
-    ranges = stored.groupBy(F.xxhash64(F.input_file_name())).agg(
-        F.count("*").alias("rows"), *(F.array(F.min(column), F.max(column)).alias(column) for column in probes)
-    )
+    def in_file(column: str) -> Column:
+        values, least, greatest = sorted(set(probes[column])), F.min(column), F.max(column)
+        in_range = F.size(F.filter(F.lit(values), lambda value: value.between(least, greatest)))
+        holding = F.size(F.collect_set(F.when(F.col(column).isin(values), F.col(column))))
+        return F.array(*(F.try_divide(hits, F.lit(len(values))) for hits in (in_range, holding))).alias(column)
 
     def cost(column: str) -> Column:
-        hits = F.size(F.filter(F.lit(probes[column]), lambda value: value.between(F.col(column)[0], F.col(column)[1])))
         return F.struct(
             F.lit(column).alias("column_name"),
             F.coalesce(F.sum("rows"), F.lit(0)).alias(f"rows_{when}"),
             F.count("*").alias(f"files_{when}"),
-            F.try_divide(F.avg(hits), F.lit(len(probes[column]))).alias(f"share_read_{when}"),
+            F.avg(F.col(column)[0]).alias(f"share_in_range_{when}"),
+            F.avg(F.col(column)[1]).alias(f"share_holding_{when}"),
         )
 
-    return ranges.agg(F.array(*map(cost, probes)).alias("costs")).select(F.inline("costs"))
+    files = stored.groupBy(F.xxhash64(F.input_file_name())).agg(F.count("*").alias("rows"), *map(in_file, probes))
+    return files.agg(F.array(*map(cost, probes)).alias("costs")).select(F.inline("costs"))

@@ -1,9 +1,2 @@
--- A repair makes every dated row equal to a full build's. The undated rows stay as they were first built.
-WITH stored AS (
-    WITH raw_orders AS (SELECT * FROM raw_orders WHERE ingested_at < '2025-07-28'),
-    raw_trips AS (SELECT * FROM raw_trips WHERE ingested_at < '2025-07-28')
-    SELECT * FROM ({growth_metrics_daily})
-)
-SELECT * FROM growth_metrics_daily WHERE metric_date IS NOT NULL
-UNION ALL
-SELECT * FROM stored WHERE metric_date IS NULL
+-- A repair makes the mart equal to a full build.
+SELECT * FROM growth_metrics_daily

@@ -1,12 +1,13 @@
 """Daily ingestion: land the delivered extracts, validate their schemas, load the sound runs.
 
-Every step can be repeated. A landed run is skipped, a raw table takes a run's partition only once, and a
+Every step can be repeated. A landed run is skipped, a raw table holds one partition per run, and a
 run enters the run log last. So a job that stopped anywhere is completed by running it again.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -14,28 +15,46 @@ from pyspark.sql import functions as F
 
 from cabinmart.functions.clock import in_date_range, utc_now
 from cabinmart.functions.csv_text import record_lines
-from cabinmart.operators.joins import union_all
+from cabinmart.operators.joins import union_all, without_keys_in
 from cabinmart.operators.merge import merge_into
 from cabinmart.runtime import concurrently, materialize
 from cabinmart.sources.lake import Lake
 from cabinmart.sources.landing import RUN_KEY, LandingZone, read_records
 from cabinmart.sources.schema_changes import FAIL, HOLD, file_findings, schema_findings
-from cabinmart.sources.schemas import SOURCES, Source
+from cabinmart.sources.schemas import SOURCES, AddedColumn, Source
 from cabinmart.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
 LOADED, HELD, FAILED = "loaded", "held", "failed"
 
+# What a raw table keeps about where each row came from.
+ORIGIN_COLUMNS = ("ingested_at", "file_id", "ingestion_date", "run_id", "run")
+
 
 def raw_table(lake: Lake, source: Source) -> Table:
     """A source's raw table, with one partition per run."""
     return lake.table("raw", source.table, "ingestion_date", "run")
 
 
-def log_schema_changes(lake: Lake, files: DataFrame) -> Table:
+def landing_zone(lake: Lake, first_date: date | None = None, last_date: date | None = None) -> LandingZone:
+    return LandingZone(lake.spark, lake.path("landing"), first_date, last_date)
+
+
+def log_table(lake: Lake, name: str) -> Table:
+    """One of the logs `runs`, `schema_changes`, `added_columns` and `late_files`."""
+    return lake.table("logs", name)
+
+
+def added_columns(lake: Lake) -> list[AddedColumn]:
+    """The columns that have been exposed or approved so far."""
+    record = log_table(lake, "added_columns")
+    return [AddedColumn(*row) for row in sorted(record.read().collect())] if record.exists() else []
+
+
+def log_schema_changes(lake: Lake, files: DataFrame, added: Sequence[AddedColumn] = ()) -> Table:
     """Record the files' schema findings, the allowed ones too."""
-    return merge_into(lake.table("logs", "schema_changes"), schema_findings(files), ["file_id"])
+    return merge_into(log_table(lake, "schema_changes"), schema_findings(files, added), ["file_id"])
 
 
 def ingest(
@@ -48,49 +67,81 @@ def ingest(
 ) -> DataFrame:
     """Ingest the deliveries of a range of ingestion dates, or of all, and return their rows of the run log.
 
-    Runs that were refused earlier are judged again, so a held run loads once its column is expected.
+    Runs that were refused earlier are judged again, so a held run loads once its column is approved. A file
+    that comes after its run has landed can't join it. It is kept whole in the log `late_files` instead.
     """
     in_scope = in_date_range(F.col("ingestion_date"), first_date, last_date)
     if only:
         in_scope &= F.col("source_name") == only.name
-    landing = LandingZone(lake.spark, lake.path("landing"))
-    landing.land(deliveries.where(in_scope), ingested_at or utc_now())
-
-    run_log = lake.table("logs", "runs")
-    files = landing.read().where(in_scope)
+    landing, deliveries = landing_zone(lake, first_date, last_date), deliveries.where(in_scope)
+    if (late := landing.too_late(deliveries)) is not None:
+        _keep_late_files(lake, late)
+    landing.land(deliveries, ingested_at or utc_now())
+    runs = load_landed(lake, landing.read().where(in_scope), [only] if only else SOURCES)
+    return runs.read().where(in_scope).drop("was_held")
+
+
+def load_landed(lake: Lake, files: DataFrame, sources: Sequence[Source] = SOURCES) -> Table:
+    """Judge the runs of some landed files that haven't been loaded, load the sound ones, and return the run log."""
+    run_log, added = log_table(lake, "runs"), added_columns(lake)
+    runs = judge_runs(files, added).withColumn("was_held", F.lit(False))
     if run_log.exists():
-        files = files.join(run_log.read().where(F.col("status") == LOADED), RUN_KEY, "left_anti")
-    runs = materialize(judge_runs(files))
-    log_schema_changes(lake, files)
-    if refused := runs.where(F.col("status") != LOADED).count():
-        log.warning("%d runs were refused; the reasons are in %s.", refused, lake.path("logs"))
-
-    sound = files.join(runs.where(F.col("status") == LOADED), RUN_KEY, "left_semi")
-    loaded = concurrently(lake.spark, lambda source: _load(lake, source, sound), [only] if only else SOURCES)
-    loaded_rows = union_all(loaded).where(in_scope).groupBy(RUN_KEY).agg(F.count("*").alias("loaded_rows"))
-    merge_into(run_log, runs.join(loaded_rows, RUN_KEY, "left").fillna(0, "loaded_rows"), RUN_KEY)
-    return run_log.read().where(in_scope)
-
-
-def judge_runs(files: DataFrame) -> DataFrame:
-    """Each run's status and counts. One bad file refuses its whole run, so no run is ever half loaded."""
+        earlier = run_log.read().select(*RUN_KEY, F.col("status").alias("earlier"))
+        runs = runs.join(earlier, RUN_KEY, "left").where(~F.col("earlier").eqNullSafe(LOADED))
+        runs = runs.withColumn("was_held", F.col("earlier").eqNullSafe(HELD)).drop("earlier")
+    runs = materialize(runs)
+    log_schema_changes(lake, files_of(files, runs, LOADED, HELD, FAILED), added)
+    by_date = runs.groupBy(F.col("ingestion_date").cast("string")).agg(F.count_if(F.col("status") != LOADED))
+    refused = dict(by_date.collect())
+    if any(refused.values()):
+        log.warning("%d runs were refused; the reasons are in %s.", sum(refused.values()), lake.path("logs"))
+
+    def load(source: Source) -> DataFrame:
+        table = load_source(lake, source, files_of(files, runs, LOADED), added)
+        stored = table.read(table.current().only(lambda partition: partition[0] in refused))
+        return stored.selectExpr(f"'{source.name}' AS source_name", *RUN_KEY[1:], "1 AS records", "1 AS stored")
+
+    # Loaded records are counted where they are stored, so only the files of refused runs are split for that.
+    lines = [F.size(record_lines(F.col("csv_text"))).alias("records"), F.lit(0).alias("stored")]
+    rows = [*concurrently(lake.spark, load, sources), files_of(files, runs, HELD, FAILED).select(*RUN_KEY, *lines)]
+    sums = {"record_count": F.sum("records"), "loaded_rows": F.sum("stored")}
+    counts = union_all(rows).groupBy(RUN_KEY).agg(*(total.alias(name) for name, total in sums.items()))
+    return merge_into(run_log, runs.join(counts, RUN_KEY, "left").fillna(0, list(sums)), RUN_KEY)
+
+
+def judge_runs(files: DataFrame, added: Sequence[AddedColumn] = ()) -> DataFrame:
+    """Each run's status and file counts. One bad file refuses its whole run, so no run is ever half loaded."""
     fails, holds = (F.array_contains("actions", action) for action in (FAIL, HOLD))
     return (
-        files.withColumn("actions", file_findings()["action"])
+        files.withColumn("actions", file_findings(added)["action"])
         .groupBy(RUN_KEY)
         .agg(
             F.when(F.bool_or(fails), FAILED).when(F.bool_or(holds), HELD).otherwise(LOADED).alias("status"),
             F.count("*").alias("file_count"),
             F.count_if(fails | holds).alias("blocking_files"),
-            F.sum(F.size(record_lines(F.col("csv_text")))).alias("record_count"),
         )
     )
 
 
-def _load(lake: Lake, source: Source, files: DataFrame) -> DataFrame:
-    """Append a source's landed files to its raw table, and return the run of every row now in it."""
-    own = files.where(F.col("source") == source.name)
+def files_of(files: DataFrame, runs: DataFrame, *statuses: str) -> DataFrame:
+    """The files whose run has one of the statuses."""
+    return files.join(runs.where(F.col("status").isin(*statuses)).select(RUN_KEY), RUN_KEY, "left_semi")
+
+
+def load_source(
+    lake: Lake, source: Source, files: DataFrame, added: Sequence[AddedColumn], notes: dict | None = None
+) -> Table:
+    """Make the records of a source's files, which must be whole runs, those runs' rows in its raw table."""
     # The time of landing, unlike the clock, is the same when a stopped job is resumed.
-    origin = (F.col("landed_at").alias("ingested_at"), "file_id", "ingestion_date", "run_id", "run")
-    table = raw_table(lake, source).append_new_partitions(read_records(own, source, *origin))
-    return table.read().select(F.lit(source.name).alias("source_name"), "ingestion_date", "run_id")
+    own = files.where(F.col("source") == source.name).withColumnRenamed("landed_at", "ingested_at")
+    columns = [column for column in added if column.source_name == source.name]
+    records = read_records(own, source, *ORIGIN_COLUMNS, added=columns)
+    return raw_table(lake, source).overwrite_partitions(records, notes)
+
+
+def _keep_late_files(lake: Lake, late: DataFrame) -> None:
+    kept = log_table(lake, "late_files")
+    new = without_keys_in(late, kept.read(), "file_id") if kept.exists() else late
+    if count := new.count():
+        merge_into(kept, new, ["file_id"])
+        log.warning("%d files came after their run was landed. Send those in %s under a new run id.", count, kept.path)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,10 +14,20 @@ from cabinmart.functions.measures import MONEY_MEASURES, MONEY_TOTAL
 from cabinmart.models.star import Star
 from cabinmart.operators.diff import diff_by_key, diff_summary
 from cabinmart.operators.joins import union_all
-from cabinmart.plans import catalogue, clustering, fact_refresh, growth_refresh, ingestion, sampling, warehouse
+from cabinmart.plans import (
+    catalogue,
+    clustering,
+    evolution,
+    fact_refresh,
+    growth_refresh,
+    ingestion,
+    sampling,
+    trials,
+    warehouse,
+)
 from cabinmart.plans.sql_views import publish_views
 from cabinmart.quality.rules import ERROR
-from cabinmart.runtime import concurrently, materialize
+from cabinmart.runtime import concurrently
 from cabinmart.schedule import LOOKBACK_DAYS
 from cabinmart.sources.catalogues import flatten, read_json_files
 from cabinmart.sources.inputs import Inputs
@@ -51,6 +62,27 @@ def load_order_extracts(spark: SparkSession, data_dir: str, output_dir: str | No
     return ingestion.raw_table(lake, ORDERS).read().drop("ingested_at", "run")
 
 
+def release_held_runs(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    approve: Sequence[str] = ("customer.Consent Flag=unknown",),
+    expose: Sequence[str] = ("*",),
+) -> DataFrame:
+    """Ingest the extracts, add new columns to the raw tables, and load the runs that were held for approved ones.
+
+    Approve a required column as source.header=backfill, and expose a nullable one as source.header, or all of them
+    as *. Returns each stored record's value in each added column.
+    """
+    lake = Lake(spark, output_dir)
+    approved = {_column_name(name): backfill for name, backfill in (entry.split("=", 1) for entry in approve)}
+    exposed = None if "*" in expose else [_column_name(name) for name in expose]
+    ingestion.ingest(_input(spark, data_dir, "extract_files"), lake)
+    evolution.evolve(lake, approved, exposed)
+    return evolution.added_values(lake)
+
+
 def flatten_model_documents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Flatten the nested aircraft catalogues into one row per model, and hand the rows over as CSV."""
     lake = Lake(spark, output_dir)
@@ -70,10 +102,21 @@ def flatten_model_files(
 
 
 def model_catalog_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rebuild the typed aircraft model catalogue, taking each model from the newest document that has it."""
+    """Refresh the typed aircraft model catalogue, taking each model from the newest document that has it."""
     return catalogue.refresh_catalogue(_input(spark, data_dir, "model_documents"), Lake(spark, output_dir)).read()
 
 
+def documents_to_aircraft_marts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The whole catalogue run: refresh the model table, and publish the aircraft dimension and trip fact on it.
+
+    Returns each aircraft with the document that its model comes from and the occupancy of its trips.
+    """
+    lake, inputs, marts = Lake(spark, output_dir), Inputs.open(spark, data_dir), ("dim_aircraft", "fct_trips")
+    models = catalogue.refresh_catalogue(inputs["model_documents"], lake)
+    star = warehouse.build_models(inputs, lake, marts, catalogue.as_staged_models(models)).star
+    return catalogue.aircraft_with_occupancy(*(star[mart] for mart in marts), models.read())
+
+
 def build_warehouse(
     spark: SparkSession,
     data_dir: str,
@@ -81,27 +124,47 @@ def build_warehouse(
     *,
     changed: Sequence[str] = (),
     schema_prefix: str | None = None,
+    models_from_catalogue: bool = False,
 ) -> DataFrame:
     """Build and publish all fourteen models from the raw tables, and describe each.
 
     Staging models become views of the session, and the others tables in the folders `intermediate` and
     `marts`. With a schema prefix, each of the three layers also gets a schema in Spark's catalog. If some
-    models are named as changed, only these and the models that read them are built.
+    models are named as changed, only these and the models that read them are built. The aircraft models may
+    come from the catalogue that `model_catalog_refresh` keeps in the same folder, instead of their raw table.
     """
     lake, names = Lake(spark, output_dir), warehouse.affected_by(changed or warehouse.ALL_LAYERS)
-    build = warehouse.build_models(Inputs.open(spark, data_dir), lake, names)
+    given = catalogue.as_staged_models(catalogue.catalogue_table(lake)) if models_from_catalogue else None
+    build = warehouse.build_models(Inputs.open(spark, data_dir), lake, names, given)
     if schema_prefix:
         publish_views(data_dir, lake, schema_prefix)
     return warehouse.describe(build.star, names)
 
 
+def changed_model_build(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    model: str = "stg_orders",
+    definition: str = "SELECT DISTINCT * FROM {current}",
+) -> DataFrame:
+    """Try another definition of a model: rebuild it and its readers apart, test them, and compare with production.
+
+    The definition is SQL in which {current} stands for the model as it is, and {name} for a model upstream.
+    By default the trial drops repeated order rows.
+    """
+    redefined = {model: trials.defined_by_sql(definition)}
+    return trials.try_change(Inputs.open(spark, data_dir), Lake(spark, output_dir), redefined)
+
+
 def mart_release_gate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the marts aside, test them and their inputs, and publish only those without an error."""
     return warehouse.gated_release(Inputs.open(spark, data_dir), Lake(spark, output_dir))
 
 
 def publish_catalog_views(spark: SparkSession, data_dir: str, output_dir: str, *, schema_prefix: str) -> DataFrame:
-    """Expose the models to SQL as views in the schemas <prefix>_staging, _intermediate and _marts."""
+    """Expose the models to SQL, for good, as views in the schemas <prefix>_staging, _intermediate and _marts."""
     views = publish_views(data_dir, Lake(spark, output_dir), schema_prefix)
     return spark.createDataFrame([(view,) for view in views], "view_name string")
 
@@ -133,7 +196,7 @@ def refresh_growth_metrics(
     full_refresh: bool = False,
 ) -> DataFrame:
     """The nightly run of the growth mart: recompute the lookback and merge it by date."""
-    mart, inputs = _stored_model("growth_metrics_daily", spark, data_dir, output_dir)
+    mart, inputs = _stored_mart(spark, data_dir, output_dir)
     return growth_refresh.refresh(mart, inputs, run_date, lookback_days, full_refresh).read()
 
 
@@ -141,13 +204,13 @@ def backfill_growth_metrics(
     spark: SparkSession, data_dir: str, output_dir: str, *, first_date: date, last_date: date
 ) -> DataFrame:
     """Recompute a range of dates in the stored growth mart and leave the others alone."""
-    mart, inputs = _stored_model("growth_metrics_daily", spark, data_dir, output_dir)
+    mart, inputs = _stored_mart(spark, data_dir, output_dir)
     return growth_refresh.backfill(mart, inputs, first_date, last_date).read()
 
 
 def repair_growth_metrics(spark: SparkSession, data_dir: str, output_dir: str, *, since: date) -> DataFrame:
     """Recompute every date of the stored growth mart that the loads from a day on have touched."""
-    return growth_refresh.repair(*_stored_model("growth_metrics_daily", spark, data_dir, output_dir), since).read()
+    return growth_refresh.repair(*_stored_mart(spark, data_dir, output_dir), since).read()
 
 
 def catch_up_growth_metrics(
@@ -162,14 +225,23 @@ def catch_up_growth_metrics(
     retry_delay_seconds: float = 600.0,
 ) -> DataFrame:
     """Make up for missed nightly runs of the growth mart, in date order, resuming after the last finished one."""
-    mart, inputs = _stored_model("growth_metrics_daily", spark, data_dir, output_dir)
-    growth_refresh.catch_up(mart, inputs, first_run_date, last_run_date, lookback_days, retries, retry_delay_seconds)
-    return mart.read()
+    lake, inputs = Lake(spark, output_dir), Inputs.open(spark, data_dir)
+    schedule = (first_run_date, last_run_date, lookback_days, retries, retry_delay_seconds)
+    amended = partial(fact_refresh.as_merged_into, lake.model("fct_orders"))
+    return growth_refresh.catch_up(lake.model("growth_metrics_daily"), inputs, *schedule, amended).read()
+
+
+def take_updates(
+    spark: SparkSession, data_dir: str, output_dir: str, *, run_date: date, lookback_days: int = LOOKBACK_DAYS
+) -> DataFrame:
+    """The whole incremental run: merge new updates into both facts, then refresh the growth mart from the facts."""
+    lake, inputs = Lake(spark, output_dir), Inputs.open(spark, data_dir)
+    return growth_refresh.take_updates(lake, inputs, run_date, lookback_days).read()
 
 
 def find_growth_drift(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """The dates and metrics on which the stored growth mart differs from a rebuild, and so needs a backfill."""
-    return growth_refresh.drift(*_stored_model("growth_metrics_daily", spark, data_dir, output_dir))
+    return growth_refresh.drift(*_stored_mart(spark, data_dir, output_dir))
 
 
 def refresh_recent_orders(
@@ -181,23 +253,25 @@ def refresh_recent_orders(
 
 
 def fct_orders_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, since: date | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, run_date: date | None = None
 ) -> DataFrame:
-    """Merge order and trip updates into the stored order fact, building it first if there is none."""
-    return fact_refresh.merge_order_changes(*_stored_model("fct_orders", spark, data_dir, output_dir), since).read()
+    """Merge new order and trip updates into the stored order fact, building it first if there is none."""
+    fact, inputs = _stored_model("fct_orders", spark, data_dir, output_dir)
+    return fact_refresh.merge_updates(fact, inputs, "fct_orders", run_date).read()
 
 
 def fct_trips_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, since: date | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, run_date: date | None = None
 ) -> DataFrame:
-    """Merge order and trip updates into the stored trip fact, building it first if there is none."""
-    return fact_refresh.merge_trip_changes(*_stored_model("fct_trips", spark, data_dir, output_dir), since).read()
+    """Merge new order and trip updates into the stored trip fact, building it first if there is none."""
+    fact, inputs = _stored_model("fct_trips", spark, data_dir, output_dir)
+    return fact_refresh.merge_updates(fact, inputs, "fct_trips", run_date).read()
 
 
 def build_diff_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Which orders the pending updates add to, remove from or change in the order fact, and in which columns."""
     inputs = Inputs.open(spark, data_dir)
-    reached = fact_refresh.for_changed_orders(inputs)
+    reached = fact_refresh.for_changed_orders(inputs, new=inputs)
     before, after = (Star(tables)["fct_orders"] for tables in (reached, fact_refresh.with_updates(reached)))
     changes = diff_by_key(before, after, ["order_id"], MONEY_MEASURES)
     whole_fact = fact_refresh.mergeable(Star(inputs)["fct_orders"], "order_id")
@@ -234,31 +308,27 @@ def cluster_fact_tables(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    rows_per_file: int = 8_000_000,
-    min_files: int = 128,
-    in_place: bool = False,
+    file_bytes: int = 128 << 20,
 ) -> DataFrame:
-    """Compact both facts, cluster them by trip, customer, route and aircraft, and report the files skipped.
+    """Compact the published facts, cluster them by trip, customer, route and aircraft, and report what lookups skip.
 
-    By default the result is a copy for lookups across all dates, in the zone `clustered`. In place, the
-    published facts are clustered within their service-date partitions, which pays once a day fills many files.
+    Each service date ends in as few files of about `file_bytes` as hold it. A fact that isn't stored is built first.
     """
     star, lake = Star.open(spark, data_dir), Lake(spark, output_dir)
 
     def cluster_fact(name: str) -> DataFrame:
-        published = lake.model(name)
-        stored = published.read() if published.exists() else materialize(star[name])
-        target = published if in_place else lake.table("clustered", name)
-        report = clustering.cluster(stored, target, clustering.CLUSTER_COLUMNS[name], rows_per_file, min_files)
+        fact = lake.model(name)
+        if not fact.exists():
+            fact.replace(star[name])
+        report = clustering.cluster(fact, clustering.CLUSTER_COLUMNS[name], file_bytes)
         return report.select(F.lit(name).alias("table_name"), "*")
 
     return union_all(concurrently(spark, cluster_fact, clustering.CLUSTER_COLUMNS))
 
 
-def list_unused_folders(spark: SparkSession, data_dir: str, *, keep_versions: int = 2) -> DataFrame:
-    """The superseded and abandoned table folders of the warehouse in `data_dir`, for its owner to delete."""
-    folders = [(folder,) for table in Lake(spark, data_dir).tables() for folder in table.unused_folders(keep_versions)]
-    return spark.createDataFrame(folders, "folder string")
+def _column_name(dotted: str) -> evolution.ColumnName:
+    source, _, header = dotted.partition(".")
+    return source, header
 
 
 def _input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -269,6 +339,13 @@ def _stored_model(name: str, spark: SparkSession, data_dir: str, output_dir: str
     return Lake(spark, output_dir).model(name), Inputs.open(spark, data_dir)
 
 
+def _stored_mart(spark: SparkSession, data_dir: str, output_dir: str) -> tuple[Table, Inputs]:
+    """The growth mart, and its inputs with the updates that the order fact beside it has taken."""
+    lake = Lake(spark, output_dir)
+    inputs = fact_refresh.as_merged_into(lake.model("fct_orders"), Inputs.open(spark, data_dir))
+    return lake.model("growth_metrics_daily"), inputs
+
+
 def _report_diff(lake: Lake, model: str, before: DataFrame, diff: DataFrame, measures: Sequence[str]) -> DataFrame:
     stored = lake.save_report(f"{model}_diff", diff)
     lake.save_report(f"{model}_diff_summary", diff_summary(before, stored, measures))

@@ -8,22 +8,21 @@ from cabinmart.sources.lake import MODEL_LAYERS, Lake
 
 
 def publish_views(data_dir: str, lake: Lake, schema_prefix: str) -> list[str]:
-    """Point one view per model at its current rows, in one schema per layer, and return the views' names.
+    """Give each model a view, in one schema per layer, and return the names of those that exist so far.
 
-    A view of a stored table reads the version published at this moment, so run this after each build.
+    This is needed once per catalog. After that, whichever job publishes a table also switches its view.
     """
-    definitions = {}
-    for name, model in STAGING_MODELS.items():
-        definitions["staging", name] = model.view_sql(input_relation(lake.spark, data_dir, model.raw_table))
-    for name, layer in MODEL_LAYERS.items():
-        if lake.model(name).exists():
-            definitions[layer, name] = f"SELECT * FROM {lake.model(name).as_sql()}"
-
+    lake.name(schema_prefix)
     views = []
-    for (layer, name), definition in definitions.items():
-        schema = f"{schema_prefix}_{layer}"
-        # Dropping a schema deletes its folder, so that must not be a folder of the tables.
-        lake.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION '{lake.path('schemas', schema)}'")
-        lake.spark.sql(f"CREATE OR REPLACE VIEW {schema}.{name} AS {definition}")
-        views.append(f"{schema}.{name}")
+    for name, model in STAGING_MODELS.items():
+        raw = lake.table("raw", model.raw_table)
+        if is_own := data_dir.rstrip("/") == lake.root.rstrip("/") and raw.exists():
+            raw.point_view()
+        relation = raw.view if is_own else input_relation(lake.spark, data_dir, model.raw_table)
+        views.append(f"{schema_prefix}_staging.{name}")
+        lake.spark.sql(f"CREATE OR REPLACE VIEW {views[-1]} AS {model.view_sql(relation)}")
+    for table in map(lake.model, MODEL_LAYERS):
+        if table.exists():
+            table.point_view()
+            views.append(table.view)
     return views

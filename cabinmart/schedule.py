@@ -17,6 +17,9 @@ LAST_RUN_BEFORE_OUTAGE = date(2025, 7, 27)
 PREVIOUS_CLOSING_DATE = date(2025, 6, 30)
 BACKFILL_RANGE = (date(2025, 6, 10), date(2025, 6, 25))
 
+# The nights on which a replay takes in the updates that follow the reporting period.
+UPDATE_RUN_DATES = (date(2025, 8, 7), date(2025, 8, 14))
+
 # The learned models see only service dates before these, and are judged on the dates that follow.
 CANCELLATION_SCORING_START = date(2025, 6, 1)
 FIRST_FORECAST_WEEK = date(2025, 6, 30)

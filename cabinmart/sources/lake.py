@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cabinmart.runtime import scratch_folder
@@ -21,6 +23,10 @@ MODEL_LAYERS = {
 }
 MARTS = tuple(name for name, layer in MODEL_LAYERS.items() if layer == "marts")
 
+# The zones whose tables SQL users can open by name. Staging has only views.
+NAMED_ZONES = ("raw", "staging", "intermediate", "marts")
+_PREFIX_FILE = "_schema_prefix"
+
 # Only the facts are large enough to be laid out by service date.
 _MODEL_PARTITIONS = {"fct_orders": ("order_service_date",), "fct_trips": ("trip_start_date",)}
 
@@ -41,17 +47,34 @@ class Lake:
 
     def table(self, zone: str, name: str, *partition_by: str) -> Table:
         """A table in a zone, whether or not it has been written yet."""
-        return Table(self.spark, self.path(zone, name), partition_by)
+        view = f"{self.schema_prefix}_{zone}.{name}" if zone in NAMED_ZONES and self.schema_prefix else None
+        return Table(self.spark, self.path(zone, name), partition_by, view)
 
     def model(self, name: str) -> Table:
         """The table of an intermediate or mart model."""
         return self.table(MODEL_LAYERS[name], name, *_MODEL_PARTITIONS.get(name, ()))
 
-    def tables(self) -> list[Table]:
-        """All tables that have been published under the root."""
-        root = Location(self.spark, self.root)
-        found = [path for pattern in ("*/*/_versions", "streams/*/*/_versions") for path in root.glob(pattern)]
-        return [Table(self.spark, self.path(path.removesuffix("/_versions"))) for path in found]
+    @cached_property
+    def schema_prefix(self) -> str | None:
+        """The prefix of this lake's schemas, if it has been named. They are created where the catalog lacks them."""
+        stored = Location(self.spark, self.path(_PREFIX_FILE))
+        if not stored.exists():
+            return None
+        prefix = stored.read_text()
+        for schema in (f"{prefix}_{zone}" for zone in NAMED_ZONES):
+            # Dropping a schema deletes its folder, so that must not be a folder of the tables.
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION '{self.path('schemas', schema)}'")
+        return prefix
+
+    def name(self, schema_prefix: str) -> None:
+        """From now on, every job that publishes a table here also switches the view <prefix>_<zone>.<table>."""
+        if not (schema_prefix.isascii() and schema_prefix.isidentifier()):
+            raise ValueError(f"{schema_prefix!r} can't begin the name of a schema")
+        if self.schema_prefix is None:
+            Location(self.spark, self.path(_PREFIX_FILE)).write_text(schema_prefix)
+            del self.schema_prefix
+        if self.schema_prefix != schema_prefix:
+            raise ValueError(f"{self.root} is already published under the prefix {self.schema_prefix}")
 
     def report(self, name: str) -> Table:
         """The table of a stored report."""

@@ -8,46 +8,55 @@ byte without filling the file system with millions of small objects.
 
 from __future__ import annotations
 
-import logging
-from datetime import datetime
+from collections.abc import Sequence
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabinmart.functions import csv_text
 from cabinmart.functions.clock import clock_time
-from cabinmart.operators.joins import join_summary, within_key_range, without_keys_in
-from cabinmart.sources.files import Location, unique_name
-from cabinmart.sources.schemas import INPUT_SCHEMAS, Source
-
-log = logging.getLogger(__name__)
+from cabinmart.operators.joins import join_summary, with_keys_in, without_keys_in
+from cabinmart.sources.files import Location, TemporaryFolder
+from cabinmart.sources.schemas import INPUT_SCHEMAS, AddedColumn, Source
 
 RUN_KEY = ["source_name", "ingestion_date", "run_id"]
 
 _FOLDER_LEVELS = ("source", "ingestion_date", "run_id")
+_LONGEST_NAME = 255 - len("run_id=")
 _STORED_SCHEMA = f"{INPUT_SCHEMAS['extract_files']}, landed_at timestamp_ntz, source string, sent_run_id string"
 
 
 class LandingZone:
-    """The landed runs under one folder."""
+    """The runs under one folder that were delivered in a range of dates, by default all. No other is opened."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, first_date: date | None = None, last_date: date | None = None):
         self._spark = spark
         self._root = Location(spark, path)
+        self._first_date, self._last_date = str(first_date or date.min), str(last_date or date.max)
 
     def read(self) -> DataFrame:
         """The landed files with `landed_at`, and with `source` and `run`, the names of their folders."""
-        stored = self._spark.read.schema(_STORED_SCHEMA).parquet(self._root.uri)
+        days = [(self._root / folder).uri for folder in self._day_folders()]
+        reader = self._spark.read.schema(_STORED_SCHEMA)
+        stored = (reader.option("basePath", self._root.uri) if days else reader).parquet(*days)
         return stored.withColumnRenamed("run_id", "run").withColumnRenamed("sent_run_id", "run_id")
 
+    def too_late(self, deliveries: DataFrame) -> DataFrame | None:
+        """The delivered files whose run has landed without them, each once, if there are any."""
+        if not self._day_folders():
+            return None
+        late = without_keys_in(self._by_landed_run(deliveries, "left_semi"), self.read(), "file_id")
+        return None if late.isEmpty() else late.select(deliveries.columns).dropDuplicates(["file_id"])
+
     def land(self, deliveries: DataFrame, landed_at: datetime) -> None:
         """Land the runs that aren't there yet, each file once.
 
         Runs are written aside and then moved into place, so each appears whole or not at all.
         """
-        if self._root.exists():
-            deliveries = self._without_landed_runs(deliveries)
-        files = deliveries.dropDuplicates(["file_id"]).withColumns(
+        if self._day_folders():
+            deliveries = self._by_landed_run(deliveries, "left_anti")
+        files = _each_once(deliveries).withColumns(
             {
                 "source": _folder_name("source_name"),
                 "run_id": _folder_name("run_id"),
@@ -55,24 +64,34 @@ class LandingZone:
                 "landed_at": clock_time(landed_at),
             }
         )
-        incoming = self._root / f"_incoming-{unique_name()}"
-        incoming.make_temporary_folder()
+        incoming = TemporaryFolder(self._root, "_incoming")
         files.write.mode("append").partitionBy(*_FOLDER_LEVELS).parquet(incoming.uri)
         for run in incoming.glob("/".join(f"{level}=*" for level in _FOLDER_LEVELS)):
             (incoming / run).move_to(self._root / run)
 
-    def _without_landed_runs(self, deliveries: DataFrame) -> DataFrame:
-        landed = within_key_range(self.read(), deliveries, "ingestion_date")
-        landed_runs = landed.select(RUN_KEY).distinct()
-        too_late = without_keys_in(join_summary(deliveries, landed_runs, RUN_KEY, "left_semi"), landed, "file_id")
-        if count := too_late.count():
-            log.warning("%d files came after their run was landed. They must be sent under a new run id.", count)
-        return join_summary(deliveries, landed_runs, RUN_KEY, "left_anti")
+    def _day_folders(self) -> list[str]:
+        folders = self._root.glob("source=*/ingestion_date=*")
+        return [folder for folder in folders if self._first_date <= folder.rpartition("=")[2] <= self._last_date]
+
+    def _by_landed_run(self, deliveries: DataFrame, how: str) -> DataFrame:
+        return join_summary(deliveries, self.read().select(RUN_KEY).distinct(), RUN_KEY, how)
+
 
+def _each_once(files: DataFrame) -> DataFrame:
+    """Repeats are found from the ids alone, so that only their text is shuffled."""
+    repeated = files.groupBy("file_id").count().where(F.col("count") > 1)
+    once = with_keys_in(files, repeated, "file_id").dropDuplicates(["file_id"])
+    return without_keys_in(files, repeated, "file_id").unionByName(once)
 
-def read_records(files: DataFrame, source: Source, *also: Column | str) -> DataFrame:
-    """One row per CSV record of a source's files, with the raw table's columns found by header name."""
-    wanted = (*source.expected, *source.optional)
+
+def read_records(files: DataFrame, source: Source, *also: Column | str, added: Sequence[AddedColumn] = ()) -> DataFrame:
+    """One row per CSV record of a source's files, with the raw table's columns found by header name.
+
+    An `added` column is read only from files that declare it.
+    """
+    standing = {field.column: field for field in (*source.expected, *source.optional)}
+    further = {one.column: one for one in added if one.column not in standing or one.backfill is not None}
+    wanted = list((standing | further).values())
     text = F.col("csv_text")
     positions = F.array(*(F.array_position("header", field.header) for field in wanted))
     records = (
@@ -84,11 +103,22 @@ def read_records(files: DataFrame, source: Source, *also: Column | str) -> DataF
     columns = []
     for index, field in enumerate(wanted):
         value = csv_text.field_at(F.col("fields"), F.col("positions")[index])
-        columns.append((csv_text.as_id(value) if field.raw_type == "bigint" else value).alias(field.column))
+        if field.column in further:
+            value = F.when(F.array_contains("declared_columns.column_name", field.header), value)
+            if field.backfill is not None:
+                columns.append(value.isNull().alias(field.flag))
+                value = F.coalesce(value, F.lit(field.backfill))
+        elif field.raw_type == "bigint":
+            value = csv_text.as_id(value)
+        columns.append(value.alias(field.column))
     return records.select(*columns, *also)
 
 
 def _folder_name(column: str) -> Column:
-    """The value itself if any file system can take it as a name, else a digest of it."""
-    plain = F.col(column).rlike(r"\A[A-Za-z0-9][A-Za-z0-9._+-]{0,99}\z")
-    return F.when(plain, F.col(column)).otherwise(F.concat(F.lit("~"), F.sha2(column, 256)))
+    """The value itself, which Spark escapes as need be, or a digest of one that can't name a folder.
+
+    Those are empty, too long, not printable ASCII, or hold a character that would end a list of folders.
+    """
+    plain = F.col(column).rlike(r"\A(?!~|__HIVE)[ -~&&[^,}`]]+\z")
+    fits = F.length(column) + 2 * F.regexp_count(column, F.lit(r"[^\w.+ -]")) <= _LONGEST_NAME
+    return F.when(plain & fits, F.col(column)).otherwise(F.concat(F.lit("~"), F.sha2(column, 256)))

@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabinmart.sources.schemas import SOURCES
+from cabinmart.sources.schemas import SOURCES, AddedColumn
 
 ALLOW, HOLD, FAIL = "allow", "hold", "fail"
 
 # What each kind of change means for the run. A held run waits until its column has been agreed on.
 ACTIONS = {
     "new_nullable_column": ALLOW,
+    "approved_column": ALLOW,
     "new_required_column": HOLD,
     "missing_column": FAIL,
     "type_change": FAIL,
@@ -21,7 +23,7 @@ ACTIONS = {
 }
 
 
-def file_findings() -> Column:
+def file_findings(added: Sequence[AddedColumn] = ()) -> Column:
     """A delivered file's findings, as an array of `column_name`, `finding` and `action`.
 
     Names and types compare exactly. Column order and the nullability of expected columns don't matter.
@@ -29,12 +31,15 @@ def file_findings() -> Column:
     types = {source.name: {field.header: field.declared_type for field in source.expected} for source in SOURCES}
     expected = F.from_json(F.lit(json.dumps(types)), "map<string,map<string,string>>")[F.col("source_name")]
     declared = F.filter("declared_columns", lambda column: column["column_name"].isNotNull())
+    approvals = (one for one in added if one.backfill is not None)
+    approved = [F.when(F.col("source_name") == one.source_name, one.header) for one in approvals]
 
     def judge(column: Column) -> Column:
         name = column["column_name"]
         is_new = expected[name].isNull()
         return (
             F.when(is_new & column["is_nullable"], _finding(name, "new_nullable_column"))
+            .when(is_new & name.isin(approved), _finding(name, "approved_column"))
             .when(is_new, _finding(name, "new_required_column"))
             .when(~expected[name].eqNullSafe(column["data_type"]), _finding(name, "type_change"))
         )
@@ -45,9 +50,10 @@ def file_findings() -> Column:
     return F.when(expected.isNull(), unknown).otherwise(F.array_compact(changes))
 
 
-def schema_findings(files: DataFrame) -> DataFrame:
+def schema_findings(files: DataFrame, added: Sequence[AddedColumn] = ()) -> DataFrame:
     """One row per file, column and finding, however often the file was delivered."""
-    return files.select("file_id", "source_name", "ingestion_date", "run_id", F.inline(file_findings())).distinct()
+    findings = F.inline(file_findings(added))
+    return files.select("file_id", "source_name", "ingestion_date", "run_id", findings).distinct()
 
 
 def _finding(column_name: Column, finding: str) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import ClassVar
 
 
 @dataclass(frozen=True)
@@ -34,6 +35,24 @@ class Source:
         return f"{columns}, ingested_at timestamp_ntz"
 
 
+@dataclass(frozen=True)
+class AddedColumn:
+    """A column that senders added later, kept as text. With a `backfill` value for its nulls, it may be required."""
+
+    SCHEMA: ClassVar[str] = "source_name string, header string, column string, backfill string"
+    FLAG_SUFFIX: ClassVar[str] = "_backfilled"
+
+    source_name: str
+    header: str
+    column: str
+    backfill: str | None = None
+
+    @property
+    def flag(self) -> str:
+        """The raw column that tells the backfill value from the same value delivered."""
+        return self.column + self.FLAG_SUFFIX
+
+
 # The six feeds, with headers spelled exactly as the senders spell them.
 CUSTOMERS = Source(
     "customer",

@@ -5,10 +5,11 @@ and a merge with nothing to resume from. Here each write goes to a new folder, a
 then lists the folders that make up the table:
 
     fct_orders/_versions/000000002.json
-    fct_orders/write=20250730T0100.../order_service_date=2025-07-01/part-....parquet
-    fct_orders/write=20250731T0100.../order_service_date=2025-07-30/part-....parquet
+    fct_orders/_versions/write=20250730T0100.../order_service_date=2025-07-01/part-....parquet
+    fct_orders/_versions/write=20250731T0100.../order_service_date=2025-07-30/part-....parquet
 
-Nothing is changed or deleted in place. A table has one writer at a time.
+Spark's readers skip folders that begin with an underscore, so a plain read of the table's folder can't add
+versions together. Nothing is changed or deleted in place. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -31,12 +32,13 @@ Partition = tuple[str | None, ...]
 PARTITIONED_WRITES = {**SPLIT_HOT_KEYS, "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
 
 _NULL_PARTITION_VALUE = "__HIVE_DEFAULT_PARTITION__"
+_WIDENED = "older_files_lack_columns"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 @dataclasses.dataclass(frozen=True)
 class Version:
-    """One state of a table. Jobs record their progress in `notes`, which later versions inherit."""
+    """One state of a table. Jobs record their progress in `notes`, which last until it is replaced whole."""
 
     number: int
     schema: StructType
@@ -61,14 +63,14 @@ _UNWRITTEN = Version(number=0, schema=StructType(), partition_by=[], folders=[],
 
 
 class Table:
-    """A table in a folder. `partition_by` is the layout of what this object writes."""
+    """A table in a folder. `partition_by` is the layout of what this object writes, `view` its name in SQL."""
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), view: str | None = None):
         self.spark = spark
         self.path = path
         self.partition_by = list(partition_by)
-        self._root = Location(spark, path)
-        self._versions = self._root / "_versions"
+        self.view = view
+        self._versions = Location(spark, path) / "_versions"
         self._last_seen: Version | None = None
 
     def exists(self) -> bool:
@@ -78,13 +80,9 @@ class Table:
         """The published version; it has number 0 and no folders before the first write."""
         if self._last_seen is None or self._file_of(self._last_seen.number + 1).exists():
             names = self._versions.glob("*.json")
-            self._last_seen = self._load(names[-1]) if names else _UNWRITTEN
+            self._last_seen = Version.from_json((self._versions / names[-1]).read_text()) if names else _UNWRITTEN
         return self._last_seen
 
-    def history(self) -> list[Version]:
-        """All published versions, oldest first."""
-        return [self._load(name) for name in self._versions.glob("*.json")]
-
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of a version, by default the published one. Later writes don't affect them."""
         version = version or self.current()
@@ -93,57 +91,68 @@ class Table:
         if not version.folders:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in version.schema]
             return self.spark.range(0).select(nulls)
-        reader = self.spark.read.schema(version.schema).option("basePath", self.path)
+        reader = self.spark.read.schema(version.schema).option("basePath", self._versions.uri)
         with sql_defaults(self.spark, {_LISTING_TASKS: str(self.spark.sparkContext.defaultParallelism)}):
-            return reader.parquet(*(f"{self.path}/{name}" for name in version.folders)).select(version.schema.names)
+            stored = reader.parquet(*(f"{self._versions.uri}/{name}" for name in version.folders))
+        return stored.select(version.schema.names)
+
+    def sizes(self) -> dict[Partition, int]:
+        """The bytes of each partition of the published version."""
+        return {_partition_of(name): (self._versions / name).size() for name in self.current().folders}
 
     def as_sql(self) -> str:
         """A subquery that reads the published version, for views in a catalog."""
         version = self.current()
-        value = "`{}`" if version.folders else "NULL"
+        is_uneven = version.notes.get(_WIDENED, False)
+        files = f"parquet.`{self._versions.uri}/{{{','.join(version.folders)}}}`"
+        source = f"FROM {files} WITH (basePath = '{self._versions.uri}', mergeSchema = {is_uneven})"
+        if not version.folders:
+            source, written = "LIMIT 0", []
+        else:
+            written = self.spark.sql(f"SELECT * {source}").columns if is_uneven else version.schema.names
+        values = {name: f"`{name}`" for name in written}
         columns = ", ".join(
-            f"CAST({value.format(field.name)} AS {field.dataType.simpleString()}) AS `{field.name}`"
+            f"CAST({values.get(field.name, 'NULL')} AS {field.dataType.simpleString()}) AS `{field.name}`"
             for field in version.schema
         )
-        if not version.folders:
-            return f"(SELECT {columns} LIMIT 0)"
-        files = f"parquet.`{self.path}/{{{','.join(version.folders)}}}`"
-        return f"(SELECT {columns} FROM {files} WITH (basePath = '{self.path}', mergeSchema = true))"
+        return f"(SELECT {columns} {source})"
 
     def draft(self, rows: DataFrame, notes: dict | None = None, arranged: bool = False) -> Version:
         """Write rows aside. Readers don't see them unless the returned version is published.
 
         Rows are shuffled into their partitions, unless the caller has `arranged` them already.
         """
-        base = self.current()
-        return self._successor(base, rows.schema, self._write(rows, arranged), notes)
+        number = self.current().number + 1
+        return Version(number, rows.schema, self.partition_by, self._write(rows, arranged), notes or {})
 
     def publish(self, version: Version) -> Table:
-        """Switch readers to a version. Fails if another one was published since it was drafted."""
+        """Switch all readers, those of the view too, to a version. Fails if another was published since its draft."""
         pending = self._versions / f"{unique_name()}.pending"
         pending.write_text(version.to_json())
         pending.move_to(self._file_of(version.number))
         self._last_seen = version
+        self.point_view()
         return self
 
+    def point_view(self) -> None:
+        """Make the table's view, if it has one, read the published version."""
+        if self.view:
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self.view} AS SELECT * FROM {self.as_sql()}")
+
     def replace(self, rows: DataFrame, notes: dict | None = None) -> Table:
         """Make `rows` the whole content of the table."""
         return self.publish(self.draft(rows, notes))
 
-    def append(self, rows: DataFrame, notes: dict | None = None) -> Table:
-        """Add rows. They may bring new columns, which earlier rows read as null."""
-        base, added = self._draft_addition(rows, notes)
-        return self.publish(dataclasses.replace(added, folders=base.folders + added.folders))
-
-    def append_new_partitions(self, rows: DataFrame) -> Table:
-        """Add only the partitions that the table lacks, so that a repeated load adds nothing.
+    def overwrite_partitions(self, rows: DataFrame, notes: dict | None = None) -> Table:
+        """Add the partitions that the rows lie in, in place of any stored ones, so that a repeated load adds nothing.
 
-        This is for rows that are read partition by partition, and doesn't shuffle them.
+        The rows may bring new columns, which other partitions read as null. They should have been read
+        partition by partition, because they are not shuffled.
         """
-        base, added = self._draft_addition(rows, arranged=True)
-        present = {_partition_of(folder) for folder in base.folders}
-        new = added.only(lambda partition: partition not in present)
-        return self.publish(dataclasses.replace(added, folders=base.folders + new.folders))
+        base, added = self._draft_addition(rows, notes, arranged=True)
+        written = {_partition_of(folder) for folder in added.folders}
+        kept = base.only(lambda partition: partition not in written)
+        return self.publish(dataclasses.replace(added, folders=kept.folders + added.folders))
 
     def replace_partitions(
         self, rows: DataFrame, replaced: Callable[[Partition], bool], notes: dict | None = None
@@ -155,26 +164,9 @@ class Table:
             raise ValueError(f"Rows lie outside the partitions to replace, such as in {stray[0]}")
         return self.publish(dataclasses.replace(added, folders=kept + added.folders))
 
-    def unused_folders(self, keep_versions: int) -> list[str]:
-        """The folders that none of the last versions lists, except for drafts that may still be published."""
-        history = self.history()
-        in_use = {folder for version in history[-keep_versions:] for folder in version.folders}
-        writes_in_use = {folder.split("/")[0] for folder in in_use}
-        newest = max(writes_in_use, default="")
-        whole_writes = {write for write in self._root.glob("write=*") if write < newest} - writes_in_use
-        superseded = {folder for version in history for folder in version.folders} - in_use
-        partitions = {folder for folder in superseded if folder.split("/")[0] not in whole_writes}
-        return [f"{self.path}/{folder}" for folder in sorted(whole_writes | partitions)]
-
     def _file_of(self, number: int) -> Location:
         return self._versions / f"{number:09d}.json"
 
-    def _load(self, name: str) -> Version:
-        return Version.from_json((self._versions / name).read_text())
-
-    def _successor(self, base: Version, schema: StructType, folders: list[str], notes: dict | None) -> Version:
-        return Version(base.number + 1, schema, self.partition_by, folders, {**base.notes, **(notes or {})})
-
     def _draft_addition(
         self, rows: DataFrame, notes: dict | None = None, arranged: bool = False
     ) -> tuple[Version, Version]:
@@ -182,11 +174,12 @@ class Table:
         if base.folders and base.partition_by != self.partition_by:
             raise ValueError(f"{self.path} is partitioned by {base.partition_by}, not by {self.partition_by}")
         schema = _widened(base.schema, rows.schema)
-        return base, self._successor(base, schema, self._write(rows, arranged), notes)
+        notes = base.notes | (notes or {}) | ({_WIDENED: True} if base.folders and schema != base.schema else {})
+        return base, Version(base.number + 1, schema, self.partition_by, self._write(rows, arranged), notes)
 
     def _write(self, rows: DataFrame, arranged: bool) -> list[str]:
         name = f"write={unique_name()}"
-        target = self._root / name
+        target = self._versions / name
         if not self.partition_by:
             with sql_defaults(self.spark, SPLIT_HOT_KEYS):
                 rows.write.parquet(target.uri)

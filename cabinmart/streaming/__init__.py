@@ -1,6 +1,5 @@
 """Structured Streaming jobs over the same tables and metric definitions as the batch jobs.
 
-No row is ever dropped for being late, so no watermark could bound the state. State that grows with the
-calendar lives in Spark's state store; state that grows with the data lives in partitioned tables, of
-which a batch reads and rewrites only the part it touches.
+No row is ever dropped for being late, so no watermark could bound the state. It lives in Spark's RocksDB state
+store, on disk, of which a batch reads and writes only the keys that it touches.
 """

@@ -15,7 +15,7 @@ from cabinmart.functions.measures import cancellation_rate, order_measures, tota
 from cabinmart.models.staging import STG_ORDERS
 from cabinmart.monitoring.loads import silence_status
 from cabinmart.quality.rules import PASS
-from cabinmart.streaming.runner import StreamJob
+from cabinmart.streaming.runner import Step, StreamJob
 
 _VOLUME_MEASURES = ("orders", "cancelled_orders", "gross_booking_value_eur")
 
@@ -42,7 +42,7 @@ def watch_silences(job: StreamJob, loads: DataFrame, warn_after_hours: float, er
         )
         gaps.replace(silences.where(F.col("status") != PASS))
 
-    job.run(slots, store, output_mode="complete")
+    job.run(Step(slots, store, "complete"))
     return gaps.read()
 
 
@@ -60,5 +60,5 @@ def keep_volume_windows(job: StreamJob, raw_orders: DataFrame, window_days: int)
         bounds = (F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"))
         windows.replace(sliding.select(*bounds, *_VOLUME_MEASURES, cancellation_rate()))
 
-    job.run(days.agg(*order_measures(*_VOLUME_MEASURES)), store, output_mode="complete")
+    job.run(Step(days.agg(*order_measures(*_VOLUME_MEASURES)), store, "complete"))
     return windows.read()

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from cabinmart.functions.measures import MONEY_MEASURES, ORDER_STATUSES, STATUS_COUNTS, cancellation_rate, totals
 from cabinmart.models.demand import Demand
 from cabinmart.models.staging import STG_ORDERS
-from cabinmart.operators.joins import join_null_safe, within_key_range
-from cabinmart.operators.merge import latest_per_key
+from cabinmart.operators.joins import within_id_ranges
+from cabinmart.operators.merge import latest_per_key, merge_into
 from cabinmart.runtime import cached
-from cabinmart.streaming.runner import StreamJob
-from cabinmart.streaming.state import BatchTable
+from cabinmart.streaming.runner import Step, StreamJob
+from cabinmart.streaming.sinks import BatchFolders, MergedTable
 
 _DAY = "order_service_date"
 _SUMMED = ("orders", *STATUS_COUNTS, *MONEY_MEASURES)
@@ -22,62 +22,57 @@ def stage_orders(job: StreamJob, raw_orders: DataFrame) -> tuple[DataFrame, Data
     """Stage each distinct raw row once. Returns the valid rows and the quarantined ones.
 
     Both keep the text that was `delivered`. It tells a redelivery from a row that only stages the same,
-    and shows what was wrong with a quarantined row. A redelivery repeats the load time, so it is looked
-    for only in the partition of that time.
+    and shows what was wrong with a quarantined row.
     """
-    staged, quarantine = (BatchTable.by_week(job, name, "ingested_at") for name in ("staged", "quarantine"))
-    identity = ("order_id", "customer_id", "trip_id", "delivered", "ingested_at")
+    staged, quarantine = BatchFolders(job, "staged"), BatchFolders(job, "quarantine")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        weeks = staged.partitions_of(batch)
-        rows = STG_ORDERS.apply(batch.distinct(), "ingested_at", "struct(price_eur, seat_no, status) AS delivered")
-        judged = rows.withColumn("failed_test", _first_failed_test())
-        staged.append_unseen(batch_id, judged.where("failed_test IS NULL"), weeks, identity)
-        quarantine.append_unseen(batch_id, judged.where("failed_test IS NOT NULL"), weeks, identity)
+        with cached(batch):
+            staged.store(batch.where("failed_test IS NULL"), batch_id)
+            quarantine.store(batch.where("failed_test IS NOT NULL"), batch_id)
 
-    job.run(raw_orders, store)
-    return staged.read(), quarantine.read()
+    delivered = "struct(price_eur, seat_no, status) AS delivered"
+    rows = STG_ORDERS.apply(raw_orders.dropDuplicates(), "ingested_at", delivered)
+    job.run(Step(rows.withColumn("failed_test", _first_failed_test()), store))
+    return staged.read().drop("batch"), quarantine.read().drop("batch")
 
 
 def keep_latest_orders(job: StreamJob, updates: DataFrame) -> DataFrame:
     """Keep each updated order at its update with the highest id, whenever that arrives."""
-    latest = BatchTable.by_id(job, "latest_orders", "order_id")
+    changed = latest_per_key(STG_ORDERS.apply(updates, "update_id", "ingested_at"), "order_id")
+    job.run(Step(changed, latest_orders(job).store, "update"))
+    return latest_orders(job).read()
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        with cached(newest_updates(batch)) as changes:
-            latest.merge(batch_id, changes, latest.partitions_of(changes), newest_updates)
-
-    job.run(STG_ORDERS.apply(updates, "update_id", "ingested_at"), store)
-    return latest.read()
 
-
-def newest_updates(updates: DataFrame) -> DataFrame:
-    return latest_per_key(updates, "order_id")
+def latest_orders(job: StreamJob) -> MergedTable:
+    return MergedTable(job, "latest_orders", lambda rows: latest_per_key(rows, "order_id"))
 
 
 def keep_daily_metrics(job: StreamJob, raw_orders: DataFrame, trips: DataFrame) -> DataFrame:
     """Keep the order metrics of each service date current.
 
-    Counts and sums add up across batches; active customers don't. So a second table holds each customer
-    once per date, and a date's active customers are its rows there.
+    The first step dates a batch's orders, reading only the trips near their ids, and passes on its sums and its
+    customers per date. The second adds the sums up, and counts a customer only when first seen on a date.
     """
-    metrics = BatchTable(job.table("daily_metrics", "year"), F.year("metric_date"))
-    visitors = BatchTable.by_week(job, "daily_customers", _DAY)
-
-    def add_up(rows: DataFrame) -> DataFrame:
-        days = rows.groupBy("metric_date").agg(F.max("dau").alias("dau"), *totals(*_SUMMED))
-        return days.select("*", cancellation_rate())
-
-    def store(orders: DataFrame, batch_id: int) -> None:
-        demand = Demand.from_staging(orders, within_key_range(trips, orders, "trip_id"))
-        with cached(demand.totals(_DAY)) as days:
-            weeks = visitors.partitions_of(days)
-            visitors.append_unseen(batch_id, demand.visits(_DAY).distinct(), weeks, ["customer_id", _DAY])
-            active = visitors.read(weeks).groupBy(_DAY).agg(F.count("*").alias("dau"))
-            gains = join_null_safe(days, active, [_DAY]).fillna(0, "dau").withColumnRenamed(_DAY, "metric_date")
-            metrics.merge(batch_id, gains, metrics.partitions_of(days.withColumnRenamed(_DAY, "metric_date")), add_up)
-
-    job.run(STG_ORDERS.apply(raw_orders).select("customer_id", "trip_id", "order_status", "price_eur"), store)
+    dated, metrics = BatchFolders(job, "dated_orders"), job.table("daily_metrics")
+
+    def sums_and_visits(orders: DataFrame, their_trips: DataFrame) -> DataFrame:
+        demand = Demand.from_staging(orders, their_trips)
+        return demand.totals(_DAY).unionByName(demand.visits(_DAY).distinct(), allowMissingColumns=True)
+
+    def date_orders(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            dated.store(sums_and_visits(batch, within_id_ranges(trips, batch, "trip_id")), batch_id)
+
+    def store_days(changed: DataFrame, batch_id: int) -> None:
+        merge_into(metrics, changed.select("*", cancellation_rate()), ["metric_date"])
+
+    orders = STG_ORDERS.apply(raw_orders).select("customer_id", "trip_id", "order_status", "price_eur")
+    passed_on = dated.stream(sums_and_visits(orders, trips).schema)
+    first_visits = passed_on.select(_DAY, "customer_id").dropna(subset="customer_id").dropDuplicates()
+    gains = passed_on.where("customer_id IS NULL").unionByName(first_visits, allowMissingColumns=True)
+    days = gains.groupBy(F.col(_DAY).alias("metric_date")).agg(F.count("customer_id").alias("dau"), *totals(*_SUMMED))
+    job.run(Step(orders, date_orders), Step(days, store_days, "update"))
     return metrics.read()
 
 

@@ -48,11 +48,11 @@ def stream_trip_occupancy(
 ) -> DataFrame:
     """Track seats sold and overbooking per trip as orders are booked, cancelled or moved.
 
-    The updates apply on top of the raw orders as they stand when the stream first starts.
+    An order's newest update replaces its raw rows, whichever of them arrives first.
     """
     job = StreamJob("trip_occupancy", data_dir, Lake(spark, output_dir), pace)
-    star = Star.from_raw(spark, data_dir)
-    return trips.keep_occupancy(job, job.read("order_updates"), star["stg_orders"], star["fct_trips"])
+    supply = Star.from_raw(spark, data_dir)["fct_trips"]
+    return trips.keep_occupancy(job, job.read("order_updates"), job.read("raw_orders"), supply)
 
 
 def stream_orders_awaiting_trip(

@@ -4,15 +4,25 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
+from cabinmart.runtime import sql_defaults
 from cabinmart.sources.lake import Lake
 from cabinmart.sources.schemas import INPUT_SCHEMAS
 from cabinmart.sources.tables import Table
 
 # By default, Spark silently skips a new file whose modification time lies a week behind the newest one.
-_ANY_AGE = "36500d"
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -29,6 +39,14 @@ class Pace:
 UNTIL_CAUGHT_UP = Pace()
 
 
+class Step(NamedTuple):
+    """A stream, and what takes each of its batches with its number. After a stop, the last batch may come again."""
+
+    stream: DataFrame
+    store: Callable[[DataFrame, int], None]
+    output_mode: str = "append"
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """Where a stream reads from, and where it keeps its tables and its checkpoint."""
@@ -40,7 +58,7 @@ class StreamJob:
 
     def read(self, input_table: str) -> DataFrame:
         """An input table as a stream of its files, oldest first."""
-        options = {"maxFilesPerTrigger": self.pace.files_per_batch, "maxFileAge": _ANY_AGE}
+        options = {"maxFilesPerTrigger": self.pace.files_per_batch, **ANY_FILE_AGE}
         reader = self.lake.spark.readStream.schema(INPUT_SCHEMAS[input_table]).options(**options)
         # A plain path has to be a folder. As a pattern it may also be a single file.
         return reader.parquet(f"{self.data_dir}/{{{input_table}.parquet}}")
@@ -48,18 +66,24 @@ class StreamJob:
     def table(self, name: str, *partition_by: str) -> Table:
         return self.lake.table(f"streams/{self.name}", name, *partition_by)
 
-    def run(self, stream: DataFrame, store: Callable[[DataFrame, int], None], output_mode: str = "append") -> None:
-        """Hand each batch and its number to `store`. After a stop, the last batch may come again."""
-        seconds = self.pace.poll_seconds
-        trigger = {"processingTime": f"{seconds} seconds"} if seconds else {"availableNow": True}
-        query = (
-            stream.writeStream.outputMode(output_mode)
-            .option("checkpointLocation", self.lake.path("streams", self.name, "_checkpoint"))
-            .trigger(**trigger)
-            .foreachBatch(store)
-            .start()
-        )
+    def run(self, *steps: Step) -> None:
+        """Run steps that feed each other: in turn until each has caught up or, when polling, side by side."""
+        queries = []
         try:
-            query.awaitTermination()
+            for number, step in enumerate(steps):
+                queries.append(self._start(number, step))
+                if not self.pace.poll_seconds:
+                    queries[-1].awaitTermination()
+            while not any(query.awaitTermination(1) for query in queries):
+                pass
         finally:
-            query.stop()
+            for query in queries:
+                query.stop()
+
+    def _start(self, number: int, step: Step) -> StreamingQuery:
+        seconds = self.pace.poll_seconds
+        trigger = {"processingTime": f"{seconds} seconds"} if seconds else {"availableNow": True}
+        checkpoint = self.lake.path("streams", self.name, "_checkpoints", str(number))
+        writer = step.stream.writeStream.outputMode(step.output_mode).option("checkpointLocation", checkpoint)
+        with sql_defaults(self.lake.spark, _STATE_ON_DISK):
+            return writer.trigger(**trigger).foreachBatch(step.store).start()

@@ -2,72 +2,91 @@
 
 from __future__ import annotations
 
-from functools import partial
+import sys
+from collections import Counter
+from collections.abc import Callable, Iterator
 
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from cabinmart.functions.clock import hours_between
-from cabinmart.functions.measures import holds_seat, ratio, totals
+from cabinmart.functions.measures import holds_seat, or_zero, ratio
 from cabinmart.models.staging import STG_ORDERS
-from cabinmart.operators.joins import with_keys_in, within_key_range
-from cabinmart.runtime import cached
-from cabinmart.streaming.orders import newest_updates
-from cabinmart.streaming.runner import StreamJob
-from cabinmart.streaming.state import OPENING_BATCH, BatchTable
+from cabinmart.operators.joins import join_summary
+from cabinmart.operators.merge import latest_per_key
+from cabinmart.streaming.runner import Step, StreamJob
+from cabinmart.streaming.sinks import OPENING_BATCH, BatchFolders, MergedTable
 
+# Executors receive the two state functions with the task, so they don't need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-def keep_occupancy(job: StreamJob, updates: DataFrame, orders: DataFrame, trips: DataFrame) -> DataFrame:
-    """Keep the seats sold per trip current as order updates come on top of the staged `orders`.
+# Ids that differ only in so many low bits share an entry of the state store, and so one call of Python.
+_BLOCK_BITS = 8
 
-    An update that is newer than all before it gives back the seats its order held and may take one, so a
-    batch changes counts instead of recounting trips. `trips` are trip fact rows, and give the capacity.
+# What the two state functions keep and what they return.
+_HELD_SEATS = "orders array<long>, updated array<boolean>, updates array<long>, trips array<long>, seats array<long>"
+_SEAT_MOVES = "trip_id long, seats long"
+_ARRIVALS = "trips array<long>, arrivals array<string>, awaited array<long>"
+_WAITING_NEWS = "trip_id long, order_id string, order_ingested_at string, trip_ingested_at string"
+
+
+def keep_occupancy(job: StreamJob, updates: DataFrame, raw_orders: DataFrame, trips: DataFrame) -> DataFrame:
+    """Keep the seats sold per trip current from the streams of raw orders and of their updates.
+
+    The first step remembers what each order holds, and turns its rows into seats taken and given back. The second
+    adds these up per trip. `trips` are trip fact rows, and give the capacities when the stream first starts.
     """
-    opening = BatchTable.by_id(job, "opening_seats", "order_id")
-    latest = BatchTable.by_id(job, "latest_seats", "order_id")
-    occupancy = BatchTable.by_id(job, "occupancy", "trip_id")
-    seated_trip = F.when(holds_seat(), F.col("trip_id")).alias("trip_id")
+    moves, occupancy = BatchFolders(job, "seat_moves"), MergedTable(job, "occupancy", _occupied_trips)
+    if not moves.folder(OPENING_BATCH).exists():
+        moves.store(trips.select("trip_id", "max_seats").dropna(), OPENING_BATCH)
+
+    orders = STG_ORDERS.apply(updates.unionByName(raw_orders, allowMissingColumns=True), "update_id").select(
+        "order_id",
+        F.col("update_id").isNotNull().alias("is_update"),
+        *(or_zero(name).alias(name) for name in ("update_id", "trip_id")),
+        or_zero((holds_seat() & F.col("trip_id").isNotNull()).cast("bigint")).alias("seats"),
+    )
+    moved = _with_state(orders.dropna(subset="order_id"), "order_id", _move_seats, _SEAT_MOVES, _HELD_SEATS)
+    for_good = orders.where("order_id IS NULL AND seats > 0").select(moved.columns)
 
-    def count_seats(batch_id: int, seats: DataFrame) -> None:
-        if occupancy.has_batch(batch_id):
-            return
-        with cached(seats.dropna(subset="trip_id").groupBy("trip_id").agg(F.sum("seats").alias("seats_sold"))) as gains:
-            nearby_trips = within_key_range(trips, gains, "trip_id")
-            capacity = nearby_trips.groupBy("trip_id").agg(F.max("max_seats").alias("max_seats"))
-            changes = gains.join(capacity, "trip_id", "left")
-            occupancy.merge(batch_id, changes, occupancy.partitions_of(gains), _occupancy)
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        with cached(newest_updates(batch)) as changes:
-            touched = latest.partitions_of(changes)
-            earlier = latest.read(touched) if latest.exists() else changes.where(F.lit(False))
-            # The counts go first: they need the earlier updates, and a repeated batch skips them.
-            count_seats(batch_id, _seat_changes(changes, earlier, opening.read(touched)))
-            latest.merge(batch_id, changes, touched, newest_updates)
-
-    opening.append(OPENING_BATCH, orders.select("order_id", seated_trip).dropna(subset="trip_id"))
-    count_seats(OPENING_BATCH, opening.read().withColumn("seats", F.lit(1)))
-    job.run(STG_ORDERS.apply(updates, "update_id").select("order_id", "update_id", seated_trip), store)
+    sold = moves.stream("trip_id bigint, seats bigint, max_seats int").groupBy("trip_id")
+    sold = sold.agg(or_zero(F.sum("seats")).alias("seats_sold"), F.max("max_seats").alias("max_seats"))
+    job.run(Step(moved.unionByName(for_good), moves.store), Step(sold, occupancy.store, "update"))
     return occupancy.read()
 
 
-def _seat_changes(changes: DataFrame, earlier: DataFrame, opening: DataFrame) -> DataFrame:
-    """`trip_id` and `seats`: 1 for each seat that the changes take and -1 for each they give back."""
-    previous = earlier.withColumnsRenamed({"update_id": "previous_update_id", "trip_id": "previous_trip_id"})
-    is_first = F.col("previous_update_id").isNull()
-    is_newer = F.col("update_id") > F.col("previous_update_id")
-    effective = changes.join(previous, "order_id", "left").where(is_first | is_newer)
-    moved = effective.selectExpr("stack(2, trip_id, 1, previous_trip_id, -1) AS (trip_id, seats)")
-    replaced = with_keys_in(opening, effective.where(is_first), "order_id")
-    return moved.unionByName(replaced.select("trip_id", F.lit(-1).alias("seats")))
+def _move_seats(block: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """An order holds the seats of all its raw rows until its first update, and then that of its newest."""
+    orders: dict[int, tuple[tuple[bool, int], Counter]] = {}
+    moves = Counter()
+
+    def take(order_id: int, is_update: bool, update_id: int, trip_id: int, seats: int, *_) -> None:
+        version, held = orders.setdefault(order_id, ((False, 0), Counter()))
+        if (is_update, update_id) > version:
+            moves.subtract(held)
+            orders[order_id] = (is_update, update_id), Counter()
+        elif version != (False, 0):
+            return
+        orders[order_id][1][trip_id] += seats
+        moves[trip_id] += seats
 
+    for row in zip(*(state.getOption or ())):
+        take(*row)
+    moves.clear()
+    for chunk in chunks:
+        for row in chunk.itertuples(index=False, name=None):
+            take(*row)
+    rows = [(order_id, *version, *seats) for order_id, (version, held) in orders.items() for seats in held.items()]
+    state.update(tuple(map(list, zip(*rows))))
+    yield pd.DataFrame([move for move in moves.items() if move[1]], columns=["trip_id", "seats"], dtype="int64")
 
-def _occupancy(seats: DataFrame) -> DataFrame:
-    trips = seats.groupBy("trip_id").agg(*totals("seats_sold"), F.max("max_seats").alias("max_seats"))
+
+def _occupied_trips(counts: DataFrame) -> DataFrame:
     rate = ratio("seats_sold", "max_seats")
-    return trips.where(F.col("seats_sold") > 0).withColumns(
-        {"booked_occupancy_rate": rate, "overbooked": F.coalesce(rate > 1, F.lit(False))}
-    )
+    occupied = latest_per_key(counts, "trip_id", "batch").where(F.col("seats_sold") > 0)
+    return occupied.withColumns({"booked_occupancy_rate": rate, "overbooked": F.coalesce(rate > 1, F.lit(False))})
 
 
 def watch_waiting_orders(
@@ -76,30 +95,53 @@ def watch_waiting_orders(
     """Keep a table of the orders whose trip came too late ('late_trip') or hasn't come yet ('no_trip').
 
     A trip may come any time before its orders, so a join of the two streams would have to hold both for
-    ever. This holds one arrival time per trip, and an order only while it is an alert: further rows can
-    move an arrival only earlier, so an order that is in time stays so.
+    ever. The state here is one arrival time per trip, and an order is stored only if it is an alert: further
+    rows can move an arrival only earlier, so an order that is in time stays so.
     """
-    arrivals = BatchTable.by_id(job, "trip_arrivals", "trip_id")
-    alerts = BatchTable.by_id(job, "alerts", "trip_id")
     ordered, arrived = F.col("order_ingested_at"), F.col("trip_ingested_at")
+    deadline = F.timestamp_add("MICROSECOND", F.lit(round(max_wait_hours * 3600e6)), ordered)
 
-    def earliest(trips: DataFrame) -> DataFrame:
-        return trips.groupBy("trip_id").agg(F.min(arrived).alias("trip_ingested_at"))
-
-    def still_alerts(orders: DataFrame, known_trips: DataFrame) -> DataFrame:
-        overdue = arrived.isNull() | (hours_between(ordered, arrived) > max_wait_hours)
+    def still_alerts(rows: DataFrame) -> DataFrame:
+        arrivals = rows.groupBy("trip_id").agg(F.min(arrived).alias("trip_ingested_at"))
+        matched = join_summary(rows.where(ordered.isNotNull()).drop("trip_ingested_at"), arrivals, "trip_id")
         outcome = F.when(arrived.isNull(), "no_trip").otherwise("late_trip").alias("outcome")
-        matched = orders.drop("trip_ingested_at").join(known_trips, "trip_id", "left")
-        return matched.where(overdue).select("order_id", "trip_id", ordered, arrived, outcome)
+        overdue = matched.where(arrived.isNull() | (arrived > deadline))
+        return overdue.select("order_id", "trip_id", ordered, arrived, outcome)
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            touched = alerts.partitions_of(batch)
-            arrivals.merge(batch_id, batch.where(arrived.isNotNull()), touched, earliest)
-            judge = partial(still_alerts, known_trips=arrivals.read(touched))
-            alerts.merge(batch_id, batch.where(ordered.isNotNull()), touched, judge)
-
-    orders = raw_orders.select("order_id", "trip_id", F.col("ingested_at").alias("order_ingested_at"))
+    orders = raw_orders.select("trip_id", "order_id", F.col("ingested_at").alias("order_ingested_at"))
     trips = raw_trips.select("trip_id", F.col("ingested_at").alias("trip_ingested_at"))
-    job.run(orders.unionByName(trips, allowMissingColumns=True).dropna(subset="trip_id"), store)
+    events = orders.unionByName(trips, allowMissingColumns=True).dropna(subset="trip_id")
+    # As text, times still sort right, and pandas can't round a long id in a column with nulls.
+    texts = (column.cast("string") for column in (F.col("order_id"), ordered, arrived, deadline))
+    as_text = events.select("trip_id", *texts).toDF(*events.columns, "deadline")
+    news = _with_state(as_text, "trip_id", _await_trips, _WAITING_NEWS, _ARRIVALS)
+
+    alerts = MergedTable(job, "alerts", still_alerts)
+    job.run(Step(news.select(*(F.col(field.name).cast(field.dataType) for field in events.schema)), alerts.store))
     return alerts.read()
+
+
+def _await_trips(block: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Pass on the orders that aren't known to be in time, and each earlier arrival of a trip that has such orders."""
+    trip_ids, times, awaited = state.getOption or ((), (), ())
+    arrivals, awaited = dict(zip(trip_ids, times)), set(awaited)
+    for chunk in chunks:
+        rows, news = list(chunk.itertuples(index=False, name=None)), []
+        for trip_id, _, _, arrived, *_ in rows:
+            if isinstance(arrived, str) and (trip_id not in arrivals or arrived < arrivals[trip_id]):
+                arrivals[trip_id] = arrived
+                if trip_id in awaited:
+                    news.append((trip_id, None, None, arrived))
+        for trip_id, order_id, ordered, _, deadline, _ in rows:
+            if isinstance(ordered, str) and (trip_id not in arrivals or arrivals[trip_id] > deadline):
+                awaited.add(trip_id)
+                news.append((trip_id, order_id, ordered, arrivals.get(trip_id)))
+        if news:
+            yield pd.DataFrame(news, columns=chunk.columns[:4])
+    state.update((list(arrivals), list(arrivals.values()), list(awaited)))
+
+
+def _with_state(rows: DataFrame, key: str, follow: Callable, result: str, state: str) -> DataFrame:
+    """Apply a state function to each block of neighbouring ids. Its rows end with one more column, the block."""
+    blocks = rows.withColumn("block", F.shiftright(key, _BLOCK_BITS)).groupBy("block")
+    return blocks.applyInPandasWithState(follow, result, state, "append", GroupStateTimeout.NoTimeout)

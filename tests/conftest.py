@@ -9,7 +9,7 @@ from unittest.mock import patch
 import pytest
 
 from cabinmart.session import build_session
-from cabinmart.sources.tables import Table
+from cabinmart.sources.files import Location
 from tests.market import awkward_market, clean_market, write_tables
 
 
@@ -56,14 +56,14 @@ def stop_before_publishing():
 
     @contextmanager
     def stopping(table_name, after_publications=0):
-        publish, calls = Table.publish, itertools.count()
+        move, calls = Location.move_to, itertools.count()
 
-        def publish_or_stop(table, version):
-            if table.path.endswith(f"/{table_name}") and next(calls) >= after_publications:
+        def move_or_stop(source, target):
+            if f"/{table_name}/" in target.uri and next(calls) >= after_publications:
                 raise OSError("stopped for the test")
-            return publish(table, version)
+            move(source, target)
 
-        with patch.object(Table, "publish", publish_or_stop), pytest.raises(Exception, match="stopped for the test"):
+        with patch.object(Location, "move_to", move_or_stop), pytest.raises(Exception, match="stopped for the test"):
             yield
 
     return stopping

@@ -10,7 +10,7 @@ from cabinmart.analytics import queries
 from cabinmart.sources.lake import Lake
 from tests import brute_force
 from tests.compare import assert_same_rows, by_key, sql_rows
-from tests.market import CITIES, at, order, trip, write_tables
+from tests.market import CITIES, add_file, at, order, trip, write_tables
 
 
 @pytest.fixture(params=["awkward_dir", "small_dir"])
@@ -68,6 +68,16 @@ def test_active_customer_estimates_are_within_five_percent(spark, medium_dir, ou
     assert sketches.count() == len({day for day, _ in orders})
 
 
+def test_sketches_are_renewed_by_date_and_answer_without_any_orders(spark, clean_dir, output_dir):
+    queries.active_customers_approx(spark, clean_dir, output_dir)
+    add_file(clean_dir, "raw_orders", [order(6, 8, 1), order(7, 9, 2)])
+
+    queries.active_customers_approx(spark, clean_dir, output_dir, first_date=at("2025-07-24").date())
+
+    estimates = queries.estimate_active_customers(spark, output_dir).where("grain = 'all'")
+    assert rows_of(estimates["orders", "active_customers_estimate"]) == [(6, 4)]
+
+
 @pytest.mark.parametrize("tables", ["awkward_dir", "medium_dir"])
 def test_price_quantiles_are_real_prices_of_nearly_the_right_rank(spark, request, tables):
     data_dir = request.getfixturevalue(tables)

@@ -9,12 +9,17 @@ from pathlib import Path
 
 import pytest
 
-from cabinmart.plans.queries import extracts_to_growth_metrics, ingest_daily_extracts, load_order_extracts
+from cabinmart.plans.queries import (
+    extracts_to_growth_metrics,
+    ingest_daily_extracts,
+    load_order_extracts,
+    release_held_runs,
+)
 from cabinmart.sources.lake import MARTS, Lake
 from cabinmart.sources.landing import LandingZone, read_records
 from cabinmart.sources.schemas import AEROPLANE_MODELS
 from tests.compare import assert_matches_sql, assert_same_rows, by_key, rows_of, sql_rows
-from tests.market import SOURCE_BY_NAME, at, awkward_market, expected_columns, extract, write_tables
+from tests.market import SOURCE_BY_NAME, add_file, at, awkward_market, expected_columns, extract, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -34,6 +39,7 @@ def test_every_file_is_landed_once_and_unchanged(spark, ingested):
     delivered = {file_id: (run, text) for file_id, _, _, run, _, text in awkward_market()["extract_files"]}
     assert by_key(landed, "file_id", "run_id", "csv_text") == delivered
     assert Path(ingested.path("landing/source=order/ingestion_date=2025-08-01/run_id=broken")).is_dir()
+    assert list(Path(ingested.root).glob("landing/*/*/run_id=manual__2025-08-02T06%3A00%3A00+00%3A00"))
 
 
 def test_one_bad_file_refuses_its_whole_run_and_no_other(ingested):
@@ -105,12 +111,55 @@ def test_a_landed_run_is_never_changed(spark, tmp_path, output_dir, caplog):
     load_order_extracts(spark, write_tables(tmp_path / "first", extract_files=[first]), output_dir)
     landed = landed_files(output_dir)
 
-    resent = write_tables(tmp_path / "second", extract_files=[first, extract(2, "order", "2,1,1,10,1B,Booked")])
+    second = extract(2, "order", "2,1,1,10,1B,Booked")
+    resent = write_tables(tmp_path / "second", extract_files=[first, second])
     orders = load_order_extracts(spark, resent, output_dir)
 
     assert landed_files(output_dir) == landed
     assert by_key(orders, "order_id", "file_id") == {1: 1}
     assert "1 files came after their run was landed" in caplog.text
+    late = Lake(spark, output_dir).table("logs", "late_files").read()
+    assert by_key(late, "file_id", "run_id", "csv_text") == {2: ("daily", second[-1])}
+
+
+def test_one_day_is_ingested_without_opening_the_files_of_another(spark, tmp_path, output_dir):
+    files = [extract(day, "order", f"{day},1,1,10,1A,Booked", day=f"2025-08-0{day}") for day in (1, 2)]
+    data_dir = write_tables(tmp_path / "in", extract_files=files)
+    ingest_daily_extracts(spark, data_dir, output_dir, last_date=date(2025, 8, 1))
+    for file in Path(output_dir).glob("**/ingestion_date=2025-08-01/*/*.parquet"):
+        file.write_text("damaged for the test")
+
+    runs = ingest_daily_extracts(spark, data_dir, output_dir, first_date=date(2025, 8, 2))
+
+    assert by_key(runs, "ingestion_date", "loaded_rows") == {date(2025, 8, 2): 1}
+
+
+def test_an_approval_releases_held_runs_and_backfills_earlier_rows(spark, tmp_path, output_dir, stop_before_publishing):
+    def customers(number, values, *further):
+        declared = [*expected_columns("customer"), *((name, "string", nullable) for name, nullable in further)]
+        header = ",".join(name for name, *_ in declared)
+        return extract(number, "customer", f"{number},,,,{values}", run=f"r{number}", header=header, declared=declared)
+
+    consent = ("Consent Flag", False)
+    files = [
+        customers(1, ", a@b.example", ("EMAIL", True)),
+        customers(2, ",unknown", consent),
+        customers(3, ",yes,19", consent, ("Tax", False)),
+    ]
+    job = (spark, write_tables(tmp_path / "in", extract_files=files), output_dir)
+    with stop_before_publishing("runs", after_publications=1):
+        release_held_runs(*job)
+
+    assert rows_of(release_held_runs(*job)) == [
+        ("customer", 1, "loaded", 1, "Consent Flag", "unknown", True),
+        ("customer", 1, "loaded", 1, "EMAIL", " a@b.example", False),
+        ("customer", 2, "released", 2, "Consent Flag", "unknown", False),
+        ("customer", 2, "released", 2, "EMAIL", None, False),
+    ]
+    add_file(job[1], "extract_files", [customers(4, ",no", consent)])
+    assert by_key(ingest_daily_extracts(*job).where("status != 'loaded'"), "run_id", "status") == {"r3": "held"}
+    stored = Lake(spark, output_dir).table("raw", "raw_customers").read()
+    assert by_key(stored, "customer_id", "consent_flag") == {1: "unknown", 2: "unknown", 4: "no"}
 
 
 def test_dates_can_be_ingested_one_by_one_or_caught_up(spark, tmp_path, output_dir):

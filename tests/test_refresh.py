@@ -92,8 +92,10 @@ def test_a_repair_recomputes_just_the_dates_that_new_loads_touch(stale_mart, dat
     add_file(data_dir, "raw_trips", [trip(3, "2025-01-01 08:00:00", loaded="2025-08-01")])
 
     mart = queries.repair_growth_metrics(*stale_mart, since=date(2025, 8, 1))
+    whole = queries.repair_growth_metrics(*stale_mart, since=RUN_DATE)
 
-    assert orders_by_date(mart) == {None: 1, date(2025, 1, 1): 2, TOO_OLD: 3, OLDEST_RECENT: 1, FUTURE: 1}
+    assert orders_by_date(mart) == {date(2025, 1, 1): 2, TOO_OLD: 3, OLDEST_RECENT: 1, FUTURE: 1}
+    assert_matches_sql(whole.drop("last_run_date"), "growth_metrics_daily", data_dir)
 
 
 def test_catching_up_resumes_at_the_first_unfinished_run(spark, awkward_dir, output_dir, stop_before_publishing):
@@ -104,8 +106,8 @@ def test_catching_up_resumes_at_the_first_unfinished_run(spark, awkward_dir, out
     mart = queries.catch_up_growth_metrics(spark, awkward_dir, output_dir, **runs)
 
     assert_matches_sql(mart, "growth_metrics_catch_up", awkward_dir)
-    versions = Lake(spark, output_dir).model("growth_metrics_daily").history()
-    assert [version.notes["finished_run_date"] for version in versions] == [f"2025-07-{day}" for day in range(27, 32)]
+    published = Lake(spark, output_dir).model("growth_metrics_daily").current()
+    assert (published.number, published.notes["finished_run_date"]) == (5, "2025-07-31")
 
 
 @pytest.mark.parametrize(("failures", "succeeds"), [(3, True), (4, False)])
@@ -124,6 +126,7 @@ def test_only_the_order_partitions_inside_the_lookback_are_rewritten(
 ):
     table = Lake(spark, output_dir).model("fct_orders")
     queries.refresh_recent_orders(spark, data_dir, output_dir, run_date=date(2025, 7, 30))
+    first = table.current()
     add_late_orders(data_dir)
     with stop_before_publishing("fct_orders"):
         queries.refresh_recent_orders(spark, data_dir, output_dir, run_date=RUN_DATE)
@@ -131,7 +134,7 @@ def test_only_the_order_partitions_inside_the_lookback_are_rewritten(
     for _ in range(2):
         fact = queries.refresh_recent_orders(spark, data_dir, output_dir, run_date=RUN_DATE)
         assert rows_of(fact.select("order_id")) == [(0,), (1,), (2,), (3,), (11,), (12,)]
-    assert untouched_dates(table) == {TOO_OLD, None}
+    assert untouched_dates(table, first) == {TOO_OLD, None}
 
 
 @pytest.mark.parametrize("fact", ["fct_orders", "fct_trips"])
@@ -145,20 +148,67 @@ def test_updates_merge_day_by_day_despite_a_stop(spark, tmp_path, output_dir, st
     later["order_updates"].append((8, *order(4, 4, 100, "310", "Booked", loaded="2025-08-06")))
     data_dir = write_tables(tmp_path / "in", **tables)
     merge(spark, data_dir, output_dir)
+    table = Lake(spark, output_dir).model(fact)
+    first = table.current()
     for name, rows in later.items():
         add_file(data_dir, name, rows)
 
     with stop_before_publishing(fact):
-        merge(spark, data_dir, output_dir, since=second_day)
-    merged = merge(spark, data_dir, output_dir, since=second_day)
+        merge(spark, data_dir, output_dir)
+    merged = merge(spark, data_dir, output_dir)
 
     assert_matches_sql(merged, f"{fact}_upsert", data_dir)
+    assert {date(2025, 4, day) for day in range(2, 31)} <= untouched_dates(table, first)
+    folders = table.current().folders
     assert_same_rows(merge(spark, data_dir, output_dir), merged)
-    assert {date(2025, 4, day) for day in range(2, 31)} <= untouched_dates(Lake(spark, output_dir).model(fact))
-
-
-def untouched_dates(table):
-    """The service dates whose files are still those of the table's first version."""
-    first, *_, last = table.history()
+    assert table.current().folders == folders
+
+
+def test_builds_merges_and_nightly_runs_share_one_lasting_warehouse(spark, data_dir, output_dir):
+    job = (spark, data_dir, output_dir)
+    add_file(data_dir, "raw_orders", [order(None, 1, 0), order(None, 1, 2)])
+    add_file(data_dir, "raw_trips", [trip(None, "2025-01-01 08:00:00")])
+    queries.build_warehouse(*job, changed=["fct_orders", "fct_trips"])
+    changes = [order(0, 1, 2, "100", "Booked"), order(1, 1, 0), order(2, 1, 2, "100", "Cancelled")]
+    add_file(data_dir, "order_updates", [(number, *change) for number, change in enumerate(changes)])
+    expected = {0: (FUTURE, "BOOKED"), 1: (TOO_OLD, "FINISHED"), 2: (FUTURE, "CANCELLED"), 3: (None, "FINISHED")}
+
+    def orders_in(fact):
+        return by_key(fact, "order_id", "order_service_date", "order_status")
+
+    assert orders_in(queries.fct_orders_upsert(*job)) == expected
+    assert by_key(queries.fct_trips_upsert(*job), "trip_id", "total_orders") == {0: 2, 1: 0, 2: 3}
+    assert orders_in(queries.refresh_recent_orders(*job, run_date=RUN_DATE)) == expected
+    mart = queries.refresh_growth_metrics(*job, run_date=RUN_DATE)
+    assert by_key(mart, "metric_date", "cancelled_orders")[FUTURE] == 1
+
+    # This update has the load time of those that were merged already.
+    add_file(data_dir, "order_updates", [(9, *order(3, 1, 1))])
+    assert orders_in(queries.fct_orders_upsert(*job)) == expected | {3: (OLDEST_RECENT, "FINISHED")}
+
+
+def test_a_merged_cancellation_reaches_the_mart_despite_a_stop(spark, data_dir, output_dir, stop_before_publishing):
+    job = (spark, data_dir, output_dir)
+    changes = [
+        (5, *order(2, 1, 2, "100", "Cancelled", loaded="2025-08-01")),
+        (4, *order(2, 1, 2, "100", "Booked", loaded="2025-08-02")),
+        (6, *order(7, 2, 2, "30", "Booked", loaded="2025-08-02")),
+    ]
+    add_file(data_dir, "order_updates", changes)
+
+    def run(day):
+        mart = queries.take_updates(*job, run_date=date(2025, 8, day))
+        return by_key(mart, "metric_date", "orders", "gross_booking_value_eur", "last_run_date")
+
+    untouched = dict.fromkeys([None, TOO_OLD, OLDEST_RECENT], (1, 100, None))
+    assert run(1) == {**untouched, FUTURE: (1, 0, date(2025, 8, 1))}
+    with stop_before_publishing("fct_trips"):
+        run(2)
+    assert run(2) == {**untouched, FUTURE: (2, 30, date(2025, 8, 2))}
+
+
+def untouched_dates(table, first):
+    """The service dates whose files are still those of an earlier version."""
+    last = table.current()
     kept = replace(last, folders=[folder for folder in last.folders if folder in first.folders])
     return {day for (day,) in rows_of(table.read(kept).select(table.partition_by))}

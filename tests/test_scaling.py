@@ -8,8 +8,11 @@ import pytest
 from cabinmart.analytics import queries as analytics
 from cabinmart.cli import JOBS
 from cabinmart.models.star import Star
+from cabinmart.operators.joins import within_id_ranges
 from cabinmart.plans.fact_refresh import for_service_dates
 from cabinmart.quality.queries import orders_missing_customer
+from cabinmart.quality.report import run_tests
+from cabinmart.quality.suites import MART_TESTS
 from cabinmart.sources.inputs import Inputs
 from cabinmart.sources.lake import MARTS
 from tests.compare import assert_same_rows, by_key, sql_rows
@@ -99,3 +102,15 @@ def test_a_lookback_reaches_the_scan_of_the_orders(spark, awkward_dir, plan_of):
     star = for_service_dates(Inputs.open(spark, awkward_dir), at("2025-07-24").date(), None)
 
     assert "GreaterThanOrEqual(trip_id,5), LessThanOrEqual(trip_id,9)" in plan_of(star["stg_orders"])
+
+
+def test_one_moved_old_trip_adds_only_its_own_ids_to_the_scan(spark):
+    trips = spark.range(900_000, 901_000).union(spark.range(7, 8)).toDF("trip_id")
+
+    assert within_id_ranges(spark.range(10**6).toDF("trip_id"), trips, "trip_id").count() == 1001
+
+
+def test_the_tests_of_a_mart_derive_it_once(spark, awkward_dir, plan_of):
+    rules = [rule for rule in MART_TESTS if rule.model == "fct_orders"]
+
+    assert plan_of(run_tests(Star.from_raw(spark, awkward_dir), rules)).count("raw_orders.parquet") == 1

@@ -4,24 +4,27 @@ import os
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from cabinmart.functions.measures import totals
+from cabinmart.operators.merge import latest_per_key
 from cabinmart.sources.lake import Lake
 from cabinmart.streaming import queries
+from cabinmart.streaming.orders import latest_orders
 from cabinmart.streaming.runner import Pace, StreamJob
-from cabinmart.streaming.state import IDS_PER_RANGE, BatchTable
+from cabinmart.streaming.sinks import BatchFolders, MergedTable
 from tests.compare import assert_matches_sql, by_key, rows_of
 from tests.market import add_file, at, awkward_market, order, trip, write_tables
 
 # Each stream with the inputs that it follows and the tables that a batch writes, in the order of writing.
 STREAMS = {
     "stream_stage_orders": (["raw_orders"], ["staged", "quarantine"]),
-    "stream_order_upsert": (["order_updates"], ["latest_orders"]),
-    "stream_daily_order_metrics": (["raw_orders"], ["daily_customers", "daily_metrics"]),
-    "stream_trip_occupancy": (["order_updates"], ["occupancy", "latest_seats"]),
-    "stream_orders_awaiting_trip": (["raw_orders", "raw_trips"], ["trip_arrivals", "alerts"]),
+    "stream_order_upsert": (["order_updates"], ["latest_orders_changes"]),
+    "stream_daily_order_metrics": (["raw_orders"], ["dated_orders", "daily_metrics"]),
+    "stream_trip_occupancy": (["order_updates", "raw_orders"], ["seat_moves", "occupancy_changes"]),
+    "stream_orders_awaiting_trip": (["raw_orders", "raw_trips"], ["alerts_changes"]),
     "stream_freshness_gaps": (["raw_orders"], ["gaps"]),
     "stream_order_volume_windows": (["raw_orders"], ["windows"]),
 }
@@ -58,8 +61,8 @@ def test_redeliveries_in_later_batches_are_dropped_and_invalid_rows_kept_aside(s
     queries.stream_stage_orders(spark, data_dir, output_dir, pace=Pace(files_per_batch=1))
 
     job = StreamJob("stage_orders", data_dir, Lake(spark, output_dir))
-    assert rows_of(job.table("staged").read().select("delivered.price_eur")) == [("120",), ("120.00",)]
-    quarantined = job.table("quarantine").read().select("delivered.price_eur", "failed_test")
+    assert rows_of(BatchFolders(job, "staged").read().select("delivered.price_eur")) == [("120",), ("120.00",)]
+    quarantined = BatchFolders(job, "quarantine").read().select("delivered.price_eur", "failed_test")
     assert rows_of(quarantined) == [("n/a", "customer_id_null")]
 
 
@@ -74,11 +77,12 @@ def test_a_file_that_was_written_long_before_it_arrived_is_not_skipped(spark, tm
 
 def test_a_polling_stream_takes_new_files_until_it_is_stopped(spark, tmp_path, output_dir):
     data_dir = write_tables(tmp_path / "in", order_updates=[(1, *order(1, 1, 1))])
-    latest = StreamJob("order_upsert", data_dir, Lake(spark, output_dir)).table("latest_orders")
+    job = StreamJob("order_upsert", data_dir, Lake(spark, output_dir))
+    stored, latest = job.table("latest_orders"), latest_orders(job)
 
     def wait_for(updates):
         deadline = time.monotonic() + 120
-        while not (latest.exists() and by_key(latest.read(), "order_id", "update_id") == updates):
+        while not (stored.exists() and by_key(latest.read(), "order_id", "update_id") == updates):
             assert time.monotonic() < deadline and not running.done()
             time.sleep(0.5)
 
@@ -120,19 +124,47 @@ def test_an_alert_is_withdrawn_when_the_trip_turns_out_to_have_been_in_time(spar
     assert alerts_after(trip(1, None, loaded="2025-06-02 00:00:00")) == []
 
 
-def test_a_batch_is_stored_once_and_rewrites_only_its_partitions(spark, output_dir):
-    table = BatchTable.by_id(StreamJob("counts", "unused", Lake(spark, output_dir)), "ids", "id")
+@pytest.mark.parametrize("name", list(STREAMS)[:5])
+def test_a_small_batch_after_a_large_one_reads_and_writes_few_rows(spark, tmp_path, output_dir, name):
+    def deliver(ids, loaded):
+        orders = [order(number, number, number, loaded=loaded) for number in ids]
+        add_file(data_dir, "raw_orders", orders)
+        add_file(data_dir, "order_updates", [(10**9 // len(ids) + row[0], *row[:2], 7, *row[3:]) for row in orders])
 
-    def add(batch_id, *ids):
-        rows = spark.createDataFrame([(number, 1) for number in ids], "id bigint, seen bigint")
-        table.merge(batch_id, rows, table.partitions_of(rows), lambda both: both.groupBy("id").agg(*totals("seen")))
+    data_dir = write_tables(tmp_path / "in")
+    for first in range(0, 6000, 200):
+        add_file(data_dir, "raw_trips", [trip(first + step, "2025-07-01 08:00:00") for step in range(200)])
+    deliver(range(6000), "2025-05-01")
+    getattr(queries, name)(spark, data_dir, output_dir)
+    deliver([1, 3000, 5999], "2025-05-02")
+    files, read = set(Path(output_dir).rglob("*.parquet")), rows_read_so_far(spark)
 
-    add(0, 1, IDS_PER_RANGE)
-    add(1, IDS_PER_RANGE)
-    add(1, IDS_PER_RANGE)
+    result = getattr(queries, name)(spark, data_dir, output_dir)
 
-    assert by_key(table.read(), "id", "seen") == {1: 1, IDS_PER_RANGE: 2}
-    first, second = table.table.history()
-    assert len(set(first.folders) & set(second.folders)) == 1
+    assert sum(rows for stage, rows in rows_read_so_far(spark).items() if stage not in read) < 1500
+    assert sum(pq.read_metadata(file).num_rows for file in set(Path(output_dir).rglob("*.parquet")) - files) < 20
+    assert_matches_sql(result, name, data_dir)
+
+
+def rows_read_so_far(spark):
+    """The rows that each recent stage has read from files."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    gateway = spark.sparkContext._gateway
+    stages = context.statusStore().stageList(None, False, False, gateway.new_array(gateway.jvm.double, 0), []).take(100)
+    return {stage.stageId(): stage.inputRecords() for stage in map(stages.apply, range(stages.size()))}
+
+
+def test_changes_are_stored_once_and_merged_when_they_are_as_large_as_the_table(spark, output_dir):
+    job = StreamJob("values", "unused", Lake(spark, output_dir))
+    table = MergedTable(job, "ids", lambda rows: latest_per_key(rows, "id", "batch"))
+
+    def change(batch_id, ids):
+        table.store(spark.range(ids, numPartitions=1).selectExpr("id", f"{batch_id} AS value"), batch_id)
+        return job.table("ids").current().number, by_key(table.read().groupBy("value").count(), "value", "count")
+
+    assert change(0, 5000) == (1, {0: 5000})
+    assert change(1, 3) == change(1, 3) == (1, {0: 4997, 1: 3})
+    assert change(2, 6000) == (2, {2: 6000})
     with pytest.raises(RuntimeError, match="ahead of its stream's checkpoint"):
-        add(0, 1)
+        change(0, 1)

@@ -3,10 +3,10 @@
 from datetime import date
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from cabinmart.operators.merge import apply_updates, merge_into, merge_into_partitions
-from cabinmart.plans.queries import list_unused_folders
 from cabinmart.sources.lake import Lake
 from cabinmart.sources.tables import Table
 from tests.compare import rows_of
@@ -65,16 +65,19 @@ def test_an_empty_table_keeps_its_columns(table, days):
     assert stored.isEmpty()
 
 
-def test_appended_rows_may_add_a_column_but_not_change_one(table, days):
-    table.append(days((1, MONDAY))).append(days((2, MONDAY)).withColumn("channel", F.lit("web")))
+def test_new_partitions_may_add_a_column_but_not_change_one(spark, table, days):
+    table.overwrite_partitions(days((1, MONDAY)))
+    table.overwrite_partitions(days((2, TUESDAY)).withColumn("channel", F.lit("web")))
+    table.overwrite_partitions(days().withColumn("unused", F.lit(1)))
 
-    assert rows_of(table.read()) == [(1, MONDAY, None), (2, MONDAY, "web")]
+    assert rows_of(table.read()) == [(1, MONDAY, None, None), (2, TUESDAY, "web", None)]
+    assert rows_of(spark.sql(table.as_sql())) == rows_of(table.read())
     with pytest.raises(ValueError, match="Column channel is string"):
-        table.append(days((3, MONDAY)).withColumn("channel", F.lit(7)))
+        table.overwrite_partitions(days((3, MONDAY)).withColumn("channel", F.lit(7)))
 
 
 def test_a_partition_is_added_only_once(table, days):
-    table.append_new_partitions(days((1, MONDAY))).append_new_partitions(days((1, MONDAY), (2, TUESDAY)))
+    table.overwrite_partitions(days((1, MONDAY))).overwrite_partitions(days((1, MONDAY), (2, TUESDAY)))
 
     assert rows_of(table.read()) == [(1, MONDAY), (2, TUESDAY)]
 
@@ -90,21 +93,25 @@ def test_replacing_partitions_also_empties_those_without_new_rows(table, days):
         table.replace_partitions(days((5, MONDAY)), after_monday)
 
 
-def test_unused_folders_are_those_that_no_recent_version_and_no_open_draft_needs(spark, output_dir, days):
-    table = Lake(spark, output_dir).table("marts", "visits", "day")
-    (replaced,) = table.replace(days((1, MONDAY))).current().folders
-    (abandoned,) = table.draft(days((2, MONDAY))).folders
-    _, old_tuesday = table.replace(days((3, MONDAY), (4, TUESDAY))).current().folders
-    merge_into_partitions(table, days((5, TUESDAY)), "id")
-    table.draft(days((6, MONDAY)))
+def test_a_plain_read_of_the_folder_never_adds_versions_together(spark, table, days):
+    table.replace(days((1, MONDAY))).replace(days((2, MONDAY)))
 
-    def unused(keep_versions):
-        listed = list_unused_folders(spark, output_dir, keep_versions=keep_versions)
-        return [folder.removeprefix(f"{table.path}/") for (folder,) in rows_of(listed)]
+    with pytest.raises(AnalysisException, match="UNABLE_TO_INFER_SCHEMA"):
+        spark.read.parquet(table.path)
 
-    whole_writes = [folder.split("/")[0] for folder in (replaced, abandoned)]
-    assert unused(2) == whole_writes
-    assert unused(1) == [*whole_writes, old_tuesday]
+
+def test_any_later_publication_switches_a_named_table(spark, output_dir, days, stop_before_publishing):
+    Lake(spark, output_dir).name("shop")
+    table = Lake(spark, output_dir).table("marts", "visits", "day").replace(days((1, MONDAY)))
+    with stop_before_publishing("visits"):
+        table.replace(days((2, MONDAY)))
+    assert rows_of(spark.table("shop_marts.visits")) == [(1, MONDAY)]
+
+    merge_into_partitions(table, days((3, TUESDAY)), "id")
+
+    assert rows_of(spark.table("shop_marts.visits")) == [(1, MONDAY), (3, TUESDAY)]
+    with pytest.raises(ValueError, match="already published under the prefix shop"):
+        Lake(spark, output_dir).name("other")
 
 
 def test_a_merge_replaces_inserts_and_can_be_repeated(spark, output_dir, days):

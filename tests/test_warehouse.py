@@ -1,5 +1,6 @@
 """Full builds, the release gate, SQL views, trial builds on a sample, and clustering."""
 
+import json
 import random
 from datetime import date
 from urllib.parse import urlparse
@@ -16,7 +17,7 @@ from cabinmart.sources.inputs import Inputs
 from cabinmart.sources.lake import MARTS, MODEL_LAYERS, Lake
 from cabinmart.sources.schemas import RAW_TABLES
 from tests.compare import assert_matches_sql, assert_same_rows, by_key, rows_of, sql_rows
-from tests.market import add_file, awkward_market, customer, order, trip, write_tables
+from tests.market import add_file, at, awkward_market, clean_market, customer, order, trip, write_tables
 
 
 def order_counts(lake):
@@ -80,9 +81,8 @@ def test_sql_views_have_one_schema_per_layer(spark, clean_dir, output_dir):
     queries.build_warehouse(spark, clean_dir, output_dir, changed=models, schema_prefix="flights")
     assert spark.table("flights_marts.fct_orders").count() == 5
     add_file(clean_dir, "raw_orders", [order(6, 1, 2)])
-    queries.refresh_recent_orders(spark, clean_dir, output_dir, run_date=date(2025, 7, 31))
 
-    queries.publish_catalog_views(spark, clean_dir, output_dir, schema_prefix="flights")
+    queries.refresh_recent_orders(spark, clean_dir, output_dir, run_date=date(2025, 7, 31))
 
     for view in ("staging.stg_orders", "marts.fct_orders"):
         assert_matches_sql(spark.table(f"flights_{view}").drop("transformed_at"), view.split(".")[1], clean_dir)
@@ -115,6 +115,40 @@ def test_a_trial_build_is_compared_with_the_published_one(spark, clean_dir, tmp_
     ]
 
 
+def test_a_changed_model_is_rebuilt_apart_on_the_published_models(spark, clean_dir, output_dir):
+    queries.build_warehouse(spark, clean_dir, output_dir)
+    add_file(clean_dir, "raw_aeroplanes", [(1, "Avia", "Duo", at("2025-08-01"))])
+    versions = [Lake(spark, output_dir).model(name).current() for name in MODEL_LAYERS]
+    twice = "SELECT * FROM {current} UNION ALL SELECT * FROM {current} WHERE order_id = 1"
+
+    report = queries.changed_model_build(spark, clean_dir, output_dir, model="fct_orders", definition=twice)
+
+    assert rows_of(report) == [
+        ("fct_orders", 5, 6, 0, 1, 100, 100, 0, 1),
+        ("growth_metrics_daily", 2, 2, 1, 1, 100, 100, 0, 0),
+    ]
+    assert [Lake(spark, output_dir).model(name).current() for name in MODEL_LAYERS] == versions
+
+
+def test_the_newest_document_reaches_the_marts_whenever_it_is_delivered(spark, tmp_path, output_dir):
+    def run(delivery, *documents):
+        data_dir = write_tables(tmp_path / delivery, **clean_market(), model_documents=documents)
+        add_file(data_dir, "raw_aeroplanes", [(None, "Avia", "Unlisted", at("2025-08-01"))])
+        aircraft = queries.documents_to_aircraft_marts(spark, data_dir, output_dir)
+        return rows_of(aircraft.select("aircraft_id", "max_seats", *aircraft.columns[-4:]))
+
+    def document(day, seats):
+        return day, json.dumps({"Avia": {"Duo": {"max_seats": seats}}}), at(f"2025-07-0{day}")
+
+    unlisted = (None, None, None, 0, 0, None)
+    assert run("first", document(2, 2), (9, "{cut off", at("2025-07-09"))) == [unlisted, (1, 2, 2, 2, 1, 1.0)]
+    assert run("older", document(1, 50)) == [unlisted, (1, 2, 2, 2, 1, 1.0)]
+    assert run("newer", document(3, 4)) == [unlisted, (1, 4, 3, 2, 0, 0.5)]
+    job = (spark, f"{tmp_path}/first", output_dir)
+    queries.build_warehouse(*job, changed=["dim_aircraft"], models_from_catalogue=True)
+    assert by_key(Lake(spark, output_dir).model("dim_aircraft").read(), "aircraft_id", "max_seats")[1] == 4
+
+
 def test_a_sample_holds_whole_trips_and_all_that_they_refer_to(spark, small_dir, output_dir):
     listing = queries.sampled_test_dataset(spark, small_dir, output_dir, share=0.25)
 
@@ -161,34 +195,43 @@ def test_a_sample_never_replaces_real_raw_tables(spark, clean_dir, output_dir):
 def test_clustering_keeps_all_rows_and_lets_lookups_skip_most_files(spark, tmp_path, output_dir):
     draw = random.Random(2)
     trips = [
-        trip(number, f"2025-07-0{1 + number % 3} 08:00:00", None, (f"City {draw.randrange(40)}", "Hub"), number % 37)
+        trip(number, "2025-07-01 08:00:00", None, (f"City {draw.randrange(40)}", "Hub"), number % 37)
         for number in range(1500)
     ]
     orders = [order(number, draw.randrange(900), draw.randrange(1500)) for number in range(9000)]
     data_dir = write_tables(tmp_path / "in", raw_trips=trips, raw_orders=[*orders, *[order(None, None, None)] * 3])
+    lake, star = Lake(spark, output_dir), Star.from_raw(spark, data_dir)
+    for name in CLUSTER_COLUMNS:
+        lake.model(name).publish(lake.model(name).draft(star[name].repartition(80), arranged=True))
 
-    report = queries.cluster_fact_tables(spark, data_dir, output_dir)
+    report = queries.cluster_fact_tables(spark, data_dir, output_dir, file_bytes=7000)
 
-    clustered = {name: Lake(spark, output_dir).table("clustered", name).read() for name in CLUSTER_COLUMNS}
-    for name, rows in clustered.items():
-        assert_matches_sql(rows, name, data_dir)
+    for name in CLUSTER_COLUMNS:
+        assert_matches_sql(lake.model(name).read(), name, data_dir)
     for outcome in report.collect():
-        rows = clustered[outcome.table_name]
+        rows = lake.model(outcome.table_name).read()
         footers = [pq.read_metadata(urlparse(file).path) for file in rows.inputFiles()]
-        bounds = [footer.row_group(0).column(rows.columns.index(outcome.column_name)).statistics for footer in footers]
+        place = footers[0].schema.names.index(outcome.column_name)
+        bounds = [footer.row_group(0).column(place).statistics for footer in footers]
         values = [value for (value,) in rows.select(outcome.column_name).dropna().distinct().collect()]
         opened = sum(bound.has_min_max and bound.min <= value <= bound.max for bound in bounds for value in values)
-        assert opened / len(bounds) / len(values) == pytest.approx(outcome.share_read_after, abs=0.05)
-        assert outcome.share_read_after < 0.5
+        assert opened / len(bounds) / len(values) == pytest.approx(outcome.share_in_range_after, abs=0.05)
+        assert outcome.share_in_range_after < 0.5 < outcome.share_in_range_before
+        assert len(footers) == outcome.files_after < outcome.files_before
 
 
-def test_clustering_in_place_keeps_the_date_partitions(spark, awkward_dir, output_dir):
-    queries.cluster_fact_tables(spark, awkward_dir, output_dir, min_files=2, in_place=True)
+def test_small_dates_get_one_file_each_which_lookups_skip_by_their_filters(spark, tmp_path, output_dir):
+    trips = [trip(day, f"2025-07-{day} 08:00:00") for day in range(10, 30)]
+    orders = [order(number, number, 10 + number % 20) for number in range(2000)]
+    data_dir = write_tables(tmp_path / "in", raw_trips=trips, raw_orders=orders)
 
-    for name in CLUSTER_COLUMNS:
-        table = Lake(spark, output_dir).model(name)
-        assert_matches_sql(table.read(), name, awkward_dir)
-        assert all("_date=" in folder for folder in table.current().folders)
+    report = queries.cluster_fact_tables(spark, data_dir, output_dir)
+
+    assert {outcome.files_after for outcome in report.collect()} == {20}
+    lookup = Lake(spark, output_dir).model("fct_orders").read().where("customer_id = 1000")
+    assert len(lookup.collect()) == 1
+    scan = lookup._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 200
 
 
 def test_clustering_empty_facts(spark, empty_dir):
