@@ -99,7 +99,8 @@ class _Activations:
         self.network, self.codes, self.places = network, codes, _WINDOW - _WIDTH + 1
         under_filter = np.lib.stride_tricks.sliding_window_view(codes, _WIDTH, axis=1)
         self.patches = network.embedding.take(under_filter, axis=0).reshape(-1, _WIDTH * _EMBEDDING)
-        self.maps = np.maximum(self.patches @ network.filters + network.filter_bias, 0).reshape(len(codes), -1, _FILTERS)
+        filtered = self.patches @ network.filters + network.filter_bias
+        self.maps = np.maximum(filtered, 0).reshape(len(codes), -1, _FILTERS)
         inside = (under_filter[:, None, :, _WIDTH // 2] >= _IN_VALUE).astype(np.float32)
         self.averaging = inside / np.maximum(inside.sum(axis=2, keepdims=True), 1)
         self.pooled = np.hstack([self.maps.max(axis=1), (self.averaging @ self.maps)[:, 0]])

@@ -96,7 +96,8 @@ def likeness(one: Column | str, other: Column | str) -> Column:
         F.split(other, _SEPARATOR),
         lambda first, second: F.when((first != _NO_TERMS) | (second != _NO_TERMS), first == second),
     )
-    return F.coalesce(F.try_divide(F.size(F.filter(pairs, lambda equal: equal)), F.size(F.array_compact(pairs))), F.lit(1.0))
+    equal, compared = F.size(F.filter(pairs, lambda same: same)), F.size(F.array_compact(pairs))
+    return F.coalesce(F.try_divide(equal, compared), F.lit(1.0))
 
 
 def _terms(texts: Ragged) -> Ragged:

@@ -23,7 +23,9 @@ _LOW_BITS = 31
 _LOW_MASK = (1 << _LOW_BITS) - 1
 
 
-def sort_suffixes(text: np.ndarray, limit: int, workspace: Workspace, alphabet: int = 256) -> tuple[np.ndarray, np.ndarray]:
+def sort_suffixes(
+    text: np.ndarray, limit: int, workspace: Workspace, alphabet: int = 256
+) -> tuple[np.ndarray, np.ndarray]:
     """The positions of all suffixes in order, and how many symbols, up to `limit`, each shares with the one before."""
     if len(text) >= _LOW_MASK:
         raise ValueError("A shard must be shorter than 2 GiB")
@@ -91,7 +93,9 @@ class _Level:
             name += np.count_nonzero(differs)
         return names, order, name + 1
 
-    def in_own_symbols(self, valleys: np.ndarray, order: np.ndarray, shared_names: np.ndarray) -> tuple[np.ndarray, ...]:
+    def in_own_symbols(
+        self, valleys: np.ndarray, order: np.ndarray, shared_names: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Turn the sorted suffixes of the names into sorted valleys and their common prefixes in this text."""
         positions, shared = (self.workspace.zeros(len(valleys), np.int32) for _ in range(2))
         positions[:1] = valleys[order[:1]]

@@ -29,10 +29,11 @@ from cabinmart.runtime import materialize
 
 # Each MinHash keeps 16 bits, and four of them make a 64-bit chunk.
 _PLACE = np.dtype("<u2")
-_PLACE_BITS = 16
 _CHUNK_PLACES = 4
 # What a set weighs in a task besides its shingles. This also bounds the number of sets there.
 _SET_OVERHEAD = 128
+# A signature turns into about a hundred keys, so a task takes fewer than its size on disk suggests.
+_SIGNATURES_PER_TASK = 10_000
 
 
 @dataclass(frozen=True)
@@ -106,8 +107,8 @@ def _grouped_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
 def neighbourhoods(signatures: DataFrame, chunk_errors: int) -> DataFrame:
     """`pivot` and `node` from rows of `node` and `chunks`. Nodes with a chunk within `chunk_errors` share a pivot."""
     blanks = combinations(range(_CHUNK_PLACES), chunk_errors)
-    masks = [~sum(((1 << _PLACE_BITS) - 1) << _PLACE_BITS * place for place in places) % (1 << 64) for places in blanks]
-    masks = F.array(*(F.lit(mask).cast("bigint") for mask in np.array(masks, np.uint64).view(np.int64).tolist()))
+    kept = np.array([[place not in blank for place in range(_CHUNK_PLACES)] for blank in blanks], _PLACE)
+    masks = F.array(*(F.lit(mask).cast("bigint") for (mask,) in (kept * np.iinfo(_PLACE).max).view("<i8").tolist()))
     keys = (
         signatures.select("node", F.posexplode("chunks").alias("index", "chunk"))
         .withColumn("mask", F.explode(masks))
@@ -120,7 +121,7 @@ def neighbourhoods(signatures: DataFrame, chunk_errors: int) -> DataFrame:
 
 def _links(texts: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Confirmed links `source` and `target` that connect the same sets as all links would."""
-    spread = sets.select("node", "chunks").repartition(sets.sparkSession.sparkContext.defaultParallelism * 4)
+    spread = sets.select("node", "chunks").repartition(sets.count() // _SIGNATURES_PER_TASK + 1)
     members = neighbourhoods(spread, similarity.chunk_errors).join(sets.select("node", "n_shingles"), "node")
     members = materialize(members.select("pivot", "node", (F.col("n_shingles") + _SET_OVERHEAD).alias("weight")))
 
@@ -130,8 +131,8 @@ def _links(texts: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFra
 
     weights = members.groupBy("pivot").agg(F.sum("weight").alias("weight"))
     crowded = materialize(weights.where(F.col("weight") > similarity.block_shingles).select("pivot"))
-    links = sets.sparkSession.createDataFrame([], "source bigint, target bigint")
-    tiles = members.join(crowded, "pivot", "left_anti").select("node", F.lit(0).alias("block"), _tile(F.lit(0), F.lit(0)))
+    links, first = members.select("pivot", "node").toDF("source", "target").limit(0), F.lit(0)
+    tiles = members.join(crowded, "pivot", "left_anti").select("node", first.alias("block"), _tile(first, first))
     if not crowded.isEmpty():
         links, more_tiles = _split_crowds(members.join(crowded, "pivot", "left_semi"), full, similarity)
         tiles = tiles.unionByName(more_tiles)

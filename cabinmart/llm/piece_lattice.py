@@ -126,7 +126,8 @@ class Segmenter:
         wanted = [self._pieces[piece] for piece in (left, right) if piece != NO_PIECE]
         parts = list("".join(wanted))
         while True:
-            merges = [(-self._score_of[a + b], at) for at, (a, b) in enumerate(pairwise(parts)) if a + b in self._score_of]
+            joined = (one + other for one, other in pairwise(parts))
+            merges = [(-self._score_of[piece], at) for at, piece in enumerate(joined) if piece in self._score_of]
             if not merges:
                 return parts == wanted
             _, at = min(merges)

@@ -106,8 +106,8 @@ def _repeated_ranges(texts: DataFrame, search: RepeatSearch, anchor_lengths: Seq
 
     families = variants.groupBy("anchor").agg(F.sum("length").alias("bytes"), F.bool_and("copied").alias("decided"))
     is_hot = (F.col("bytes") > search.family_bytes) & F.lit(bool(longer))
-    contested = join_summary(variants, families.where("NOT decided").select("anchor", is_hot.alias("hot")), "anchor", "inner")
-    fetched = materialize(_fetch(texts, contested))
+    undecided = families.where("NOT decided").select("anchor", is_hot.alias("hot"))
+    fetched = materialize(_fetch(texts, join_summary(variants, undecided, "anchor", "inner")))
     found.append(_sort_shards(fetched.where("NOT hot"), search))
     if not (hot := fetched.where("hot").select(texts.columns)).isEmpty():
         found.append(_repeated_ranges(hot, search, longer))
@@ -133,8 +133,8 @@ def _fetch(texts: DataFrame, pieces: DataFrame) -> DataFrame:
             start, length, anchor, hot = batch["wanted"].flatten().flatten()
             places = zip((whole.bounds[np.asarray(rows)] + start).tolist(), length.to_pylist())
             text = pa.array([whole.values[at : at + size].tobytes() for at, size in places], pa.binary())
-            origin = pc.add(batch["origin"].take(rows), start)
-            yield pa.record_batch({"row": batch["row"].take(rows), "origin": origin, "text": text, "anchor": anchor, "hot": hot})
+            source = {"row": batch["row"].take(rows), "origin": pc.add(batch["origin"].take(rows), start)}
+            yield pa.record_batch({**source, "text": text, "anchor": anchor, "hot": hot})
 
     wanted = F.collect_list(F.struct("start", "length", "anchor", "hot")).alias("wanted")
     joined = texts.join(pieces.groupBy("row", "origin").agg(wanted), ["row", "origin"])

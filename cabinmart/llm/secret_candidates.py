@@ -17,10 +17,17 @@ BASE_RULES = {
     "hex": (r"(?P<value>[0-9a-f]{32,})", 32),
 }
 _SHAPES = {
-    "keyed": (r"""(?ai)(?:pwd|pass\w{0,8}|secret|credentials?|auth|key|token)["']? *[:=]>? *["']?(?P<value>[^\s"']+)""", 6),
+    "keyed": (
+        r"""(?ai)(?:pwd|pass\w{0,8}|secret|credentials?|auth|key|token)["']? *[:=]>? *["']?(?P<value>[^\s"']+)""",
+        6,
+    ),
     "url": (r"://[^\s/:@]{1,64}:(?P<value>[^\s/@]{1,256})@", 4),
-    "opaque": (r"(?a)(?<![\w+/-])(?=[\w+/-]{16})(?=[\w+/-]*(?:\d|[a-z][A-Z]))(?=[\d_+/-]*[A-Za-z])"
-               r"(?P<value>[\w+/-]+(?:\.[\w-]{8,})*={0,2})", 16),
+    # A long run of the characters of tokens, with a letter, and with a digit or a change of case.
+    "opaque": (
+        r"(?a)(?<![\w+/-])(?=[\w+/-]{16})(?=[\w+/-]*(?:\d|[a-z][A-Z]))(?=[\d_+/-]*[A-Za-z])"
+        r"(?P<value>[\w+/-]+(?:\.[\w-]{8,})*={0,2})",
+        16,
+    ),
 }
 
 # No text without this has a candidate. It is a plain pattern that an automaton checks in one quick pass.

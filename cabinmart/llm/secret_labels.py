@@ -49,7 +49,16 @@ _TOKENS = (
     "<H32-64>",
 )
 _PASSWORDS = ("<p8-20>", "<a8-20>", "<l10-32>", "<W><d2-4>!", "<h16-40>")
-_PLACEHOLDERS = ("${<U>_<U>}", "{{<w>_<w>}}", "YOUR_<U>_HERE", "xxxxxxxxxxxx", "********", "[SECRET]", "<w><w>", "<W><w>.")
+_PLACEHOLDERS = (
+    "${<U>_<U>}",
+    "{{<w>_<w>}}",
+    "YOUR_<U>_HERE",
+    "xxxxxxxxxxxx",
+    "********",
+    "[SECRET]",
+    "<w><w>",
+    "<W><w>.",
+)
 _HARMLESS = (
     "<h8>-<h4>-4<h3>-<h4>-<h12>",
     "<w><W><W><W>",

@@ -20,9 +20,8 @@ from cabinmart.llm.char_cnn import CHARS_AFTER, CHARS_BEFORE, Example, Network,
 from cabinmart.llm.corpus import per_text, with_text
 from cabinmart.llm.secret_candidates import BASE_RULES, HINT, Candidate, find_candidates
 
-_FINDING = pa.struct(
-    {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "value_start": pa.int64(), "probability": pa.float64()}
-)
+_PLACES = dict.fromkeys(("start", "end", "value_start"), pa.int64())
+_FINDING = pa.struct({"kind": pa.string(), **_PLACES, "probability": pa.float64()})
 _HELD_OUT_ONE_IN = 4
 _LONGEST_EXAMPLE = 512
 # The recall holds with 95 percent confidence, by Wilson's one-sided bound.
@@ -72,7 +71,7 @@ def train_secret_model(findings: DataFrame, min_recall: float = 0.98, max_exampl
 
 
 def recall_threshold(of_secrets: np.ndarray, min_recall: float) -> float:
-    """The highest of the secrets' probabilities that surely keeps the recall; the lowest if they are too few to tell."""
+    """The highest of the secrets' probabilities that surely keeps the recall; the lowest if they are too few."""
     count = len(of_secrets)
     seen = 1 - np.arange(count) / count
     margin = _Z * np.sqrt(seen * (1 - seen) / count + (_Z / count / 2) ** 2)
@@ -92,7 +91,8 @@ def secrets_in(model: SecretModel, text: Column | str = "text") -> Column:
             rows[row] = [(*candidate, probability) for candidate, probability in findings]
         return pa.array(rows, pa.list_(_FINDING))
 
-    return per_text(scan, "array<struct<kind:string,start:bigint,end:bigint,value_start:bigint,probability:double>>", text)
+    result_type = "array<struct<kind:string,start:bigint,end:bigint,value_start:bigint,probability:double>>"
+    return per_text(scan, result_type, text)
 
 
 def redact_secrets(docs: DataFrame, model: SecretModel, placeholder: str = "[SECRET]") -> DataFrame:

@@ -53,7 +53,11 @@ def decode_pieces(ids: Column | str, model_file: str = DEFAULT_MODEL) -> Column:
     the vocabulary is read as the unknown piece.
     """
     model = _shared(model_file)
-    return per_text(lambda lists: pa.array(_codec(model.value).decode(Ragged.of_lists(lists)), pa.string()), "string", ids)
+
+    def decode(lists: pa.Array) -> pa.Array:
+        return pa.array(_codec(model.value).decode(Ragged.of_lists(lists)), pa.string())
+
+    return per_text(decode, "string", ids)
 
 
 class PieceCodec:
@@ -71,7 +75,10 @@ class PieceCodec:
         self._cache = WordCache(self._encode_words)
         self._byte_ids = np.array([processor.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)], np.int32)
 
-        surfaces = [piece.replace(_SPACE, " ").encode() * (not processor.is_control(n)) for n, piece in enumerate(pieces)]
+        surfaces = [
+            b"" if processor.is_control(number) else piece.replace(_SPACE, " ").encode()
+            for number, piece in enumerate(pieces)
+        ]
         surfaces[processor.unk_id()] = processor.decode([processor.unk_id()]).encode()
         for byte, number in enumerate(self._byte_ids):
             surfaces[number] = bytes([byte])

@@ -66,7 +66,7 @@ def test_hostile_texts_and_roles_survive_the_round_trip(spark):
     def hostile():
         return "".join(chance.choices(parts, k=chance.randrange(6)))
 
-    said = {number: [(chance.choice([*ROLES.values(), hostile()]), hostile()) for _ in range(9)] for number in range(60)}
+    said = {n: [(chance.choice([*ROLES.values(), hostile()]), hostile()) for _ in range(9)] for n in range(60)}
     rows = [(number, turn, *spoken) for number, turns in said.items() for turn, spoken in enumerate(turns)]
 
     assert read_back(format_conversations(spark.createDataFrame(rows[::-1], TURNS), block_turns=4)) == {
@@ -98,7 +98,8 @@ def test_a_long_conversation_is_formatted_in_blocks_without_python(spark):
     turns = spark.range(5000).select(F.lit(1).alias("conv_id"), F.col("id").alias("turn"), role.alias("role"))
     blocks = format_blocks(turns.withColumn("text", F.lit("hi")))
 
-    assert {(row.n_blocks, row.is_complete, len(row.segments) <= 3 * 256) for row in blocks.collect()} == {(20, True, True)}
+    found = {(row.n_blocks, row.is_complete, len(row.segments) <= 3 * 256) for row in blocks.collect()}
+    assert found == {(20, True, True)}
     assert "Python" not in blocks._jdf.queryExecution().executedPlan().toString()
 
 

@@ -39,7 +39,8 @@ def test_main_hashes_are_equal_just_where_the_lexicon_terms_are(small_docs, smal
     used = {doc_id: own & band if len(own & band) >= 5 else own for doc_id, own in terms.items()}
 
     assert lexicon.count() == len(band)
-    assert len({(hashes[doc_id], used[doc_id]) for doc_id in used}) == len(set(hashes.values())) == len(set(used.values()))
+    pairings = {(hashes[doc_id], used[doc_id]) for doc_id in used}
+    assert len(pairings) == len(set(hashes.values())) == len(set(used.values()))
 
 
 def test_order_case_and_terms_outside_the_band_change_nothing(spark, small_texts, lexicon):

@@ -36,7 +36,8 @@ def test_the_languages_of_a_mixture_and_their_shares_are_found(spark, model):
     for number, texts in enumerate(parts):
         sizes = {lang: len(text.encode()) for lang, text in texts.items()}
         assert found[number].lang == max(sizes, key=sizes.get)
-        assert found[number].mixture == pytest.approx({k: size / sum(sizes.values()) for k, size in sizes.items()}, abs=0.03)
+        shares = {lang: size / sum(sizes.values()) for lang, size in sizes.items()}
+        assert found[number].mixture == pytest.approx(shares, abs=0.03)
 
 
 def test_one_borrowed_word_is_not_a_second_language(spark, model):

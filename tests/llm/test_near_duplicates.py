@@ -23,7 +23,7 @@ def brute_force(rows):
         if shared and 100 * shared >= 75 * (len(sets[one]) + len(sets[other]) - shared):
             groups = [groups[one] if group == groups[other] else group for group in groups]
     for row, own, group in zip(rows, sets, groups):
-        least = min((other[0] for other, its in zip(rows, groups) if its == group and other[0] is not None), default=None)
+        least = min({other[0] for other, its in zip(rows, groups) if its == group} - {None}, default=None)
         yield row[0], len(own), least, row[0] == least
 
 
@@ -84,7 +84,8 @@ def test_every_pair_within_the_distance_shares_a_pivot(spark, errors):
     signatures = np.repeat(chance.integers(0, 1 << 16, (100, 12), np.uint16), 2, axis=0)
     for altered in signatures[1::2]:
         altered[chance.choice(12, similarity.max_distance, replace=False)] ^= 1
-    rows = spark.createDataFrame(list(enumerate(signatures.view(np.int64).tolist())), "node bigint, chunks array<bigint>")
+    chunks = signatures.view(np.int64).tolist()
+    rows = spark.createDataFrame(list(enumerate(chunks)), "node bigint, chunks array<bigint>")
 
     pivots = defaultdict(set)
     for pivot, node in neighbourhoods(rows, errors).collect():

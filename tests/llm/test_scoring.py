@@ -68,7 +68,7 @@ def test_odd_rows_score_alike_whatever_is_broadcast(odd_docs, model, broadcast_k
 
 def test_the_probabilities_of_all_symbols_add_up_to_one(spark, model):
     contexts = [sum(byte + 1 << 9 * (4 - at) for at, byte in enumerate(text)) for text in (b"aaaa", b"zthe", b"????")]
-    keys = spark.range(1, 258).select("id", F.explode(F.lit(contexts))).select((F.col("id") + F.col("col")).alias("key"))
+    keys = spark.range(1, 258).select("id", F.explode(F.lit(contexts))).selectExpr("id + col AS key")
     totals = model.trie.walk(keys).groupBy(F.shiftright("key", 9)).agg(F.sum(F.pow(10, "value"))).collect()
 
     assert [total for _, total in totals] == pytest.approx([1, 1, 1])
@@ -77,5 +77,7 @@ def test_the_probabilities_of_all_symbols_add_up_to_one(spark, model):
 def test_empty_tables(spark, no_docs):
     untrained, rows = train_scoring_model(no_docs), [(1, "ab"), (2, None)]
 
-    assert_same_rows(score_documents(documents(spark, rows), untrained).drop("bits_per_byte"), list(brute_force([], rows)))
+    scores = score_documents(documents(spark, rows), untrained).drop("bits_per_byte")
+
+    assert_same_rows(scores, list(brute_force([], rows)))
     assert score_documents(no_docs, untrained).collect() == []

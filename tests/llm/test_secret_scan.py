@@ -43,7 +43,8 @@ def model(small_docs):
 
 def test_the_query_keeps_every_base_span(spark, tmp_path):
     chance = random.Random(0)
-    parts = ["ToKeN=", "api_key :", "paſſword=", "secret", *"  =:'\"\n😀", "AKIAZ7", "ABCDE12345", "abcdef01" * 2, "fade" * 4]
+    parts = ["ToKeN=", "api_key :", "paſſword=", "secret", *"  =:'\"\n😀"]
+    parts += ["AKIAZ7", "ABCDE12345", "abcdef01" * 2, "fade" * 4]
     rows = [*odd_rows(), *((100 + n, "".join(chance.choices(parts, k=chance.randrange(60)))) for n in range(400))]
     documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
     found = secret_findings(spark, str(tmp_path)).collect()
@@ -113,7 +114,8 @@ def test_the_threshold_leaves_a_margin_for_the_size_of_the_sample():
 def test_backpropagation_matches_finite_differences():
     chance = np.random.default_rng(0)
     network = char_cnn.Network(*(weights.astype(float) for weights in char_cnn._initial_network(chance)))
-    codes, labels = char_cnn._windows([("key=", random_string(1, 20), " x"), ("a ", "plain", "")]).values, np.array([1, 0])
+    examples = [("key=", random_string(1, 20), " x"), ("a ", "plain", "")]
+    codes, labels = char_cnn._windows(examples).values, np.array([1, 0])
     gradient = char_cnn._Activations(network, codes).gradient(labels)
 
     def loss(weights):

@@ -32,7 +32,8 @@ def package(model):
 def test_the_query_gives_the_ids_of_the_package(spark, small_dir, small_texts, package):
     ids = {doc_id: package.encode(text) for doc_id, text in small_texts.items()}
 
-    assert_same_rows(encoded_documents(spark, small_dir), [(doc_id, len(own), True, own) for doc_id, own in ids.items()])
+    expected = [(doc_id, len(own), True, own) for doc_id, own in ids.items()]
+    assert_same_rows(encoded_documents(spark, small_dir), expected)
 
 
 def test_odd_rows_survive_the_round_trip(odd_docs, no_docs, package):
@@ -44,12 +45,13 @@ def test_odd_rows_survive_the_round_trip(odd_docs, no_docs, package):
 
 @pytest.mark.parametrize("variant", [b"", AS_UNIGRAM])
 def test_texts_glued_from_any_pieces_get_the_ids_of_the_package(model, variant):
-    package, codec, chance = SentencePieceProcessor(model_proto=model + variant), PieceCodec(model + variant), random.Random(0)
+    package, codec = SentencePieceProcessor(model_proto=model + variant), PieceCodec(model + variant)
+    chance = random.Random(0)
     awkward = ["\n", "\t", "🦩", "<s>", "aaaa", "====", "\x00", "ﬁ", *([] if variant else [" ", " " * 21, "▁"])]
     pieces = [package.id_to_piece(number) for number in range(259, len(package))]
     pieces = [piece for piece in pieces if "▁" not in piece] if variant else [p.replace("▁", " ") for p in pieces]
     for size in (1, 3, 600):
-        parts = [[chance.choice(chance.choice([awkward, pieces])) for _ in range(chance.randrange(9))] for _ in range(size)]
+        parts = [map(chance.choice, chance.choices([awkward, pieces], k=chance.randrange(9))) for _ in range(size)]
         texts = ["a" * bool(variant) + "".join(own) for own in parts]
         assert [row.tolist() for row in codec.encode(texts).rows()] == package.encode(texts)
 
@@ -79,4 +81,5 @@ def test_the_suffix_array_is_sorted_to_its_depth(alphabet):
     symbols = np.tile(np.random.default_rng(0).integers(0, alphabet, 150), 3)
     padded = [*symbols.tolist(), *[0] * 16]
 
-    assert [padded[at : at + 16] for at in suffix_array(symbols, 16)] == sorted(padded[at : at + 16] for at in range(450))
+    suffixes = [padded[at : at + 16] for at in range(len(symbols))]
+    assert [suffixes[at] for at in suffix_array(symbols, 16)] == sorted(suffixes)
