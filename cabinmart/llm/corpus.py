@@ -36,12 +36,13 @@ def unused_name(rows: DataFrame) -> str:
     return "_" * (1 + max(map(len, rows.columns)))
 
 
-def with_text(docs: DataFrame, text: Column) -> DataFrame:
-    """Replace the texts, and keep the column `n_chars` true where there is one."""
-    docs = docs.withColumn("text", text)
-    if "n_chars" not in docs.columns:
-        return docs
-    return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+def with_text(docs: DataFrame, new_text: Column) -> DataFrame:
+    """Replace each text for which the new one isn't null, and then also `n_chars`, if there is such a column."""
+    new = unused_name(docs)
+    changed = {"text": F.coalesce(new, "text")}
+    if "n_chars" in docs.columns:
+        changed["n_chars"] = F.coalesce(F.length(new).cast(docs.schema["n_chars"].dataType), "n_chars")
+    return docs.withColumn(new, new_text).withColumns(changed).drop(new)
 
 
 def per_text(

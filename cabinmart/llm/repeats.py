@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from cabinmart.llm.anchors import LONGEST_WINDOW, cut_pieces
 from cabinmart.llm.batches import Ragged, bounds_of, find_runs, merged
-from cabinmart.llm.corpus import map_batches, per_text, row_key, with_text
+from cabinmart.llm.corpus import map_batches, per_text, row_key, unused_name, with_text
 from cabinmart.llm.induced_sort import sort_suffixes
 from cabinmart.llm.spill import Workspace
 from cabinmart.operators.joins import join_summary, union_all
@@ -63,10 +63,10 @@ def find_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Data
     one. All occurrences go, the first too, so a repeated row of that length is removed whole. Matches never cross
     rows. A null text is empty, ids may be null or repeated, and other columns are not read.
     """
-    cut = _with_cuts(docs.select("doc_id", "text"), search, whole_characters=False)
-    whole = F.coalesce(F.col("document.text").cast("binary"), F.lit(b""))
+    rows = _with_cuts(docs.select("doc_id", "text"), "cut", search, whole_characters=False)
+    whole = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     n_bytes = F.length(whole).cast("bigint").alias("n_bytes")
-    return cut.select("document.doc_id", n_bytes, "cut.spans", F.coalesce("cut.kept", whole).alias("kept"))
+    return rows.select("doc_id", n_bytes, "cut.spans", F.coalesce("cut.kept", whole).alias("kept"))
 
 
 def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> DataFrame:
@@ -74,20 +74,21 @@ def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Da
 
     A character goes whole if one of its bytes does. Other rows, also those with a null or empty text, are unchanged.
     """
-    cut = _with_cuts(docs, search, whole_characters=True).where(~F.length("cut.kept").eqNullSafe(0))
-    text = F.coalesce(F.col("cut.kept").cast("string"), "document.text")
-    return with_text(cut.select(F.col("document").withField("text", text).alias("new")).select("new.*"), F.col("text"))
+    cut = unused_name(docs)
+    kept = F.col(cut)["kept"].cast("string")
+    return with_text(_with_cuts(docs, cut, search, whole_characters=True).where(~kept.eqNullSafe("")), kept).drop(cut)
 
 
-def _with_cuts(docs: DataFrame, search: RepeatSearch, whole_characters: bool) -> DataFrame:
+def _with_cuts(docs: DataFrame, name: str, search: RepeatSearch, whole_characters: bool) -> DataFrame:
+    """Add, under an unused name, a struct of the `spans` to remove and of the bytes `kept`, null if that is all."""
     texts = docs.select(row_key().alias("row"), F.lit(0).cast("bigint").alias("origin"), F.col("text").cast("binary"))
     found = _repeated_ranges(texts, search, search.anchor_lengths)
     found = materialize(found.groupBy("row").agg(F.collect_set(F.struct("start", "end")).alias("ranges")))
-    rows = docs.select(row_key().alias("row"), F.struct("*").alias("document")).join(found, "row", "left")
-    affected = F.struct(F.when(F.col("ranges").isNotNull(), F.col("document.text")).alias("text"), "ranges")
+    rows = docs.join(found.select(F.struct("*").alias(name)), row_key() == F.col(name)["row"], "left")
+    ranges = F.col(name)["ranges"]
+    affected = F.struct(F.when(ranges.isNotNull(), F.col("text")).alias("text"), ranges.alias("ranges"))
     result_type = "spans array<struct<start:bigint,end:bigint>>, kept binary"
-    cut = per_text(lambda batch: _cut_out(batch, whole_characters), result_type, affected)
-    return rows.select("document", cut.alias("cut"))
+    return rows.withColumn(name, per_text(lambda batch: _cut_out(batch, whole_characters), result_type, affected))
 
 
 def _repeated_ranges(texts: DataFrame, search: RepeatSearch, anchor_lengths: Sequence[int]) -> DataFrame:
@@ -108,7 +109,7 @@ def _repeated_ranges(texts: DataFrame, search: RepeatSearch, anchor_lengths: Seq
     is_hot = (F.col("bytes") > search.family_bytes) & F.lit(bool(longer))
     undecided = families.where("NOT decided").select("anchor", is_hot.alias("hot"))
     fetched = materialize(_fetch(texts, join_summary(variants, undecided, "anchor", "inner")))
-    found.append(_sort_shards(fetched.where("NOT hot"), search))
+    found.append(materialize(_sort_shards(fetched.where("NOT hot"), search)))
     if not (hot := fetched.where("hot").select(texts.columns)).isEmpty():
         found.append(_repeated_ranges(hot, search, longer))
     return union_all(found)

@@ -106,7 +106,7 @@ def redact_secrets(docs: DataFrame, model: SecretModel, placeholder: str = "[SEC
             rows[row] = placeholder.join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))
         return pa.array(rows, pa.string())
 
-    return with_text(docs, F.coalesce(per_text(redact, "string"), "text"))
+    return with_text(docs, per_text(redact, "string"))
 
 
 def _scan(texts: pa.Array, model: SecretModel) -> Iterator[tuple[int, str, list[tuple[Candidate, float]]]]:

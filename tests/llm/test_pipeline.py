@@ -8,20 +8,24 @@ from tests.llm.test_packing import expected_pieces
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, odd_docs):
-    original, passage = prose(11, 300), prose(12, 90)
+    original, passage = prose(11, 300), prose(12, 51)
     planted = {
         101: prose(10, 200),
         102: "12345 67890",
         103: original,
         104: original,
         105: f"{original} ouou",
-        106: f"the-{passage}-an",
-        107: f"ing+{passage}+er",
+        106: f"{prose(14, 60)}-{passage}-an",
+        107: f"ing+{passage}+{prose(15, 60)}",
         108: f'{prose(13, 80)} token = "{"0a1b" * 10}"',
     }
     docs = odd_docs.unionByName(documents(spark, planted.items()), allowMissingColumns=True)
-    changes = [{102: None}, {104: None, 105: None}, {106: "the--an", 107: "ing++er"}]
-    changes.append({108: f'{prose(13, 80)} token = "[SECRET]"'})
+    changes = [
+        {102: None},
+        {104: None, 105: None},
+        {106: f"{prose(14, 60)}--an", 107: f"ing++{prose(15, 60)}"},
+        {108: f'{prose(13, 80)} token = "[SECRET]"'},
+    ]
 
     for (_, stage), change in zip(corpus_pipeline.STAGES, changes):
         docs = materialize(stage(spark, docs, ""))

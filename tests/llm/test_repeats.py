@@ -107,7 +107,7 @@ def test_removal_keeps_whole_characters_and_drops_emptied_documents(spark):
         2: ("22", 2),
         4: (f"4{almost}4", 401),
         5: (f"5{almost}5", 401),
-        6: (None, None),
+        6: (None, 0),
         7: ("", 0),
     }
 

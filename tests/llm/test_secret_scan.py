@@ -99,7 +99,7 @@ def test_the_corpus_has_no_finding_beyond_the_rules(small_docs, small_texts, mod
 
 
 def test_odd_rows_without_secrets_are_unchanged(odd_docs, model):
-    assert_same_rows(redact_secrets(odd_docs, model).drop("n_chars"), odd_docs.drop("n_chars"))
+    assert_same_rows(redact_secrets(odd_docs, model), odd_docs)
 
 
 def test_an_empty_corpus_still_gives_a_model(no_docs):
