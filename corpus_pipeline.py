@@ -13,11 +13,14 @@ from cabinmart.llm.corpus import read_table
 from cabinmart.llm.language import keep_languages, train_language_model
 from cabinmart.llm.near_duplicates import drop_near_duplicates
 from cabinmart.llm.packing import cut_into_pieces, pack_pieces
-from cabinmart.llm.repeats import remove_repeats
+from cabinmart.llm.repeats import RepeatSearch, remove_repeats
 from cabinmart.llm.secret_labels import bootstrap_findings
 from cabinmart.llm.secret_scan import redact_secrets, train_secret_model
 from cabinmart.runtime import materialize
 
+# A passage of over 50 words is all but always this long, and chance doesn't repeat so many bytes.
+PASSAGE_BYTES = 200
+
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or are mostly in none of the languages that the corpus labels."""
@@ -30,8 +33,8 @@ def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def deduplicate_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every 400-byte string that still occurs twice, and drop the documents that had nothing else."""
-    return remove_repeats(docs)
+    """Cut out every passage that still occurs twice, and drop the documents that had nothing else."""
+    return remove_repeats(docs, RepeatSearch(PASSAGE_BYTES))
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
