@@ -45,6 +45,12 @@ def with_text(docs: DataFrame, new_text: Column) -> DataFrame:
     return docs.withColumn(new, new_text).withColumns(changed).drop(new)
 
 
+def task_count(spark: SparkSession, portions: int) -> int:
+    """How many tasks to deal portions of heavy work to: one each, until that is more than the cluster can use."""
+    usable = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 8 * spark.sparkContext.defaultParallelism)
+    return max(1, min(portions, usable))
+
+
 def per_text(
     compute: Callable[[pa.Array], pa.Array], result_type: str, column: Column | str = "text", size: int = SLICE_BYTES
 ) -> Column:

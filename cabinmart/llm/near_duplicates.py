@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabinmart.llm.batches import Ragged, odd_numbers, scramble, window_hashes, word_hashes
-from cabinmart.llm.corpus import per_text, row_key
+from cabinmart.llm.corpus import per_text, row_key, task_count
 from cabinmart.operators.graphs import connected_components
 from cabinmart.operators.joins import forget_partitioning, join_summary
 from cabinmart.runtime import materialize
@@ -121,7 +121,8 @@ def neighbourhoods(signatures: DataFrame, chunk_errors: int) -> DataFrame:
 
 def _links(texts: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Confirmed links `source` and `target` that connect the same sets as all links would."""
-    spread = sets.select("node", "chunks").repartition(sets.count() // _SIGNATURES_PER_TASK + 1)
+    tasks = task_count(sets.sparkSession, sets.count() // _SIGNATURES_PER_TASK + 1)
+    spread = sets.select("node", "chunks").repartition(tasks)
     members = neighbourhoods(spread, similarity.chunk_errors).join(sets.select("node", "n_shingles"), "node")
     members = materialize(members.select("pivot", "node", (F.col("n_shingles") + _SET_OVERHEAD).alias("weight")))
 
@@ -149,21 +150,25 @@ def _tile(block: Column, other_block: Column) -> Column:
 
 
 def _split_crowds(members: DataFrame, full: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
-    """Links to the pivots of neighbourhoods too large for a task, and tiles that cover all their open pairs.
+    """Links within the neighbourhoods that are too large for a task, and tiles that cover all their open pairs.
 
     Two exact shortcuts keep the usual crowds linear. Texts that only share a passage have too many shingles of
-    their own to be linked with any member. Near copies are linked with the pivot, and so needn't meet each other.
+    their own to be linked with any member. Near copies are linked with the centre, the member with the fewest
+    shingles of its own, and so needn't meet each other.
     """
     crowd = full.join(members, "node", "left_semi")
     holders = crowd.select("node", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
     own = holders.groupBy("shingle").agg(F.count("*").alias("holders"), *(F.min(c).alias(c) for c in ("node", "size")))
     own = own.where(F.col("holders") == 1).groupBy("node", "size").count()
-    hopeless = own.where(100 * (F.col("size") - F.col("count")) < similarity.percent * F.col("size").cast("bigint"))
+    own = own.select("node", F.col("size").cast("bigint"), F.col("count").alias("own"))
+    hopeless = 100 * (F.col("size") - F.col("own")) < similarity.percent * F.col("size")
+    hopeful = materialize(members.join(own, "node", "left").where(~hopeless.eqNullSafe(True)))
 
-    pivots = full.select(F.col("node").alias("pivot"), F.col("shingles").alias("central"))
+    centres = hopeful.groupBy("pivot").agg(F.min(F.struct("own", "node"))["node"].alias("node")).join(full, "node")
+    centres = centres.select("pivot", F.col("node").alias("centre"), F.col("shingles").alias("central"))
     sizes = [F.size(sets).cast("bigint") for sets in (F.array_intersect("shingles", "central"), "shingles", "central")]
-    hopeful = members.join(hopeless, "node", "left_anti").join(full, "node").join(pivots, "pivot")
-    hopeful = materialize(hopeful.select("pivot", "node", "weight", similarity.links(*sizes).alias("settled")))
+    compared = hopeful.join(full, "node").join(centres, "pivot").withColumn("settled", similarity.links(*sizes))
+    hopeful = materialize(compared.select("pivot", "centre", "node", "weight", "settled"))
 
     def blocks(of: Column) -> Column:
         return F.ceil(F.sum(F.when(of, F.col("weight")).otherwise(0)) / similarity.block_shingles).cast("int")
@@ -174,7 +179,7 @@ def _split_crowds(members: DataFrame, full: DataFrame, similarity: Similarity) -
     block = F.when(settled, n_open + F.pmod(F.hash("node"), n_settled)).otherwise(F.pmod(F.hash("node"), n_open))
     partners = F.sequence(F.lit(0), F.when(settled, n_open).otherwise(n_open + n_settled) - 1)
     dealt = dealt.select("pivot", "node", block.alias("block"), F.explode(partners).alias("partner"))
-    links = hopeful.where(settled).select(F.col("pivot").alias("source"), F.col("node").alias("target"))
+    links = hopeful.where(settled).select(F.col("centre").alias("source"), F.col("node").alias("target"))
     return links, dealt.select("node", "block", _tile(F.col("block"), F.col("partner")))
 
 

@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 
 from cabinmart.llm.batches import Ragged, bounds_of, find_words
 from cabinmart.llm.bin_search import best_fit_decreasing, improve_by_swaps
-from cabinmart.llm.corpus import per_text, read_tokenizer_file, ship_library
+from cabinmart.llm.corpus import per_text, read_tokenizer_file, ship_library, task_count
 from cabinmart.llm.word_cache import TOKENIZER_SLICE_BYTES, WordCache
 from cabinmart.runtime import materialize
 
@@ -78,7 +78,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, shard_pieces
         return pa.table({"number": shard["number"], "sequence_id": sequences, "offset": _offsets(bins, lengths)})
 
     lengths = numbered.select("number", "piece.length", F.pmod(F.xxhash64("number"), F.lit(shards)).alias("shard"))
-    places = lengths.repartition(shards, "shard").groupBy("shard")
+    places = lengths.repartition(task_count(pieces.sparkSession, shards), "shard").groupBy("shard")
     places = places.applyInArrow(pack_shard, "number bigint, sequence_id bigint, offset bigint")
     return numbered.join(places, "number").select("piece.*", "sequence_id", "offset")
 

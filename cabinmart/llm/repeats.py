@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from cabinmart.llm.anchors import LONGEST_WINDOW, cut_pieces
 from cabinmart.llm.batches import Ragged, bounds_of, find_runs, merged
-from cabinmart.llm.corpus import map_batches, per_text, row_key, unused_name, with_text
+from cabinmart.llm.corpus import map_batches, per_text, row_key, task_count, unused_name, with_text
 from cabinmart.llm.induced_sort import sort_suffixes
 from cabinmart.llm.spill import Workspace
 from cabinmart.operators.joins import join_summary, union_all
@@ -154,8 +154,8 @@ def _sort_shards(pieces: DataFrame, search: RepeatSearch) -> DataFrame:
             places = {"start": starts.values + shift, "end": ends + shift + search.min_bytes - 1}
             yield pa.record_batch({"row": shard["row"].take(starts.owners), **places})
 
-    tasks = (pieces.agg(F.sum(F.length("text"))).first()[0] or 0) // (2 * search.shard_bytes) + 1
-    families = pieces.repartition(tasks, "anchor").sortWithinPartitions("anchor")
+    shards = (pieces.agg(F.sum(F.length("text"))).first()[0] or 0) // search.shard_bytes + 1
+    families = pieces.repartition(task_count(pieces.sparkSession, shards), "anchor").sortWithinPartitions("anchor")
     return families.mapInArrow(sort, f"{_ROW}, start bigint, end bigint")
 
 

@@ -69,7 +69,9 @@ def test_thresholds_chains_and_crowds_match_brute_force(spark, crowd_tiles):
 
 
 def test_near_copies_and_a_common_passage_need_no_tiles(spark, crowd_tiles):
-    rows = [(number, f"{numbered('a', 0, 100)} own{number}") for number in range(300)]
+    # These are linked with the original, which comes last, but not with each other.
+    rows = [(number, f"{numbered('a', 0, 100)} {numbered(f'own{number}_', 0, 20)}") for number in range(299)]
+    rows.append((299, numbered("a", 0, 100)))
     rows += [(number, f"{numbered('b', 0, 60)} {numbered(f'own{number}_', 0, 40)}") for number in range(300, 600)]
 
     found = near_duplicate_groups(documents(spark, rows), Similarity(block_shingles=5000))
