@@ -7,16 +7,19 @@ unless a stage says otherwise, and no documents give no rows.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cabinmart.llm.corpus import read_table
 from cabinmart.llm.language import keep_languages, train_language_model
 from cabinmart.llm.near_duplicates import drop_near_duplicates
-from cabinmart.llm.packing import cut_into_pieces, pack_pieces
+from cabinmart.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces
 from cabinmart.llm.repeats import RepeatSearch, remove_repeats
 from cabinmart.llm.secret_labels import bootstrap_findings
 from cabinmart.llm.secret_scan import redact_secrets, train_secret_model
 from cabinmart.runtime import materialize
+from cabinmart.session import build_session
 
 # A passage of over 50 words is all but always this long, and chance doesn't repeat so many bytes.
 PASSAGE_BYTES = 200
@@ -62,3 +65,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline and write the training sequences."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("input", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the sequences")
+    folders = parser.parse_args()
+    assemble_sequences(run(build_session(), folders.input)).write.parquet(folders.output)
+
+
+if __name__ == "__main__":
+    main()
