@@ -39,7 +39,9 @@ def cluster(fact: Table, columns: Sequence[str], file_bytes: int) -> DataFrame:
     is_large = F.coalesce(F.col(day).cast("string"), F.lit("")).isin(large_dates)
 
     cuts = cut_points(stored, columns, needed + len(sizes))
-    ordered = hilbert_ordered(stored, cuts, needed, [day], is_large)
+    # A task's end would cut a large date once more, but never a small one.
+    tasks = needed if large_dates else max(needed, spark.sparkContext.defaultParallelism)
+    ordered = hilbert_ordered(stored, cuts, tasks, [day], is_large)
     filters = {f"parquet.bloom.filter.enabled#{column}": "true" for column in columns}
     with sql_defaults(spark, _COMPILABLE_CODE | _SMALL_FILTERS | filters):
         fact.publish(fact.draft(ordered, fact.current().notes, arranged=True))

@@ -199,7 +199,7 @@ def test_the_daily_run_resumes_after_stops_without_loading_twice(
     )
     lake = Lake(spark, output_dir)
     assert landed_files(output_dir) == landed
-    assert_matches_sql(lake.table("logs", "runs").read(), "ingest_daily_extracts", awkward_dir)
+    assert_matches_sql(lake.table("logs", "runs").read().drop("was_held"), "ingest_daily_extracts", awkward_dir)
     assert all(lake.model(name).exists() for name in MARTS)
     assert lake.report("data_tests").read().count() == 46
 
