@@ -11,7 +11,8 @@ fitting the piece that ends where it starts.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
+from functools import lru_cache
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -23,9 +24,14 @@ from cabinmart.llm.batches import ODD_MULTIPLIER, Ragged, bounds_of, differs_fro
 NO_PIECE = -1
 
 _VERDICT_BITS = 22
+# Deep inside the longest words, a position has so few edges that a plain loop beats array operations.
+_FEW_EDGES = 24
 
 
 class _Edges(NamedTuple):
+    """Occurrences of pieces. `positions` counts from the start of the word, `starts` and `ends` from that of all."""
+
+    positions: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     pieces: np.ndarray
@@ -49,12 +55,13 @@ class Segmenter:
         self._spelling[filled] = self._letter_of[_code_points("".join(vocabulary))]
         # For recent pairs of pieces, twice their number, plus 1 if they fit.
         self._verdicts = np.full(1 << _VERDICT_BITS, -1, np.int64)
+        self._recent_fit = lru_cache(1 << 16)(self._stay_apart)
 
     def segment(self, words: list[str]) -> tuple[Ragged, np.ndarray]:
         """The ids of each word, and each piece's last code point, which is what NO_PIECE stands for."""
         points = _code_points("".join(words))
         bounds = bounds_of([len(word) for word in words])
-        last = self._relax(self._edges_by_position(self._letter_of[points], bounds), bounds)
+        last = self._relax(self._edges_by_position(self._letter_of[points], bounds), len(points))
         is_end, starts, ends = np.zeros(len(points) + 1, bool), bounds[:-1], bounds[1:]
         while len(ends):
             is_end[ends] = True
@@ -63,7 +70,7 @@ class Segmenter:
         ends = np.flatnonzero(is_end)
         return Ragged(self._ids[last[ends]], np.searchsorted(ends, bounds, "right")), points[ends - 1]
 
-    def _edges_by_position(self, letters: np.ndarray, bounds: np.ndarray) -> Iterator[_Edges]:
+    def _edges_by_position(self, letters: np.ndarray, bounds: np.ndarray) -> _Edges:
         """The edges that start at the first character of their word, then at the second, and so on."""
         starts, pieces = self._occurrences(letters)
         unknown = np.flatnonzero(letters == 0).astype(np.int32)
@@ -72,10 +79,9 @@ class Segmenter:
         room = (np.repeat(np.diff(bounds), np.diff(bounds)) - position).astype(np.int32)
         inside = np.flatnonzero(self._lengths[pieces] <= room[starts])
         position = position.astype(np.min_scalar_type(position.max()))[starts[inside]]
-        order = inside[np.argsort(position, kind="stable")]
-        for first, end in pairwise(bounds_of(np.bincount(position)).tolist()):
-            begun, chosen = starts[order[first:end]], pieces[order[first:end]]
-            yield _Edges(begun, begun + self._lengths[chosen], chosen)
+        order = np.argsort(position, kind="stable")
+        starts, pieces = starts[inside][order], pieces[inside][order]
+        return _Edges(position[order], starts, starts + self._lengths[pieces], pieces)
 
     def _occurrences(self, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The position and the piece of every occurrence of a piece."""
@@ -93,18 +99,28 @@ class Segmenter:
         counts = np.searchsorted(suffixes, most, "right") - firsts
         return order[ranges(firsts, counts)], np.repeat(possible, counts)
 
-    def _relax(self, steps: Iterator[_Edges], bounds: np.ndarray) -> np.ndarray:
+    def _relax(self, edges: _Edges, size: int) -> np.ndarray:
         """For each position, the last piece of the segmentation of its word up to there."""
-        last = np.full(bounds[-1] + 1, NO_PIECE, np.int32)
-        best = np.full(len(last), -np.inf, np.float32)
-        for position, edges in enumerate(steps):
+        last, best = np.full(size + 1, NO_PIECE, np.int32), np.full(size + 1, -np.inf, np.float32)
+        counts = np.bincount(edges.positions)
+        steps = bounds_of(counts[np.minimum.accumulate(counts) > _FEW_EDGES]).tolist()
+        for position, (first, end) in enumerate(pairwise(steps)):
+            _, starts, ends, pieces = (field[first:end] for field in edges)
             if self._by_merging:
-                wins = self._fit(last[edges.starts] if position else np.full_like(edges.pieces, NO_PIECE), edges.pieces)
+                wins = self._fit(last[starts] if position else np.full_like(pieces, NO_PIECE), pieces)
             else:
-                totals = self._scores[edges.pieces] + (best[edges.starts] if position else 0)
-                wins = totals > best[edges.ends]
-                best[edges.ends[wins]] = totals[wins]
-            last[edges.ends[wins]] = edges.pieces[wins]
+                totals = self._scores[pieces] + (best[starts] if position else 0)
+                wins = totals > best[ends]
+                best[ends[wins]] = totals[wins]
+            last[ends[wins]] = pieces[wins]
+
+        for position, start, end, piece in zip(*(field[steps[-1] :].data for field in edges)):
+            if self._by_merging:
+                wins = self._recent_fit(last.item(start) if position else NO_PIECE, piece)
+            elif wins := (total := self._scores[piece] + (best[start] if position else 0)) > best[end]:
+                best[end] = total
+            if wins:
+                last[end] = piece
         return last
 
     def _fit(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
