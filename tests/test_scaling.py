@@ -22,6 +22,7 @@ UNSTORED_REPORTS = [
     name
     for name, job in JOBS.items()
     if ".plans." not in job.__module__ and "output_dir" not in inspect.signature(job).parameters
+    if job is not analytics.estimate_active_customers
 ]
 
 
