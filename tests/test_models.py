@@ -111,7 +111,7 @@ def test_a_repeated_trip_repeats_its_orders(spark, tmp_path, output_dir):
     fact = queries.fct_orders(spark, data_dir, output_dir)
 
     assert rows_of(fact["order_id", "order_service_date"]) == [(1, date(2025, 7, 1)), (1, date(2025, 7, 2)), (2, None)]
-    assert len(list(Path(output_dir).glob("marts/fct_orders/*/order_service_date=*/*.parquet"))) == 3
+    assert len(list(Path(output_dir).glob("marts/fct_orders/_versions/*/order_service_date=*/*.parquet"))) == 3
 
 
 @pytest.mark.parametrize("keys", [["order_service_date"], ["trip_id"], ["service_week", "route_name", "order_status"]])

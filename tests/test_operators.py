@@ -173,7 +173,7 @@ def test_the_hilbert_curve_visits_every_cell_and_never_jumps(spark):
     cells = list(itertools.product(range(8), repeat=3))
     cuts = dict.fromkeys("xyz", list(range(1, 8)))
 
-    path = hilbert_ordered(spark.createDataFrame(cells, list(cuts)), cuts, files=4).collect()
+    path = hilbert_ordered(spark.createDataFrame(cells, list(cuts)), cuts, tasks=4).collect()
 
     assert rows_of(path) == cells
     assert all(sum(abs(a - b) for a, b in zip(cell, following)) == 1 for cell, following in itertools.pairwise(path))
