@@ -25,7 +25,7 @@ from cabinmart.llm.batches import Ragged, odd_numbers, scramble, window_hashes,
 from cabinmart.llm.corpus import per_text, row_key, task_count
 from cabinmart.operators.graphs import connected_components
 from cabinmart.operators.joins import forget_partitioning, join_summary
-from cabinmart.runtime import materialize
+from cabinmart.runtime import materialize, release
 
 # Each MinHash keeps 16 bits, and four of them make a 64-bit chunk.
 _PLACE = np.dtype("<u2")
@@ -141,7 +141,10 @@ def _links(texts: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFra
     def compare(tile: pa.Table) -> pa.Table:
         return _spanning_links(tile, similarity)
 
-    return links.unionByName(tiles.join(full, "node").groupBy("tile").applyInArrow(compare, links.schema))
+    in_tiles = tiles.join(full, "node").groupBy("tile").applyInArrow(compare, links.schema)
+    links = materialize(links.unionByName(in_tiles))
+    release(members, full)
+    return links
 
 
 def _tile(block: Column, other_block: Column) -> Column:

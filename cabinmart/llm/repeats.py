@@ -26,7 +26,7 @@ from cabinmart.llm.corpus import map_batches, per_text, row_key, task_count, unu
 from cabinmart.llm.induced_sort import sort_suffixes
 from cabinmart.llm.spill import Workspace
 from cabinmart.operators.joins import join_summary, union_all
-from cabinmart.runtime import materialize, scratch_folder
+from cabinmart.runtime import materialize, release, scratch_folder
 from cabinmart.sources.files import Location
 
 _ROW = "row struct<id:bigint,mark:bigint>"
@@ -83,7 +83,6 @@ def _with_cuts(docs: DataFrame, name: str, search: RepeatSearch, whole_character
     """Add, under an unused name, a struct of the `spans` to remove and of the bytes `kept`, null if that is all."""
     texts = docs.select(row_key().alias("row"), F.lit(0).cast("bigint").alias("origin"), F.col("text").cast("binary"))
     found = _repeated_ranges(texts, search, search.anchor_lengths)
-    found = materialize(found.groupBy("row").agg(F.collect_set(F.struct("start", "end")).alias("ranges")))
     rows = docs.join(found.select(F.struct("*").alias(name)), row_key() == F.col(name)["row"], "left")
     ranges = F.col(name)["ranges"]
     affected = F.struct(F.when(ranges.isNotNull(), F.col("text")).alias("text"), ranges.alias("ranges"))
@@ -92,11 +91,12 @@ def _with_cuts(docs: DataFrame, name: str, search: RepeatSearch, whole_character
 
 
 def _repeated_ranges(texts: DataFrame, search: RepeatSearch, anchor_lengths: Sequence[int]) -> DataFrame:
-    """`row`, `start` and `end` of ranges that cover all repeats among texts that begin at `origin` in their rows."""
+    """Per `row`, `ranges` that cover all repeats among some texts, which begin at `origin` in their rows."""
     anchor_length, *longer = anchor_lengths
-    pieces = materialize(_pieces(texts, search.min_bytes, anchor_length))
-    recurring = pieces.groupBy("anchor").agg(F.sum("hits").alias("hits")).where(F.col("hits") > 1)
-    pieces = materialize(join_summary(pieces, recurring.select("anchor"), "anchor", "left_semi"))
+    all_pieces = materialize(_pieces(texts, search.min_bytes, anchor_length))
+    recurring = all_pieces.groupBy("anchor").agg(F.sum("hits").alias("hits")).where(F.col("hits") > 1)
+    pieces = materialize(join_summary(all_pieces, recurring.select("anchor"), "anchor", "left_semi"))
+    release(all_pieces)
 
     example = F.min(F.struct("row", "origin", "start", "length")).alias("example")
     variants = pieces.groupBy("anchor", "digest").agg(example, (F.count("*") > 1).alias("copied"))
@@ -111,8 +111,10 @@ def _repeated_ranges(texts: DataFrame, search: RepeatSearch, anchor_lengths: Seq
     fetched = materialize(_fetch(texts, join_summary(variants, undecided, "anchor", "inner")))
     found.append(materialize(_sort_shards(fetched.where("NOT hot"), search)))
     if not (hot := fetched.where("hot").select(texts.columns)).isEmpty():
-        found.append(_repeated_ranges(hot, search, longer))
-    return union_all(found)
+        found.append(_repeated_ranges(hot, search, longer).select("row", F.inline("ranges")))
+    by_row = materialize(union_all(found).groupBy("row").agg(F.collect_set(F.struct("start", "end")).alias("ranges")))
+    release(pieces, variants, fetched)
+    return by_row
 
 
 def _pieces(texts: DataFrame, window: int, anchor_length: int) -> DataFrame:
