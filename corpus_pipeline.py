@@ -10,6 +10,7 @@ from __future__ import annotations
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cabinmart.llm.corpus import read_table
 from cabinmart.llm.language import keep_languages, train_language_model
@@ -18,7 +19,7 @@ from cabinmart.llm.packing import assemble_sequences, cut_into_pieces, pack_piec
 from cabinmart.llm.repeats import RepeatSearch, remove_repeats
 from cabinmart.llm.secret_labels import bootstrap_findings
 from cabinmart.llm.secret_scan import redact_secrets, train_secret_model
-from cabinmart.runtime import materialize
+from cabinmart.runtime import materialize, release
 from cabinmart.session import build_session
 
 # A passage of over 50 words is all but always this long, and chance doesn't repeat so many bytes.
@@ -46,8 +47,9 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every piece of every document, with its place in a sequence. A null text is an empty one."""
-    return pack_pieces(cut_into_pieces(docs))
+    """Every piece of every document, with its place in a sequence, its ids and their checksum. Null is empty."""
+    packed = pack_pieces(cut_into_pieces(docs).withColumn("ids_crc32", F.crc32("ids")))
+    return packed.select(*packed.drop("ids").columns, "ids")
 
 
 STAGES = [
@@ -62,8 +64,10 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table `documents`. Each result is written to the shared folder and read back."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for number, (_, stage) in enumerate(STAGES):
+        before, docs = docs, materialize(stage(spark, docs, sf_dir))
+        if number:
+            release(before)
     return docs
 
 

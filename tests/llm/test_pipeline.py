@@ -33,7 +33,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, odd_docs):
         assert docs.dtypes == odd_docs.dtypes
         assert by_key(docs.where("doc_id BETWEEN 101 AND 108"), "doc_id", "text") == planted
 
-    packed = corpus_pipeline.pack_sequences(spark, docs, "").drop("sequence_id", "offset")
+    packed = corpus_pipeline.pack_sequences(spark, docs, "").drop("ids_crc32", "sequence_id", "offset")
     assert_same_rows(packed, list(expected_pieces(docs.collect())))
 
 
