@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cabinmart.functions.measures import order_measures
 from cabinmart.functions.segments import INDIVIDUAL, UNKNOWN_GROUP, aircraft_size
-from cabinmart.operators.joins import join_summary
+from cabinmart.operators.joins import join_summary, left_join
 
 LIFETIME_MEASURES = {
     "lifetime_orders": "orders",
@@ -19,7 +19,8 @@ LIFETIME_MEASURES = {
     "lifetime_realized_revenue_eur": "realized_revenue_eur",
 }
 
-_IDENTITY = ("customer_id", "customer_name", "customer_group_id", "customer_group_type", "customer_group_name")
+_GROUP = ("customer_group_id", "customer_group_type", "customer_group_name")
+_IDENTITY = ("customer_id", "customer_name", *_GROUP)
 _CONTACT = ("email", "phone_number")
 
 
@@ -31,7 +32,8 @@ def with_lifetime_value(customers: DataFrame, orders: DataFrame) -> DataFrame:
 
 def enriched_customers(customers: DataFrame, groups: DataFrame, orders: DataFrame) -> DataFrame:
     """Every customer with their group, segment and lifetime value, also if the group is missing."""
-    grouped = customers.join(groups.withColumn("group_found", F.lit(True)), "customer_group_id", "left")
+    known = groups.select(*_GROUP, F.lit(True).alias("group_found"))
+    grouped = left_join(customers, known, "customer_group_id")
     segment = (
         F.when(F.col("group_found"), F.col("customer_group_type"))
         .when(F.col("customer_group_id").isNull(), INDIVIDUAL)
@@ -50,7 +52,7 @@ def aircraft_dimension(aeroplanes: DataFrame, aeroplane_models: DataFrame) -> Da
     capabilities = ["max_seats", "max_weight_kg", "max_distance_km", "engine_type"]
     listed = aeroplane_models.select("aircraft_model_key", *capabilities)
     size = aircraft_size(F.col("max_seats")).alias("aircraft_size_segment")
-    return aeroplanes.join(listed, "aircraft_model_key", "left").select(*aeroplanes.columns, *capabilities, size)
+    return left_join(aeroplanes, listed, "aircraft_model_key").select(*aeroplanes.columns, *capabilities, size)
 
 
 def route_dimension(trips: DataFrame) -> DataFrame:

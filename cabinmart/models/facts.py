@@ -17,7 +17,7 @@ from cabinmart.functions.measures import (
     revenue,
     seats_sold,
 )
-from cabinmart.operators.joins import join_summary
+from cabinmart.operators.joins import join_summary, left_join
 
 _TRIP_COLUMNS = ("trip_id", "trip_start_date", "origin_city", "destination_city", "route_name")
 _AIRCRAFT_COLUMNS = ("aircraft_id", "manufacturer", "aircraft_model", "max_seats")
@@ -28,7 +28,8 @@ def order_fact(orders: DataFrame, trips: DataFrame) -> DataFrame:
 
     An order whose trip is missing stays, undated.
     """
-    return orders.join(trips, "trip_id", "left").select(
+    described = trips.select("trip_id", "trip_start_date", "route_name", "aircraft_id")
+    return left_join(orders, described, "trip_id").select(
         "order_id",
         "customer_id",
         "trip_id",
@@ -47,11 +48,9 @@ def order_fact(orders: DataFrame, trips: DataFrame) -> DataFrame:
 def trip_fact(trips: DataFrame, orders: DataFrame, aeroplanes: DataFrame, aeroplane_models: DataFrame) -> DataFrame:
     """Every trip with its aircraft, its order totals and the share of the model's seats that is sold."""
     # Joined one after the other, both tables have a size that Spark knows, and are broadcast if they are small.
-    supply = (
-        trips.join(aeroplanes, "aircraft_id", "left")
-        .join(aeroplane_models.select("aircraft_model_key", "max_seats"), "aircraft_model_key", "left")
-        .select(*_TRIP_COLUMNS, *_AIRCRAFT_COLUMNS)
-    )
+    flown = left_join(trips.select(*_TRIP_COLUMNS, "aircraft_id"), aeroplanes, "aircraft_id")
+    seats = aeroplane_models.select("aircraft_model_key", "max_seats")
+    supply = left_join(flown, seats, "aircraft_model_key").select(*_TRIP_COLUMNS, *_AIRCRAFT_COLUMNS)
     measures = ("total_orders", "unique_customers", *STATUS_COUNTS, *MONEY_MEASURES)
     return (
         join_summary(supply, _sales_per_trip(orders), "trip_id")

@@ -15,6 +15,9 @@ _MORE_THAN_ANY_PARTITION_COUNT = 1 << 24
 # ids than the last number would skip no file.
 _ID_CELLS, _ID_RANGES, _LEAST_ID_GAP = 4096, 16, 64
 
+# A key with more rows than this is hot. Beyond so many of them, none holds a large share of its table.
+_HOT_KEY_ROWS, _HOT_KEYS = 10_000, 1000
+
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of several DataFrames with the same column names."""
@@ -32,6 +35,32 @@ def join_summary(rows: DataFrame, summary: DataFrame, on: str | list[str], how:
     return rows.join(forget_partitioning(summary), on, how)
 
 
+def left_join(rows: DataFrame, others: DataFrame, key: str, hot_rows: int = _HOT_KEY_ROWS) -> DataFrame:
+    """The rows of a plain left join, for a key that may be hot on either side.
+
+    Adaptive execution splits both sides of an inner join, but only the left side of a left join. A key that is
+    hot in `others` is sure to match, so its rows take an inner join. Finding such keys reads just that column,
+    and is needless where Spark broadcasts `others`. Without any, `rows` is still scanned only once.
+    """
+    hot = [] if _is_broadcast(others) else _hot_keys(others, key, hot_rows)
+    if not hot:
+        return rows.join(others, key, "left")
+    is_hot = F.col(key).isin(hot)
+    is_usual = F.col(key).isNull() | ~is_hot
+    usual = rows.where(is_usual).join(others.where(~is_hot), key, "left")
+    return usual.unionByName(forget_partitioning(rows.where(is_hot).join(others.where(is_hot), key)))
+
+
+def _is_broadcast(rows: DataFrame) -> bool:
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    return plan.stats().sizeInBytes() <= plan.conf().autoBroadcastJoinThreshold()
+
+
+def _hot_keys(rows: DataFrame, key: str, hot_rows: int) -> list:
+    counts = rows.dropna(subset=key).groupBy(key).count().where(F.col("count") > hot_rows)
+    return [value for value, _ in counts.orderBy(F.desc("count"), key).limit(_HOT_KEYS).collect()]
+
+
 def join_null_safe(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join two groupings by the same keys, with null equal to null. The keys are taken from `rows`."""
     identity = F.struct(*keys).alias("_identity")

@@ -8,7 +8,7 @@ import pytest
 from cabinmart.analytics import queries as analytics
 from cabinmart.cli import JOBS
 from cabinmart.models.star import Star
-from cabinmart.operators.joins import within_id_ranges
+from cabinmart.operators.joins import left_join, within_id_ranges
 from cabinmart.plans.fact_refresh import for_service_dates
 from cabinmart.quality.queries import orders_missing_customer
 from cabinmart.quality.report import run_tests
@@ -71,6 +71,35 @@ def test_a_hot_join_key_is_split_over_tasks(spark, skewed_dir, nothing_is_small,
     assert "skew=true" in plan_of(result)
 
 
+@pytest.fixture(scope="module")
+def repeated_dir(tmp_path_factory):
+    """A third of the trips, aircraft and groups have the id 0, which few rows refer to."""
+    loaded = at("2025-01-01")
+    orders, customers = [order(1, 1, 0), order(2, 2, 1), order(3, 3, -1)], [customer(1, group=0), customer(2, group=1)]
+    folder = write_tables(tmp_path_factory.mktemp("repeated"), raw_orders=orders, raw_customers=customers)
+    for part in range(4):
+        ids = [(number, number if number % 3 else 0) for number in range(part, 36_000, 4)]
+        add_file(folder, "raw_trips", [trip(key, "2025-07-01 08:00:00", aircraft=number) for number, key in ids])
+        add_file(folder, "raw_aeroplanes", [(key, "Avia", f"Duo {number}", loaded) for number, key in ids])
+        add_file(folder, "raw_customer_groups", [(key, "Company", str(number), None, loaded) for number, key in ids])
+    return folder
+
+
+@pytest.mark.parametrize("name", ["fct_orders", "fct_trips", "dim_customer"])
+def test_a_key_that_is_hot_in_the_joined_table_is_split_too(spark, repeated_dir, nothing_is_small, plan_of, name):
+    result = Star.from_raw(spark, repeated_dir)[name]
+
+    assert_same_rows(result, sql_rows(name, repeated_dir))
+    assert "(skew=true) Inner" in plan_of(result)
+
+
+def test_a_split_left_join_keeps_null_unmatched_and_repeated_rows(spark, nothing_is_small):
+    rows = spark.createDataFrame([("hot", 1), ("hot", 1), ("usual", 2), ("alone", 3), (None, 4)], "k string, a int")
+    others = spark.createDataFrame([("hot", 5), (None, 6), ("unused", 7)] * 3 + [("usual", 8)], "k string, b int")
+
+    assert_same_rows(left_join(rows, others, "k", hot_rows=2), rows.join(others, "k", "left"))
+
+
 def test_a_trip_that_is_hot_on_both_sides_is_not_multiplied_out(spark, tmp_path):
     copies = 200_000
     trips, orders = [trip(1, "2025-07-01 08:00:00")] * copies, [order(1, 1, 1, "0.01"), order(2, 2, 1, "0")] * copies
