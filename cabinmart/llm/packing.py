@@ -22,11 +22,13 @@ from cabinmart.llm.batches import Ragged, bounds_of, find_words
 from cabinmart.llm.bin_search import best_fit_decreasing, improve_by_swaps
 from cabinmart.llm.corpus import per_text, read_tokenizer_file, ship_library, task_count
 from cabinmart.llm.word_cache import TOKENIZER_SLICE_BYTES, WordCache
-from cabinmart.runtime import materialize
+from cabinmart.runtime import materialize, sql_defaults
 
 SEQUENCE_TOKENS = 4096
 
 _ID_BYTES = 4
+# Token ids have zero bytes and skewed frequencies, which only a codec with entropy coding makes use of.
+_COMPACT_IDS = {"spark.sql.parquet.compression.codec": "zstd"}
 _WORD_PROBE = "It's  1,5\tof\n\nthe words ."
 
 
@@ -64,8 +66,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, shard_pieces
     Pieces of equal length are placed in the order they are read, and no pieces give no rows.
     """
     ship_library()
-    pieces = pieces.drop("sequence_id", "offset")
-    numbered = materialize(pieces.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("piece")))
+    pieces = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("piece"))
+    with sql_defaults(pieces.sparkSession, _COMPACT_IDS):
+        numbered = materialize(pieces.withColumn("number", F.monotonically_increasing_id()))
     shards = max(1, math.ceil(numbered.count() / shard_pieces))
 
     def pack_shard(shard: pa.Table) -> pa.Table:
