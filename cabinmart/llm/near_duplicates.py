@@ -95,9 +95,10 @@ def _grouped_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
     sets = sketches.where(F.col("n_shingles") > 0).groupBy("digest").agg(first, F.min("doc_id").alias("least_id"))
     sets = materialize(sets.select("digest", "least_id", "first.*"))
 
-    components = connected_components(_links(texts, sets, similarity))
-    placed = sets.join(components, "node", "left")
+    links = _links(texts, sets, similarity)
+    placed = sets.join(connected_components(links), "node", "left")
     placed = materialize(placed.select("digest", "least_id", F.coalesce("component", "node").alias("component")))
+    release(sets, links)
     least = placed.groupBy("component").agg(F.min("least_id").alias("component_id"))
     rows = sketches.join(join_summary(placed, least, "component"), "digest", "left")
     rows = rows.withColumn("component_id", F.coalesce("component_id", "doc_id"))
