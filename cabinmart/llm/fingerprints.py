@@ -26,15 +26,18 @@ from cabinmart.runtime import materialize
 
 # Terms are runs of letters and digits, with A to Z in lower case.
 _TERM_BYTES = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256)).lower()
-_NO_TERMS = "0" * 16
+_NO_TERMS = ("0" * 16, "0" * 8)
 _SEPARATOR = "-"
 
 
 @dataclass(frozen=True)
 class Subsets:
-    """The share of the lexicon in each random subset. With under `min_terms` lexicon terms, a text uses all its own."""
+    """The share of the lexicon in each random subset. With under `min_terms` lexicon terms, a text uses all its own.
 
-    shares: tuple[float, ...] = tuple(2 ** -(3 + step / 4) for step in range(24))
+    With twelve subsets to each halving of the share, a few of them outlast even the replacement of half a text.
+    """
+
+    shares: tuple[float, ...] = tuple(2 ** -(3 + step / 12) for step in range(72))
     min_terms: int = 5
     seed: int = 8
 
@@ -59,8 +62,8 @@ def with_fingerprints(
 ) -> DataFrame:
     """Add, or replace, `fingerprint` from `text`, or each name in `columns` from the text column it maps to.
 
-    A fingerprint lists 64-bit hashes in hex: for the whole lexicon, then for each subset, zero where the text has
-    no such term. Equal texts have equal ones, and a null text has that of an empty one. A lexicon of more than
+    A fingerprint lists hashes in hex: 64 bits for the whole lexicon, then 32 for each subset, zero where the text
+    has no such term. Equal texts have equal ones, and a null text has that of an empty one. A lexicon of more than
     `broadcast_terms` is joined instead of broadcast, with the same result.
     """
     columns = columns or {"fingerprint": "text"}
@@ -94,7 +97,7 @@ def likeness(one: Column | str, other: Column | str) -> Column:
     pairs = F.zip_with(
         F.split(one, _SEPARATOR),
         F.split(other, _SEPARATOR),
-        lambda first, second: F.when((first != _NO_TERMS) | (second != _NO_TERMS), first == second),
+        lambda first, second: F.when(first != second, False).when(~first.isin(*_NO_TERMS), True),
     )
     equal, compared = F.size(F.filter(pairs, lambda same: same)), F.size(F.array_compact(pairs))
     return F.coalesce(F.try_divide(equal, compared), F.lit(1.0))
@@ -118,7 +121,9 @@ def _fingerprints(terms: Ragged, known: Ragged, subsets: Subsets) -> pa.Array:
     draws = zip(odd_numbers(len(subsets.shares), subsets.seed), subsets.shares)
     chosen = [used, *(used.where(used.values * draw <= int(share * 2**64) - 1) for draw, share in draws)]
     hashes = np.stack([_hash_in_order(subset) for subset in chosen], axis=1)
-    return pa.array([row.tobytes().hex(_SEPARATOR, 8) for row in hashes], pa.string())
+    rows = zip(hashes[:, 0], hashes[:, 1:].astype("<u4"))
+    listed = (whole.tobytes().hex() + _SEPARATOR + parts.tobytes().hex(_SEPARATOR, 4) for whole, parts in rows)
+    return pa.array([fingerprint.rstrip(_SEPARATOR) for fingerprint in listed], pa.string())
 
 
 def _hash_in_order(terms: Ragged) -> np.ndarray:

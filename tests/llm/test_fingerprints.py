@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from cabinmart.llm.fingerprints import build_lexicon, likeness, with_fingerprints
+from cabinmart.llm.fingerprints import Subsets, build_lexicon, likeness, with_fingerprints
 from tests.compare import assert_same_rows, by_key
 from tests.llm.corpora import ascii_lower
 
@@ -27,9 +27,9 @@ def band(small_texts):
     return {term for term, count in counts.items() if count > 1 and math.log(len(small_texts) / count) >= math.log(10)}
 
 
-def likenesses(spark, lexicon, pairs):
+def likenesses(spark, lexicon, pairs, subsets=Subsets()):
     rows = spark.createDataFrame(pairs, "a string, b string").coalesce(1)
-    printed = with_fingerprints(rows, lexicon, {"one": "a", "other": "b"})
+    printed = with_fingerprints(rows, lexicon, {"one": "a", "other": "b"}, subsets)
     return [row[0] for row in printed.select(likeness("one", "other")).collect()]
 
 
@@ -62,6 +62,19 @@ def test_likeness_falls_with_the_size_of_an_edit(spark, small_texts, lexicon):
     assert slight > 0.7 > half > 0.05 > whole
 
 
+def test_a_half_replaced_text_is_nearer_than_an_unrelated_one(spark, small_texts, lexicon):
+    texts = sorted({text for text in small_texts.values() if len(terms_of(text)) > 100}, key=lambda text: text[50:])
+    unrelated = list(zip(texts, texts[9:]))
+    edited = [(text, text[: len(text) // 2] + other[: len(text) // 2]) for text, other in unrelated]
+
+    compared = zip(likenesses(spark, lexicon, edited), likenesses(spark, lexicon, unrelated))
+    assert sum(near > far for near, far in compared) >= 0.95 * len(unrelated) > 0
+
+
+def test_without_subsets_only_the_main_hash_counts(spark, lexicon):
+    assert likenesses(spark, lexicon, [("a b", "b a"), ("a b", "a c"), ("", None)], Subsets(shares=())) == [1, 0, 1]
+
+
 def test_odd_rows_get_the_same_fingerprints_by_join_and_by_broadcast(odd_docs, small_docs, lexicon):
     docs = odd_docs.unionByName(small_docs, allowMissingColumns=True).withColumn("fingerprint", F.lit("old"))
     broadcast, joined = (with_fingerprints(docs, lexicon, broadcast_terms=limit) for limit in (10**6, 0))
