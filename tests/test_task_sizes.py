@@ -6,8 +6,10 @@ from unittest.mock import patch
 import pytest
 
 from cabinmart import runtime
-from cabinmart.plans import fact_refresh, replays, warehouse
+from cabinmart.models.star import Star
+from cabinmart.plans import fact_refresh, replays, trials, warehouse
 from cabinmart.sources.inputs import Inputs
+from cabinmart.sources.lake import Lake
 from cabinmart.sources.tables import Table
 from tests.compare import assert_same_rows
 from tests.market import at, customer, order, trip, write_tables
@@ -82,3 +84,14 @@ def test_a_release_reads_updated_rows_without_joining_them_again(spark, awkward_
         given[name].explain()
         assert "Join" not in capsys.readouterr().out
         assert_same_rows(given[name], expected[name])
+
+
+def test_a_redefined_staging_model_is_computed_once(spark, awkward_dir, output_dir, capsys):
+    inputs = Inputs.open(spark, awkward_dir)
+    redefined = {"stg_orders": trials.defined_by_sql("SELECT DISTINCT * FROM {current}")}
+
+    staged = warehouse.Build(inputs, Lake(spark, output_dir), redefined).write(["stg_orders"]).star["stg_orders"]
+
+    staged.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert_same_rows(staged, Star(inputs)["stg_orders"].distinct())
