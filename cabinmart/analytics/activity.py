@@ -15,7 +15,7 @@ from cabinmart.functions.measures import or_zero, ratio, totals
 from cabinmart.models.demand import Demand, with_active_customers
 from cabinmart.models.facts import dated
 from cabinmart.operators.periods import latest, with_previous_count
-from cabinmart.runtime import materialize
+from cabinmart.runtime import materialize, sized_for
 
 _WEEK_DAYS, _MONTH_DAYS = 7, 30
 
@@ -43,7 +43,8 @@ def rolling_active(demand: Demand) -> DataFrame:
     until_next = F.datediff(F.lead(day).over(Window.partitionBy("customer_id").orderBy(day)), day)
     visits = _active_periods(demand, "order_service_date", "day")
     spell_length = F.least(until_next, F.lit(_MONTH_DAYS)).alias("days")
-    spells = materialize(visits.select(day, spell_length).groupBy(day, "days").count())
+    with sized_for(visits):
+        spells = materialize(visits.select(day, spell_length).groupBy(day, "days").count())
 
     def active_within(days: int) -> Column:
         return or_zero(F.sum(F.when(F.col("age") < days, F.col("count"))))

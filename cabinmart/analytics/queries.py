@@ -14,6 +14,7 @@ from cabinmart.functions.clock import in_date_range
 from cabinmart.models.demand import Demand
 from cabinmart.models.star import Star
 from cabinmart.plans.fact_refresh import for_service_dates
+from cabinmart.runtime import in_small_tasks
 from cabinmart.sources.lake import Lake
 
 _SKETCHES = "daily_customer_sketches"
@@ -21,7 +22,7 @@ _SKETCHES = "daily_customer_sketches"
 
 def active_customers_weekly_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly and monthly active customers, counted exactly and by the same rule as daily ones."""
-    return activity.active_by_week_and_month(Star.open(spark, data_dir).demand())
+    return in_small_tasks(activity.active_by_week_and_month(Star.open(spark, data_dir).demand()))
 
 
 def rolling_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,19 +62,19 @@ def estimate_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_retention_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many customers of each first month come back in each later month."""
-    return activity.monthly_cohorts(Star.open(spark, data_dir).demand())
+    return in_small_tasks(activity.monthly_cohorts(Star.open(spark, data_dir).demand()))
 
 
 def weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """New, retained, returning and lost customers per week."""
-    return activity.weekly_flows(Star.open(spark, data_dir).demand())
+    return in_small_tasks(activity.weekly_flows(Star.open(spark, data_dir).demand()))
 
 
 def metrics_by_grain(
     spark: SparkSession, data_dir: str, *, grains: Sequence[str] = ("date", "route", "trip")
 ) -> DataFrame:
     """The governed order metrics by date, route and trip, or by single order."""
-    return breakdowns.by_grain(Star.open(spark, data_dir).demand(), grains)
+    return in_small_tasks(breakdowns.by_grain(Star.open(spark, data_dir).demand(), grains))
 
 
 def growth_by_customer_segment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,14 +86,14 @@ def growth_by_customer_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 def growth_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly customers, routes, orders, value and cancellations per region of origin."""
     star = Star.open(spark, data_dir)
-    return breakdowns.by_region(star["stg_orders"], star["stg_trips"], star.inputs["cities"])
+    return in_small_tasks(breakdowns.by_region(star["stg_orders"], star["stg_trips"], star.inputs["cities"]))
 
 
 def growth_by_price_band(
     spark: SparkSession, data_dir: str, *, bounds_eur: Sequence[int] = (250, 500, 1000, 2500)
 ) -> DataFrame:
     """Monthly orders, value and cancellations per price band. Each bound starts a new band."""
-    return breakdowns.by_price_band(Star.open(spark, data_dir).demand(), bounds_eur)
+    return in_small_tasks(breakdowns.by_price_band(Star.open(spark, data_dir).demand(), bounds_eur))
 
 
 def growth_by_aircraft_type(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,12 +6,13 @@ from unittest.mock import patch
 import pytest
 
 from cabinmart import runtime
+from cabinmart.analytics import queries as analytics
 from cabinmart.models.star import Star
 from cabinmart.plans import fact_refresh, replays, trials, warehouse
 from cabinmart.sources.inputs import Inputs
 from cabinmart.sources.lake import Lake
 from cabinmart.sources.tables import Table
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, sql_rows
 from tests.market import at, customer, order, trip, write_tables
 
 SESSION_PARTITIONS = 2
@@ -95,3 +96,10 @@ def test_a_redefined_staging_model_is_computed_once(spark, awkward_dir, output_d
     staged.explain()
     assert "Exchange" not in capsys.readouterr().out
     assert_same_rows(staged, Star(inputs)["stg_orders"].distinct())
+
+
+def test_active_customers_of_many_orders_take_more_tasks(spark, busy_dir, tables_are_large, widest_stage):
+    result = analytics.active_customers_weekly_monthly(spark, busy_dir)
+
+    assert_same_rows(result, sql_rows("active_customers_weekly_monthly", busy_dir))
+    assert widest_stage() > 4 * SESSION_PARTITIONS
