@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabinmart.models.star import Star
-from cabinmart.operators.joins import without_keys_in
+from cabinmart.operators.joins import orphans
 from cabinmart.quality import failures
 from cabinmart.quality.reconciliation import layer_totals
 from cabinmart.quality.report import run_tests
@@ -76,7 +76,7 @@ def trips_ending_before_start(spark: SparkSession, data_dir: str) -> DataFrame:
 def orders_missing_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders that name an unknown customer or none at all."""
     star = Star.open(spark, data_dir)
-    return without_keys_in(star["stg_orders"], star["stg_customers"], "customer_id")
+    return orphans(star["stg_orders"], star["stg_customers"], "customer_id")
 
 
 def overbooked_trips(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cabinmart.functions.measures import or_zero
 from cabinmart.models.star import Star
-from cabinmart.operators.joins import without_keys_in
+from cabinmart.operators.joins import orphans
 
 PASS, WARN, ERROR = "pass", "warn", "error"
 
@@ -128,7 +128,7 @@ class RefersTo(Rule):
 
     def violations(self, star: Star) -> DataFrame:
         referring = star[self.model].where(F.col(self.column).isNotNull())
-        return without_keys_in(referring, star[self.parent], self.column)
+        return orphans(referring, star[self.parent], self.column)
 
     def count_failures(self, star: Star) -> DataFrame:
         # Counting first shuffles each key once, not once per row. Spark could move an anti join below the count.

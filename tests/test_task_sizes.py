@@ -9,6 +9,7 @@ from cabinmart import runtime
 from cabinmart.analytics import queries as analytics
 from cabinmart.models.star import Star
 from cabinmart.plans import fact_refresh, replays, trials, warehouse
+from cabinmart.quality.queries import orders_missing_customer
 from cabinmart.sources.inputs import Inputs
 from cabinmart.sources.lake import Lake
 from cabinmart.sources.tables import Table
@@ -103,3 +104,21 @@ def test_active_customers_of_many_orders_take_more_tasks(spark, busy_dir, tables
 
     assert_same_rows(result, sql_rows("active_customers_weekly_monthly", busy_dir))
     assert widest_stage() > 4 * SESSION_PARTITIONS
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["3k", "-1"])
+def test_orders_of_missing_customers_leave_no_sort_to_the_reader(
+    spark, tmp_path, tables_are_large, set_sql, capsys, broadcast_bytes
+):
+    orders = [order(number, key, 1) for number, key in enumerate([1, 1, 2, -1, -1, None])] * 2
+    customers = [customer(key) for key in (None, 1, *range(20_000))]
+    data_dir = write_tables(tmp_path, raw_orders=orders, raw_customers=customers)
+    set_sql({"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes})
+
+    result = orders_missing_customer(spark, data_dir)
+
+    result.explain()
+    plan = capsys.readouterr().out
+    assert "hashpartitioning" not in plan
+    assert ("BroadcastHashJoin" in plan) == (broadcast_bytes != "-1")
+    assert_same_rows(result, sql_rows("orders_missing_customer", data_dir))
