@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabinmart.operators.joins import look_up, union_all, without_keys_in, without_matches_in
+from cabinmart.operators.joins import is_broadcast, look_up, union_all, without_keys_in, without_matches_in
 from cabinmart.runtime import cached, materialize
 from cabinmart.sources.tables import Table
 
+# Among the rows of one key in one partition, those of the highest role prevail.
+_STORED, _LEAVING, _CHANGED = range(3)
+_ROWS_PER_TASK = 1_000_000
+
 
 def latest_per_key(changes: DataFrame, key: str, sequence: str = "update_id") -> DataFrame:
     """Each key's row with the highest sequence number.
@@ -54,10 +59,43 @@ def merge_into_partitions(
     """
     changes = materialize(changes)
     searched = table.read() if stored_in is None else read_partitions(table, stored_in)
-    leaving = [look_up(searched, changes, key), searched.where(F.col(key).isNull())]
-    touched = partitions_of(table, union_all([changes, *leaving]))
-    kept = without_keys_in(read_partitions(table, touched).dropna(subset=key), changes, key)
-    return table.replace_partitions(changes.unionByName(kept), lambda partition: partition[0] in touched, notes)
+    place, are_few = [*table.partition_by, key], is_broadcast(changes.select(key))
+    leaving = look_up(searched, changes, key).select(place)
+    if not are_few:
+        leaving = materialize(leaving)
+    keyless = searched.where(F.col(key).isNull())
+    touched = partitions_of(table, union_all(rows.select(place) for rows in (changes, leaving, keyless)))
+    stored = read_partitions(table, touched).dropna(subset=key)
+    if are_few:
+        merged = changes.unionByName(without_keys_in(stored, changes, key))
+    else:
+        merged = _merged_by_partition(stored, leaving, changes, *place)
+    return table.replace_partitions(merged, lambda partition: partition[0] in touched, notes, arranged=not are_few)
+
+
+def _merged_by_partition(stored: DataFrame, leaving: DataFrame, changes: DataFrame, column: str, key: str) -> DataFrame:
+    """The changes and the stored rows that aren't leaving, arranged for writing.
+
+    A join would shuffle the stored rows by key, and writing would shuffle them back into their partitions. Here
+    each leaving key is sent to its partition instead, so one shuffle serves both.
+    """
+    role = F.col("_role")
+    rows = changes.withColumn("_role", F.lit(_CHANGED)).unionByName(stored.withColumn("_role", F.lit(_STORED)))
+    rows = rows.unionByName(leaving.withColumn("_role", F.lit(_LEAVING)), allowMissingColumns=True)
+    dealt = rows.withColumn("_share", _share_of_partition(rows, column, key)).repartition(column, "_share")
+    ranked = dealt.withColumn("_highest", F.max(role).over(Window.partitionBy(column, "_share", key)))
+    return ranked.where((role == F.col("_highest")) & (role != _LEAVING)).select(changes.columns)
+
+
+def _share_of_partition(rows: DataFrame, column: str, key: str) -> Column:
+    """A number that divides the keys of a large partition among tasks, and is 0 throughout a small one."""
+    value = F.coalesce(F.col(column).cast("string"), F.lit(""))
+    large = dict(rows.groupBy(value).count().where(F.col("count") > _ROWS_PER_TASK).collect())
+    if not large:
+        return F.lit(0)
+    shares = [math.ceil(count / _ROWS_PER_TASK) for count in large.values()]
+    own = F.try_element_at(F.map_from_arrays(F.lit(list(large)), F.lit(shares)), value)
+    return F.pmod(F.xxhash64(key), F.coalesce(own, F.lit(1)))
 
 
 def partitions_of(table: Table, rows: DataFrame) -> set[str | None]:

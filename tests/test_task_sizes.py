@@ -8,6 +8,7 @@ import pytest
 from cabinmart import runtime
 from cabinmart.analytics import queries as analytics
 from cabinmart.models.star import Star
+from cabinmart.operators import merge
 from cabinmart.plans import fact_refresh, replays, trials, warehouse
 from cabinmart.quality.queries import orders_missing_customer
 from cabinmart.sources.inputs import Inputs
@@ -122,3 +123,25 @@ def test_orders_of_missing_customers_leave_no_sort_to_the_reader(
     assert "hashpartitioning" not in plan
     assert ("BroadcastHashJoin" in plan) == (broadcast_bytes != "-1")
     assert_same_rows(result, sql_rows("orders_missing_customer", data_dir))
+
+
+@pytest.mark.parametrize("rows_per_task", [5, 1000])
+def test_many_changes_are_merged_in_one_shuffle(
+    spark, output_dir, tables_are_large, monkeypatch, capsys, rows_per_task
+):
+    monkeypatch.setattr(merge, "_ROWS_PER_TASK", rows_per_task)
+    schema = "id bigint, day string, state string"
+    staying = [(number, day, "old") for number in range(10, 20) for day in ("a", "a", "e", None)]
+    leaving = [(1, "a", "old"), (1, "b", "old"), (2, None, "old"), (3, "a", "old"), (3, "a", "old"), (None, "c", "old")]
+    changes = [(1, "d", "new"), (1, "d", "new"), (2, "a", "new"), (3, "a", None), (4, None, "new")]
+    table = Table(spark, output_dir, ["day"]).replace(spark.createDataFrame(staying + leaving, schema))
+    untouched = table.current().only(lambda partition: partition == ("e",)).folders
+
+    with patch.object(table, "_write", wraps=table._write) as write:
+        merge.merge_into_partitions(table, spark.createDataFrame(changes, schema), "id")
+
+    written, arranged = write.call_args.args
+    written.explain()
+    assert arranged and capsys.readouterr().out.count("Exchange") == 1
+    assert_same_rows(table.read(), spark.createDataFrame(staying + changes, schema))
+    assert set(untouched) < set(table.current().folders)
