@@ -80,7 +80,7 @@ def metrics_by_grain(
 def growth_by_customer_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which customer segments adopt the service, month by month."""
     star = Star.open(spark, data_dir)
-    return breakdowns.by_customer_segment(star["fct_orders"], star["dim_customer"])
+    return in_small_tasks(breakdowns.by_customer_segment(star["fct_orders"], star["dim_customer"]))
 
 
 def growth_by_region(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -145,3 +145,10 @@ def test_many_changes_are_merged_in_one_shuffle(
     assert arranged and capsys.readouterr().out.count("Exchange") == 1
     assert_same_rows(table.read(), spark.createDataFrame(staying + changes, schema))
     assert set(untouched) < set(table.current().folders)
+
+
+def test_segment_growth_of_many_orders_takes_more_tasks(spark, busy_dir, tables_are_large, widest_stage):
+    result = analytics.growth_by_customer_segment(spark, busy_dir)
+
+    assert_same_rows(result, sql_rows("growth_by_customer_segment", busy_dir))
+    assert widest_stage() > 4 * SESSION_PARTITIONS
