@@ -109,7 +109,7 @@ def growth_by_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
 def growth_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, customers and value by month, customer segment, aircraft size and status, with all subtotals."""
     star = Star.open(spark, data_dir)
-    return order_cube(star["fct_orders"], star["dim_customer"], star["dim_aircraft"])
+    return in_small_tasks(order_cube(star["fct_orders"], star["dim_customer"], star["dim_aircraft"]))
 
 
 def customer_value_deciles(spark: SparkSession, data_dir: str) -> DataFrame:

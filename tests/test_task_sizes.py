@@ -152,3 +152,10 @@ def test_segment_growth_of_many_orders_takes_more_tasks(spark, busy_dir, tables_
 
     assert_same_rows(result, sql_rows("growth_by_customer_segment", busy_dir))
     assert widest_stage() > 4 * SESSION_PARTITIONS
+
+
+def test_a_cube_of_many_orders_takes_more_tasks(spark, busy_dir, tables_are_large, widest_stage):
+    result = analytics.growth_cube(spark, busy_dir)
+
+    assert_same_rows(result, sql_rows("growth_cube", busy_dir))
+    assert widest_stage() > 4 * SESSION_PARTITIONS
