@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 from cabinmart.functions.measures import cancellation_rate, order_measures
 from cabinmart.models.facts import dated
 from cabinmart.operators.periods import latest
-from cabinmart.runtime import cached, concurrently, materialize
+from cabinmart.runtime import cached, concurrently, materialize, sized_for
 
 _TRAITS = ("orders", "gbv_eur", "cancellation_rate", "recency_days")
 
 
 def customer_traits(orders: DataFrame) -> DataFrame:
     """Per customer: orders, booking value, cancelled share, and days from their last trip to anyone's last."""
-    customers = materialize(
+    per_customer = (
         dated(orders)
         .where(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
@@ -27,6 +27,8 @@ def customer_traits(orders: DataFrame) -> DataFrame:
             F.max("order_service_date").alias("last_date"),
         )
     )
+    with sized_for(orders):
+        customers = materialize(per_customer)
     recency = F.datediff(latest(customers, "last_date"), "last_date").alias("recency_days")
     return customers.select("customer_id", "orders", "gbv_eur", cancellation_rate(), recency)
 
@@ -46,7 +48,7 @@ def train(traits: DataFrame, clusters: int, starts: int) -> PipelineModel:
             StandardScaler(inputCol="unscaled", outputCol="features", withMean=True),
         ]
     ).fit(traits)
-    with cached(scaling.transform(traits).select("features")) as points:
+    with sized_for(traits), cached(scaling.transform(traits).select("features")) as points:
         return PipelineModel([*scaling.stages, _tightest_clustering(points, clusters, starts)])
 
 

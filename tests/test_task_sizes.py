@@ -7,6 +7,7 @@ import pytest
 
 from cabinmart import runtime
 from cabinmart.analytics import queries as analytics
+from cabinmart.learning.behaviour import customer_traits
 from cabinmart.models.star import Star
 from cabinmart.operators import merge
 from cabinmart.plans import fact_refresh, replays, trials, warehouse
@@ -159,3 +160,10 @@ def test_a_cube_of_many_orders_takes_more_tasks(spark, busy_dir, tables_are_larg
 
     assert_same_rows(result, sql_rows("growth_cube", busy_dir))
     assert widest_stage() > 4 * SESSION_PARTITIONS
+
+
+def test_customer_traits_of_many_orders_take_more_tasks(spark, busy_dir, tables_are_large, widest_stage):
+    traits = customer_traits(Star.from_raw(spark, busy_dir)["fct_orders"])
+
+    assert sum(row.orders for row in traits.collect()) == sum(number % 503 < 500 for number in range(4000))
+    assert widest_stage() > 4 * SESSION_PARTITIONS
