@@ -167,3 +167,19 @@ def test_customer_traits_of_many_orders_take_more_tasks(spark, busy_dir, tables_
 
     assert sum(row.orders for row in traits.collect()) == sum(number % 503 < 500 for number in range(4000))
     assert widest_stage() > 4 * SESSION_PARTITIONS
+
+
+def test_changed_orders_are_searched_with_more_partitions(spark, busy_dir, output_dir, tables_are_large, monkeypatch):
+    search, partitions = fact_refresh.for_changed_orders, []
+
+    def note_and_search(*inputs):
+        partitions.append(int(spark.conf.get(FIRST_PARTITIONS, None) or SESSION_PARTITIONS))
+        return search(*inputs)
+
+    monkeypatch.setattr(fact_refresh, "for_changed_orders", note_and_search)
+    fact = Lake(spark, output_dir).model("fct_orders")
+
+    fact_refresh.merge_updates(fact, Inputs.open(spark, busy_dir), "fct_orders")
+
+    assert min(partitions) > 4 * SESSION_PARTITIONS
+    assert_same_rows(fact.read(), sql_rows("fct_orders_upsert", busy_dir))
