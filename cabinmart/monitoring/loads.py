@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cabinmart.functions.clock import clock_time, hours_between, month_of
 from cabinmart.functions.measures import money_total, or_zero, ratio, totals
 from cabinmart.models.demand import Demand
-from cabinmart.operators.joins import join_summary, union_all
+from cabinmart.operators.joins import join_summary, union_all, unknown_keys
 from cabinmart.quality.rules import ERROR, PASS, WARN
 from cabinmart.sources.inputs import Inputs
 from cabinmart.sources.schemas import RAW_TABLES, SOURCES, Field
@@ -57,11 +57,12 @@ def completeness(inputs: Inputs) -> DataFrame:
 
 def unknown_references(orders: DataFrame, trips: DataFrame, customers: DataFrame) -> DataFrame:
     """The load dates that brought orders of a trip or customer that isn't known even now."""
+    flagged = orders
     for key, parents, flag in (("trip_id", trips, "unknown_trip"), ("customer_id", customers, "unknown_customer")):
-        known = parents.select(key).distinct().withColumn("known", F.lit(True))
-        unknown = F.col(key).isNotNull() & F.col("known").isNull()
-        orders = join_summary(orders, known, key).withColumn(flag, unknown).drop("known")
-    loads = orders.groupBy(_ingestion_date()).agg(
+        # Unlike the known ids, the unknown ones are usually few enough to be broadcast.
+        unknown = unknown_keys(orders, parents, key).withColumn(flag, F.lit(True))
+        flagged = join_summary(flagged, unknown, key).fillna(False, flag)
+    loads = flagged.groupBy(_ingestion_date()).agg(
         F.count("*").alias("orders"),
         F.count_if("unknown_trip").alias("unknown_trip_orders"),
         F.count_if("unknown_customer").alias("unknown_customer_orders"),

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cabinmart.models.star import Star
 from cabinmart.monitoring import loads, metrics
 from cabinmart.monitoring.feed import current_alerts, record_alerts
+from cabinmart.runtime import in_small_tasks
 from cabinmart.schedule import CLOSING_CHECK_TIME, LOOKBACK_DAYS
 from cabinmart.sources.inputs import Inputs
 from cabinmart.sources.lake import Lake
@@ -34,7 +35,7 @@ def null_rate_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 def referential_integrity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load dates that brought orders of an unknown trip or customer."""
     inputs = Inputs.open(spark, data_dir)
-    return loads.unknown_references(inputs["raw_orders"], inputs["raw_trips"], inputs["raw_customers"])
+    return in_small_tasks(loads.unknown_references(inputs["raw_orders"], inputs["raw_trips"], inputs["raw_customers"]))
 
 
 def late_order_profile(spark: SparkSession, data_dir: str, *, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:

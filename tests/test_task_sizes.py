@@ -9,6 +9,7 @@ from cabinmart import runtime
 from cabinmart.analytics import queries as analytics
 from cabinmart.learning.behaviour import customer_traits
 from cabinmart.models.star import Star
+from cabinmart.monitoring.queries import referential_integrity_alerts
 from cabinmart.operators import merge
 from cabinmart.plans import fact_refresh, replays, trials, warehouse
 from cabinmart.quality.queries import orders_missing_customer
@@ -183,3 +184,10 @@ def test_changed_orders_are_searched_with_more_partitions(spark, busy_dir, outpu
 
     assert min(partitions) > 4 * SESSION_PARTITIONS
     assert_same_rows(fact.read(), sql_rows("fct_orders_upsert", busy_dir))
+
+
+def test_unknown_references_of_many_orders_take_more_tasks(spark, busy_dir, tables_are_large, widest_stage):
+    result = referential_integrity_alerts(spark, busy_dir)
+
+    assert_same_rows(result, sql_rows("referential_integrity_alerts", busy_dir))
+    assert widest_stage() > 4 * SESSION_PARTITIONS
