@@ -11,7 +11,7 @@ from cabinmart.learning.behaviour import customer_traits
 from cabinmart.models.star import Star
 from cabinmart.monitoring.queries import referential_integrity_alerts
 from cabinmart.operators import merge
-from cabinmart.plans import fact_refresh, replays, trials, warehouse
+from cabinmart.plans import clustering, fact_refresh, replays, trials, warehouse
 from cabinmart.quality.queries import orders_missing_customer
 from cabinmart.sources.inputs import Inputs
 from cabinmart.sources.lake import Lake
@@ -191,3 +191,16 @@ def test_unknown_references_of_many_orders_take_more_tasks(spark, busy_dir, tabl
 
     assert_same_rows(result, sql_rows("referential_integrity_alerts", busy_dir))
     assert widest_stage() > 4 * SESSION_PARTITIONS
+
+
+def test_clustering_sorts_a_large_fact_in_more_tasks_but_no_more_files(spark, output_dir, monkeypatch):
+    days = 4 * spark.sparkContext.defaultParallelism
+    rows = spark.range(100 * days).selectExpr("id", f"date_add(DATE '2025-01-01', int(id % {days})) AS day")
+    fact = Table(spark, output_dir, ["day"]).replace(rows)
+    monkeypatch.setattr(clustering, "_BYTES_PER_SORT", min(fact.sizes().values()))
+
+    clustering.cluster(fact, ["id"], 128 << 20)
+
+    writers = [name.rsplit("/part-", 1)[1][:5] for name in fact.read().inputFiles()]
+    assert len(writers) == days and len(set(writers)) > days // 2
+    assert_same_rows(fact.read(), rows)
